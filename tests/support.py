@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -50,11 +53,45 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Store rows of tuples as the named input tables."""
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(rows, INPUT_TABLES[name]), folder / f"{name}.parquet")
-    return str(folder)
+def lattice(side: int) -> list[tuple[int, int]]:
+    """The pairs of touching squares on a board that is numbered row by row."""
+    return [(a, b) for a, b in combinations(range(side**2), 2) if b // side - a // side <= 1 >= abs(a % side - b % side)]
+
+
+def edge_table(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """The pairs as edges in both directions."""
+    return frame(spark, [*pairs, *((b, a) for a, b in pairs)], "src long, dst long")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def ring(*points: tuple[float, float]) -> list[dict]:
+    """A ring through the points, exactly as given."""
+    return [{"x": float(x), "y": float(y)} for x, y in points]
+
+
+def square(x: float, y: float, side: float) -> list[dict]:
+    """A closed clockwise square with this lower left corner."""
+    return ring((x, y), (x, y + side), (x + side, y + side), (x + side, y), (x, y))
 
 
 def by_key(rows: DataFrame, keys: int = 1) -> dict:

@@ -38,14 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the optimizer knows and whose columns it prunes."""
+    path = work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     """Cut the lineage of a loop's state after its ``step``-th pass.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies until planning itself becomes
     slow. Going through a written table now and then puts the real size back.
     """
-    if (step + 1) % _STEPS_PER_TABLE:
-        return materialize(rows)
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize(rows) if (step + 1) % _STEPS_PER_TABLE else stored(rows)

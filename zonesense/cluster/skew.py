@@ -54,7 +54,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     key gives the join a shuffle of its own.
     """
     tag = f"hash({', '.join(keys)}) AS _key_hash"
-    key_types = dict(facts.select(*keys).dtypes)
-    if dict(dimension.select(*keys).dtypes) != key_types:
-        raise ValueError(f"both sides of a lookup need the key types {key_types}")
+    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
+        raise ValueError(f"both sides of a lookup need the same types for {', '.join(keys)}")
     return facts.selectExpr("*", tag).join(dimension.selectExpr("*", tag), [*keys, "_key_hash"], how).drop("_key_hash")

@@ -44,4 +44,5 @@ def is_late(started_at: str, loaded_at: str, hours: int = LATE_AFTER_HOURS) -> s
 
 
 def _digits(text: str) -> str:
-    return rf"CASE WHEN {text} RLIKE r'\A[0-9]+\z' THEN int({text}) END"
+    """A cast alone would accept signs and spaces. This runs for every record, and trimming bytes beats a regex."""
+    return f"CASE WHEN {text} != '' AND btrim(binary({text}), binary('0123456789')) = X'' THEN int({text}) END"

@@ -3,35 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonesense.cluster.checkpoints import materialize, materialize_step
-from zonesense.cluster.frames import grouped, stacked
+from zonesense.cluster.frames import stacked
 from zonesense.cluster.skew import lookup
+from zonesense.graph.blocks import Block, BlockedGraph, Recurrence
+
+_HOPS_PER_PASS = 8
 
 
 def fill_gaps(zones: DataFrame, values: DataFrame, edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ``gnd_id`` of ``zones`` with its ``columns``, and the ``hops`` to the nearest zone that has them all.
 
-    Gaps are filled from the rim inwards: a zone takes the mean of its neighbours that are one hop nearer to the known
-    zones. A zone that no chain of neighbours links to a known one stays null.
+    Gaps are filled from the rim inwards, however deep they are: a zone takes the mean of its neighbours that are one
+    hop nearer to the known zones. A zone that no chain of neighbours links to a known one stays null. Only the edges
+    that touch a gap take part. ``values`` is read several times.
     """
-    known = values.dropna(subset=list(columns)).selectExpr("gnd_id", "0 AS hops", *columns)
-    inward = materialize(lookup(edges, known.selectExpr("gnd_id AS src"), ["src"], "left_anti"))
-    layers = [known]
-    for hops in count(1):
-        offers = lookup(inward, layers[-1].selectExpr("gnd_id AS dst", *columns), ["dst"], "inner")
-        recent = [layer.select("gnd_id", "hops") for layer in layers[1:][-2:]]
-        reached = grouped(
-            stacked([offers.selectExpr("src AS gnd_id", f"{hops} AS hops", *columns), *recent]),
-            ["gnd_id"],
-            "min(hops) AS hops",
-            *(f"avg({name}) AS {name}" for name in columns),
-        )
-        layer = materialize_step(reached.where(f"hops = {hops}"), hops)
-        if layer.isEmpty():
+    known = values.dropna(subset=list(columns)).selectExpr("gnd_id", "0D AS hops", *columns)
+    inward = lookup(edges, known.selectExpr("gnd_id AS src"), ["src"], "left_anti")
+    gap_edges = materialize(inward.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())
+    graph, names = BlockedGraph(gap_edges), known.columns[1:]
+    schema = ", ".join(["gnd_id bigint", *(f"{name} double" for name in names)])
+
+    filled, active = [known], graph.zones.join(known, "gnd_id", "left")
+    for step in count():
+        reached = materialize_step(graph.run(active, names, partial(_Filling, names=names), _HOPS_PER_PASS, schema), step)
+        filled.append(reached.where("hops IS NOT NULL"))
+        on_rim = f"hops = {(step + 1) * _HOPS_PER_PASS}"
+        if reached.where(on_rim).isEmpty():
             break
-        layers.append(layer)
-    return zones.select("gnd_id").join(stacked(layers), "gnd_id", "left")
+        active = reached.where(f"{on_rim} OR hops IS NULL")
+    return zones.select("gnd_id").join(stacked(filled), "gnd_id", "left").selectExpr("gnd_id", "int(hops) AS hops", *columns)
+
+
+class _Filling(Recurrence):
+    """Row 0 of ``values`` is the hops. In each step the zones filled last offer theirs to their neighbours."""
+
+    def __init__(self, block: Block, values: np.ndarray, names: Sequence[str]) -> None:
+        self.block, self.values, self.names = block, values.copy(), names
+        self.was_empty = np.isnan(values[0])
+        self._offer(~self.was_empty)
+
+    def advance(self, sums: np.ndarray) -> None:
+        rim = np.isnan(self.values[0]) & (sums[0] > 0)
+        self.values[:, rim] = sums[1:, rim] / sums[0, rim]
+        self.values[0, rim] += 1
+        self._offer(rim)
+
+    def result(self) -> pa.RecordBatch:
+        chosen = self.was_empty & self.block.owned
+        columns = (pa.array(row, mask=np.isnan(self.values[0, chosen])) for row in self.values[:, chosen])
+        return pa.record_batch([self.block.ids[chosen], *columns], ["gnd_id", *self.names])
+
+    def _offer(self, rim: np.ndarray) -> None:
+        self.vectors = np.vstack([rim, np.where(rim, self.values, 0)])

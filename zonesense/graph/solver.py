@@ -1,41 +1,59 @@
-"""Sparse least squares by conjugate gradients."""
+"""Sparse least squares by conjugate gradients on the normal equations."""
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from zonesense.cluster.checkpoints import materialize, materialize_step
+from zonesense.cluster.checkpoints import materialize, materialize_step, stored
 from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
 from zonesense.functions.numeric import literal
 
 
-def sparse_least_squares(entries: DataFrame, max_gradient: float) -> DataFrame:
+def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
     """``(variable, value)`` for the free variables that make the sum of the squared equations smallest.
 
-    ``entries`` has the rows ``(equation, variable, coefficient, given)``, where ``given`` is the value of a fixed
-    variable and null for a free one. The iteration ends when no variable's gradient exceeds ``max_gradient``.
+    ``entries`` is a matrix M as the rows ``(equation, variable, coefficient, given)``, where ``given`` is the value of
+    a fixed variable and null for a free one. The search ends when no variable's downhill slope exceeds ``max_slope``.
+    M'M is never formed, since it would pair up all variables of a long equation. The recurrences are those of
+    Chronopoulos and Gear (1989), which need one global sum per step instead of two.
     """
     entries = materialize(entries)
-    free = materialize(entries.where("given IS NULL").drop("given"))
+    free = stored(entries.where("given IS NULL").drop("given"))
 
-    def back(equations: DataFrame, name: str) -> DataFrame:
+    def times_transpose(equations: DataFrame, name: str) -> DataFrame:
         return lookup(free, equations, ["equation"], "inner").selectExpr("variable", f"coefficient * total AS {name}")
 
-    start = grouped(entries, ["equation"], "-coalesce(sum(coefficient * given), 0D) AS total")
-    state = materialize(grouped(back(start, "r"), ["variable"], "sum(r) AS r", "0D AS x", "0D AS p", "0D AS s"))
-    alpha = previous = None
+    def summed(*parts: DataFrame) -> DataFrame:
+        rows = stacked(parts)
+        return grouped(rows, ["variable"], *(f"sum({name}) AS {name}" for name in rows.columns[1:]))
+
+    right_side = grouped(entries, ["equation"], "-coalesce(sum(coefficient * given), 0D) AS total")
+    state = materialize(summed(times_transpose(right_side, "slope")))
+    # A column named bent_<vector> is M'M times that vector.
+    state = state.selectExpr("*", "0D AS value", "0D AS direction", "0D AS bent_direction")
+    stride, previous_norm = 1.0, math.inf
     for step in count():
-        forward = lookup(free, state.select("variable", "r"), ["variable"], "inner")
-        curved = back(grouped(forward, ["equation"], "sum(coefficient * r) AS total"), "w")
-        state = materialize_step(grouped(stacked([state, curved]), ["variable"], *(f"sum({v}) AS {v}" for v in "rxpsw")), step)
-        largest, norm, curvature = state.selectExpr("max(abs(r))", "sum(r * r)", "sum(r * w)").first()
-        if not largest or largest <= max_gradient:
-            return state.selectExpr("variable", "x AS value")
-        beta = norm / previous if step else 0.0
-        alpha = norm / (curvature - beta * norm / alpha) if step else norm / curvature
-        previous = norm
-        state = state.selectExpr("variable", "x", "r", f"r + {literal(beta)} * p AS p", f"w + {literal(beta)} * s AS s")
-        state = state.selectExpr("variable", "p", "s", f"x + {literal(alpha)} * p AS x", f"r - {literal(alpha)} * s AS r")
+        terms = lookup(free, state.select("variable", "slope"), ["variable"], "inner")
+        equations = grouped(terms, ["equation"], "sum(coefficient * slope) AS total")
+        state = materialize_step(summed(state, times_transpose(equations, "bent_slope")), step)
+        steepest, norm, bend = state.selectExpr("max(abs(slope))", "sum(slope * slope)", "sum(slope * bent_slope)").first()
+        if steepest is None or steepest <= max_slope:
+            break
+        if not math.isfinite(norm):
+            raise ArithmeticError("the least-squares system holds a value that is not finite")
+        carry, previous_norm = norm / previous_norm, norm
+        stride = norm / (bend - carry * norm / stride)
+        direction = f"(slope + {literal(carry)} * direction)"
+        bent_direction = f"(bent_slope + {literal(carry)} * bent_direction)"
+        state = state.selectExpr(
+            "variable",
+            f"slope - {literal(stride)} * {bent_direction} AS slope",
+            f"value + {literal(stride)} * {direction} AS value",
+            f"{direction} AS direction",
+            f"{bent_direction} AS bent_direction",
+        )
+    return state.select("variable", "value")

@@ -4,16 +4,13 @@ W has the eigenvalues of the symmetric matrix S with entries ``1 / sqrt(degree_i
 mean of ``z' f(S) z`` is ``tr f(W)`` (Hutchinson 1990; Barry and Pace 1999). A few multiplications by S give the
 Chebyshev moments of the eigenvalues, and those give a Gauss rule with which any smooth f can be summed afterwards.
 
-The edges are cut into blocks of bounded size by ranges of ids, which also spreads the edges of a hub. A task multiplies
-one block in NumPy. One shuffle per multiplication adds up the partial sums of the zones that lie in several blocks.
 The signs are hashed from the zone id, so the result depends on neither row order nor partitioning.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,16 +19,14 @@ import pyarrow as pa
 from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
 
-from zonesense.cluster.checkpoints import materialize
-from zonesense.cluster.frames import grouped, stacked, task_count
+from zonesense.cluster.frames import grouped
+from zonesense.functions.hashing import random_signs
+from zonesense.graph.blocks import Block, BlockedGraph, Recurrence
 
-# The sampling error of a fitted lambda is about 1 / sqrt(zones * probes), so small maps get more probes.
-_SAMPLES = 2**22
-_MAX_PROBES = 2**16
-_VALUES_PER_BLOCK = 2**22
-_MIN_BLOCK_LINKS = 2_000
-_STEPS_PER_CHECKPOINT = 8
-_MESSAGES = "block int, is_state boolean, payload binary"
+# The sampling error of a fitted lambda is below 1 / sqrt(zones * probes), so small maps get more probes.
+_SAMPLES = 2**20
+# Up to here, one probe per zone costs no more than that and has no sampling error.
+MAX_EXACT_ZONES = 2**10
 
 
 @dataclass(frozen=True)
@@ -71,11 +66,10 @@ class Spectrum:
     def lambda_information(self, lam: float, zone_count: int) -> float:
         """``tr(BB) + tr(B'B) - 2 tr(B)^2 / n`` for ``B = W (I - lam W)^-1``: one over the variance of lambda."""
         inverse = 1 / (1 - lam * self.nodes)
-        series = np.zeros(self.steps + 1)
-        terms = chebyshev.chebmulx(chebyshev.chebinterpolate(lambda x: 1 / (1 - lam * x), self.steps - 1))
-        series[: len(terms)] = terms
+        series = chebyshev.chebmulx(np.linalg.lstsq(chebyshev.chebvander(self.nodes, len(inverse) - 1), inverse)[0])
+        overlaps = self.overlaps[: len(series), : len(series)]
         trace = lam * self.weights @ inverse
-        return float(self.weights @ inverse**2 + series @ self.overlaps @ series - 2 * trace**2 / zone_count)
+        return float(self.weights @ inverse**2 + series @ overlaps @ series - 2 * trace**2 / zone_count)
 
 
 def steps_for_lambda(lam: float) -> int:
@@ -93,154 +87,89 @@ def steps_for_power(power: int, error_per_zone: float) -> int:
     return power
 
 
-def estimate_spectrum(edges: DataFrame, steps: int, min_probes: int = 16) -> Spectrum:
-    """Summarise W by ``steps`` distributed multiplications. ``edges`` is read several times."""
-    links = edges.where("src < dst").select("src", "dst")
-    link_count = links.count()
-    if not link_count:
+def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, zone_count: int, steps: int, min_probes: int = 8) -> Spectrum:
+    """Summarise W among the ``zone_count`` rows of ``zones`` by ``steps`` distributed multiplications."""
+    if zone_count <= MAX_EXACT_ZONES:
+        draw = partial(_unit_probes, all_ids=zones.select("gnd_id").toArrow()["gnd_id"].to_numpy())
+    else:
+        draw = partial(_random_probes, count=max(min_probes, _SAMPLES // zone_count))
+    parts = graph.run(zones, [], partial(_Probing, draw=draw), steps + 1, "at int, value double")
+    totals = dict(grouped(parts, ["at"], "sum(value)").collect())
+    if not totals.get(0):
         return Spectrum(np.empty(0), np.empty(0), np.zeros((steps + 1, steps + 1)))
-    probes = min(max(min_probes, _SAMPLES // link_count), _MAX_PROBES)
-    blocks = task_count(edges.sparkSession, link_count, least=_MIN_BLOCK_LINKS, most=_VALUES_PER_BLOCK // probes)
-
-    ranges = materialize(links.repartitionByRange(blocks, "src", "dst").selectExpr("*", "spark_partition_id() AS block"))
-    zones = grouped(
-        ranges.selectExpr("block", "explode(array(src, dst)) AS zone"),
-        ["zone"],
-        "count(*) AS degree",
-        "collect_set(block) AS holders",
-    )
-    work = stacked([ranges, zones.selectExpr("*", "explode(holders) AS block")])
-    work = work.repartitionById(blocks, "block").mapInArrow(partial(_start, probes=probes), _MESSAGES)
-    for step in range(1, steps):
-        work = work.repartitionById(blocks, "block").mapInArrow(_continue, _MESSAGES)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            work = materialize(work)
-    sums = work.repartitionById(blocks, "block").mapInArrow(_finish, "at int, value double")
-    totals = dict(grouped(sums, ["at"], "sum(value)").collect())
-
     square_trace, *rest = (totals[at] for at in range(len(totals)))
     norms, forms, *overlaps = np.reshape(rest, (-1, steps + 1))
     nodes, weights = _gauss_rule(norms, forms)
     return Spectrum(nodes, square_trace * weights / weights.sum(), np.array(overlaps))
 
 
-class _Block:
-    """One block's share of the recurrence ``v[k + 1] = 2 S v[k] - v[k - 1]``, for all probes at once.
-
-    A few extra probes are scaled by ``sqrt(degree)``, which turns the same recurrence into that of W itself.
-    """
-
-    def __init__(self, number: int, links: pa.Table, zones: pa.Table, probes: int) -> None:
-        ids, holders = zones["zone"].to_numpy(), zones["holders"].combine_chunks()
-        self.number, self.probes = number, probes
-        self.root_degree = np.sqrt(zones["degree"].to_numpy())[:, None]
-        self.share = 1 / holders.value_lengths().to_numpy()
-
-        ends = np.searchsorted(ids, [links["src"].to_numpy(), links["dst"].to_numpy()])
-        order = np.argsort(ends.ravel(), kind="stable")
-        self.neighbours = ends[::-1].ravel()[order]
-        self.row_starts = np.searchsorted(ends.ravel()[order], np.arange(len(ids)))
-        self.square_trace = 2 * np.sum(1 / np.prod(self.root_degree[ends], axis=0) ** 2)
-
-        # Two blocks list the zones that they share in the same order, so their messages need no ids.
-        holder, row = holders.flatten().to_numpy(), holders.value_parent_indices().to_numpy()
-        order = np.argsort(holder, kind="stable")
-        partners, first = np.unique(holder[order], return_index=True)
-        self.shared_rows = dict(zip(partners.tolist(), np.split(row[order], first[1:])))
-        del self.shared_rows[number]
-
-        self.current = _signs(ids, probes + max(1, probes // 16))
-        self.current[:, probes:] *= self.root_degree
-        self.upcoming = np.zeros_like(self.current)
-        self.norms, self.forms, self.history = [], [], []
-
-    def multiply(self) -> dict[int, np.ndarray]:
-        """Add this block's part of the product to ``upcoming``, and return the parts that other blocks need."""
-        product = np.add.reduceat((self.current / self.root_degree)[self.neighbours], self.row_starts) / self.root_degree
-        plain = self.current[:, : self.probes]
-        self.norms.append(self.share @ np.einsum("ij,ij->i", plain, plain))
-        self.forms.append(np.einsum("ij,ij->", plain, product[:, : self.probes]))
-        self.history.append((self.current[:, self.probes :] * np.sqrt(self.share)[:, None] / self.root_degree).ravel())
-        if len(self.norms) > 1:
-            product *= 2
-        self.upcoming += product
-        return {partner: product[rows] for partner, rows in self.shared_rows.items()}
-
-    def advance(self, received: dict[int, np.ndarray]) -> None:
-        """Complete ``upcoming`` with the other blocks' parts and make it the current vector."""
-        for partner, part in received.items():
-            self.upcoming[self.shared_rows[partner]] += part
-        self.current, self.upcoming = self.upcoming, -self.current
-
-    def sums(self) -> np.ndarray:
-        """This block's part of ``tr W^2``, of every ``v'v``, of every ``v'Sv`` and of the overlaps, in that order."""
-        history = np.array(self.history)
-        overlaps = history @ history.T / (self.current.shape[1] - self.probes)
-        return np.concatenate([[self.square_trace], self.norms, self.forms, overlaps.ravel()])
+def score_trace(graph: BlockedGraph, zones: DataFrame) -> float:
+    """The exact ``tr(W'W + WW)`` among ``zones``, the variance term of the score tests for spatial dependence."""
+    parts = graph.run(zones, [], _ScoreTrace, 1, "value double")
+    return parts.selectExpr("coalesce(sum(value), 0D)").first()[0]
 
 
-def _start(batches: Iterable[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        rows = pa.Table.from_batches(batches)
-        zones = rows.filter(rows["zone"].is_valid()).sort_by("zone")
-        yield _messages(_Block(rows["block"][0].as_py(), rows.filter(rows["src"].is_valid()), zones, probes))
+class _ScoreTrace(Recurrence):
+    def __init__(self, block: Block, _values: np.ndarray) -> None:
+        self.block, self.vectors = block, np.ones((1, len(block.ids)))
 
+    def advance(self, sums: np.ndarray) -> None:
+        self.vectors = sums
 
-def _continue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if block := _receive(batches):
-        yield _messages(block)
+    def result(self) -> pa.RecordBatch:
+        weights = 1 / self.vectors[0, self.block.ends]
+        return pa.record_batch({"value": [np.sum(weights.sum(axis=0) ** 2)]})
 
 
-def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if block := _receive(batches):
-        block.multiply()
-        sums = block.sums()
-        yield pa.record_batch({"at": np.arange(len(sums), dtype=np.int32), "value": sums})
+def _random_probes(ids: np.ndarray, count: int) -> list[np.ndarray]:
+    return np.split(random_signs(ids, count + math.ceil(count / 8)), [count])
 
 
-def _messages(block: _Block) -> pa.RecordBatch:
-    """Multiply, then address the block's state to itself and its partial sums to its partners."""
-    parts = block.multiply()
-    payloads = [vars(block), *((block.number, part) for part in parts.values())]
-    return pa.record_batch(
-        {
-            "block": pa.array([block.number, *parts], pa.int32()),
-            "is_state": [True] + [False] * len(parts),
-            "payload": [pickle.dumps(payload) for payload in payloads],
-        }
-    )
+def _unit_probes(ids: np.ndarray, all_ids: np.ndarray) -> list[np.ndarray]:
+    return [math.sqrt(len(all_ids)) * (all_ids[:, None] == ids)] * 2
 
 
-def _receive(batches: Iterable[pa.RecordBatch]) -> _Block | None:
-    block, received = None, {}
-    for batch in batches:
-        for is_state, payload in zip(batch["is_state"].to_pylist(), batch["payload"]):
-            content = pickle.loads(payload.as_buffer())
-            if is_state:
-                block = _Block.__new__(_Block)
-                vars(block).update(content)
-            else:
-                received[content[0]] = content[1]
-    if block:
-        block.advance(received)
-    return block
+class _Probing(Recurrence):
+    """The recurrence ``v[k + 1] = 2 W v[k] - v[k - 1]`` for all probes at once, after a step that finds the degrees.
 
+    ``draw`` gives two sets of probes. The first starts as ``z / sqrt(degree)``, so that ``sqrt(degree) v`` follows the
+    same recurrence in S. The second starts as plain z and gives the overlaps.
+    """
 
-def _signs(ids: np.ndarray, count: int) -> np.ndarray:
-    """``count`` signs per id, from the SplitMix64 generator (Steele, Lea and Flood 2014) seeded with the id."""
+    def __init__(self, block: Block, _values: np.ndarray, draw: Callable[[np.ndarray], list[np.ndarray]]) -> None:
+        self.block, self.draw, self.probes = block, draw, 0
+        self.vectors, self.previous, self.degree = np.ones((1, len(block.ids))), None, None
+        self.norms, self.forms, self.history = [], [], []
 
-    def mixed(bits: np.ndarray) -> np.ndarray:
-        bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-        return bits ^ bits >> 31
+    def advance(self, sums: np.ndarray) -> None:
+        owned = self.block.owned
+        if self.degree is None:
+            self.degree = np.maximum(sums[0], 1)
+            symmetric, plain = self.draw(self.block.ids)
+            self.vectors = np.vstack([symmetric / np.sqrt(self.degree), plain]) * (sums[0] > 0)
+            self.probes = len(symmetric)
+        else:
+            self.forms.append(self._products(sums)[owned].sum())
+            product = sums / self.degree
+            self.vectors, self.previous = product if self.previous is None else 2 * product - self.previous, self.vectors
+        self.norms.append((self.degree * self._products(self.vectors))[owned].sum())
+        self.history.append(self.vectors[self.probes :, owned].ravel())
+
+    def result(self) -> pa.RecordBatch:
+        """This block's part of ``tr W^2``, of every norm, of every form and of the overlaps, in that order."""
+        square_trace = 2 * np.sum(1 / self.degree[self.block.ends].prod(axis=0))
+        forms = [*self.forms, self._products(self.block.local_sums(self.vectors)).sum()]
+        history = np.array(self.history)
+        overlaps = history @ history.T / (len(self.vectors) - self.probes)
+        sums = np.concatenate([[square_trace], self.norms, forms, overlaps.ravel()])
+        return pa.record_batch({"at": np.arange(len(sums), dtype=np.int32), "value": sums})
 
-    counters = np.arange(1, math.ceil(count / 64) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    words = mixed(mixed(ids.astype(np.uint64))[:, None] + counters)
-    return 1.0 - 2.0 * np.unpackbits(words.astype("<u8").view(np.uint8), axis=1, count=count)
+    def _products(self, other: np.ndarray) -> np.ndarray:
+        return np.einsum("pz,pz->z", self.vectors[: self.probes], other[: self.probes])
 
 
 def _gauss_rule(norms: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes and unscaled weights from ``v[k]'v[k]`` and ``v[k]'S v[k]``, which fix two moments per step."""
+    """Nodes and unscaled weights from ``u'u`` and ``u'Su`` for each ``u = T_k(S) z``, which fix two moments per step."""
     moments = [norms[0], forms[0]]
     for norm, form in zip(norms[1:], forms[1:]):
         moments += [2 * norm - norms[0], 4 * form - 2 * forms[0] - moments[-1]]

@@ -17,12 +17,6 @@ def with_degrees_of_ends(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def score_trace(edges: DataFrame) -> float:
-    """``tr(W'W + WW)``, the variance term of the score tests for spatial dependence."""
-    terms = "1 / src_degree * (1 / src_degree + 1 / dst_degree)"
-    return with_degrees_of_ends(edges).selectExpr(f"coalesce(sum({terms}), 0D)").first()[0]
-
-
 def weight_traces(edges: DataFrame) -> DataFrame:
     """``tr(W^k)`` and the number of closed walks of k steps, for k from 1 to 4.
 

@@ -15,7 +15,7 @@ from zonesense.cluster.ranking import exact_quantiles
 from zonesense.cluster.summaries import summarise
 from zonesense.columns import TARGET
 from zonesense.functions import tails
-from zonesense.graph.walks import score_trace
+from zonesense.graph.spectrum import score_trace
 from zonesense.models.least_squares import solve
 from zonesense.models.regression import (
     INTERCEPT,
@@ -75,7 +75,7 @@ def lm_tests(regression: Regression) -> DataFrame:
         lagged_fit = factor.matrix(lagged(terms)) @ ols.coefficients
         lag_score = float(ols.residual @ factor.matrix(lagged([TARGET]))[:, 0]) / variance
         error_score = lag_score - float(ols.residual @ lagged_fit) / variance
-        trace = score_trace(regression.edges)
+        trace = score_trace(regression.graph, regression.zones)
         unexplained = solve(factor.matrix(terms), lagged_fit).squared_error / variance
         information = trace + unexplained
         statistics["LMerr"] = _ratio(error_score**2, trace)

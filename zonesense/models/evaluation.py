@@ -12,7 +12,7 @@ from zonesense.cluster.frames import grouped, small_table
 from zonesense.columns import MOBILE_FEATURES, TARGET
 from zonesense.functions.numeric import correlation
 from zonesense.functions.zones import province
-from zonesense.graph.neighbours import with_lags
+from zonesense.graph.blocks import BlockedGraph, repeated_lags
 from zonesense.models.least_squares import factorise_groups, pooled, solve
 from zonesense.models.prediction import IS_HELD_OUT, with_trends
 from zonesense.models.predictors import SOURCE_OF
@@ -48,7 +48,7 @@ def feature_block_comparison(regression: Regression, scorable: DataFrame, edges:
     return fits.join(holdout_accuracy(scorable, edges, models).selectExpr("model AS block", "rmse AS test_rmse"), "block")
 
 
-def province_cross_validation(scorable: DataFrame, predictors: Sequence[str], edges: DataFrame) -> DataFrame:
+def province_cross_validation(scorable: DataFrame, predictors: Sequence[str], graph: BlockedGraph) -> DataFrame:
     """Bias and error of ``ols`` and ``slx`` in each province when fitted on all the others.
 
     One pass gives a factor per province. Pooling the others' factors gives the fit, and the province's own gives its
@@ -56,7 +56,7 @@ def province_cross_validation(scorable: DataFrame, predictors: Sequence[str], ed
     """
     indexed = scorable.where(f"{TARGET} IS NOT NULL").selectExpr("gnd_id", f"1D AS {INTERCEPT}", *predictors, TARGET)
     columns = [*terms_of("slx", predictors), TARGET]
-    provinces = factorise_groups(with_lags(indexed, edges, predictors), columns, f"ascii({province()})")
+    provinces = factorise_groups(repeated_lags(graph, indexed, indexed.columns[1:]), columns, f"ascii({province()})")
     rows = []
     for code, test in provinces.items():
         train = pooled((factor for other, factor in provinces.items() if other != code), columns)

@@ -1,0 +1,61 @@
+"""A bounded sample of each column's distinct values, with exact counts.
+
+The sample holds the values with the smallest hashes (Bar-Yossef et al. 2002). Every partition keeps the same ones, so
+their counts add up exactly, and how small the hashes get tells how many distinct values there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from zonesense.cluster.summaries import summarise
+from zonesense.functions.hashing import scrambled
+from zonesense.functions.numeric import to_eight_decimals
+
+SAMPLED_LEVELS = 1024
+
+
+class LevelSample(NamedTuple):
+    """The sample of one column with ``rows`` rows. No value, sampled or not, occurs more than ``peak`` times."""
+
+    rows: int
+    peak: int
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether the sample holds every distinct value."""
+        return len(self.hashes) < SAMPLED_LEVELS
+
+    @property
+    def fewest_levels(self) -> int:
+        """A lower bound on the distinct values: half their estimate, which errs with a chance below 1e-80."""
+        return max(len(self.hashes), len(self.hashes) * 2**63 // int(self.hashes[-1]))
+
+
+def sample_levels(rows: DataFrame, columns: Sequence[str]) -> list[LevelSample]:
+    """Sample the non-null values of each column, taken to eight decimals, in one pass without a shuffle."""
+    samples = summarise(
+        rows,
+        [to_eight_decimals(name) for name in columns],
+        lambda values: list(map(_of_column, values.T)),
+        lambda one, other: list(map(_merge, one, other)),
+    )
+    return [LevelSample(*sample) for sample in samples]
+
+
+def _of_column(values: np.ndarray) -> tuple:
+    hashes, counts = np.unique(scrambled(values[~np.isnan(values)].view(np.uint64)), return_counts=True)
+    return len(values), int(counts.max(initial=0)), hashes[:SAMPLED_LEVELS], counts[:SAMPLED_LEVELS]
+
+
+def _merge(one: tuple, other: tuple) -> tuple:
+    rows, peaks, hashes, counts = zip(one, other)
+    hashes, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+    return sum(rows), sum(peaks), hashes[:SAMPLED_LEVELS], counts[:SAMPLED_LEVELS]

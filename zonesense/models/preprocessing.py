@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import grouped, require_columns, small_table
 from zonesense.functions.numeric import literal, or_none, to_eight_decimals
+from zonesense.models.levels import sample_levels
 from zonesense.models.moments import Moments, complete_case_moments, pairwise_moments
 from zonesense.sources import files
 
@@ -34,6 +35,13 @@ class Variety(NamedTuple):
     pct_unique: float
     dropped: bool
 
+    @classmethod
+    def of(cls, feature: str, zones: int, distinct: int, commonest: Sequence[int]) -> Variety:
+        """The verdict from the numbers of rows and distinct values, and the counts of the two commonest values."""
+        ratio = commonest[0] / commonest[1] if distinct >= 2 else 0.0
+        percent = 100 * distinct / zones if zones else 0.0
+        return cls(feature, ratio, percent, distinct < 2 or (ratio > MAX_FREQUENCY_RATIO and percent <= FEW_VALUES_PERCENT))
+
 
 class Redundancy(NamedTuple):
     """How much one predictor repeats the others; ``rival`` is the one that displaced it."""
@@ -66,14 +74,21 @@ def near_zero_variance(train: DataFrame, predictors: Sequence[str]) -> list[Vari
         "slice(sort_array(flatten(collect_list(contenders)), false), 1, 2)",
     )
     counts = {no: rest for no, *rest in summary.collect()}
-    report = []
-    for no, name in enumerate(predictors):
-        zones, distinct, commonest = counts.get(no, (0, 0, []))
-        ratio = commonest[0] / commonest[1] if distinct >= 2 else 0.0
-        percent = 100 * distinct / zones if zones else 0.0
-        dropped = distinct < 2 or (ratio > MAX_FREQUENCY_RATIO and percent <= FEW_VALUES_PERCENT)
-        report.append(Variety(name, ratio, percent, dropped))
-    return report
+    return [Variety.of(name, *counts.get(no, (0, 0, []))) for no, name in enumerate(predictors)]
+
+
+def nearly_constant(train: DataFrame, predictors: Sequence[str]) -> set[str]:
+    """The predictors that ``near_zero_variance`` drops, without shuffling the values of the clear cases."""
+    dropped, unclear = set(), []
+    for name, sample in zip(predictors, sample_levels(train, predictors)):
+        commonest = sorted(sample.counts.tolist(), reverse=True)[:2]
+        if sample.is_complete:
+            dropped |= {name} if Variety.of(name, sample.rows, len(sample.counts), commonest).dropped else set()
+        elif Variety.of(name, sample.rows, sample.fewest_levels, [sample.peak, commonest[1]]).dropped:
+            unclear.append(name)
+    if unclear:
+        dropped |= {variety.feature for variety in near_zero_variance(train, unclear) if variety.dropped}
+    return dropped
 
 
 def correlation_filter(
@@ -102,10 +117,10 @@ def correlation_filter(
 
 def screen_predictors(train: DataFrame, predictors: Sequence[str]) -> tuple[list[Redundancy], Moments]:
     """The correlation filter's verdict on the predictors that vary enough, and the moments of all of them."""
-    varieties, moments = concurrently(
-        train.sparkSession, lambda: near_zero_variance(train, predictors), lambda: pairwise_moments(train, predictors)
+    dropped, moments = concurrently(
+        train.sparkSession, lambda: nearly_constant(train, predictors), lambda: pairwise_moments(train, predictors)
     )
-    varied = [at for at, variety in enumerate(varieties) if not variety.dropped]
+    varied = [at for at, name in enumerate(predictors) if name not in dropped]
     return correlation_filter([predictors[at] for at in varied], moments.correlation[np.ix_(varied, varied)]), moments
 
 

@@ -28,7 +28,7 @@ from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.columns import TARGET
 from zonesense.functions.numeric import or_none, weighted_sum
-from zonesense.graph.neighbours import edges_among, with_lags
+from zonesense.graph.blocks import BlockedGraph, repeated_lags
 from zonesense.graph.spectrum import Spectrum, estimate_spectrum, steps_for_lambda
 from zonesense.models.least_squares import Factor, Solution, factorise, solve
 from zonesense.sources import files
@@ -41,7 +41,7 @@ INTERCEPT = "intercept"
 MAX_LAMBDA = 0.99
 
 # W is first summarised well enough for a lambda of this size, and again only if the fit finds a larger one.
-_USUAL_LAMBDA = 0.8
+_USUAL_LAMBDA = 0.7
 
 
 class LambdaAtEdgeWarning(UserWarning):
@@ -126,19 +126,25 @@ class Model:
 class Regression:
     """The training zones, reduced by Spark to what the given kinds of model need; ``fit`` is then instant.
 
-    ``zones`` holds ``gnd_id``, the predictors and the target without missing values, and W is standardised among
-    them. Both ``zones`` and ``edges`` are read several times. A plain ``ols`` needs no edges.
+    ``zones`` holds ``gnd_id``, the predictors and the target without missing values, and is read several times. W is
+    standardised among them; a plain ``ols`` needs no graph. ``keep_design`` checkpoints the table of columns and lags,
+    which pays off if residuals will be examined.
     """
 
     def __init__(
-        self, zones: DataFrame, predictors: Sequence[str], edges: DataFrame | None, kinds: Sequence[str] = KINDS
+        self,
+        zones: DataFrame,
+        predictors: Sequence[str],
+        graph: BlockedGraph | None,
+        kinds: Sequence[str] = KINDS,
+        keep_design: bool = False,
     ) -> None:
         if not set(kinds) <= set(KINDS):
             raise ValueError(f"the kinds of model are {', '.join(KINDS)}, got {', '.join(kinds)}")
-        self.spark, self.predictors, self.kinds = zones.sparkSession, list(predictors), tuple(kinds)
-        self.edges = None if edges is None else edges_among(edges, zones)
+        self.spark, self.zones, self.graph = zones.sparkSession, zones, graph
+        self.predictors, self.kinds = list(predictors), tuple(kinds)
         (self.design, self.factor), self._spectrum = concurrently(
-            self.spark, lambda: self._reduce(zones, edges), self._first_spectrum
+            self.spark, lambda: self._reduce(keep_design), self._first_spectrum
         )
 
     def fit(self, kind: str, predictors: Sequence[str] | None = None) -> Model:
@@ -177,34 +183,34 @@ class Regression:
     def _filtered(self, names: Sequence[str], lam: float) -> np.ndarray:
         return self.factor.matrix(names) - (lam * self.factor.matrix(lagged(names)) if lam else 0)
 
-    def _reduce(self, zones: DataFrame, edges: DataFrame | None) -> tuple[DataFrame, Factor]:
+    def _reduce(self, keep_design: bool) -> tuple[DataFrame, Factor]:
         # The intercept is lagged like any column, because W times it is 0 rather than 1 on an island.
-        columns = [INTERCEPT, *self.predictors, TARGET]
-        design = zones.selectExpr("gnd_id", f"1D AS {INTERCEPT}", *self.predictors, TARGET)
-        if set(self.kinds) != {"ols"}:
-            design = with_lags(design, edges, columns)
-            columns = columns + lagged(columns)
-        if "sdem" in self.kinds:
-            design = with_lags(materialize(design), edges, lagged(self.predictors))
-            columns = columns + lagged(lagged(self.predictors))
-        return design, factorise(design, columns)
+        design = self.zones.selectExpr("gnd_id", f"1D AS {INTERCEPT}", *self.predictors, TARGET)
+        if order := max((kind in WITH_LAGGED_PREDICTORS) + (kind in WITH_SPATIAL_ERRORS) for kind in self.kinds):
+            design = repeated_lags(self.graph, design, design.columns[1:], order)
+        if keep_design:
+            design = materialize(design)
+        return design, factorise(design, design.columns[1:])
 
     def _first_spectrum(self) -> Spectrum | None:
         if WITH_SPATIAL_ERRORS.isdisjoint(self.kinds):
             return None
-        self.edges = materialize(self.edges)
-        return estimate_spectrum(self.edges, steps_for_lambda(_USUAL_LAMBDA))
+        return estimate_spectrum(self.graph, self.zones, self.zones.count(), steps_for_lambda(_USUAL_LAMBDA))
 
     def _likeliest_lambda(self, terms: Sequence[str]) -> float:
-        names = [*terms, TARGET]
-        own, neighbours = self.factor.matrix(names), self.factor.matrix(lagged(names))
+        # In an orthonormal basis of the columns, the filtered Gram matrix is as well conditioned as A'A.
+        names, count = [*terms, TARGET], self.factor.row_count
+        own, triangle = np.linalg.qr(self.factor.matrix(names))
+        neighbours = self.factor.matrix(lagged(names)) @ np.linalg.inv(triangle)
+        linear, quadratic = own.T @ neighbours + neighbours.T @ own, neighbours.T @ neighbours
 
         def log_likelihood(lam: float) -> float:
-            squared_error = np.linalg.qr(own - lam * neighbours, mode="r")[-1, -1] ** 2
-            return self._spectrum.log_determinant(lam) + normal_log_likelihood(squared_error, self.factor.row_count)
+            gram = np.eye(len(names)) - lam * linear + lam**2 * quadratic
+            squared_error = (triangle[-1, -1] * np.linalg.cholesky(gram)[-1, -1]) ** 2
+            return self._spectrum.log_determinant(lam) + normal_log_likelihood(squared_error, count)
 
         while (steps := steps_for_lambda(lam := _peak(log_likelihood))) > self._spectrum.steps:
-            self._spectrum = estimate_spectrum(self.edges, steps + 1)
+            self._spectrum = estimate_spectrum(self.graph, self.zones, count, steps + 1)
         return lam
 
 

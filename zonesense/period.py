@@ -28,6 +28,10 @@ class Period:
         """SQL condition on a ``yyyyMMddHHmmss`` column. Comparing the raw text lets the scan skip files."""
         return f"({call_time} >= '{self.start}000000' AND {call_time} < '{self.end}000000')"
 
+    def halves(self) -> list[Period]:
+        """The earlier and the later half; the earlier one gets an odd day."""
+        return self.split(((_parse_day(self.end) - _parse_day(self.start)).days + 1) // 2)
+
     def split(self, days: int) -> list[Period]:
         """Consecutive periods of ``days`` days that cover this one; the last may be shorter."""
         if days < 1:

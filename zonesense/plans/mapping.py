@@ -43,6 +43,19 @@ def voronoi_cells(spark: SparkSession, cell_sites: str, zone_polygons: str, outp
     return write_parquet(voronoi.service_areas(grids.grid_towers(cells, grid), zones, grid), output)
 
 
+def overlay_areas(spark: SparkSession, service_areas: str, zone_polygons: str, output: str) -> DataFrame:
+    """Store the ``intersection_areas`` and ``gnd_areas`` that move tower features onto zones; returns the former."""
+    files.require_absent(spark, output)
+    layer, cells = read_zone_layer(spark, zone_polygons), read_input(spark, service_areas, schemas.SERVICE_AREAS)
+    overlaps, _ = concurrently(
+        spark,
+        lambda: write_parquet(overlay.overlay_areas(measures.usable_zones(layer), cells), f"{output}/intersection_areas"),
+        lambda: write_parquet(_zone_areas(layer), f"{output}/gnd_areas"),
+    )
+    files.mark_finished(spark, output)
+    return overlaps
+
+
 def zone_features_from_coordinates(
     spark: SparkSession,
     voice_records: str,
@@ -67,7 +80,7 @@ def zone_features_from_coordinates(
         spark,
         lambda: materialize(overlay.overlay_areas(zones, voronoi.service_areas(towers, zones, grid))),
         lambda: materialize(tower_profile(subscriber_features(calls, towers))),
-        lambda: materialize(measures.polygon_areas(layer).selectExpr("gnd_id", "zone_area AS gnd_area")),
+        lambda: materialize(_zone_areas(layer)),
     )
     features = transfer_to_zones(profile, overlap_weights(overlaps, areas))
     return write_csv(features.withColumnsRenamed({"piece_count": "tower_count", "empty_pieces": "empty_towers"}), output)
@@ -81,5 +94,9 @@ def repair_zone_topology(
     return write_parquet(repair.repair_layer(read_zone_layer(spark, zone_polygons), tolerance), output)
 
 
+def _zone_areas(layer: DataFrame) -> DataFrame:
+    return measures.polygon_areas(layer).selectExpr("gnd_id", "zone_area AS gnd_area")
+
+
 def _as_cell_map(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("cellid", "tower_id AS cell_1k")

@@ -15,6 +15,7 @@ from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import stacked
 from zonesense.columns import TARGET
+from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.neighbours import queen_neighbours
 from zonesense.models import diagnostics
 from zonesense.models.indices import BLOCKS, Index, index_blocks, stack_scores
@@ -168,18 +169,19 @@ def estimate_zones(spark: SparkSession, model_data: str, zone_polygons: str, out
     zones, layer = read_model_data(spark, model_data), read_zone_layer(spark, zone_polygons)
     preprocessing = Preprocessing.load(spark, f"{model_data}/{PREPROCESSING_FILE}")
     scorable = complete_cases(zones, preprocessing.predictors)
-    return publish_estimates(scorable, preprocessing, layer, materialize(queen_neighbours(layer)), output)
+    edges = materialize(queen_neighbours(layer))
+    return publish_estimates(scorable, preprocessing, layer, BlockedGraph(edges), output)
 
 
 def publish_estimates(
-    scorable: DataFrame, preprocessing: Preprocessing, layer: DataFrame, edges: DataFrame, output: str
+    scorable: DataFrame, preprocessing: Preprocessing, layer: DataFrame, graph: BlockedGraph, output: str
 ) -> DataFrame:
     """The work of ``estimate_zones`` on inputs that are already loaded."""
     spark = scorable.sparkSession
-    regression = Regression(scorable.where(IS_FITTED), preprocessing.predictors, edges)
+    regression = Regression(scorable.where(IS_FITTED), preprocessing.predictors, graph, keep_design=True)
     *nested, selected = models = [regression.fit(kind) for kind in KINDS]
     tables = {
-        "estimates": lambda: map_estimates(layer, scorable, edges, selected).drop(TARGET),
+        "estimates": lambda: map_estimates(layer, scorable, graph.edges, selected).drop(TARGET),
         "fit_statistics": lambda: diagnostics.fit_statistics(regression, models),
         "breusch_pagan": lambda: diagnostics.breusch_pagan(regression, selected),
         "lm_tests": lambda: diagnostics.lm_tests(regression),

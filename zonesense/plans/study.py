@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.functions.zones import is_zone
+from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.neighbours import queen_neighbours
 from zonesense.models.indices import Index, index_blocks
 from zonesense.models.prediction import IS_FITTED
@@ -28,13 +29,14 @@ STUDY_PERIOD = Period("20240205", "20240304")
 
 
 class Study:
-    """The results derived from the tables ``<folder>/<name>.parquet``, each built when it is first asked for.
+    """The results derived from the tables ``<folder>/<name>.parquet``, each planned when it is first asked for.
 
-    Results that later steps read more than once are checkpointed, and independent branches run side by side.
+    Tables stay lazy, so that Spark optimises across them, until ``keep`` is called for one that will be read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> None:
         self.spark, self.folder, self.period = spark, str(folder).rstrip("/"), period
+        self._kept: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where an input table lies."""
@@ -44,9 +46,19 @@ class Study:
         """An input table with its declared schema."""
         return read_parquet(self.spark, self.path(name), INPUT_TABLES[name])
 
-    def build(self, *results: str) -> None:
-        """Build the named results at the same time. They must not depend on the same unbuilt result."""
-        concurrently(self.spark, *(partial(getattr, self, name) for name in results))
+    def keep(self, *results: str) -> Study:
+        """Compute the named results now, side by side, and checkpoint those that are tables.
+
+        No two of them should depend on the same unfinished result, or it would be computed twice.
+        """
+
+        def compute(name: str) -> None:
+            if isinstance(result := getattr(self, name), DataFrame):
+                setattr(self, name, materialize(result))
+            self._kept.add(name)
+
+        concurrently(self.spark, *(partial(compute, name) for name in results if name not in self._kept))
+        return self
 
     def calls_from(self, records: DataFrame) -> DataFrame:
         """The period's calls among the given voice records."""
@@ -79,7 +91,7 @@ class Study:
     @cached_property
     def zone_features(self) -> DataFrame:
         """The mobile features per zone."""
-        return materialize(self.zone_features_from(self.tower_profile))
+        return self.zone_features_from(self.tower_profile)
 
     @cached_property
     def mapped_zones(self) -> DataFrame:
@@ -89,17 +101,23 @@ class Study:
     @cached_property
     def edges(self) -> DataFrame:
         """The neighbour graph of all zones."""
-        return materialize(queen_neighbours(self.table("zone_polygons")))
+        return queen_neighbours(self.table("zone_polygons"))
+
+    @cached_property
+    def graph(self) -> BlockedGraph:
+        """The neighbour graph in blocks."""
+        return BlockedGraph(self.keep("edges").edges)
 
     @cached_property
     def census_index(self) -> DataFrame:
         """The models' target per census zone."""
         shares = census_shares(self.table("census_features"))
-        return materialize(Index.fit(shares).score(shares))
+        return Index.fit(shares).score(shares)
 
     @cached_property
     def blocks(self) -> dict[str, DataFrame]:
         """The inputs of the four indices."""
+        self.keep("zone_features")
         return index_blocks(self.table("census_features"), self.zone_features, self.table("satellite_features"))
 
     @cached_property
@@ -112,34 +130,30 @@ class Study:
     def split(self) -> DataFrame:
         """Training or test for every zone that will have a row of predictors, which the calls do not affect."""
         served = self.table("intersection_areas").where(is_zone()).select("gnd_id").distinct()
-        return materialize(stratified_split(served.join(self.table("satellite_features"), "gnd_id", "left_semi")))
+        return stratified_split(served.join(self.table("satellite_features"), "gnd_id", "left_semi"))
 
     @cached_property
     def predictors(self) -> DataFrame:
         """The unscaled predictors and ``is_train`` per zone."""
-        self.build("zone_features", "split")
         unsplit = predictor_table(self.zone_features, self.table("satellite_features"))
-        return materialize(unsplit.join(self.split.drop("province"), "gnd_id"))
+        return unsplit.join(self.split.drop("province"), "gnd_id")
 
     @cached_property
     def preprocessing(self) -> Preprocessing:
         """The predictors kept and their scaling."""
-        return Preprocessing.fit(self.predictors.where("is_train"), PREDICTORS)
+        return Preprocessing.fit(self.keep("predictors").predictors.where("is_train"), PREDICTORS)
 
     @cached_property
     def scorable(self) -> DataFrame:
         """The zones with every kept predictor, standardised, with ``is_train`` and the target."""
-        self.build("preprocessing", "census_index")
+        self.keep("preprocessing", "census_index")
         complete = complete_cases(self.predictors, self.preprocessing.predictors)
-        return materialize(attach_target(self.preprocessing.apply(complete, ["is_train"]), self.census_index))
+        return attach_target(self.preprocessing.apply(complete, ["is_train"]), self.census_index)
 
-    def regression(self, kinds: Sequence[str] = KINDS) -> Regression:
+    def regression(self, kinds: Sequence[str] = KINDS, keep_design: bool = False) -> Regression:
         """The training zones, ready for fitting these kinds of model."""
-        edges = None
-        if set(kinds) != {"ols"}:
-            self.build("scorable", "edges")
-            edges = self.edges
-        return Regression(self.scorable.where(IS_FITTED), self.preprocessing.predictors, edges, kinds)
+        graph = None if set(kinds) == {"ols"} else self.keep("scorable", "graph").graph
+        return Regression(self.scorable.where(IS_FITTED), self.preprocessing.predictors, graph, kinds, keep_design)
 
     def fit(self, kind: str) -> Model:
         """One model, fitted on its own."""

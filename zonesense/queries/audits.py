@@ -8,26 +8,27 @@ from zonesense.cluster.checkpoints import work_folder
 from zonesense.geometry.measures import ring_faults
 from zonesense.models import reports
 from zonesense.operators import audits, census
+from zonesense.period import Period
 from zonesense.plans import ingest
-from zonesense.plans.study import Study
+from zonesense.plans.study import STUDY_PERIOD, Study
 
 
-def record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def record_quality_report(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Per load day, the voice records that will be dropped, misread or counted twice; faulty ones are quarantined."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     inputs = study.path("voice_records"), study.path("cell_map")
-    return ingest.check_records(spark, *inputs, work_folder(spark, "record-quality"), study.period.start, study.period.end)
+    return ingest.check_records(spark, *inputs, work_folder(spark, "record-quality"), period.start, period.end)
 
 
-def cell_map_faults(spark: SparkSession, folder: str) -> DataFrame:
+def cell_map_faults(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The cells whose mapping loses calls, multiplies them or gives them no tower."""
-    study = Study(spark, folder)
-    return audits.cell_map_faults(study.table("voice_records"), study.table("cell_map"), study.period)
+    study = Study(spark, folder, period)
+    return audits.cell_map_faults(study.table("voice_records"), study.table("cell_map"), period)
 
 
-def tower_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+def tower_coverage_report(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Towers reconciled across the lookups and the traffic: which are unlocated, and which blank their zones."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return audits.tower_coverage(study.calls, study.table("cell_map"), study.positions, study.table("intersection_areas"))
 
 
@@ -47,9 +48,9 @@ def polygon_ring_check(spark: SparkSession, folder: str) -> DataFrame:
     return ring_faults(Study(spark, folder).table("zone_polygons"))
 
 
-def zone_attrition(spark: SparkSession, folder: str) -> DataFrame:
+def zone_attrition(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """For every known zone, whether it gets an estimate and, if not, which input loses it."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return reports.zone_attrition(
         scorable=study.scorable,
         layer=study.table("zone_polygons"),

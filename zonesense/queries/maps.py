@@ -13,10 +13,12 @@ from zonesense.columns import MOBILE_FEATURES, SATELLITE_FEATURES, TARGET
 from zonesense.functions.numeric import is_finite
 from zonesense.geometry import grid, measures, overlay, repair, voronoi
 from zonesense.graph import autocorrelation, components, gaps, neighbours, walks
+from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.spectrum import estimate_spectrum, steps_for_lambda, steps_for_power
 from zonesense.models.predictors import attach_target
+from zonesense.period import Period
 from zonesense.plans import mapping
-from zonesense.plans.study import Study
+from zonesense.plans.study import STUDY_PERIOD, Study
 
 ESTIMATED_POWERS = range(5, 61)
 LAMBDA_PERCENTS = range(-90, 91, 10)
@@ -49,11 +51,11 @@ def towers_in_zones(spark: SparkSession, folder: str) -> DataFrame:
     return overlay.towers_in_zones(*_towers_and_zones(Study(spark, folder)))
 
 
-def zone_features_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+def zone_features_from_coordinates(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The 13 zone features from records, antenna positions and boundaries alone, with no prepared lookup."""
-    study, output = Study(spark, folder), work_folder(spark, "zone-features")
+    study, output = Study(spark, folder, period), work_folder(spark, "zone-features")
     inputs = map(study.path, ("voice_records", "cell_sites", "zone_polygons"))
-    return mapping.zone_features_from_coordinates(spark, *inputs, output, study.period.start, study.period.end)
+    return mapping.zone_features_from_coordinates(spark, *inputs, output, period.start, period.end)
 
 
 def repair_zone_topology(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +72,7 @@ def queen_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def spatial_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Row-standardised neighbour weights among ``all`` zones and among the ``train`` zones."""
-    study = Study(spark, folder)
-    study.build("edges", "split")
+    study = Study(spark, folder).keep("edges", "split")
     scopes = {"all": study.edges, "train": neighbours.edges_among(study.edges, study.split.where("is_train"))}
     edges = stacked(rows.selectExpr(f"'{scope}' AS scope", "src", "dst") for scope, rows in scopes.items())
     return neighbours.spatial_weights(edges, by=["scope"])
@@ -90,17 +91,17 @@ def weight_traces(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_weight_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated traces of the powers 5 to 60 of the weight matrix, within a small fraction of sqrt(zones)."""
-    edges, zone_count = _edges_and_zone_count(Study(spark, folder))
+    graph, zones, zone_count = _whole_map(Study(spark, folder))
     steps = steps_for_power(max(ESTIMATED_POWERS), error_per_zone=0.1 / math.sqrt(max(zone_count, 1)))
-    spectrum = estimate_spectrum(edges, steps, min_probes=64)
+    spectrum = estimate_spectrum(graph, zones, zone_count, steps, min_probes=64)
     rows = [(power, zone_count, spectrum.power_trace(power)) for power in ESTIMATED_POWERS]
     return small_table(spark, rows, "k int, zone_count bigint, trace double")
 
 
 def log_determinant(spark: SparkSession, folder: str) -> DataFrame:
     """``ln det(I - lambda W)``, the term of the spatial likelihood that needs the whole map, on a grid of lambdas."""
-    edges, zone_count = _edges_and_zone_count(Study(spark, folder))
-    spectrum = estimate_spectrum(edges, steps_for_lambda(max(LAMBDA_PERCENTS) / 100))
+    graph, zones, zone_count = _whole_map(Study(spark, folder))
+    spectrum = estimate_spectrum(graph, zones, zone_count, steps_for_lambda(max(LAMBDA_PERCENTS) / 100))
     rows = [(percent, zone_count, spectrum.log_determinant(percent / 100)) for percent in LAMBDA_PERCENTS]
     return small_table(spark, rows, "lambda_percent int, zone_count bigint, log_det double")
 
@@ -111,25 +112,22 @@ def zone_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.zone_components(study.mapped_zones, study.edges)
 
 
-def fill_zone_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def fill_zone_gaps(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The 13 mobile features of every mapped zone, filled from its neighbours where the towers give none."""
-    study = Study(spark, folder)
-    study.build("zone_features", "edges")
+    study = Study(spark, folder, period).keep("zone_features", "edges")
     return gaps.fill_gaps(study.mapped_zones, study.zone_features, study.edges, MOBILE_FEATURES)
 
 
 def global_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly the census index and each satellite feature cluster in space."""
-    study = Study(spark, folder)
-    study.build("census_index", "edges")
+    study = Study(spark, folder).keep("census_index", "edges")
     zones = attach_target(study.mapped_zones.join(study.table("satellite_features"), "gnd_id", "left"), study.census_index)
     return autocorrelation.global_morans_i(zones, study.edges, [*SATELLITE_FEATURES, TARGET])
 
 
 def local_index_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of high and low census index, and the zones that differ from their surroundings."""
-    study = Study(spark, folder)
-    study.build("census_index", "edges")
+    study = Study(spark, folder).keep("census_index", "edges")
     return autocorrelation.local_clusters(study.census_index.join(study.mapped_zones, "gnd_id"), study.edges, TARGET)
 
 
@@ -138,5 +136,6 @@ def _towers_and_zones(study: Study) -> tuple[DataFrame, DataFrame]:
     return towers, measures.usable_zones(study.table("zone_polygons"))
 
 
-def _edges_and_zone_count(study: Study) -> list:
-    return concurrently(study.spark, lambda: study.edges, study.mapped_zones.count)
+def _whole_map(study: Study) -> tuple[BlockedGraph, DataFrame, int]:
+    graph, zone_count = concurrently(study.spark, lambda: study.graph, study.mapped_zones.count)
+    return graph, study.mapped_zones, zone_count

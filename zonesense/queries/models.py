@@ -11,22 +11,22 @@ from zonesense.models import diagnostics, evaluation, prediction, predictors, pr
 from zonesense.models.predictors import PREDICTORS, attach_target
 from zonesense.models.preprocessing import Preprocessing
 from zonesense.models.regression import KINDS
+from zonesense.period import Period
 from zonesense.plans import stages
-from zonesense.plans.study import Study
+from zonesense.plans.study import STUDY_PERIOD, Study
 
 
-def model_table(spark: SparkSession, folder: str) -> DataFrame:
+def model_table(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The 43 predictors, the skewed ones as logarithms, and the census index per zone."""
-    study = Study(spark, folder)
-    study.build("zone_features", "census_index")
+    study = Study(spark, folder, period).keep("zone_features", "census_index")
     zones = predictors.predictor_table(study.zone_features, study.table("satellite_features"))
     return attach_target(zones, study.census_index)
 
 
-def predictor_profile(spark: SparkSession, folder: str) -> DataFrame:
+def predictor_profile(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each predictor before and after its log: how much skew that removes and how many values it loses."""
-    study = Study(spark, folder)
-    return predictors.predictor_profile(study.zone_features_from(study.tower_profile), study.table("satellite_features"))
+    study = Study(spark, folder, period)
+    return predictors.predictor_profile(study.zone_features, study.table("satellite_features"))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,126 +34,125 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).split
 
 
-def near_zero_variance(spark: SparkSession, folder: str) -> DataFrame:
+def near_zero_variance(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Which predictors are constant or nearly so over the training zones."""
-    varieties = preprocessing.near_zero_variance(Study(spark, folder).predictors.where("is_train"), PREDICTORS)
+    varieties = preprocessing.near_zero_variance(Study(spark, folder, period).predictors.where("is_train"), PREDICTORS)
     return small_table(spark, varieties, preprocessing.VARIETY_SCHEMA)
 
 
-def predictor_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def predictor_correlations(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The correlation of every pair among the predictors and the target over the training zones."""
-    study = Study(spark, folder)
-    study.build("predictors", "census_index")
+    study = Study(spark, folder, period).keep("predictors", "census_index")
     train = attach_target(study.predictors.where("is_train"), study.census_index)
     return preprocessing.correlation_table(train, [*PREDICTORS, TARGET])
 
 
-def correlation_filter(spark: SparkSession, folder: str) -> DataFrame:
+def correlation_filter(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Which predictors are dropped as redundant, and in favour of which."""
-    verdicts, _ = preprocessing.screen_predictors(Study(spark, folder).predictors.where("is_train"), PREDICTORS)
+    study = Study(spark, folder, period).keep("predictors")
+    verdicts, _ = preprocessing.screen_predictors(study.predictors.where("is_train"), PREDICTORS)
     return small_table(spark, verdicts, preprocessing.REDUNDANCY_SCHEMA)
 
 
-def predictor_scaling(spark: SparkSession, folder: str) -> DataFrame:
+def predictor_scaling(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The stored centring and scaling of the kept predictors, and how the test zones look under it."""
-    study, path = Study(spark, folder), f"{work_folder(spark, 'scaling')}/{stages.PREPROCESSING_FILE}"
+    study, path = Study(spark, folder, period), f"{work_folder(spark, 'scaling')}/{stages.PREPROCESSING_FILE}"
     study.preprocessing.save(spark, path)
     return Preprocessing.load(spark, path).drift_report(study.predictors.where("NOT is_train"))
 
 
-def fit_ols(spark: SparkSession, folder: str) -> DataFrame:
+def fit_ols(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients of the plain least-squares model."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder).fit("ols"))
+    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("ols"))
 
 
-def fit_slx(spark: SparkSession, folder: str) -> DataFrame:
+def fit_slx(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients of the model in which the neighbours' predictors also explain a zone."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder).fit("slx"))
+    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("slx"))
 
 
-def fit_sem(spark: SparkSession, folder: str) -> DataFrame:
+def fit_sem(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients and lambda of the spatial error model, in which neighbours share unexplained effects."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder).fit("sem"))
+    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("sem"))
 
 
-def fit_sdem(spark: SparkSession, folder: str) -> DataFrame:
+def fit_sdem(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients and lambda of the spatial Durbin error model, with lagged predictors and spatial errors."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder).fit("sdem"))
+    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("sdem"))
 
 
-def sdem_impacts(spark: SparkSession, folder: str) -> DataFrame:
+def sdem_impacts(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each predictor's effect within a zone and its spillover from the neighbours."""
-    return diagnostics.impacts(spark, Study(spark, folder).fit("sdem"))
+    return diagnostics.impacts(spark, Study(spark, folder, period).fit("sdem"))
 
 
-def lm_tests(spark: SparkSession, folder: str) -> DataFrame:
+def lm_tests(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Five tests of whether the least-squares residuals depend on their neighbours."""
-    return diagnostics.lm_tests(Study(spark, folder).regression(["ols", "slx"]))
+    return diagnostics.lm_tests(Study(spark, folder, period).regression(["ols", "slx"]))
 
 
-def lr_tests(spark: SparkSession, folder: str) -> DataFrame:
+def lr_tests(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Whether the spatial Durbin error model can be reduced to one of the three simpler models."""
-    *nested, full = map(Study(spark, folder).regression().fit, KINDS)
+    *nested, full = map(Study(spark, folder, period).regression().fit, KINDS)
     return diagnostics.lr_tests(spark, full, nested)
 
 
-def breusch_pagan(spark: SparkSession, folder: str) -> DataFrame:
+def breusch_pagan(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Whether the errors of the spatial Durbin error model have unequal variance."""
-    regression = Study(spark, folder).regression(["sdem"])
+    regression = Study(spark, folder, period).regression(["sdem"], keep_design=True)
     return diagnostics.breusch_pagan(regression, regression.fit("sdem"))
 
 
-def model_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def model_fit_statistics(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Error variance, likelihood, AIC, pseudo R-squared and residual quartiles of the four models."""
-    regression = Study(spark, folder).regression()
+    regression = Study(spark, folder, period).regression(keep_design=True)
     return diagnostics.fit_statistics(regression, [regression.fit(kind) for kind in KINDS])
 
 
-def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How well each of the four models predicts the test zones."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     regression = study.regression()
     return evaluation.holdout_accuracy(study.scorable, study.edges, {kind: regression.fit(kind) for kind in KINDS})
 
 
-def feature_block_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def feature_block_comparison(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """What the mobile and the satellite predictors each add to the model."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return evaluation.feature_block_comparison(study.regression(["sdem"]), study.scorable, study.edges)
 
 
-def province_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+def province_cross_validation(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Whether the regressions carry over to a province without a census."""
-    study = Study(spark, folder)
-    study.build("scorable", "edges")
-    return evaluation.province_cross_validation(study.scorable, study.preprocessing.predictors, study.edges)
+    study = Study(spark, folder, period).keep("scorable", "graph")
+    return evaluation.province_cross_validation(study.scorable, study.preprocessing.predictors, study.graph)
 
 
-def score_zones_without_census(spark: SparkSession, folder: str) -> DataFrame:
+def score_zones_without_census(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The stored model's estimate for the zones that have predictors but no census index."""
-    study, saved = Study(spark, folder), work_folder(spark, "model")
+    study, saved = Study(spark, folder, period), work_folder(spark, "model")
     model = study.fit("sdem")
     stages.save_model(spark, saved, study.preprocessing, model)
     return stages.apply_saved_model(saved, attach_target(study.predictors, study.census_index), study.edges)
 
 
-def predict_with_neighbour_residuals(spark: SparkSession, folder: str) -> DataFrame:
+def predict_with_neighbour_residuals(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Estimates for test and uncounted zones, improved by the residuals of the training zones around them."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     model = study.fit("sdem")
     return prediction.best_linear_estimates(study.scorable, study.edges, model)
 
 
-def province_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def province_estimates(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The zone estimates averaged by population over each province and the whole territory."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     estimates, lam = _estimates(study)
     return reports.province_estimates(estimates, study.table("satellite_features"), lam)
 
 
-def lowest_decile_zones(spark: SparkSession, folder: str) -> DataFrame:
+def lowest_decile_zones(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The tenth of each province's zones with the lowest estimate, and whether the census agrees."""
-    return reports.lowest_decile_zones(*_estimates(Study(spark, folder)))
+    return reports.lowest_decile_zones(*_estimates(Study(spark, folder, period)))
 
 
 def _estimates(study: Study) -> tuple[DataFrame, float]:

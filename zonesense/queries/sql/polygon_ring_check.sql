@@ -1,4 +1,7 @@
-WITH described AS (
+WITH numbered AS (
+    SELECT code_7, polygon_no, generate_subscripts(part, 1)::INTEGER AS ring_no
+    FROM (SELECT *, unnest(geometry) AS part, generate_subscripts(geometry, 1)::INTEGER AS polygon_no FROM zone_polygons)
+), described AS (
     SELECT code_7, polygon_no, ring_no,
            count(DISTINCT tail) < 3 AS degenerate,
            bool_or(edge_no = size AND tail <> head) AS is_open,
@@ -8,7 +11,10 @@ WITH described AS (
     GROUP BY code_7, polygon_no, ring_no
 )
 SELECT code_7, 0 AS polygon_no, 0 AS ring_no, 'unusable' AS fault FROM zone_polygons ANTI JOIN described USING (code_7)
-UNION ALL SELECT code_7, polygon_no, ring_no, 'degenerate' FROM described WHERE degenerate
+UNION ALL
+SELECT code_7, polygon_no, ring_no, 'degenerate'
+FROM numbered SEMI JOIN described USING (code_7) LEFT JOIN described ring USING (code_7, polygon_no, ring_no)
+WHERE degenerate IS NOT FALSE
 UNION ALL SELECT code_7, polygon_no, ring_no, 'open' FROM described WHERE is_open AND NOT degenerate
 UNION ALL SELECT code_7, polygon_no, ring_no, 'doubled_vertex' FROM described WHERE doubled AND NOT degenerate
 UNION ALL SELECT code_7, polygon_no, ring_no, 'reversed' FROM described WHERE reversed AND NOT degenerate

@@ -8,37 +8,38 @@ from zonesense.cluster.checkpoints import work_folder
 from zonesense.cluster.concurrency import concurrently
 from zonesense.columns import TARGET
 from zonesense.models.predictors import PREDICTORS
+from zonesense.period import Period
 from zonesense.plans import stages
-from zonesense.plans.study import Study
+from zonesense.plans.study import STUDY_PERIOD, Study
 from zonesense.sources import schemas
 from zonesense.sources.tables import write_csv
 
 
-def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_calls(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The period's calls, seen from the subscriber and tagged with the serving tower."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return _store_calls(study, _new_run(study))
 
 
-def usage_features(spark: SparkSession, folder: str) -> DataFrame:
+def usage_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Count and mean duration of each subscriber's calls, night calls and incoming calls."""
-    return stages.usage_features(spark, *_run_with_calls(Study(spark, folder)))
+    return stages.usage_features(spark, *_run_with_calls(Study(spark, folder, period)))
 
 
-def mobility_features(spark: SparkSession, folder: str) -> DataFrame:
+def mobility_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's home tower, and how far and how evenly they move between towers."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return stages.mobility_features(spark, study.path("tower_locations"), *_run_with_calls(study))
 
 
-def social_features(spark: SparkSession, folder: str) -> DataFrame:
+def social_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The size of each subscriber's contact network, the traffic per contact, and how evenly talk time is spread."""
-    return stages.social_features(spark, *_run_with_calls(Study(spark, folder)))
+    return stages.social_features(spark, *_run_with_calls(Study(spark, folder, period)))
 
 
-def tower_features(spark: SparkSession, folder: str) -> DataFrame:
+def tower_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The mean of all 13 features over the residents of each home tower."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     run = _run_with_calls(study)
     concurrently(
         spark,
@@ -49,28 +50,28 @@ def tower_features(spark: SparkSession, folder: str) -> DataFrame:
     return stages.tower_features(spark, *run)
 
 
-def zone_features(spark: SparkSession, folder: str) -> DataFrame:
+def zone_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The 13 tower means moved onto zones, each tower weighted by the share of the zone that it covers."""
-    study, root = Study(spark, folder), work_folder(spark, "zone-features")
+    study, root = Study(spark, folder, period), work_folder(spark, "zone-features")
     write_csv(study.tower_profile.select(schemas.TOWER_PROFILE.names), f"{root}/towers")
     areas = study.path("intersection_areas"), study.path("gnd_areas")
     return stages.zone_features(spark, f"{root}/towers", *areas, f"{root}/zones")
 
 
-def zone_indices(spark: SparkSession, folder: str) -> DataFrame:
+def zone_indices(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each zone's first principal component of the census, mobile, satellite and combined columns."""
-    study, root = Study(spark, folder), work_folder(spark, "zone-indices")
-    write_csv(study.zone_features_from(study.tower_profile), f"{root}/zones")
+    study, root = Study(spark, folder, period), work_folder(spark, "zone-indices")
+    write_csv(study.zone_features, f"{root}/zones")
     inputs = study.path("census_features"), f"{root}/zones", study.path("satellite_features")
     return stages.zone_indices(spark, *inputs, f"{root}/indices")
 
 
-def prepare_model_data(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_model_data(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Training and test zones with standardised predictors and the target; a dropped predictor is null throughout."""
-    study, root = Study(spark, folder), work_folder(spark, "model-data")
+    study, root = Study(spark, folder, period), work_folder(spark, "model-data")
     concurrently(
         spark,
-        lambda: write_csv(study.zone_features_from(study.tower_profile), f"{root}/zones"),
+        lambda: write_csv(study.zone_features, f"{root}/zones"),
         lambda: write_csv(study.census_index, f"{root}/census_index"),
     )
     inputs = f"{root}/zones", study.path("satellite_features"), f"{root}/census_index"
@@ -79,12 +80,11 @@ def prepare_model_data(spark: SparkSession, folder: str) -> DataFrame:
     return zones.selectExpr("gnd_id", "is_train", *predictors, TARGET)
 
 
-def estimate_zones(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_zones(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The spatial Durbin error model's estimate of the census index for every zone on the map."""
-    study = Study(spark, folder)
-    study.build("scorable", "edges")
+    study = Study(spark, folder, period).keep("scorable", "graph")
     return stages.publish_estimates(
-        study.scorable, study.preprocessing, study.table("zone_polygons"), study.edges, work_folder(spark, "estimates")
+        study.scorable, study.preprocessing, study.table("zone_polygons"), study.graph, work_folder(spark, "estimates")
     )
 
 

@@ -8,74 +8,75 @@ from zonesense.cluster.checkpoints import work_folder
 from zonesense.functions.calltime import NIGHT, Hours
 from zonesense.operators import contacts, homes, sketches
 from zonesense.operators.calls import calls_by_period
-from zonesense.plans.study import Study
+from zonesense.period import Period
+from zonesense.plans.study import STUDY_PERIOD, Study
 from zonesense.sources.tables import write_parquet
 
 CANDIDATE_NIGHTS = (Hours(1900, 700), Hours(2000, 600), NIGHT, Hours(2200, 400), Hours(0, 400))
 REPORTED_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def subscriber_features(spark: SparkSession, folder: str) -> DataFrame:
+def subscriber_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """One wide row per subscriber with the home tower and all 13 features."""
-    return Study(spark, folder).subscribers
+    return Study(spark, folder, period).subscribers
 
 
-def night_tower_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def night_tower_ranking(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's towers ranked by dates with a night call: the home and its runners-up."""
-    return homes.night_tower_ranking(Study(spark, folder).calls)
+    return homes.night_tower_ranking(Study(spark, folder, period).calls)
 
 
-def centre_of_mass(spark: SparkSession, folder: str) -> DataFrame:
+def centre_of_mass(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The mean position of each subscriber's calls."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return homes.centre_of_mass(study.calls, study.positions)
 
 
-def tower_duration_shares(spark: SparkSession, folder: str) -> DataFrame:
+def tower_duration_shares(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How each subscriber's calls and talk time divide over towers, and how far each tower is from home."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return homes.tower_duration_shares(study.calls, study.positions)
 
 
-def home_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many subscribers kept or moved their home between the first and the second fortnight."""
-    study = Study(spark, folder)
-    calls = calls_by_period(study.table("voice_records"), study.table("cell_map"), study.period.split(14))
+def home_changes(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """How many subscribers kept or moved their home between the two halves of the period."""
+    study = Study(spark, folder, period)
+    calls = calls_by_period(study.table("voice_records"), study.table("cell_map"), period.halves())
     return homes.home_changes(calls, study.positions)
 
 
-def night_hours_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def night_hours_sensitivity(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How much the homes found depend on which hours count as night."""
-    return homes.night_hours_sensitivity(Study(spark, folder).calls, CANDIDATE_NIGHTS)
+    return homes.night_hours_sensitivity(Study(spark, folder, period).calls, CANDIDATE_NIGHTS)
 
 
-def contact_edges(spark: SparkSession, folder: str) -> DataFrame:
+def contact_edges(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The contact graph: one weighted edge per subscriber and other party."""
-    return contacts.contact_edges(Study(spark, folder).calls)
+    return contacts.contact_edges(Study(spark, folder, period).calls)
 
 
-def home_tower_call_flows(spark: SparkSession, folder: str) -> DataFrame:
+def home_tower_call_flows(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How much the residents of each tower call the residents of each other tower."""
-    return contacts.home_tower_call_flows(Study(spark, folder).calls)
+    return contacts.home_tower_call_flows(Study(spark, folder, period).calls)
 
 
-def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's numbers of contacts and towers, estimated in bounded memory."""
-    return sketches.approx_distinct_counts(Study(spark, folder).calls)
+    return sketches.approx_distinct_counts(Study(spark, folder, period).calls)
 
 
-def approx_tower_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_tower_reach(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Distinct subscribers per tower for each week and the whole period, from stored daily sketches alone."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     daily = write_parquet(sketches.daily_tower_sketches(study.calls), work_folder(spark, "daily-tower-sketches"))
-    return sketches.tower_reach(daily, study.period.split(7))
+    return sketches.tower_reach(daily, period.split(7))
 
 
-def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Percentiles of the 13 features over residents, which show the tails behind the tower means."""
-    return sketches.feature_quantiles(Study(spark, folder).subscribers, REPORTED_PERCENTS)
+    return sketches.feature_quantiles(Study(spark, folder, period).subscribers, REPORTED_PERCENTS)
 
 
-def approx_heavy_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_numbers(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Company lines and service numbers that hold a thousandth of all calls or more."""
-    return sketches.heavy_numbers(Study(spark, folder).calls)
+    return sketches.heavy_numbers(Study(spark, folder, period).calls)

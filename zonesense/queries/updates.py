@@ -10,35 +10,36 @@ from zonesense.cluster.checkpoints import materialize, work_folder
 from zonesense.cluster.concurrency import concurrently
 from zonesense.operators.subscribers import subscriber_features
 from zonesense.operators.towers import tower_profile
+from zonesense.period import Period
 from zonesense.plans.incremental import FeatureTable, ProfileTable
-from zonesense.plans.study import Study
+from zonesense.plans.study import STUDY_PERIOD, Study
 from zonesense.plans.workflow import backfill_tower_features
 from zonesense.streaming import jobs
 from zonesense.streaming.landing import Landing
 
 
-def fortnightly_deliveries(study: Study) -> dict[int, DataFrame]:
-    """The calls by when they were loaded: one delivery at the end of each fortnight, and one for the stragglers."""
+def three_deliveries(study: Study) -> dict[int, DataFrame]:
+    """The calls by when they were loaded: one delivery at the end of each half of the period, and one for the stragglers."""
     remaining, deliveries = study.table("voice_records"), []
-    for fortnight in study.period.split(14):
-        deliveries.append(remaining.where(_loaded_before(fortnight.end)))
-        remaining = remaining.where(f"NOT {_loaded_before(fortnight.end)}")
+    for half in study.period.halves():
+        deliveries.append(remaining.where(_loaded_before(half.end)))
+        remaining = remaining.where(f"NOT {_loaded_before(half.end)}")
     return dict(enumerate(map(study.calls_from, [*deliveries, remaining]), 1))
 
 
-def upsert_subscriber_features(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_subscriber_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The stored table of homes and features after it has taken in the deliveries one by one."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     table = FeatureTable(spark, work_folder(spark, "subscriber-features"), study.positions)
-    for delivery, calls in fortnightly_deliveries(study).items():
+    for delivery, calls in three_deliveries(study).items():
         table.apply(delivery, calls)
     return table.read()
 
 
-def merge_late_tower_features(spark: SparkSession, folder: str) -> DataFrame:
+def merge_late_tower_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """What late records change in the tower profile that was published when the period ended."""
-    study, table = Study(spark, folder), ProfileTable(spark, work_folder(spark, "tower-profile"))
-    punctual = study.calls_from(study.table("voice_records").where(_loaded_before(study.period.end)))
+    study, table = Study(spark, folder, period), ProfileTable(spark, work_folder(spark, "tower-profile"))
+    punctual = study.calls_from(study.table("voice_records").where(_loaded_before(period.end)))
     _, final = concurrently(
         spark,
         lambda: table.apply(1, tower_profile(subscriber_features(punctual, study.positions))),
@@ -48,41 +49,41 @@ def merge_late_tower_features(spark: SparkSession, folder: str) -> DataFrame:
     return table.changes(2)
 
 
-def backfill_weekly_tower_features(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_weekly_tower_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The tower profile of each week on its own, computed in one run and stored per week."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     inputs = map(study.path, ("voice_records", "cell_map", "tower_locations"))
-    return backfill_tower_features(spark, *inputs, work_folder(spark, "weekly-profiles"), study.period.split(7))
+    return backfill_tower_features(spark, *inputs, work_folder(spark, "weekly-profiles"), period.split(7))
 
 
-def stream_prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_prepare_calls(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The call table, appended to as record files arrive."""
-    return _streamed(jobs.stream_prepare_calls, Study(spark, folder))
+    return _streamed(jobs.stream_prepare_calls, Study(spark, folder, period))
 
 
-def stream_usage_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_usage_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's current usage features."""
-    return _streamed(jobs.stream_usage_features, Study(spark, folder))
+    return _streamed(jobs.stream_usage_features, Study(spark, folder, period))
 
 
-def stream_home_towers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_home_towers(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's current home tower and its lead over the runner-up."""
-    return _streamed(jobs.stream_home_towers, Study(spark, folder))
+    return _streamed(jobs.stream_home_towers, Study(spark, folder, period))
 
 
-def stream_social_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_social_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's current contact-network features."""
-    return _streamed(jobs.stream_social_features, Study(spark, folder))
+    return _streamed(jobs.stream_social_features, Study(spark, folder, period))
 
 
-def stream_zone_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The current 13 features of each zone."""
-    return _streamed(jobs.stream_zone_features, Study(spark, folder), "tower_locations", "intersection_areas", "gnd_areas")
+    return _streamed(jobs.stream_zone_features, Study(spark, folder, period), "tower_locations", "intersection_areas", "gnd_areas")
 
 
-def stream_tower_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tower_traffic(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Hourly traffic per tower from the records that came in time, in which outages show as missing hours."""
-    return _streamed(jobs.stream_tower_traffic, Study(spark, folder))
+    return _streamed(jobs.stream_tower_traffic, Study(spark, folder, period))
 
 
 def stream_first_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,19 +12,20 @@ from zonesense.operators.calls import calls_by_period
 from zonesense.operators.homes import resident_counts
 from zonesense.operators.subscribers import subscriber_features
 from zonesense.operators.towers import tower_profile
-from zonesense.plans.study import Study
+from zonesense.period import Period
+from zonesense.plans.study import STUDY_PERIOD, Study
 from zonesense.sources.tables import write_csv
 
 
-def zone_features_renormalized(spark: SparkSession, folder: str) -> DataFrame:
+def zone_features_renormalized(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Zone features from the towers that have residents, so that an empty tower or partial cover spoils nothing."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return areal.zone_features_renormalized(study.tower_profile, study.table("intersection_areas"), study.table("gnd_areas"))
 
 
-def tower_penetration(spark: SparkSession, folder: str) -> DataFrame:
+def tower_penetration(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Resident subscribers per head of census population around each tower: where the phone sample is thin."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     tables = map(study.table, ("intersection_areas", "gnd_areas", "census_features"))
     return areal.tower_penetration(resident_counts(study.calls), *tables)
 
@@ -34,21 +35,21 @@ def census_shares(spark: SparkSession, folder: str) -> DataFrame:
     return census.census_shares(Study(spark, folder).table("census_features"))
 
 
-def index_loadings(spark: SparkSession, folder: str) -> DataFrame:
+def index_loadings(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """What each of the four indices is made of, and how much variance it explains."""
-    return indices.loadings_table(spark, Study(spark, folder).indices)
+    return indices.loadings_table(spark, Study(spark, folder, period).indices)
 
 
-def index_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def index_agreement(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How closely the four indices follow each other."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, period)
     return indices.index_agreement({name: index.score(study.blocks[name]) for name, index in study.indices.items()})
 
 
-def mobile_index_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's mobile index in both fortnights, on a scale that is fitted to the first and then stored."""
-    study, by = Study(spark, folder), ["period_no"]
-    calls = calls_by_period(study.table("voice_records"), study.table("cell_map"), study.period.split(14))
+def mobile_index_change(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Each zone's mobile index in both halves of the period, on a scale that is fitted to the first and then stored."""
+    study, by = Study(spark, folder, period), ["period_no"]
+    calls = calls_by_period(study.table("voice_records"), study.table("cell_map"), period.halves())
     profiles = materialize(tower_profile(subscriber_features(calls, study.positions, by), by))
     before = materialize(study.zone_features_from(profiles.where("period_no = 0")))
     after = study.zone_features_from(profiles.where("period_no = 1"))

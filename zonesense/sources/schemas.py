@@ -42,6 +42,8 @@ def _per_subscriber(features: Iterable[str]) -> dict[str, DataType]:
     return {name: _LONG if name.endswith("_count") else _DOUBLE for name in features}
 
 
+_RING = ArrayType(_table(x=_DOUBLE, y=_DOUBLE))
+
 CALL_RECORDS = _table(
     call_direction_key=_INT, anumber=_TEXT, other_number=_TEXT, cell_id=_TEXT, call_time=_TEXT, duration=_LONG
 )
@@ -51,7 +53,7 @@ TOWER_LOCATIONS = _table(location_id=_TEXT, latitude=_TEXT, longitude=_TEXT)
 CELL_SITES = _table(cellid=_TEXT, latitude=_DOUBLE, longitude=_DOUBLE)
 OVERLAPS = _table(gnd_id=_LONG, tower_id=_TEXT, intersection_area=_DOUBLE)
 ZONE_AREAS = zone_table("gnd_area")
-ZONE_POLYGONS = _table(code_7=_LONG, geometry=ArrayType(ArrayType(ArrayType(_table(x=_DOUBLE, y=_DOUBLE)))))
+ZONE_POLYGONS = _table(code_7=_LONG, geometry=ArrayType(ArrayType(_RING)))
 CENSUS = _table(gnd_id=_LONG, **dict.fromkeys(CENSUS_COUNTS, _LONG))
 SATELLITE = zone_table(*SATELLITE_FEATURES)
 
@@ -88,6 +90,7 @@ TOWER_PROFILE = _table(home_tower_id=_TEXT, **dict.fromkeys(MOBILE_FEATURES, _DO
 TOWER_TRAFFIC = _table(
     tower_id=_TEXT, call_hour=_TEXT, call_count=_LONG, incoming_count=_LONG, zero_duration_count=_LONG, total_duration=_LONG
 )
+SERVICE_AREAS = _table(tower_id=_TEXT, boundary=_RING)
 ZONE_FEATURES = zone_table(*MOBILE_FEATURES)
 ZONE_INDEX = zone_table(TARGET)
 ESTIMATES = _table(gnd_id=_LONG, sample=_TEXT, fit=_DOUBLE, trend=_DOUBLE, signal=_DOUBLE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from zonesense.cluster.frames import require_columns
 from zonesense.functions.numeric import finite
@@ -50,10 +50,7 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return read_parquet(spark, path, schema)
     if _columns_of(schema, StringType) == schema.names:
         return read_text_csv(spark, path, schema.names)
-    header = [name.lower() for name in spark.read.csv(path, **_CSV_DIALECT).columns]
-    require_columns(header, schema.names, path)
-    in_file = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    return read_typed_csv(spark, path, in_file).select(schema.names)
+    return _read_csv_by_name(spark, path, schema)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -72,6 +69,17 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_typed_csv(rows.sparkSession, path, rows.schema)
 
 
+def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    header = [name.lower() for name in spark.read.csv(path, **_CSV_DIALECT).columns]
+    require_columns(header, schema.names, path)
+    # Statistics tools write a large whole number as 1e+09, which only the decimal type reads exactly.
+    whole = _columns_of(schema, LongType)
+    types = {field.name: field.dataType for field in schema} | dict.fromkeys(whole, DecimalType(28, 9))
+    table = read_typed_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
+    checked = "if({0} % 1 != 0, raise_error('{0} must be a whole number'), bigint({0})) AS {0}"
+    return table.selectExpr(*(checked.format(name) if name in whole else name for name in schema.names))
+
+
 def _new_output(rows: DataFrame, path: str) -> DataFrameWriter:
     files.require_absent(rows.sparkSession, path)
     return rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

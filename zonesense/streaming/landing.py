@@ -21,7 +21,7 @@ class Landing:
     as ``"10 minutes"``, it keeps watching. ``files_per_batch`` bounds the work between two commits.
     """
 
-    path: str
+    voice_records: str
     files_per_batch: int | None = None
     every: str | None = None
 
@@ -32,11 +32,11 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spark would otherwise ignore a late file whose modification time is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
-        if files.is_file(spark, self.path):
+        if files.is_file(spark, self.voice_records):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern with one alternative.
-            folder, name = posixpath.split(self.path)
+            folder, name = posixpath.split(self.voice_records)
             return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
-        return reader.parquet(self.path)
+        return reader.parquet(self.voice_records)
 
     def run(self, writer: DataStreamWriter, output: str) -> None:
         """Run a stream. Its progress is kept inside ``output``, so batch numbers and stored tables stay in step."""
