@@ -1,4 +1,4 @@
-"""Rows at the edge of what each input table may hold. All of them, the corrupted text too, are made up for the tests."""
+"""Rows at the edge of what each input table may hold. They and their corrupted text are made up for the tests."""
 
 from __future__ import annotations
 

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

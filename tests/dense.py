@@ -168,3 +168,10 @@ class DenseStudy:
         trend = self.trend(model)[self.held_out]
         test = pd.DataFrame({"sample": "test", "fit": trend, "trend": trend, "signal": 0.0})
         return pd.concat([train, test]).reindex(self.mapped)
+
+    def filled(self, values: pd.DataFrame) -> pd.DataFrame:
+        filled = rim = values.dropna().assign(hops=0)[["hops", *values.columns]]
+        while len(offers := self.edges[~self.edges.src.isin(filled.index)].merge(rim.rename_axis("dst").reset_index())):
+            rim = offers.drop(columns="dst").groupby("src").mean().assign(hops=lambda rows: rows.hops + 1)
+            filled = pd.concat([filled, rim])
+        return filled.reindex(self.mapped)

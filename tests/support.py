@@ -55,7 +55,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
 
 def lattice(side: int) -> list[tuple[int, int]]:
     """The pairs of touching squares on a board that is numbered row by row."""
-    return [(a, b) for a, b in combinations(range(side**2), 2) if b // side - a // side <= 1 >= abs(a % side - b % side)]
+    pairs = combinations(range(side**2), 2)
+    return [(a, b) for a, b in pairs if b // side - a // side <= 1 and abs(a % side - b % side) <= 1]
 
 
 def edge_table(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:
@@ -102,7 +103,9 @@ def by_key(rows: DataFrame, keys: int = 1) -> dict:
     return mapping
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | pd.DataFrame, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | pd.DataFrame, tolerance: float = 1e-9
+) -> None:
     """Both hold the same rows in any order. Doubles may differ by the tolerance, but null is not NaN."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names

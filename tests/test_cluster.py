@@ -21,7 +21,9 @@ from zonesense.plans.study import Study
 def lopsided(spark):
     """Rows of which one key holds a third and the null key a tenth."""
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 7 = 0 THEN NULL ELSE int(sqrt(id * 9)) END AS key"
-    return spark.range(0, 3000, 1, 4).selectExpr("id", key, "CASE WHEN id % 11 > 0 THEN double(id * 37 % 50) END AS value")
+    return spark.range(0, 3000, 1, 4).selectExpr(
+        "id", key, "CASE WHEN id % 11 > 0 THEN double(id * 37 % 50) END AS value"
+    )
 
 
 @pytest.mark.parametrize("max_hot_groups", [1, 10_000])
@@ -34,7 +36,9 @@ def test_group_totals_equal_a_window_however_many_groups_are_split(lopsided, mon
 
 def test_group_totals_spread_a_hot_group_over_all_tasks(spark, lopsided):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = skew.with_group_totals(lopsided, ["key"], "id", size="count(*)").selectExpr("*", "spark_partition_id() AS task")
+        placed = skew.with_group_totals(lopsided, ["key"], "id", size="count(*)").selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
         assert len({row.task for row in placed.collect() if row.key == -1}) == 4
 
 
@@ -47,7 +51,9 @@ def test_a_lookup_between_aggregations_still_gets_its_hot_key_split(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, eager_splitting):
-        assert "skew=true" in final_plan(grouped(skew.lookup(facts, dimension, ["key"]), ["key"], "max(load)", "sum(size)"))
+        assert "skew=true" in final_plan(
+            grouped(skew.lookup(facts, dimension, ["key"]), ["key"], "max(load)", "sum(size)")
+        )
 
 
 def test_a_lookup_refuses_keys_of_different_types(spark):

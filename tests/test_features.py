@@ -72,7 +72,12 @@ def test_usage_is_null_for_kinds_of_call_never_made(prepared):
 
 def test_home_goes_by_dates_rather_than_calls(prepared, positions):
     assert by_key(subscribers.mobility_features(prepared, positions)) == approx_rows(
-        {"A": ("T1", 5.412869, 2, 0.881291), "D": (None, 5.524487, 3, 0.511860), "E": ("T1", 0, 1, None), None: (None,) * 4}
+        {
+            "A": ("T1", 5.412869, 2, 0.881291),
+            "D": (None, 5.524487, 3, 0.511860),
+            "E": ("T1", 0, 1, None),
+            None: (None,) * 4,
+        }
     )
 
 
@@ -84,7 +89,9 @@ def test_social_features(prepared):
 
 def test_undefined_features_count_as_zero_in_the_tower_mean(prepared, positions):
     expected = (2, 3, 50, 3, 50, 1, 32.5, 2.706435, 1.5, 0.440645, 1.75, 95, 1.5, 0.485475)
-    assert by_key(towers.tower_profile(subscribers.subscriber_features(prepared, positions))) == approx_rows({"T1": expected})
+    assert by_key(towers.tower_profile(subscribers.subscriber_features(prepared, positions))) == approx_rows(
+        {"T1": expected}
+    )
 
 
 def test_separate_families_merge_to_the_fused_features(prepared, positions):
@@ -97,7 +104,14 @@ def test_separate_families_merge_to_the_fused_features(prepared, positions):
 
 
 def test_ties_for_home_go_to_the_smallest_text_and_never_to_the_null_tower(spark, positions):
-    nights = [("tied", "9", 1), ("tied", "10", 1), ("tied", None, 1), ("lost", None, 1), ("lost", None, 2), ("lost", "9", 1)]
+    nights = [
+        ("tied", "9", 1),
+        ("tied", "10", 1),
+        ("tied", None, 1),
+        ("lost", None, 1),
+        ("lost", None, 2),
+        ("lost", "9", 1),
+    ]
     rows = frame(spark, [(who, "x", tower, "Outgoing", 2300, day, 1) for who, tower, day in nights], schemas.CALLS)
     assert by_key(homes.home_towers(rows)) == {"tied": ("10",)}
     features = subscribers.subscriber_features(rows, positions)
@@ -115,15 +129,29 @@ def test_a_number_with_most_of_the_calls_gets_exact_features(spark):
         "int(if(id % 1000 = 777, id, 0)) AS call_date_yyyymmdd",
         "10L AS call_duration",
     )
-    two_places = spark.range(1000).selectExpr("string(id) AS tower_id", "0D AS latitude", "double(id % 2 * 2) AS longitude")
+    two_places = spark.range(1000).selectExpr(
+        "string(id) AS tower_id", "0D AS latitude", "double(id % 2 * 2) AS longitude"
+    )
     expected = ("777", size, 10, size, 10, 0, 0, 111.319491, 1000, 1, 1, 10, size, 1)
     assert by_key(subscribers.subscriber_features(many, two_places)) == approx_rows({"company": expected})
 
 
 def test_haversine(spark):
-    places = [(0, 0.0, 0.0, 0.0, 1.0), (1, 10.0, 20.0, -10.0, -160.0), (2, None, 0.0, 0.0, 0.0), (3, 7.1, 80.3, 7.1, 80.3)]
-    distances = frame(spark, places, "id int, a double, b double, c double, d double").selectExpr("id", haversine_km(*"abcd"))
-    assert by_key(distances) == {0: pytest.approx((111.319491,)), 1: pytest.approx((math.pi * 6378.137,)), 2: (None,), 3: (0,)}
+    places = [
+        (0, 0.0, 0.0, 0.0, 1.0),
+        (1, 10.0, 20.0, -10.0, -160.0),
+        (2, None, 0.0, 0.0, 0.0),
+        (3, 7.1, 80.3, 7.1, 80.3),
+    ]
+    distances = frame(spark, places, "id int, a double, b double, c double, d double").selectExpr(
+        "id", haversine_km(*"abcd")
+    )
+    assert by_key(distances) == {
+        0: pytest.approx((111.319491,)),
+        1: pytest.approx((math.pi * 6378.137,)),
+        2: (None,),
+        3: (0,),
+    }
 
 
 def test_one_empty_tower_blanks_a_zone_unless_weights_are_renormalized(spark):
@@ -131,11 +159,15 @@ def test_one_empty_tower_blanks_a_zone_unless_weights_are_renormalized(spark):
     pieces = [(1, "T1", 25.0), (1, "T2", 75.0), (2, "T1", 50.0), (3, "T2", 99.0), (3, "T3", 1.0), (0, "T1", 100.0)]
     tables = frame(spark, pieces, schemas.OVERLAPS), frame(spark, [(no, 100.0) for no in range(4)], schemas.ZONE_AREAS)
     assert by_key(areal.zone_features(profile, *tables, ["value"])) == {1: (25,), 2: (5,), 3: (None,)}
-    assert by_key(areal.zone_features_renormalized(profile, *tables, ["value"])) == {1: (1, 25), 2: (0.5, 10), 3: (0.99, 30)}
+    assert by_key(areal.zone_features_renormalized(profile, *tables, ["value"])) == {
+        1: (1, 25),
+        2: (0.5, 10),
+        3: (0.99, 30),
+    }
 
 
 def test_census_shares_leave_out_other_answers(spark):
-    columns = "gnd_id long, age_0_14 long, age_total long, roo_tile long, roo_sheet long, roo_other long, roo_total long"
+    columns = "gnd_id long, age_0_14 int, age_total int, roo_tile int, roo_sheet int, roo_other int, roo_total int"
     counts = frame(spark, [(1, 5, 9, 30, 50, 20, 100), (2, 5, 9, 0, 0, 7, 7)], columns)
     assert by_key(census.census_shares(counts)) == {1: (0.375, 0.625), 2: (None, None)}
 

@@ -50,7 +50,9 @@ def centres(squares) -> list[complex]:
 
 
 def tower_table(spark, sites: list[complex]):
-    return frame(spark, [(str(no), site.real, site.imag) for no, site in enumerate(sites)], "tower_id string, x double, y double")
+    return frame(
+        spark, [(str(no), site.real, site.imag) for no, site in enumerate(sites)], "tower_id string, x double, y double"
+    )
 
 
 def layer(spark, geometries: dict):
@@ -66,15 +68,27 @@ def test_utm_matches_known_points_and_inverts(spark):
     places = [(0, 0.0, 81.0), (1, 0.0, 84.0), (2, 45.0, 81.0), (3, 84.0, 66.0), (4, 1.5, 96.0)]
     projected = with_utm(frame(spark, places, "id int, latitude double, longitude double"), 44).select("id", "x", "y")
     metres = by_key(projected)
-    assert [*metres[0], *metres[1], *metres[2]] == pytest.approx([500000, 0, 833978.557, 0, 500000, 4982950.400], abs=1e-3)
+    assert [*metres[0], *metres[1], *metres[2]] == pytest.approx(
+        [500000, 0, 833978.557, 0, 500000, 4982950.400], abs=1e-3
+    )
     returned = with_degrees(projected, 44).drop("x", "y")
     assert by_key(returned) == {no: pytest.approx(tuple(place), abs=1e-9) for no, *place in places}
 
 
 def test_cells_of_one_square_share_a_tower(spark):
-    sites = [("a", 0.001, 81.001), ("a", 0.001, 81.001), ("b", 0.002, 81.002), ("b", 0.0, 76.0), ("c", 81.0, 0.1), ("d", None, 81.0)]
+    sites = [
+        ("a", 0.001, 81.001),
+        ("a", 0.001, 81.001),
+        ("b", 0.002, 81.002),
+        ("b", 0.0, 76.0),
+        ("c", 81.0, 0.1),
+        ("d", None, 81.0),
+    ]
     towers = grid.grid_towers(grid.grid_cells(frame(spark, sites, schemas.CELL_SITES)))
-    assert by_key(towers.select("tower_id", "x", "y", "cell_count")) == {"500_0": (500500, 500, 2), "-58_0": (-57500, 500, 1)}
+    assert by_key(towers.select("tower_id", "x", "y", "cell_count")) == {
+        "500_0": (500500, 500, 2),
+        "-58_0": (-57500, 500, 1),
+    }
 
 
 LAYOUTS = {
@@ -103,13 +117,17 @@ def test_service_areas_equal_brute_force(spark, layout):
 
 def test_overlay_equals_brute_force(spark):
     sites = centres([*scattered(3, 25, 6), (300, 200)])
-    coast = [(3000 + 1500 * math.sin(9 * angle)) * complex(math.cos(angle), math.sin(angle)) for angle in np.linspace(0, 6.2, 322)]
+    coast = [
+        (3000 + 1500 * math.sin(9 * angle)) * complex(math.cos(angle), math.sin(angle))
+        for angle in np.linspace(0, 6.2, 322)
+    ]
     geometries = {
         1: [[ring(*((point.real, point.imag) for point in coast)), square(-400, -400, 900)]],
         2: [[square(-5000, 1000, 1000)[:-1]], [square(4000, -6000, 2500)[::-1]]],
         3: [[ring((0, 0), (5000, 4000), (5000, 0), (0, 2000))]],
         4: [[square(-200_000, -200_000, 700_000)]],
         5: [[ring((0, 0), (4000, 4000), (0, 0))]],
+        6: [[ring((0, 0), (4000, 4000), (4000, 0), (0, 4000))]],
     }
     zones = measures.usable_zones(layer(spark, geometries))
     expected = {}
@@ -139,7 +157,9 @@ def test_towers_in_lakes_enclaves_and_on_borders(spark):
         150 + 90j: (None, None, 0),
         5e5 + 5e5j: (42, "4", 1),
     }
-    actual = overlay.towers_in_zones(tower_table(spark, list(expected)), measures.usable_zones(layer(spark, geometries)))
+    actual = overlay.towers_in_zones(
+        tower_table(spark, list(expected)), measures.usable_zones(layer(spark, geometries))
+    )
     assert by_key(actual) == {str(no): values for no, values in enumerate(expected.values())}
 
 
@@ -148,20 +168,30 @@ def test_boxes_of_very_different_sizes_meet_exactly_once(spark):
 
     def boxes() -> list[tuple]:
         corners = [(draw.uniform(-300, 300), draw.uniform(-300, 300)) for _ in range(80)]
-        return [(no, x, y, x + 10 ** draw.uniform(-1, 5), y + 10 ** draw.uniform(-1, 3)) for no, (x, y) in enumerate(corners)]
+        return [
+            (no, x, y, x + 10 ** draw.uniform(-1, 5), y + 10 ** draw.uniform(-1, 3))
+            for no, (x, y) in enumerate(corners)
+        ]
 
     left, right, box = boxes(), boxes(), "min_x double, min_y double, max_x double, max_y double"
     pairs = joins.join_boxes(frame(spark, left, f"a int, {box}"), frame(spark, right, f"b int, {box}"), tile=2)
-    expected = {(a[0], b[0]) for a, b in product(left, right) if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]}
+    expected = {
+        (a[0], b[0]) for a, b in product(left, right) if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    }
     assert by_key(pairs, 2).keys() == expected
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.builds(complex, st.integers(0, 4), st.integers(0, 4)), max_size=9), max_size=5))
 def test_the_sweep_finds_a_crossing_whenever_there_is_one(outlines):
-    rings = Rings(np.array([point for outline in outlines for point in outline], complex), np.array(list(map(len, outlines)), int))
+    rings = Rings(
+        np.array([point for outline in outlines for point in outline], complex), np.array(list(map(len, outlines)), int)
+    )
     assert (rings.crossings()[:, 0] >= 0).tolist() == [
-        any(turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0 for (a, b), (c, d) in combinations(sides(outline), 2))
+        any(
+            turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0
+            for (a, b), (c, d) in combinations(sides(outline), 2)
+        )
         for outline in outlines
     ]
 
@@ -199,7 +229,9 @@ def test_zone_features_from_coordinates_equal_those_from_the_derived_lookups(spa
     overlaps = mapping.overlay_areas(spark, str(tmp_path / "cells"), zones, str(tmp_path / "overlay"))
     lookups = {
         "cell_map": cells.selectExpr("cellid", "tower_id AS cell_1k"),
-        "tower_locations": cells.selectExpr("tower_id AS location_id", "string(latitude)", "string(longitude)").distinct(),
+        "tower_locations": cells.selectExpr(
+            "tower_id AS location_id", "string(latitude)", "string(longitude)"
+        ).distinct(),
         "intersection_areas": overlaps,
         "gnd_areas": spark.read.parquet(str(tmp_path / "overlay/gnd_areas")),
     }

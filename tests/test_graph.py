@@ -60,7 +60,9 @@ def test_estimated_traces_are_close_on_any_shape(spark, monkeypatch, shape):
     for lam in (-0.95, -0.1, 0.5, 0.95):
         b = weights @ np.linalg.inv(np.eye(150) - lam * weights)
         assert estimate.log_determinant(lam) == pytest.approx(np.log1p(-lam * eigenvalues(weights)).sum(), rel=0.01)
-        assert estimate.lambda_information(lam, 150) == pytest.approx(np.sum(b * (b + b.T)) - b.trace() ** 2 / 75, rel=0.06)
+        assert estimate.lambda_information(lam, 150) == pytest.approx(
+            np.sum(b * (b + b.T)) - b.trace() ** 2 / 75, rel=0.06
+        )
 
 
 def test_estimated_traces_do_not_depend_on_row_order(spark, monkeypatch):
@@ -87,7 +89,9 @@ def test_both_kinds_of_lag_equal_the_matrix_product(spark, shape):
     weights = weight_matrix(edges.toPandas(), pd.Index(expected.gnd_id))
     expected["lag_x"] = weights @ expected.x
     assert_same_rows(with_lags(zones, edges, ["x"]).drop("neighbour_count"), expected)
-    assert_same_rows(repeated_lags(BlockedGraph(edges), zones, ["x"], 2), expected.assign(lag_lag_x=weights @ expected.lag_x))
+    assert_same_rows(
+        repeated_lags(BlockedGraph(edges), zones, ["x"], 2), expected.assign(lag_lag_x=weights @ expected.lag_x)
+    )
 
 
 def test_components_of_long_chains_with_scattered_ids(spark):

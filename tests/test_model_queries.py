@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -165,7 +165,9 @@ def test_model_fit_statistics(ask, dense):
         assert row.log_likelihood == pytest.approx(model.log_likelihood, abs=0.125)
         assert row.aic == pytest.approx(2 * row.parameters - 2 * row.log_likelihood)
         assert row.nagelkerke_r2 == pytest.approx(1 - math.exp(-2 * (row.log_likelihood - baseline) / len(y)))
-        np.testing.assert_allclose(row.filter(like="residual"), np.quantile(model.residuals, np.arange(5) / 4), 0, CLOSE)
+        np.testing.assert_allclose(
+            row.filter(like="residual"), np.quantile(model.residuals, np.arange(5) / 4), 0, CLOSE
+        )
 
 
 def test_sdem_impacts(ask, dense):
@@ -191,6 +193,40 @@ def test_holdout_accuracy(ask, dense):
     assert_same_rows(actual, pd.DataFrame(rows, columns=actual.column_names), 1e-3)
 
 
+def test_targeting_accuracy(ask, dense):
+    rows, census = [], dense.target[dense.held_out]
+    for kind, percent in product(KINDS, models.TARGETED_PERCENTS):
+        quota = math.ceil(len(census) * percent / 100)
+        picked = dense.trend(dense.fit(kind))[dense.held_out].nsmallest(quota).index
+        confirmed = picked.isin(census.nsmallest(quota).index).sum()
+        rows.append((kind, percent, quota, confirmed, confirmed / quota))
+    actual = ask(models.targeting_accuracy)
+    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.column_names))
+
+
+def test_residual_morans_i(ask, dense):
+    weights, rows = dense.weights(dense.fitted), []
+    for kind in KINDS:
+        z = dense.fit(kind).residuals - dense.fit(kind).residuals.mean()
+        rows.append((kind, len(z), weights.any(axis=1).sum(), len(z) / weights.sum() * (z @ weights @ z) / (z @ z)))
+    actual = ask(models.residual_morans_i)
+    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.column_names), 1e-3)
+
+
+def test_complete_index_map(ask, dense, lam):
+    census = dense.scores["census"].dropna()
+    known = census.combine_first(dense.trend(dense.fit("sdem", lam))).to_frame("value")
+    expected = dense.filled(known)
+    sources = {
+        "census": expected.index.isin(census.index),
+        "model": expected.hops == 0,
+        "neighbours": expected.hops > 0,
+    }
+    expected["source"] = np.select(list(sources.values()), list(sources), None)
+    actual = ask(models.complete_index_map)
+    assert_same_rows(actual, expected.reset_index()[actual.column_names], 1e-5)
+
+
 def test_feature_block_comparison(ask, dense):
     mobile = [name for name in dense.kept if SOURCE_OF[name] in MOBILE_FEATURES]
     blocks = {"mobile": mobile, "satellite": dense.kept[len(mobile) :], "both": dense.kept}
@@ -236,7 +272,17 @@ def test_province_estimates(ask, dense, lam):
     for province, part in [("all", estimates), *estimates.groupby(provinces(estimates.index))]:
         used = part[part.fit.notna() & (part.people > 0) & np.isfinite(part.people)]
         people = used.people.sum(min_count=1)
-        rows.append((province, len(part), len(used), people, used.people @ used["index"] / people, lam, used.people @ used.fit / people))
+        rows.append(
+            (
+                province,
+                len(part),
+                len(used),
+                people,
+                used.people @ used["index"] / people,
+                lam,
+                used.people @ used.fit / people,
+            )
+        )
     actual = ask(models.province_estimates)
     assert_same_rows(actual, pd.DataFrame(rows, columns=actual.column_names), 1e-5)
 
@@ -244,7 +290,9 @@ def test_province_estimates(ask, dense, lam):
 def test_lowest_decile_zones(ask, dense, lam):
     rows = dense.estimates(lam).dropna().sort_index().assign(index=dense.target, **{"lambda": lam})
     groups = rows.groupby(provinces(rows.index))
-    rows = rows.assign(province=provinces(rows.index), fit_rank=groups.fit.rank("first"), census_rank=groups["index"].rank("first"))
+    rows = rows.assign(
+        province=provinces(rows.index), fit_rank=groups.fit.rank("first"), census_rank=groups["index"].rank("first")
+    )
     tenth = np.ceil(groups.fit.transform("size") / 10)
     rows = rows.assign(confirmed=rows.census_rank <= tenth)[rows.fit_rank <= tenth]
     actual = ask(models.lowest_decile_zones)
@@ -275,7 +323,9 @@ def test_global_morans_i(ask, dense):
         values = values[np.isfinite(values)]
         weights, z = dense.weights(values.index), (values - values.mean()).to_numpy()
         linked = weights.any(axis=1).sum()
-        rows.append((name, len(z), linked, len(z) / linked * (z @ weights @ z) / (z @ z) if values.nunique() > 1 else None))
+        rows.append(
+            (name, len(z), linked, len(z) / linked * (z @ weights @ z) / (z @ z) if values.nunique() > 1 else None)
+        )
     actual = ask(maps.global_morans_i)
     assert_same_rows(actual, pd.DataFrame(rows, columns=actual.column_names), CLOSE)
 
@@ -299,15 +349,10 @@ def test_approx_weight_traces(ask, dense):
 def test_log_determinant(ask, dense):
     actual, exact = ask(maps.log_determinant).to_pandas(), eigenvalues(dense.weights(dense.mapped))
     assert sorted(actual.lambda_percent) == list(range(-90, 91, 10))
-    np.testing.assert_allclose(actual.log_det, [np.log1p(-at / 100 * exact).sum() for at in actual.lambda_percent], 0.005)
+    np.testing.assert_allclose(
+        actual.log_det, [np.log1p(-at / 100 * exact).sum() for at in actual.lambda_percent], 0.005
+    )
 
 
 def test_fill_zone_gaps(ask, dense):
-    filled = dense.mobile.reindex(dense.mapped).dropna()
-    filled.insert(0, "hops", 0)
-    rim = filled
-    while len(rim):
-        offers = dense.edges[~dense.edges.src.isin(filled.index)].merge(rim.rename_axis("dst").reset_index())
-        rim = offers.drop(columns="dst").groupby("src").mean().assign(hops=lambda rows: rows.hops + 1)
-        filled = pd.concat([filled, rim]) if len(rim) else filled
-    assert_same_rows(ask(maps.fill_zone_gaps), filled.reindex(dense.mapped).reset_index())
+    assert_same_rows(ask(maps.fill_zone_gaps), dense.filled(dense.mobile).reset_index())

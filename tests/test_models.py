@@ -59,7 +59,9 @@ def test_diagnostics_and_estimates_on_a_lattice(regression, graph):
     model = regression.fit("sdem")
     assert diagnostics.breusch_pagan(regression, model).first().statistic == pytest.approx(2.50452, abs=1e-4)
     summary = diagnostics.fit_statistics(regression, [model]).first()
-    assert (summary.sigma2, summary.aic, summary.nagelkerke_r2) == pytest.approx((4.87690, 178.61919, 0.90678), abs=1e-4)
+    assert (summary.sigma2, summary.aic, summary.nagelkerke_r2) == pytest.approx(
+        (4.87690, 178.61919, 0.90678), abs=1e-4
+    )
     corner = prediction.indexed_zone_estimates(regression.zones, graph.edges, model).where("gnd_id = 0").first()
     assert (corner.trend, corner.signal, corner.fit) == pytest.approx((9.12810, -3.24876, 5.87934), abs=1e-4)
 
@@ -85,7 +87,11 @@ def test_without_neighbours_every_model_is_least_squares(spark, regression):
     *nested, full = map(alone.fit, KINDS)
     assert full.coefficients == pytest.approx(regression.fit("ols").coefficients)
     assert by_key(diagnostics.coefficient_table(spark, full))["lambda"] == (0, None, None, None)
-    assert by_key(diagnostics.lr_tests(spark, full, nested)) == {"sem": (0, 0, None), "slx": (0, 1, 1), "ols": (0, 1, 1)}
+    assert by_key(diagnostics.lr_tests(spark, full, nested)) == {
+        "sem": (0, 0, None),
+        "slx": (0, 1, 1),
+        "ols": (0, 1, 1),
+    }
     assert {row.statistic for row in diagnostics.lm_tests(alone).collect()} == {None}
 
 
@@ -136,7 +142,8 @@ def test_the_quick_screen_agrees_with_exact_counts(spark, monkeypatch):
     }
     rows = spark.range(0, 4000, 1, 4).selectExpr(*(f"double({value}) AS {name}" for name, value in columns.items()))
     expected = {"constant", "empty", "over_the_ratio", "at_the_share"}
-    assert {entry.feature for entry in preprocessing.near_zero_variance(rows, list(columns)) if entry.dropped} == expected
+    exact = preprocessing.near_zero_variance(rows, list(columns))
+    assert {entry.feature for entry in exact if entry.dropped} == expected
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
         assert preprocessing.nearly_constant(rows, list(columns)) == expected
 
@@ -160,13 +167,16 @@ def test_the_split_takes_the_exact_share_of_each_province(spark):
     zones = frame(spark, [(zone,) for zone in (*range(100, 200), *range(20, 24), *range(30, 40))], "gnd_id long")
     split = stratified_split(zones, 0.55)
     assert by_key(split.where("is_train").groupBy("province").count()) == {"1": (55,), "2": (3,), "3": (6,)}
-    assert by_key(split) == by_key(stratified_split(zones.repartition(3), 0.55)) != by_key(stratified_split(zones, 0.55, 1))
+    assert by_key(split) == by_key(stratified_split(zones.repartition(3), 0.55))
+    assert by_key(split) != by_key(stratified_split(zones, 0.55, seed=1))
 
 
 def test_tails_match_published_critical_values():
     student = [(12.706205, 1), (4.302653, 2), (2.228139, 10), (1.979930, 120), (1.959964, 10**10)]
     chi_squared = [(3.841459, 1), (5.991465, 2), (11.070498, 5), (124.342113, 100)]
-    computed = [tails.student_two_sided(*case) for case in student] + [tails.chi_squared_upper(*case) for case in chi_squared]
+    computed = [tails.student_two_sided(*case) for case in student] + [
+        tails.chi_squared_upper(*case) for case in chi_squared
+    ]
     assert [*computed, tails.normal_two_sided(-1.959964)] == pytest.approx([0.05] * 10, rel=1e-5)
     assert tails.student_two_sided(1000, 2) == pytest.approx(1 - 1000 / (1000**2 + 2) ** 0.5)
     assert (tails.normal_two_sided(7), tails.student_two_sided(0, 5), tails.chi_squared_upper(1, 0)) == (0, 1, None)

@@ -22,7 +22,9 @@ def test_small_distinct_counts_are_exact(spark, tables, calls):
 
 
 def test_a_large_distinct_count_is_close_and_ignores_repeats(spark):
-    many = spark.range(0, 150_000, 1, 1).selectExpr("'company' AS subscriber_id", "string(id) AS other_id", "string(NULL) AS tower_id")
+    many = spark.range(0, 150_000, 1, 1).selectExpr(
+        "'company' AS subscriber_id", "string(id) AS other_id", "string(NULL) AS tower_id"
+    )
     once, twice = (sketches.approx_distinct_counts(rows).first() for rows in (many, many.union(many).repartition(5)))
     assert once.contact_count == twice.contact_count == pytest.approx(150_000, rel=0.03)
     assert (twice.call_count, twice.unique_tower_count) == (300_000, 0)
@@ -49,8 +51,11 @@ def test_quantiles_are_actual_values_at_the_right_rank(spark, tables):
 
 def test_heavy_numbers_are_found_among_more_numbers_than_the_sketch_holds(spark):
     total = 400_000
-    caller = "CASE WHEN id % 1000 = 1 THEN '' WHEN id % 3 = 0 THEN 'company' WHEN id % 2100 = 2 THEN 'light' ELSE string(id) END"
-    many = spark.range(0, total, 1, 6).selectExpr(f"{caller} AS subscriber_id", "CASE WHEN id % 2 = 0 THEN string(id) END AS other_id")
+    caller = """CASE WHEN id % 1000 = 1 THEN '' WHEN id % 3 = 0 THEN 'company' WHEN id % 2100 = 2 THEN 'light'
+                     ELSE string(id) END"""
+    many = spark.range(0, total, 1, 6).selectExpr(
+        f"{caller} AS subscriber_id", "CASE WHEN id % 2 = 0 THEN string(id) END AS other_id"
+    )
     assert by_key(sketches.heavy_numbers(many), 2) == {
         ("subscriber", "company"): (pytest.approx(total * 0.333, abs=total / 2000), total),
         ("subscriber", ""): (pytest.approx(total / 1000, abs=total / 2000), total),

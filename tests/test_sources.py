@@ -70,13 +70,21 @@ def test_setting_aside_keeps_the_files(spark, tmp_path):
 
 
 def test_tower_ingest_quarantines_what_it_cannot_place(spark, tmp_path):
-    lines = ["LOCATION_ID,LATITUDE,LONGITUDE", " 01, 7.5 ,-80", "2,NA,80", '3,"7,5",80', "4,91,80", "5,  ,x", '6,"""7""",']
+    lines = [
+        "LOCATION_ID,LATITUDE,LONGITUDE",
+        " 01, 7.5 ,-80",
+        "2,NA,80",
+        '3,"7,5",80',
+        '"",91,80',
+        "5,  ,x",
+        '6,"""7""",',
+    ]
     (tmp_path / "towers.csv").write_text("\n".join(lines))
     assert by_key(ingest.ingest_tower_csv(spark, str(tmp_path / "towers.csv"), str(tmp_path / "out"))) == {
         " 01": (7.5, -80, "ok"),
         "2": (None, 80, "missing"),
         "3": (None, 80, "malformed"),
-        "4": (91, 80, "out_of_range"),
+        "": (91, 80, "out_of_range"),
         "5": (None, None, "missing"),
         "6": (None, None, "missing"),
     }

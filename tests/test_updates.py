@@ -76,7 +76,9 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, tables, thirds, tmp_
     land(landing, 2, thirds[2])
     # The first file is emptied, which would show if a later batch read it again.
     land(landing, 0, thirds[0].slice(0, 0))
-    assert_same_rows(getattr(jobs, name)(spark, Landing(str(landing), files_per_batch=1), *arguments), defined(name, tables))
+    assert_same_rows(
+        getattr(jobs, name)(spark, Landing(str(landing), files_per_batch=1), *arguments), defined(name, tables)
+    )
 
 
 def test_the_streamed_call_table_grows_with_each_run(spark, tables, thirds, tmp_path):
@@ -99,10 +101,14 @@ def test_every_call_at_a_tower_is_counted_or_set_aside(spark, tables, tmp_path):
 def test_an_interrupted_or_replayed_delivery_leaves_the_right_calls(spark, tables, thirds, tmp_path):
     def load(number: int):
         source = land(tmp_path / "landing", number, thirds[number])
-        return incremental.load_call_delivery(spark, source, f"{tables}/cell_map.parquet", str(tmp_path / "calls"), number, *PERIOD)
+        return incremental.load_call_delivery(
+            spark, source, f"{tables}/cell_map.parquet", str(tmp_path / "calls"), number, *PERIOD
+        )
 
     first = load(0).count()
-    shutil.copytree(tmp_path / "calls/delivery=0", tmp_path / "calls/delivery=1", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    shutil.copytree(
+        tmp_path / "calls/delivery=0", tmp_path / "calls/delivery=1", ignore=shutil.ignore_patterns("*_SUCCESS*")
+    )
     assert load(0).count() == first
     for number in (2, 1, 1):
         stored = load(number)
@@ -115,7 +121,9 @@ def test_a_stop_before_the_commit_leaves_the_previous_features(spark, tables, th
 
     def upsert(number: int):
         source = land(tmp_path / "landing", number, thirds[number])
-        stored = incremental.upsert_subscriber_features(spark, source, *lookups, str(tmp_path / "table"), number, *PERIOD)
+        stored = incremental.upsert_subscriber_features(
+            spark, source, *lookups, str(tmp_path / "table"), number, *PERIOD
+        )
         return stored.drop("first_delivery", "last_delivery")
 
     upsert(0)
@@ -158,10 +166,12 @@ def test_merging_a_profile_inserts_updates_and_deletes_once(spark, tmp_path):
 def test_late_records_revise_the_published_profile(spark, tables, records):
     changes = updates.merge_late_tower_features(spark, tables)
     punctual = records.filter(pc.field("loaded_at") < datetime(2024, 3, 4))
-    homes = defined("homes", tables, voice_records=punctual).to_pandas().home_tower_id
+    homes = defined("home_tower", tables, voice_records=punctual).to_pandas().home_tower_id
     before = changes.where("change != 'inserted'").selectExpr("home_tower_id", "residents_before AS count")
     assert_same_rows(before, homes.value_counts().reset_index())
-    assert_same_rows(changes.where("change != 'deleted'").select(schemas.TOWER_PROFILE.names), defined("tower_features", tables))
+    assert_same_rows(
+        changes.where("change != 'deleted'").select(schemas.TOWER_PROFILE.names), defined("tower_features", tables)
+    )
 
 
 def test_each_backfilled_week_equals_a_run_on_its_records(spark, tables, records):

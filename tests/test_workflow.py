@@ -45,7 +45,8 @@ def test_a_run_keeps_finished_stages_and_redoes_the_others(spark, tables, inputs
     for name in ("coefficients", "fit_statistics", "lm_tests", "lr_tests", "breusch_pagan"):
         assert files.is_finished(spark, f"{output}/{name}")
 
-    stored = f"{tmp_path}/zone_features_{SUFFIX}", inputs.satellite_features, f"{tmp_path}/zone_indices_{SUFFIX}/pca_census"
+    census_index = f"{tmp_path}/zone_indices_{SUFFIX}/pca_census"
+    stored = f"{tmp_path}/zone_features_{SUFFIX}", inputs.satellite_features, census_index
     scored = stages.score_zones(spark, output, *stored, inputs.zone_polygons, str(tmp_path / "scored"))
     expected = dense.trend(dense.fit("sdem", lam)).drop(dense.target.index).rename("estimate").reset_index()
     assert_same_rows(scored.select("gnd_id", "estimate"), expected, 1e-7)
@@ -78,14 +79,38 @@ def test_a_backfill_produces_only_absent_and_unfinished_periods(spark, inputs, t
     finished = written(tmp_path / f"all_features_{weeks[0].label}")
     profiles = workflow.backfill_tower_features(spark, *inputs[:3], str(tmp_path), weeks)
     assert written(tmp_path / f"all_features_{weeks[0].label}") == finished
-    assert {row.period_start for row in profiles.where("resident_count > 0").collect()} == {20240205, 20240212, 20240219}
+    assert {row.period_start for row in profiles.where("resident_count > 0").collect()} == {
+        20240205,
+        20240212,
+        20240219,
+    }
 
 
 def test_the_command_line_runs_jobs_streams_and_queries(spark, tables, inputs, tmp_path):
-    common = ["--voice-records", inputs.voice_records, "--cell-map", inputs.cell_map, "--start", PERIOD[0], "--end", PERIOD[1]]
+    common = [
+        "--voice-records",
+        inputs.voice_records,
+        "--cell-map",
+        inputs.cell_map,
+        "--start",
+        PERIOD[0],
+        "--end",
+        PERIOD[1],
+    ]
     cli.main(["prepare_calls", *common, "--output-root", str(tmp_path)])
     cli.main(["stream_prepare_calls", *common, "--output", str(tmp_path / "stream"), "--files-per-batch", "2"])
-    cli.main(["query", "prepare_calls", "--folder", tables, "--period", ":".join(PERIOD), "--output", str(tmp_path / "asked")])
+    cli.main(
+        [
+            "query",
+            "prepare_calls",
+            "--folder",
+            tables,
+            "--period",
+            ":".join(PERIOD),
+            "--output",
+            str(tmp_path / "asked"),
+        ]
+    )
     for output in (f"filtered_data_{SUFFIX}", "stream/calls", "asked"):
         assert_same_rows(spark.read.parquet(str(tmp_path / output)), defined("prepare_calls", tables))
 

@@ -24,6 +24,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     ``MAX_HOT_GROUPS`` rows; their own rows are salted on ``spread_by`` into slices of about ``SLICE_ROWS``. All other
     groups use a window, and none of those can hold more than ``SLICE_ROWS`` rows or ``1 / MAX_HOT_GROUPS`` of the
     table, whichever is more. Both ways are exact.
+
+    ``rows`` feeds both ways. Spark computes it once if it is checkpointed, or if it ends in a shuffle whose columns
+    the totals all use.
     """
     key_list = ", ".join(keys)
     hot = (

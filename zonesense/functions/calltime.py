@@ -34,8 +34,9 @@ def hhmm_number(call_time: str) -> str:
 def call_timestamp(call_time: str) -> str:
     """The local timestamp, null unless the text is 14 digits that form a real date and time."""
     fields = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-    parts = ", ".join(f"int(substring({call_time}, {at}, {width}))" for at, width in fields)
-    return rf"CASE WHEN {call_time} RLIKE r'\A[0-9]{{12}}[0-5][0-9]\z' THEN try_make_timestamp_ntz({parts}) END"
+    year, month, day, hour, minute, second = (f"substring({call_time}, {at}, {width})" for at, width in fields)
+    iso = f"concat({year}, '-', {month}, '-', {day}, ' ', {hour}, ':', {minute}, ':', {second})"
+    return f"CASE WHEN length({call_time}) = 14 AND {_only_digits(call_time)} THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 
 def is_late(started_at: str, loaded_at: str, hours: int = LATE_AFTER_HOURS) -> str:
@@ -44,5 +45,9 @@ def is_late(started_at: str, loaded_at: str, hours: int = LATE_AFTER_HOURS) -> s
 
 
 def _digits(text: str) -> str:
+    return f"CASE WHEN {text} != '' AND {_only_digits(text)} THEN int({text}) END"
+
+
+def _only_digits(text: str) -> str:
     """A cast alone would accept signs and spaces. This runs for every record, and trimming bytes beats a regex."""
-    return f"CASE WHEN {text} != '' AND btrim(binary({text}), binary('0123456789')) = X'' THEN int({text}) END"
+    return f"btrim(binary({text}), binary('0123456789')) = X''"

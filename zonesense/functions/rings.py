@@ -9,7 +9,6 @@ from __future__ import annotations
 from zonesense.functions.numeric import is_finite
 
 RING_TYPE = "array<struct<x: double, y: double>>"
-GEOMETRY_TYPE = f"array<array<{RING_TYPE}>>"
 
 
 def array_sum(values: str) -> str:
@@ -25,7 +24,8 @@ def vertices(geometry: str) -> str:
 def is_usable(geometry: str) -> str:
     """Whether a geometry has a vertex and nothing null or non-finite at any level. Never null."""
     points = vertices(geometry)
-    return f"coalesce(size({points}) > 0 AND forall({points}, _p -> {is_finite('_p.x')} AND {is_finite('_p.y')}), false)"
+    all_finite = f"forall({points}, _p -> {is_finite('_p.x')} AND {is_finite('_p.y')})"
+    return f"coalesce(size({points}) > 0 AND {all_finite}, false)"
 
 
 def bounding_box(points: str) -> list[str]:
@@ -85,7 +85,8 @@ def standard_form(geometry: str, min_area: float = 0.01) -> str:
     Rings smaller than ``min_area`` have no reliable direction and are left out, an outline together with its holes.
     """
     measured = f"transform(_polygon, _ring -> named_struct('ring', _ring, 'area', {signed_area('_ring')}))"
-    polygons = f"filter(transform({geometry}, _polygon -> {measured}), _rings -> abs(get(_rings, 0).area) >= {min_area}D)"
+    has_outline = f"abs(get(_rings, 0).area) >= {min_area}D"
+    polygons = f"filter(transform({geometry}, _polygon -> {measured}), _rings -> {has_outline})"
     closed = "if(_r.ring[0] = element_at(_r.ring, -1), _r.ring, array_append(_r.ring, _r.ring[0]))"
     directed = f"if((_r.area < 0) = (_no = 0), {closed}, reverse({closed}))"
     rings = f"transform(filter(_rings, _r -> abs(_r.area) >= {min_area}D), (_r, _no) -> {directed})"

@@ -62,13 +62,15 @@ def _ring_pieces(zones: DataFrame) -> DataFrame:
     signed = zone_rings(zones).selectExpr(
         "gnd_id",
         "ring",
-        f"if((ring_no = 1) = ({rings.signed_area('ring')} >= 0), 1, -1) AS sign",
+        f"if(ring_no = 1, 1, -1) * signum({rings.signed_area('ring')}) AS sign",
         f"greatest({_PIECE_VERTICES}, int(sqrt(size(ring)))) AS stride",
     )
     stretches = "transform(sequence(1, size(ring) - 1, stride), first -> slice(ring, first, stride + 1))"
     chords = "filter(ring, (p, at) -> at % stride = 0 OR at = size(ring) - 1)"
     pieces = signed.where("size(ring) >= 3").selectExpr(
-        "gnd_id", "sign", f"explode(if(size(ring) <= stride, array(ring), array_append({stretches}, {chords}))) AS piece"
+        "gnd_id",
+        "sign",
+        f"explode(if(size(ring) <= stride, array(ring), array_append({stretches}, {chords}))) AS piece",
     )
     return pieces.selectExpr("*", *rings.bounding_box("piece"))
 

@@ -40,32 +40,11 @@ def repair_layer(layer: DataFrame, tolerance: float = SNAP_TOLERANCE) -> DataFra
     Rings come back closed, without doubled vertices, outlines clockwise and holes counter-clockwise. Flat rings are
     dropped, and a zone with nothing left, or nothing usable to start with, has a null geometry.
     """
-    edges = _edges(layer)
+    edges = materialize(_edges(layer))
     snapped = materialize(_snap(edges, materialize(_moves(edges, tolerance))))
-    vertices = stacked([snapped.selectExpr(*_RING, "at", "0D AS along", "x", "y", "moved"), _junctions(snapped, tolerance)])
-    # A group is one ring, which already was a single value in the input.
-    rebuilt = grouped(
-        vertices,
-        _RING,
-        "sort_array(collect_list(struct(at, along, struct(x, y) AS vertex))).vertex AS ring",
-        "count_if(moved) AS moved_vertices",
-        "count_if(along > 0) AS added_vertices",
-    )
-    untangled = rebuilt.mapInArrow(_untangle_batches, f"{rebuilt.schema.toDDL()}, removed_crossings bigint")
-    counts = [f"sum({name}) AS {name}" for name in _CHANGES]
-    polygons = grouped(
-        untangled.repartition("gnd_id"),
-        ["gnd_id", "polygon_no"],
-        "CASE WHEN min(ring_no) = 1 THEN sort_array(collect_list(struct(ring_no, ring))).ring END AS polygon",
-        *counts,
-    )
-    zones = grouped(polygons, ["gnd_id"], "sort_array(collect_list(struct(polygon_no, polygon))).polygon AS parts", *counts)
-    repaired = zones.selectExpr("*", "gnd_id AS code_7", f"{rings.standard_form('parts')} AS standard")
-    return layer.select("code_7").join(repaired, "code_7", "left").selectExpr(
-        "code_7",
-        "CASE WHEN size(standard) > 0 THEN standard END AS geometry",
-        *(f"coalesce({name}, 0) AS {name}" for name in _CHANGES),
-    )
+    kept = snapped.selectExpr(*_RING, "at", "0D AS along", "x", "y", "moved")
+    zones = _assemble_zones(_assemble_rings(stacked([kept, _junctions(snapped, tolerance)])))
+    return layer.select("code_7").join(zones, "code_7", "left").fillna(0, list(_CHANGES))
 
 
 def repair_report(layer: DataFrame, repaired: DataFrame) -> DataFrame:
@@ -153,6 +132,32 @@ def _junctions(edges: DataFrame, tolerance: float) -> DataFrame:
     return candidates.where("NOT own").selectExpr(*_RING, "at", "along", "corner_x AS x", "corner_y AS y")
 
 
+def _assemble_rings(vertices: DataFrame) -> DataFrame:
+    """Put the vertices back in order and untangle them. A group is one ring, which was a single value in the input."""
+    rebuilt = grouped(
+        vertices,
+        _RING,
+        "sort_array(collect_list(struct(at, along, struct(x, y) AS vertex))).vertex AS ring",
+        "count_if(moved) AS moved_vertices",
+        "count_if(along > 0) AS added_vertices",
+    )
+    return rebuilt.mapInArrow(_untangle_batches, f"{rebuilt.schema.toDDL()}, removed_crossings bigint")
+
+
+def _assemble_zones(zone_parts: DataFrame) -> DataFrame:
+    counts = [f"sum({name}) AS {name}" for name in _CHANGES]
+    polygons = grouped(
+        zone_parts.repartition("gnd_id"),
+        ["gnd_id", "polygon_no"],
+        "CASE WHEN min(ring_no) = 1 THEN sort_array(collect_list(struct(ring_no, ring))).ring END AS polygon",
+        *counts,
+    )
+    in_order = "sort_array(collect_list(struct(polygon_no, polygon))).polygon"
+    zones = grouped(polygons, ["gnd_id"], f"{in_order} AS parts", *counts)
+    standard = zones.selectExpr("*", f"{rings.standard_form('parts')} AS standard")
+    return standard.selectExpr("gnd_id AS code_7", "if(size(standard) > 0, standard, NULL) AS geometry", *_CHANGES)
+
+
 def _untangle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outlines = Rings.from_arrow(batch["ring"])

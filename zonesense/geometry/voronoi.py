@@ -6,6 +6,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from zonesense.cluster.checkpoints import materialize, materialize_step
@@ -69,7 +70,10 @@ def measure_service_areas(areas: DataFrame) -> DataFrame:
 def _frame(towers: DataFrame, zones: DataFrame, grid: Grid) -> Row:
     half = grid.size / 2
     squares = towers.selectExpr(
-        "x", "y", *(f"{axis} {sign} {half}D AS {end}_{axis}" for end, sign in (("min", "-"), ("max", "+")) for axis in "xy")
+        "x",
+        "y",
+        *(f"{axis} - {half}D AS min_{axis}" for axis in "xy"),
+        *(f"{axis} + {half}D AS max_{axis}" for axis in "xy"),
     )
     boxes = zones.selectExpr(f"{rings.vertices('geometry')} AS points").selectExpr(*rings.bounding_box("points"))
     extremes = (f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
@@ -85,7 +89,7 @@ def _cut_by_towers_within(towers: DataFrame, tower_count: int, radius: int) -> D
         tiles = tiles.selectExpr("*", f"explode({near}) AS tile_{axis}")
     at_home = f"tile_x = floor(x / {width}) AND tile_y = floor(y / {width})"
     return (
-        tiles.selectExpr("tile_x", "tile_y", "tower_id", "x", "y", f"CASE WHEN {at_home} THEN cell END AS cell")
+        tiles.selectExpr("tile_x", "tile_y", "tower_id", "x", "y", f"if({at_home}, cell, array()) AS cell")
         .repartition(task_count(towers.sparkSession, tower_count, least=100, most=50_000), "tile_x", "tile_y")
         .groupBy("tile_x", "tile_y")
         .applyInArrow(_cut_tile, _CELL_SCHEMA)
@@ -94,7 +98,7 @@ def _cut_by_towers_within(towers: DataFrame, tower_count: int, radius: int) -> D
 
 def _cut_tile(tile: pa.Table) -> pa.Table:
     sites = np.sort(as_points(tile["x"], tile["y"]))
-    own = tile.filter(tile["cell"].is_valid()).select(["tower_id", "x", "y", "cell"])
+    own = tile.filter(pc.greater(pc.list_value_length(tile["cell"]), 0)).select(["tower_id", "x", "y", "cell"])
     cells = [
         _cut_cells(Rings.from_arrow(batch["cell"]), sites - as_points(batch["x"], batch["y"])[:, None])
         for batch in own.to_batches(_TOWERS_AT_ONCE)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import grouped, stacked, task_count
 
-MIN_BLOCK_LINKS = 20_000
+MIN_BLOCK_LINKS = 10_000
 MAX_BLOCK_LINKS = 125_000
 
 _STEPS_PER_CHECKPOINT = 10
@@ -98,7 +98,9 @@ class BlockedGraph:
             f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS values",
             f"coalesce(holders, array(pmod(hash(gnd_id), {self._count}))) AS holders",
         )
-        work = stacked([placed.selectExpr("*", "explode(holders) AS block"), self._links])
+        # Links get empty arrays, because Spark takes quadratic time to convert a run of null arrays to Arrow.
+        links = self._links.selectExpr("*", "array() AS values", "array() AS holders")
+        work = stacked([placed.selectExpr("*", "explode(holders) AS block"), links])
         work = self._per_block(work, partial(_first_step, start=start, width=len(columns)), _MESSAGES)
         for step in range(1, steps):
             work = self._per_block(work, _next_step, _MESSAGES)

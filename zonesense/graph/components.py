@@ -21,8 +21,8 @@ def component_ids(edges: DataFrame) -> DataFrame:
     """``(gnd_id, component_id)`` for every zone with an edge; the component's smallest id names it.
 
     A map is thousands of zones across, so passing labels from neighbour to neighbour would take thousands of joins.
-    Here each task contracts a bounded range of the edges to its local components. Zones that several tasks saw link
-    those into a far smaller graph, which is contracted in turn. ``edges`` is read several times.
+    Here each task collapses a bounded range of the edges to its local components. Zones that several tasks saw link
+    those into a far smaller graph, which is collapsed in turn. ``edges`` is read several times.
     """
     links = edges.where("src < dst").select("src", "dst")
     levels = []

@@ -33,13 +33,15 @@ def fill_gaps(zones: DataFrame, values: DataFrame, edges: DataFrame, columns: Se
 
     filled, active = [known], graph.zones.join(known, "gnd_id", "left")
     for step in count():
-        reached = materialize_step(graph.run(active, names, partial(_Filling, names=names), _HOPS_PER_PASS, schema), step)
+        passed = graph.run(active, names, partial(_Filling, names=names), _HOPS_PER_PASS, schema)
+        reached = materialize_step(passed, step)
         filled.append(reached.where("hops IS NOT NULL"))
         on_rim = f"hops = {(step + 1) * _HOPS_PER_PASS}"
         if reached.where(on_rim).isEmpty():
             break
         active = reached.where(f"{on_rim} OR hops IS NULL")
-    return zones.select("gnd_id").join(stacked(filled), "gnd_id", "left").selectExpr("gnd_id", "int(hops) AS hops", *columns)
+    every_zone = zones.select("gnd_id").join(stacked(filled), "gnd_id", "left")
+    return every_zone.selectExpr("gnd_id", "int(hops) AS hops", *columns)
 
 
 class _Filling(Recurrence):

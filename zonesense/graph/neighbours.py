@@ -24,7 +24,8 @@ def queen_neighbours(layer: DataFrame, snap: float = SAME_VERTEX) -> DataFrame:
         .selectExpr("code_7", f"inline({unrepeated})")
         .where(f"{is_finite('x')} AND {is_finite('y')}")
     )
-    touching = close_pairs(vertices, snap).where("a.code_7 < b.code_7").selectExpr("a.code_7 AS low", "b.code_7 AS high")
+    shared = close_pairs(vertices, snap).where("a.code_7 < b.code_7")
+    touching = shared.selectExpr("a.code_7 AS low", "b.code_7 AS high")
     return touching.distinct().selectExpr("stack(2, low, high, high, low) AS (src, dst)")
 
 

@@ -40,7 +40,8 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
         terms = lookup(free, state.select("variable", "slope"), ["variable"], "inner")
         equations = grouped(terms, ["equation"], "sum(coefficient * slope) AS total")
         state = materialize_step(summed(state, times_transpose(equations, "bent_slope")), step)
-        steepest, norm, bend = state.selectExpr("max(abs(slope))", "sum(slope * slope)", "sum(slope * bent_slope)").first()
+        totals = state.selectExpr("max(abs(slope))", "sum(slope * slope)", "sum(slope * bent_slope)")
+        steepest, norm, bend = totals.first()
         if steepest is None or steepest <= max_slope:
             break
         if not math.isfinite(norm):

@@ -87,8 +87,9 @@ def steps_for_power(power: int, error_per_zone: float) -> int:
     return power
 
 
-def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, zone_count: int, steps: int, min_probes: int = 8) -> Spectrum:
-    """Summarise W among the ``zone_count`` rows of ``zones`` by ``steps`` distributed multiplications."""
+def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, min_probes: int = 8) -> Spectrum:
+    """Summarise W among ``zones`` by ``steps`` distributed multiplications."""
+    zone_count = zones.count()
     if zone_count <= MAX_EXACT_ZONES:
         draw = partial(_unit_probes, all_ids=zones.select("gnd_id").toArrow()["gnd_id"].to_numpy())
     else:
@@ -151,7 +152,8 @@ class _Probing(Recurrence):
         else:
             self.forms.append(self._products(sums)[owned].sum())
             product = sums / self.degree
-            self.vectors, self.previous = product if self.previous is None else 2 * product - self.previous, self.vectors
+            following = product if self.previous is None else 2 * product - self.previous
+            self.previous, self.vectors = self.vectors, following
         self.norms.append((self.degree * self._products(self.vectors))[owned].sum())
         self.history.append(self.vectors[self.probes :, owned].ravel())
 
@@ -169,7 +171,7 @@ class _Probing(Recurrence):
 
 
 def _gauss_rule(norms: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes and unscaled weights from ``u'u`` and ``u'Su`` for each ``u = T_k(S) z``, which fix two moments per step."""
+    """Nodes and unscaled weights from ``u'u`` and ``u'Su`` for each ``u = T_k(S) z``: two moments per step."""
     moments = [norms[0], forms[0]]
     for norm, form in zip(norms[1:], forms[1:]):
         moments += [2 * norm - norms[0], 4 * form - 2 * forms[0] - moments[-1]]

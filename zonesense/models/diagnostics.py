@@ -28,7 +28,13 @@ from zonesense.models.regression import (
 )
 
 _TEST_COLUMNS = "statistic double, df int, p_value double"
-_RESIDUAL_QUANTILES = {"residual_min": 0, "residual_q1": 0.25, "residual_median": 0.5, "residual_q3": 0.75, "residual_max": 1}
+_RESIDUAL_QUANTILES = {
+    "residual_min": 0,
+    "residual_q1": 0.25,
+    "residual_median": 0.5,
+    "residual_q3": 0.75,
+    "residual_max": 1,
+}
 
 
 def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -43,19 +49,23 @@ def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
     rows = []
     for term, estimate, std_error in entries:
         statistic = _ratio(estimate, std_error)
-        tail = tails.normal_two_sided(statistic) if spatial else tails.student_two_sided(statistic, model.degrees_of_freedom)
+        if spatial:
+            tail = tails.normal_two_sided(statistic)
+        else:
+            tail = tails.student_two_sided(statistic, model.degrees_of_freedom)
         rows.append((term, estimate, std_error, statistic, tail))
     return small_table(spark, rows, "term string, estimate double, std_error double, statistic double, p_value double")
 
 
 def impacts(spark: SparkSession, model: Model) -> DataFrame:
-    """Per predictor of a model with lags: its effect within a zone, its spillover from the neighbours, and their sum."""
+    """Per predictor of a model with lags: its effect within a zone, its spillover from neighbours, and their sum."""
     rows = []
     for name, lag in zip(model.predictors, lagged(model.predictors)):
         direct, indirect = model.coefficients.get(name), model.coefficients.get(lag)
         total = None if direct is None or indirect is None else direct + indirect
         std_error = model.std_error(name, lag)
-        rows.append((name, model.lam, direct, indirect, total, std_error, tails.normal_two_sided(_ratio(total, std_error))))
+        tail = tails.normal_two_sided(_ratio(total, std_error))
+        rows.append((name, model.lam, direct, indirect, total, std_error, tail))
     effects = "feature string, lambda double, direct double, indirect double"
     return small_table(spark, rows, f"{effects}, total double, total_std_error double, total_p_value double")
 
@@ -81,7 +91,8 @@ def lm_tests(regression: Regression) -> DataFrame:
         statistics["LMerr"] = _ratio(error_score**2, trace)
         statistics["LMlag"] = _ratio(lag_score**2, information)
         if trace and unexplained:
-            statistics["RLMerr"] = (error_score - trace * lag_score / information) ** 2 * information / (trace * unexplained)
+            adjusted_score = error_score - trace * lag_score / information
+            statistics["RLMerr"] = adjusted_score**2 * information / (trace * unexplained)
             statistics["RLMlag"] = (lag_score - error_score) ** 2 / unexplained
             statistics["SARMA"] = statistics["LMerr"] + statistics["RLMlag"]
     rows = [(test, *_chi_squared(value, 2 if test == "SARMA" else 1)) for test, value in statistics.items()]

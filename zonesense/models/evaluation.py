@@ -8,7 +8,9 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import grouped, small_table
+from zonesense.cluster.ranking import with_rank
 from zonesense.columns import MOBILE_FEATURES, TARGET
 from zonesense.functions.numeric import correlation
 from zonesense.functions.zones import province
@@ -34,6 +36,27 @@ def holdout_accuracy(scorable: DataFrame, edges: DataFrame, models: Mapping[str,
     return names.join(errors, "model", "left").fillna(0, ["zone_count"])
 
 
+def targeting_accuracy(
+    scorable: DataFrame, edges: DataFrame, models: Mapping[str, Model], percents: Sequence[int]
+) -> DataFrame:
+    """If the lowest ``percent`` of the test zones were picked by a model, how many would the census pick too?"""
+    trends = with_trends(scorable, edges, models, keep=["is_train", TARGET]).where(IS_HELD_OUT)
+    values = materialize(trends).unpivot("gnd_id", [*models, TARGET], "model", "value")
+    ranked = with_rank(values, ["model"], ["value", "gnd_id"], "place")
+    census = ranked.where(f"model = '{TARGET}'").selectExpr("gnd_id", "place AS census_place")
+    cuts = ranked.where(f"model != '{TARGET}'").join(census, "gnd_id").selectExpr(
+        "*", f"explode(array({', '.join(map(str, percents))})) AS percent"
+    )
+    picked = cuts.selectExpr("*", "(percent * place_total + 99) DIV 100 AS quota").where("place <= quota")
+    return grouped(
+        picked,
+        ["model", "percent"],
+        "count(*) AS picked_count",
+        "count_if(census_place <= quota) AS confirmed_count",
+        "count_if(census_place <= quota) / count(*) AS hit_rate",
+    )
+
+
 def feature_block_comparison(regression: Regression, scorable: DataFrame, edges: DataFrame) -> DataFrame:
     """The spatial Durbin error model on the mobile predictors, on the satellite predictors and on both."""
     mobile = [name for name in regression.predictors if SOURCE_OF[name] in MOBILE_FEATURES]
@@ -45,7 +68,8 @@ def feature_block_comparison(regression: Regression, scorable: DataFrame, edges:
         [(block, len(model.predictors), model.lam, model.aic) for block, model in models.items()],
         "block string, predictor_count int, lambda double, aic double",
     )
-    return fits.join(holdout_accuracy(scorable, edges, models).selectExpr("model AS block", "rmse AS test_rmse"), "block")
+    errors = holdout_accuracy(scorable, edges, models).selectExpr("model AS block", "rmse AS test_rmse")
+    return fits.join(errors, "block")
 
 
 def province_cross_validation(scorable: DataFrame, predictors: Sequence[str], graph: BlockedGraph) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from itertools import combinations, permutations
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +105,9 @@ def index_agreement(scores: Mapping[str, DataFrame]) -> DataFrame:
     """
     blocks = sorted(scores)
     zones = grouped(
-        stack_scores(scores), ["gnd_id"], *(f"max(CASE WHEN block = '{name}' THEN {TARGET} END) AS {name}" for name in blocks)
+        stack_scores(scores),
+        ["gnd_id"],
+        *(f"max(CASE WHEN block = '{name}' THEN {TARGET} END) AS {name}" for name in blocks),
     )
     cells = ", ".join(f"{no}, {name}, {to_eight_decimals(name)}" for no, name in enumerate(blocks))
     values = zones.selectExpr(
@@ -119,19 +121,28 @@ def index_agreement(scores: Mapping[str, DataFrame]) -> DataFrame:
     ranks = counted.selectExpr(
         "block_no", "level", *(f"up_to_{name} - (tied_{name} - 1) / 2 AS rank_with_{name}" for name in blocks)
     )
-    ranked = grouped(
-        lookup(values, ranks, ["block_no", "level"], "inner"),
-        ["gnd_id"],
-        *(
-            f"max(CASE WHEN block_no = {blocks.index(own)} AND has_{other} THEN {source} END) AS {measure}_{own}_with_{other}"
-            for own, other in permutations(blocks, 2)
-            for measure, source in (("value", "value"), ("rank", f"rank_with_{other}"))
-        ),
+    pairs = list(combinations(blocks, 2))
+    sides = ", ".join(
+        f"{pair_no}, {own == a}, block_no = {blocks.index(own)} AND has_{other}, rank_with_{other}"
+        for pair_no, (a, b) in enumerate(pairs)
+        for own, other in ((a, b), (b, a))
+    )
+    ranked = lookup(values, ranks, ["block_no", "level"], "inner").selectExpr(
+        "gnd_id", "value", f"stack({2 * len(pairs)}, {sides}) AS (pair_no, is_first, takes_part, rank)"
+    )
+    paired = grouped(
+        ranked.where("takes_part"),
+        ["pair_no", "gnd_id"],
+        *(f"max(CASE WHEN is_first THEN {name} END) AS {name}_a" for name in ("value", "rank")),
+        *(f"max(CASE WHEN NOT is_first THEN {name} END) AS {name}_b" for name in ("value", "rank")),
     )
-    report = ", ".join(
-        f"""struct('{a}' AS block_a, '{b}' AS block_b, count(value_{a}_with_{b}) AS zone_count,
-                   {correlation(f'value_{a}_with_{b}', f'value_{b}_with_{a}')} AS pearson,
-                   {correlation(f'rank_{a}_with_{b}', f'rank_{b}_with_{a}')} AS spearman)"""
-        for a, b in combinations(blocks, 2)
+    agreement = grouped(
+        paired,
+        ["pair_no"],
+        "count(*) AS zone_count",
+        f"{correlation('value_a', 'value_b')} AS pearson",
+        f"{correlation('rank_a', 'rank_b')} AS spearman",
     )
-    return ranked.selectExpr(f"array({report}) AS report").selectExpr("inline(report)")
+    numbered = [(pair_no, *pair) for pair_no, pair in enumerate(pairs)]
+    names = small_table(values.sparkSession, numbered, "pair_no int, block_a string, block_b string")
+    return names.join(agreement, "pair_no", "left").drop("pair_no").fillna(0, ["zone_count"])

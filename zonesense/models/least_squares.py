@@ -81,7 +81,8 @@ def factorise_groups(rows: DataFrame, columns: Sequence[str], group: str) -> dic
 
     def merge(one: dict, other: dict) -> dict:
         shared = one.keys() & other.keys()
-        return one | other | {key: (one[key][0] + other[key][0], _triangle([one[key][1], other[key][1]])) for key in shared}
+        merged = {key: (one[key][0] + other[key][0], _triangle([one[key][1], other[key][1]])) for key in shared}
+        return one | other | merged
 
     groups = summarise(rows, [group, *columns], of_matrix, merge)
     return {label: Factor(tuple(columns), *summary) for label, summary in sorted(groups.items())}

@@ -62,7 +62,12 @@ def indexed_zone_estimates(scorable: DataFrame, edges: DataFrame, model: Model)
     )
     signal = f"if(fitted, {literal(model.lam)} * lag_error + 0D, 0D)"
     return with_lags(errors, edges, ["error"]).selectExpr(
-        "gnd_id", "if(fitted, 'train', 'test') AS sample", f"trend + {signal} AS fit", "trend", f"{signal} AS signal", TARGET
+        "gnd_id",
+        "if(fitted, 'train', 'test') AS sample",
+        f"trend + {signal} AS fit",
+        "trend",
+        f"{signal} AS signal",
+        TARGET,
     )
 
 
@@ -86,7 +91,7 @@ def best_linear_estimates(scorable: DataFrame, edges: DataFrame, model: Model) -
     lam = literal(model.lam)
     trends = with_trends(scorable, edges, {"trend": model}, keep=["is_train", TARGET])
     zones = materialize(
-        trends.selectExpr("gnd_id", "neighbour_count", "trend", f"CASE WHEN {IS_FITTED} THEN {TARGET} - trend END AS error")
+        trends.selectExpr("*", f"CASE WHEN {IS_FITTED} THEN {TARGET} - trend END AS error").drop("is_train", TARGET)
     )
     own = zones.selectExpr("gnd_id AS equation", "gnd_id AS variable", "1D AS coefficient", "error AS given")
     weighted = lookup(edges, zones.selectExpr("gnd_id AS src", "neighbour_count"), ["src"], "inner")

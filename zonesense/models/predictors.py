@@ -71,7 +71,8 @@ def predictor_profile(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
     sources = list(SOURCE_OF.values())
     series = {finite(source): None for source in sources} | {_transformed(source): None for source in sources}
     numbers = {expression: no for no, expression in enumerate(series)}
-    values = mobile.join(satellite, "gnd_id").selectExpr(f"posexplode(array({', '.join(series)})) AS (series_no, value)")
+    zones = mobile.join(satellite, "gnd_id")
+    values = zones.selectExpr(f"posexplode(array({', '.join(series)})) AS (series_no, value)")
     described = grouped(
         values,
         ["series_no"],

@@ -40,7 +40,8 @@ class Variety(NamedTuple):
         """The verdict from the numbers of rows and distinct values, and the counts of the two commonest values."""
         ratio = commonest[0] / commonest[1] if distinct >= 2 else 0.0
         percent = 100 * distinct / zones if zones else 0.0
-        return cls(feature, ratio, percent, distinct < 2 or (ratio > MAX_FREQUENCY_RATIO and percent <= FEW_VALUES_PERCENT))
+        lopsided = ratio > MAX_FREQUENCY_RATIO and percent <= FEW_VALUES_PERCENT
+        return cls(feature, ratio, percent, dropped=distinct < 2 or lopsided)
 
 
 class Redundancy(NamedTuple):
@@ -132,7 +133,8 @@ def correlation_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         (names[a], names[b], int(moments.pair_count[a, b]), or_none(moments.correlation[a, b]))
         for a, b in combinations(range(len(names)), 2)
     ]
-    return small_table(rows.sparkSession, pairs, "feature_a string, feature_b string, row_count bigint, correlation double")
+    schema = "feature_a string, feature_b string, row_count bigint, correlation double"
+    return small_table(rows.sparkSession, pairs, schema)
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,8 @@ class Preprocessing:
         rows = []
         if self.predictors:
             count, mean, sd = complete_case_moments(self.apply(test), self.predictors).columns
-            rows = zip(self.predictors, self.counts, self.means, self.sds, count.tolist(), map(or_none, mean), map(or_none, sd))
+            observed = count.tolist(), map(or_none, mean), map(or_none, sd)
+            rows = list(zip(self.predictors, self.counts, self.means, self.sds, *observed))
         fitted = "feature string, train_count bigint, mean double, sd double"
         return small_table(test.sparkSession, rows, f"{fitted}, test_count bigint, test_mean double, test_sd double")
 

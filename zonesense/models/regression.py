@@ -195,7 +195,7 @@ class Regression:
     def _first_spectrum(self) -> Spectrum | None:
         if WITH_SPATIAL_ERRORS.isdisjoint(self.kinds):
             return None
-        return estimate_spectrum(self.graph, self.zones, self.zones.count(), steps_for_lambda(_USUAL_LAMBDA))
+        return estimate_spectrum(self.graph, self.zones, steps_for_lambda(_USUAL_LAMBDA))
 
     def _likeliest_lambda(self, terms: Sequence[str]) -> float:
         # In an orthonormal basis of the columns, the filtered Gram matrix is as well conditioned as A'A.
@@ -210,12 +210,12 @@ class Regression:
             return self._spectrum.log_determinant(lam) + normal_log_likelihood(squared_error, count)
 
         while (steps := steps_for_lambda(lam := _peak(log_likelihood))) > self._spectrum.steps:
-            self._spectrum = estimate_spectrum(self.graph, self.zones, count, steps + 1)
+            self._spectrum = estimate_spectrum(self.graph, self.zones, steps + 1)
         return lam
 
 
 def normal_log_likelihood(squared_error: float, count: int) -> float:
-    """The log-likelihood of ``count`` independent normal residuals at their own variance; infinite for a perfect fit."""
+    """The log-likelihood of independent normal residuals at their own variance; infinite for a perfect fit."""
     return -count / 2 * (math.log(2 * math.pi * squared_error / count) + 1) if squared_error else math.inf
 
 

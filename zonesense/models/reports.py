@@ -12,6 +12,7 @@ from zonesense.cluster.ranking import with_rank
 from zonesense.columns import MOBILE_FEATURES, TARGET
 from zonesense.functions.numeric import literal, positive
 from zonesense.functions.zones import is_zone, province
+from zonesense.graph.gaps import fill_gaps
 
 
 def province_estimates(estimates: DataFrame, satellite: DataFrame, lam: float) -> DataFrame:
@@ -52,7 +53,29 @@ def lowest_decile_zones(estimates: DataFrame, lam: float) -> DataFrame:
         "(max(place_total) + 9) DIV 10 AS tenth",
     )
     return zones.where("fit_rank <= tenth").selectExpr(
-        "province", "fit_rank", "gnd_id", f"{literal(lam)} AS lambda", "fit", "census_rank", "census_rank <= tenth AS confirmed"
+        "province",
+        "fit_rank",
+        "gnd_id",
+        f"{literal(lam)} AS lambda",
+        "fit",
+        "census_rank",
+        "census_rank <= tenth AS confirmed",
+    )
+
+
+def complete_index_map(zones: DataFrame, census_index: DataFrame, scored: DataFrame, edges: DataFrame) -> DataFrame:
+    """One index ``value`` per zone and its ``source``: the census, else the model's estimate, else the neighbours."""
+    known = stacked(
+        [
+            census_index.selectExpr("gnd_id", f"{TARGET} AS value", "'census' AS source"),
+            scored.selectExpr("gnd_id", "estimate AS value", "'model' AS source"),
+        ]
+    )
+    known = materialize(known.where("value IS NOT NULL"))
+    return (
+        fill_gaps(zones, known, edges, ["value"])
+        .join(known.drop("value"), "gnd_id", "left")
+        .selectExpr("gnd_id", "value", "if(hops > 0, 'neighbours', source) AS source", "hops")
     )
 
 

@@ -41,7 +41,8 @@ def census_total_check(census: DataFrame) -> DataFrame:
             answer_sum = f"try_add({answer_sum}, {answer})"
         missing = " OR ".join(f"{name} IS NULL" for name in [total, *answers])
         lowest = f"least({total}, {', '.join(answers)})"
-        checks.append(f"'{category}', {total}, {answer_sum}, {missing}, {lowest}, {other if other in answers else 'NULL'}")
+        other_count = other if other in answers else "NULL"
+        checks.append(f"'{category}', {total}, {answer_sum}, {missing}, {lowest}, {other_count}")
     categories = census.selectExpr(
         "gnd_id", f"stack({len(checks)}, {', '.join(checks)}) AS (category, total, answer_sum, missing, lowest, other)"
     )

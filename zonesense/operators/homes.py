@@ -86,8 +86,10 @@ def night_hours_sensitivity(calls: DataFrame, nights: Sequence[Hours], baseline:
     All definitions share one pass, each in columns of its own.
     """
     numbered = dict(enumerate([baseline, *nights]))
+    dusk = min((night.start for night in numbered.values() if night.start > night.end), default=2400)
+    dawn = max(night.end for night in numbered.values())
     dates = grouped(
-        identified(calls).where(" OR ".join(night.holds() for night in numbered.values())),
+        identified(calls).where(f"call_time_hhmm >= {dusk} OR call_time_hhmm < {dawn}"),
         ["subscriber_id", "tower_id", "call_date_yyyymmdd"],
         *(f"bool_or({night.holds()}) AS seen_{no}" for no, night in numbered.items()),
     )

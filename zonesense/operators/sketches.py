@@ -84,7 +84,9 @@ def heavy_numbers(calls: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = grouped(
         numbers, ["role", "merge_group"], "count(*) AS calls", f"approx_top_k_accumulate(number, {tracked}) AS sketch"
     )
-    merged = grouped(partial, ["role"], "sum(calls) AS total_calls", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    merged = grouped(
+        partial, ["role"], "sum(calls) AS total_calls", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    )
     candidates = merged.selectExpr(
         "role", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (number, call_count)", "total_calls"
     )

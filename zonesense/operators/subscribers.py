@@ -124,7 +124,8 @@ def mobility_from_totals(visits: DataFrame, positions: DataFrame, by: Sequence[s
         longitude_sum="sum(calls * longitude)",
         longitude_calls="sum(CASE WHEN longitude IS NOT NULL THEN calls END)",
     )
-    to_centre = haversine_km("latitude", "longitude", "latitude_sum / latitude_calls", "longitude_sum / longitude_calls")
+    centre = "latitude_sum / latitude_calls", "longitude_sum / longitude_calls"
+    to_centre = haversine_km("latitude", "longitude", *centre)
     radius = "sqrt(sum(calls * km * km) / sum(CASE WHEN km IS NOT NULL THEN calls END))"
     return grouped(
         towers.selectExpr("*", f"{to_centre} AS km"),

@@ -77,8 +77,10 @@ class HomeTable(SubscriberTable):
         """Add the calls' nights; a date counts once per tower, whichever deliveries bring it."""
         if revision := self.begin(delivery):
             keys = ["subscriber_id", "tower_id", "call_date_yyyymmdd"]
-            nights = self._totals_of_active(revision, "nights", filter_night(identified(calls)).select(keys).distinct(), keys)
-            self.upsert(revision, homes_with_margin(grouped(nights, keys[:2], "count(call_date_yyyymmdd) AS tower_days")))
+            delivered = filter_night(identified(calls)).select(keys).distinct()
+            nights = self._totals_of_active(revision, "nights", delivered, keys)
+            days = grouped(nights, ["subscriber_id", "tower_id"], "count(call_date_yyyymmdd) AS tower_days")
+            self.upsert(revision, homes_with_margin(days))
 
 
 class SocialTable(SubscriberTable):
@@ -112,7 +114,8 @@ class FeatureTable(SubscriberTable):
                 lambda: self._totals_of_active(revision, "contacts", subscribers.contact_totals(calls), CONTACT_KEYS),
             )
             features = subscribers.features_from_totals(visits, contacts, self.positions)
-            self.upsert(revision, features.selectExpr("*", f"{delivery} AS first_delivery", f"{delivery} AS last_delivery"))
+            stamped = features.selectExpr("*", f"{delivery} AS first_delivery", f"{delivery} AS last_delivery")
+            self.upsert(revision, stamped)
 
     def _merged(self, column: str) -> str:
         extreme = {"first_delivery": "least", "last_delivery": "greatest"}.get(column)

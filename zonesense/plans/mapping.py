@@ -35,7 +35,9 @@ def grid_towers(spark: SparkSession, cell_sites: str, output: str, grid: Grid =
     return lookup(cell_map.toDF("cellid", "tower_id"), towers, ["tower_id"], "inner").select("cellid", *towers.columns)
 
 
-def voronoi_cells(spark: SparkSession, cell_sites: str, zone_polygons: str, output: str, grid: Grid = Grid()) -> DataFrame:
+def voronoi_cells(
+    spark: SparkSession, cell_sites: str, zone_polygons: str, output: str, grid: Grid = Grid()
+) -> DataFrame:
     """Store the service area of every grid tower as a polygon table."""
     files.require_absent(spark, output)
     cells = grids.grid_cells(read_input(spark, cell_sites, schemas.CELL_SITES), grid)
@@ -47,9 +49,10 @@ def overlay_areas(spark: SparkSession, service_areas: str, zone_polygons: str, o
     """Store the ``intersection_areas`` and ``gnd_areas`` that move tower features onto zones; returns the former."""
     files.require_absent(spark, output)
     layer, cells = read_zone_layer(spark, zone_polygons), read_input(spark, service_areas, schemas.SERVICE_AREAS)
+    zones = measures.usable_zones(layer)
     overlaps, _ = concurrently(
         spark,
-        lambda: write_parquet(overlay.overlay_areas(measures.usable_zones(layer), cells), f"{output}/intersection_areas"),
+        lambda: write_parquet(overlay.overlay_areas(zones, cells), f"{output}/intersection_areas"),
         lambda: write_parquet(_zone_areas(layer), f"{output}/gnd_areas"),
     )
     files.mark_finished(spark, output)
@@ -83,7 +86,8 @@ def zone_features_from_coordinates(
         lambda: materialize(_zone_areas(layer)),
     )
     features = transfer_to_zones(profile, overlap_weights(overlaps, areas))
-    return write_csv(features.withColumnsRenamed({"piece_count": "tower_count", "empty_pieces": "empty_towers"}), output)
+    one_piece_per_tower = {"piece_count": "tower_count", "empty_pieces": "empty_towers"}
+    return write_csv(features.withColumnsRenamed(one_piece_per_tower), output)
 
 
 def repair_zone_topology(

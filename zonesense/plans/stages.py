@@ -53,7 +53,8 @@ def prepare_calls(
 ) -> DataFrame:
     """Store the period's calls, seen from the subscriber and tagged with the serving tower."""
     output = period_folder(output_root, CALLS, start, end)
-    records, cells = read_input(spark, voice_records, schemas.CALL_RECORDS), read_input(spark, cell_map, schemas.CELL_MAP)
+    records = read_input(spark, voice_records, schemas.CALL_RECORDS)
+    cells = read_input(spark, cell_map, schemas.CELL_MAP)
     return write_parquet(calls.prepare_calls(records, cells, Period(start, end)), output)
 
 

@@ -80,7 +80,8 @@ def plan_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: st
         output = folder(job.__name__)
         return Stage(job.__name__, output, partial(job, spark, *paths, output), read)
 
-    profile, zones = folder(stages.TOWER_PROFILE), folder("zone_features")
+    profile = folder(stages.TOWER_PROFILE)
+    predictors = folder("zone_features"), inputs.satellite_features
     census_index, model_data = f"{folder('zone_indices')}/pca_census", folder("prepare_model_data")
     read_zones = partial(read_typed_csv, schema=schemas.ZONE_FEATURES)
     return [
@@ -90,8 +91,8 @@ def plan_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: st
         in_root(stages.social_features, stages.SOCIAL, schemas.SOCIAL),
         in_root(stages.tower_features, stages.TOWER_PROFILE, schemas.TOWER_PROFILE),
         by_path(stages.zone_features, read_zones, profile, inputs.intersection_areas, inputs.gnd_areas),
-        by_path(stages.zone_indices, stages.read_zone_indices, inputs.census_features, zones, inputs.satellite_features),
-        by_path(stages.prepare_model_data, stages.read_model_data, zones, inputs.satellite_features, census_index),
+        by_path(stages.zone_indices, stages.read_zone_indices, inputs.census_features, *predictors),
+        by_path(stages.prepare_model_data, stages.read_model_data, *predictors, census_index),
         by_path(stages.estimate_zones, stages.read_estimates, model_data, inputs.zone_polygons),
     ]
 
@@ -123,7 +124,9 @@ def backfill_tower_features(
 
     The missing periods are computed together, so their number does not multiply the scans of the records.
     """
-    folders = {period: stages.period_folder(output_root, stages.TOWER_PROFILE, period.start, period.end) for period in periods}
+    folders = {
+        period: stages.period_folder(output_root, stages.TOWER_PROFILE, period.start, period.end) for period in periods
+    }
     missing = [period for period, folder in folders.items() if not files.is_finished(spark, folder)]
     stored = {}
     if missing:

@@ -1,7 +1,7 @@
 """Ready-made questions about one folder of input tables.
 
-Every query takes ``(spark, folder)``, and a period if it reads calls, and returns a DataFrame. One that stores something
-does so in a fresh folder under ``spark.checkpoint.dir``; the jobs in ``zonesense.plans`` and ``zonesense.streaming``
-take paths instead. Where SQL can state a result, ``sql/<query>.sql`` does so independently, and the tests compare the
-two.
+Every query takes ``(spark, folder)``, and a period if it reads calls, and returns a DataFrame. One that stores
+something does so in a fresh folder under ``spark.checkpoint.dir``; the jobs in ``zonesense.plans`` and
+``zonesense.streaming`` take paths instead. Where SQL can state a result, ``sql/<query>.sql`` does so independently for
+the default period, and the tests compare the two.
 """

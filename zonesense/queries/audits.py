@@ -29,7 +29,8 @@ def cell_map_faults(spark: SparkSession, folder: str, period: Period = STUDY_PER
 def tower_coverage_report(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Towers reconciled across the lookups and the traffic: which are unlocated, and which blank their zones."""
     study = Study(spark, folder, period)
-    return audits.tower_coverage(study.calls, study.table("cell_map"), study.positions, study.table("intersection_areas"))
+    overlaps = study.table("intersection_areas")
+    return audits.tower_coverage(study.calls, study.table("cell_map"), study.positions, overlaps)
 
 
 def overlap_cover_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,7 @@ def polygon_ring_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_attrition(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """For every known zone, whether it gets an estimate and, if not, which input loses it."""
-    study = Study(spark, folder, period)
+    study = Study(spark, folder, period).keep("zone_features", "split", "census_index")
     return reports.zone_attrition(
         scorable=study.scorable,
         layer=study.table("zone_polygons"),

@@ -16,5 +16,6 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in (stages, subscribers, zones, maps, models, audits, updates)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        and function.__module__ == module.__name__
     }

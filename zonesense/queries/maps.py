@@ -86,29 +86,29 @@ def spatial_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def weight_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Exact traces of the first four powers of the weight matrix."""
-    return walks.weight_traces(Study(spark, folder).edges)
+    return walks.weight_traces(Study(spark, folder).keep("edges").edges)
 
 
 def approx_weight_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated traces of the powers 5 to 60 of the weight matrix, within a small fraction of sqrt(zones)."""
-    graph, zones, zone_count = _whole_map(Study(spark, folder))
+    graph, zone_count = _graph_and_zone_count(Study(spark, folder))
     steps = steps_for_power(max(ESTIMATED_POWERS), error_per_zone=0.1 / math.sqrt(max(zone_count, 1)))
-    spectrum = estimate_spectrum(graph, zones, zone_count, steps, min_probes=64)
+    spectrum = estimate_spectrum(graph, graph.zones, steps, min_probes=64)
     rows = [(power, zone_count, spectrum.power_trace(power)) for power in ESTIMATED_POWERS]
     return small_table(spark, rows, "k int, zone_count bigint, trace double")
 
 
 def log_determinant(spark: SparkSession, folder: str) -> DataFrame:
     """``ln det(I - lambda W)``, the term of the spatial likelihood that needs the whole map, on a grid of lambdas."""
-    graph, zones, zone_count = _whole_map(Study(spark, folder))
-    spectrum = estimate_spectrum(graph, zones, zone_count, steps_for_lambda(max(LAMBDA_PERCENTS) / 100))
+    graph, zone_count = _graph_and_zone_count(Study(spark, folder))
+    spectrum = estimate_spectrum(graph, graph.zones, steps_for_lambda(max(LAMBDA_PERCENTS) / 100))
     rows = [(percent, zone_count, spectrum.log_determinant(percent / 100)) for percent in LAMBDA_PERCENTS]
     return small_table(spark, rows, "lambda_percent int, zone_count bigint, log_det double")
 
 
 def zone_components(spark: SparkSession, folder: str) -> DataFrame:
     """The separate land masses and isolated zones of the neighbour graph."""
-    study = Study(spark, folder)
+    study = Study(spark, folder).keep("edges")
     return components.zone_components(study.mapped_zones, study.edges)
 
 
@@ -121,7 +121,8 @@ def fill_zone_gaps(spark: SparkSession, folder: str, period: Period = STUDY_PERI
 def global_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly the census index and each satellite feature cluster in space."""
     study = Study(spark, folder).keep("census_index", "edges")
-    zones = attach_target(study.mapped_zones.join(study.table("satellite_features"), "gnd_id", "left"), study.census_index)
+    mapped = study.mapped_zones.join(study.table("satellite_features"), "gnd_id", "left")
+    zones = attach_target(mapped, study.census_index)
     return autocorrelation.global_morans_i(zones, study.edges, [*SATELLITE_FEATURES, TARGET])
 
 
@@ -136,6 +137,6 @@ def _towers_and_zones(study: Study) -> tuple[DataFrame, DataFrame]:
     return towers, measures.usable_zones(study.table("zone_polygons"))
 
 
-def _whole_map(study: Study) -> tuple[BlockedGraph, DataFrame, int]:
+def _graph_and_zone_count(study: Study) -> tuple[BlockedGraph, int]:
     graph, zone_count = concurrently(study.spark, lambda: study.graph, study.mapped_zones.count)
-    return graph, study.mapped_zones, zone_count
+    return graph, zone_count

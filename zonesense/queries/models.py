@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonesense.cluster.checkpoints import work_folder
+from zonesense.cluster.checkpoints import materialize, work_folder
 from zonesense.cluster.frames import small_table
 from zonesense.columns import TARGET
+from zonesense.graph.autocorrelation import global_morans_i
 from zonesense.models import diagnostics, evaluation, prediction, predictors, preprocessing, reports
 from zonesense.models.predictors import PREDICTORS, attach_target
 from zonesense.models.preprocessing import Preprocessing
@@ -15,6 +16,8 @@ from zonesense.period import Period
 from zonesense.plans import stages
 from zonesense.plans.study import STUDY_PERIOD, Study
 
+TARGETED_PERCENTS = (10, 25, 40)
+
 
 def model_table(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The 43 predictors, the skewed ones as logarithms, and the census index per zone."""
@@ -109,6 +112,14 @@ def model_fit_statistics(spark: SparkSession, folder: str, period: Period = STUD
     return diagnostics.fit_statistics(regression, [regression.fit(kind) for kind in KINDS])
 
 
+def residual_morans_i(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """How much spatial clustering each model leaves in its residuals; a well-specified one leaves about none."""
+    study = Study(spark, folder, period)
+    regression = study.regression(keep_design=True)
+    residuals = materialize(diagnostics.residuals(regression, [regression.fit(kind) for kind in KINDS]))
+    return global_morans_i(residuals, study.edges, KINDS).withColumnRenamed("variable", "model")
+
+
 def holdout_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """How well each of the four models predicts the test zones."""
     study = Study(spark, folder, period)
@@ -116,6 +127,14 @@ def holdout_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PE
     return evaluation.holdout_accuracy(study.scorable, study.edges, {kind: regression.fit(kind) for kind in KINDS})
 
 
+def targeting_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """How many of the lowest test zones each model would find if a programme were aimed by its estimates."""
+    study = Study(spark, folder, period)
+    regression = study.regression()
+    fitted = {kind: regression.fit(kind) for kind in KINDS}
+    return evaluation.targeting_accuracy(study.scorable, study.edges, fitted, TARGETED_PERCENTS)
+
+
 def feature_block_comparison(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """What the mobile and the satellite predictors each add to the model."""
     study = Study(spark, folder, period)
@@ -143,6 +162,14 @@ def predict_with_neighbour_residuals(spark: SparkSession, folder: str, period: P
     return prediction.best_linear_estimates(study.scorable, study.edges, model)
 
 
+def complete_index_map(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """A map without holes: each zone's census index, else its estimate, else the mean of its neighbours."""
+    study = Study(spark, folder, period)
+    model = study.fit("sdem")
+    scored = prediction.unindexed_zone_estimates(study.scorable, study.edges, model)
+    return reports.complete_index_map(study.mapped_zones, study.census_index, scored, study.edges)
+
+
 def province_estimates(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The zone estimates averaged by population over each province and the whole territory."""
     study = Study(spark, folder, period)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT cell_id, records, count(cellid) AS map_rows, count(cell_1k) AS with_tower, count(DISTINCT cell_1k) AS tower_count
+    SELECT cell_id, records,
+           count(cellid) AS map_rows, count(cell_1k) AS with_tower, count(DISTINCT cell_1k) AS tower_count
     FROM (
         SELECT cell_id, count(*) AS records
         FROM voice_records

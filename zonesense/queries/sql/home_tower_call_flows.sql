@@ -6,8 +6,8 @@ FROM (
            count(DISTINCT (calls.subscriber_id, other_id)) AS pair_count,
            sum(call_duration)::BIGINT AS total_duration
     FROM identified_calls calls
-    JOIN homes caller ON caller.subscriber_id = calls.subscriber_id
-    JOIN homes callee ON callee.subscriber_id = other_id
+    JOIN home_tower caller ON caller.subscriber_id = calls.subscriber_id
+    JOIN home_tower callee ON callee.subscriber_id = other_id
     WHERE NOT incoming AND calls.subscriber_id <> other_id
     GROUP BY ALL
 )

@@ -19,6 +19,6 @@ SELECT subscriber_id,
        unique_tower_count,
        CASE WHEN unique_tower_count >= 2 THEN entropy / ln(unique_tower_count) END AS spatial_entropy
 FROM (SELECT DISTINCT subscriber_id FROM prepare_calls)
-LEFT JOIN homes USING (subscriber_id)
+LEFT JOIN home_tower USING (subscriber_id)
 LEFT JOIN radii USING (subscriber_id)
 LEFT JOIN spread USING (subscriber_id)

@@ -4,7 +4,8 @@ WITH levels AS (
     WHERE is_train
     GROUP BY ALL
 ), counts AS (
-    SELECT feature, list(zones ORDER BY zones DESC) FILTER (amount IS NOT NULL) AS sizes, count(amount) AS kinds, sum(zones) AS n
+    SELECT feature,
+           list(zones ORDER BY zones DESC) FILTER (amount IS NOT NULL) AS sizes, count(amount) AS kinds, sum(zones) AS n
     FROM levels
     GROUP BY feature
 )

@@ -18,5 +18,5 @@ SELECT night_start,
        count(*) FILTER (dates = next_dates) AS tied,
        count(*) FILTER (tower_id = home_tower_id) AS same_home,
        count(*) FILTER (tower_id <> home_tower_id) AS other_home
-FROM nights LEFT JOIN chosen USING (night_start) LEFT JOIN homes USING (subscriber_id)
+FROM nights LEFT JOIN chosen USING (night_start) LEFT JOIN home_tower USING (subscriber_id)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT code_7, polygon_no, ring_no, abs(sum(x0 * y1 - x1 * y0)) / 2 AS area, sum(sqrt(pow(x1 - x0, 2) + pow(y1 - y0, 2))) AS metres
+    SELECT code_7, polygon_no, ring_no,
+           abs(sum(x0 * y1 - x1 * y0)) / 2 AS area, sum(sqrt(pow(x1 - x0, 2) + pow(y1 - y0, 2))) AS metres
     FROM ring_edges
     GROUP BY ALL
 ), totals AS (
@@ -11,5 +12,6 @@ SELECT code_7 AS gnd_id,
        zone_area,
        perimeter,
        CASE WHEN perimeter IS NOT NULL THEN len(geometry)::INTEGER END AS polygon_count,
-       CASE WHEN perimeter IS NOT NULL THEN list_sum([greatest(len(part) - 1, 0) FOR part IN geometry])::INTEGER END AS hole_count
+       CASE WHEN perimeter IS NOT NULL
+            THEN list_sum([greatest(len(part) - 1, 0) FOR part IN geometry])::INTEGER END AS hole_count
 FROM zone_polygons LEFT JOIN totals USING (code_7)

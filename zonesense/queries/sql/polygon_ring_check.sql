@@ -1,6 +1,6 @@
 WITH numbered AS (
     SELECT code_7, polygon_no, generate_subscripts(part, 1)::INTEGER AS ring_no
-    FROM (SELECT *, unnest(geometry) AS part, generate_subscripts(geometry, 1)::INTEGER AS polygon_no FROM zone_polygons)
+    FROM (SELECT *, unnest(geometry) AS part, generate_subscripts(geometry, 1)::INT AS polygon_no FROM zone_polygons)
 ), described AS (
     SELECT code_7, polygon_no, ring_no,
            count(DISTINCT tail) < 3 AS degenerate,

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT *,
            cell_id IN (SELECT cellid FROM cell_map) AS mapped,
            row_number() OVER (
-               PARTITION BY call_direction_key, anumber, other_number, cell_id, call_time, duration ORDER BY loaded_at) AS copy_no
+               PARTITION BY call_direction_key, anumber, other_number, cell_id, call_time, duration
+               ORDER BY loaded_at) AS copy_no
     FROM voice_records
 )
 SELECT loaded_at::DATE AS load_date,

@@ -10,6 +10,6 @@ SELECT pairs.*,
            + cos(radians(here.latitude)) * cos(radians(home.latitude))
              * pow(sin(radians(here.longitude - home.longitude) / 2), 2))) AS km_from_home
 FROM pairs
-LEFT JOIN homes USING (subscriber_id)
+LEFT JOIN home_tower USING (subscriber_id)
 LEFT JOIN tower_positions here ON here.tower_id = pairs.tower_id
 LEFT JOIN tower_positions home ON home.tower_id = home_tower_id

@@ -10,4 +10,4 @@ WITH served AS (
     GROUP BY tower_id
 )
 SELECT *, resident_count / nullif(population, 0) AS penetration
-FROM (SELECT *, (SELECT count(*) FROM homes WHERE home_tower_id = tower_id) AS resident_count FROM served)
+FROM (SELECT *, (SELECT count(*) FROM home_tower WHERE home_tower_id = tower_id) AS resident_count FROM served)

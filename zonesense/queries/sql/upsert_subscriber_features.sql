@@ -3,7 +3,7 @@ FROM subscriber_features
 JOIN (
     SELECT subscriber_id, min(delivery) AS first_delivery, max(delivery) AS last_delivery
     FROM (
-        SELECT *, CASE WHEN loaded_at < DATE '2024-02-19' THEN 1 WHEN loaded_at < DATE '2024-03-04' THEN 2 ELSE 3 END AS delivery
+        SELECT *, 1 + (loaded_at >= DATE '2024-02-19')::INTEGER + (loaded_at >= DATE '2024-03-04')::INTEGER AS delivery
         FROM identified_calls
     )
     GROUP BY subscriber_id

@@ -1,12 +1,5 @@
-WITH pieces AS (
-    SELECT gnd_id,
-           CASE WHEN isfinite(intersection_area) AND isfinite(gnd_area) THEN intersection_area / nullif(gnd_area, 0) END AS part,
-           profile.* EXCLUDE (home_tower_id)
-    FROM intersection_areas
-    LEFT JOIN gnd_areas USING (gnd_id)
-    LEFT JOIN tower_features profile ON home_tower_id = tower_id
-    WHERE gnd_id <> 0
-)
-SELECT gnd_id, CASE WHEN count(*) = count(part * call_count) THEN sum(part * COLUMNS(* EXCLUDE (gnd_id, part))) END
-FROM pieces
+SELECT gnd_id,
+       CASE WHEN count(*) = count(proportion * call_count)
+            THEN sum(proportion * COLUMNS(* EXCLUDE (gnd_id, tower_id, home_tower_id, proportion))) END
+FROM overlap_weights LEFT JOIN tower_features ON home_tower_id = tower_id
 GROUP BY gnd_id

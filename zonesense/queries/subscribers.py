@@ -21,6 +21,11 @@ def subscriber_features(spark: SparkSession, folder: str, period: Period = STUDY
     return Study(spark, folder, period).subscribers
 
 
+def home_tower(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The home of every subscriber who has one, from the night calls alone."""
+    return homes.home_towers(Study(spark, folder, period).calls)
+
+
 def night_tower_ranking(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each subscriber's towers ranked by dates with a night call: the home and its runners-up."""
     return homes.night_tower_ranking(Study(spark, folder, period).calls)

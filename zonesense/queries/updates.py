@@ -19,7 +19,7 @@ from zonesense.streaming.landing import Landing
 
 
 def three_deliveries(study: Study) -> dict[int, DataFrame]:
-    """The calls by when they were loaded: one delivery at the end of each half of the period, and one for the stragglers."""
+    """The calls by when they were loaded: a delivery after each half of the period, and one for the stragglers."""
     remaining, deliveries = study.table("voice_records"), []
     for half in study.period.halves():
         deliveries.append(remaining.where(_loaded_before(half.end)))
@@ -78,7 +78,8 @@ def stream_social_features(spark: SparkSession, folder: str, period: Period = ST
 
 def stream_zone_features(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The current 13 features of each zone."""
-    return _streamed(jobs.stream_zone_features, Study(spark, folder, period), "tower_locations", "intersection_areas", "gnd_areas")
+    lookups = "tower_locations", "intersection_areas", "gnd_areas"
+    return _streamed(jobs.stream_zone_features, Study(spark, folder, period), *lookups)
 
 
 def stream_tower_traffic(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:

@@ -17,10 +17,17 @@ from zonesense.plans.study import STUDY_PERIOD, Study
 from zonesense.sources.tables import write_csv
 
 
+def overlap_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of its zone that each piece of a service area covers: the weights of the transfer to zones."""
+    study = Study(spark, folder)
+    return areal.overlap_weights(study.table("intersection_areas"), study.table("gnd_areas"))
+
+
 def zone_features_renormalized(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Zone features from the towers that have residents, so that an empty tower or partial cover spoils nothing."""
     study = Study(spark, folder, period)
-    return areal.zone_features_renormalized(study.tower_profile, study.table("intersection_areas"), study.table("gnd_areas"))
+    tables = map(study.table, ("intersection_areas", "gnd_areas"))
+    return areal.zone_features_renormalized(study.tower_profile, *tables)
 
 
 def tower_penetration(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -56,7 +63,8 @@ def mobile_index_change(spark: SparkSession, folder: str, period: Period = STUDY
     path = f"{work_folder(spark, 'mobile-index')}/index.json"
     Index.fit(before).save(spark, path)
     index = Index.load(spark, path)
-    return index.score(before).toDF("gnd_id", "index_before").join(index.score(after).toDF("gnd_id", "index_after"), "gnd_id")
+    scores_after = index.score(after).toDF("gnd_id", "index_after")
+    return index.score(before).toDF("gnd_id", "index_before").join(scores_after, "gnd_id")
 
 
 def exchange_feature_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,12 +83,21 @@ MOBILITY = _table(subscriber_id=_TEXT, home_tower_id=_TEXT, **_per_subscriber(MO
 SOCIAL = _table(subscriber_id=_TEXT, **_per_subscriber(SOCIAL_FEATURES))
 HOMES = _table(subscriber_id=_TEXT, home_tower_id=_TEXT, tower_days=_LONG, runner_up_days=_LONG)
 CURRENT_SUBSCRIBERS = _table(
-    subscriber_id=_TEXT, home_tower_id=_TEXT, **_per_subscriber(MOBILE_FEATURES), first_delivery=_INT, last_delivery=_INT
+    subscriber_id=_TEXT,
+    home_tower_id=_TEXT,
+    **_per_subscriber(MOBILE_FEATURES),
+    first_delivery=_INT,
+    last_delivery=_INT,
 )
 COUNTED_TOWER_PROFILE = _table(home_tower_id=_TEXT, resident_count=_LONG, **dict.fromkeys(MOBILE_FEATURES, _DOUBLE))
 TOWER_PROFILE = _table(home_tower_id=_TEXT, **dict.fromkeys(MOBILE_FEATURES, _DOUBLE))
 TOWER_TRAFFIC = _table(
-    tower_id=_TEXT, call_hour=_TEXT, call_count=_LONG, incoming_count=_LONG, zero_duration_count=_LONG, total_duration=_LONG
+    tower_id=_TEXT,
+    call_hour=_TEXT,
+    call_count=_LONG,
+    incoming_count=_LONG,
+    zero_duration_count=_LONG,
+    total_duration=_LONG,
 )
 SERVICE_AREAS = _table(tower_id=_TEXT, boundary=_RING)
 ZONE_FEATURES = zone_table(*MOBILE_FEATURES)

@@ -25,7 +25,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a lookup CSV as text, whatever their order and case and whatever else it holds."""
-    table = spark.read.csv(path, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
+    # With a null marker that never occurs, an empty field is null while a quoted empty one stays an empty id.
+    table = spark.read.csv(path, nullValue="\0", multiLine=True, enforceSchema=False, **_CSV_DIALECT)
     names = [_HEADER_ALIASES.get(name.lower(), name.lower()) for name in table.columns]
     require_columns(names, columns, path)
     return table.toDF(*names).select(*columns)
@@ -75,7 +76,8 @@ def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Dat
     # Statistics tools write a large whole number as 1e+09, which only the decimal type reads exactly.
     whole = _columns_of(schema, LongType)
     types = {field.name: field.dataType for field in schema} | dict.fromkeys(whole, DecimalType(28, 9))
-    table = read_typed_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
+    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    table = read_typed_csv(spark, path, in_file)
     checked = "if({0} % 1 != 0, raise_error('{0} must be a whole number'), bigint({0})) AS {0}"
     return table.selectExpr(*(checked.format(name) if name in whole else name for name in schema.names))
 

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its tables and its progress under ``output`` and returns its main table.
 
 A job started again with the same ``output`` carries on without losing or doubling a record. None uses a watermark:
-records come up to days late and must still count, and the period already bounds the state.
+records come up to days late and must still count. The period bounds the state of all but ``stream_first_deliveries``.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from zonesense.cluster.concurrency import concurrently
-from zonesense.cluster.frames import grouped, stacked
+from zonesense.cluster.frames import grouped
 from zonesense.functions.calltime import LATE_AFTER_HOURS, call_timestamp, is_late
 from zonesense.operators import subscribers
 from zonesense.operators.calls import IS_INCOMING, identified, prepare_calls
@@ -21,7 +21,7 @@ from zonesense.plans.incremental import FeatureTable, HomeTable, SocialTable, Su
 from zonesense.sources import schemas
 from zonesense.sources.deliveries import AppendedTable, add_up
 from zonesense.sources.tables import read_input, read_parquet
-from zonesense.streaming.landing import Landing
+from zonesense.streaming.landing import Landing, drain
 
 SET_ASIDE_CALLS = StructType(
     [
@@ -31,7 +31,6 @@ SET_ASIDE_CALLS = StructType(
         StructField("reason", StringType()),
     ]
 )
-_DAY_BUCKETS = 32
 
 
 def stream_prepare_calls(
@@ -39,7 +38,7 @@ def stream_prepare_calls(
 ) -> DataFrame:
     """Append the calls of arriving records to the table ``calls``, exactly once."""
     calls = _calls(spark, landing, cell_map, Period(start, end))
-    landing.run(calls.writeStream.format("parquet").option("path", f"{output}/calls"), output)
+    landing.run(spark, calls.writeStream.format("parquet").option("path", f"{output}/calls"), output)
     return read_parquet(spark, f"{output}/calls", schemas.CALLS)
 
 
@@ -53,8 +52,7 @@ def stream_usage_features(
         if revision := table.begin(batch):
             table.upsert(revision, changed)
         else:
-            # The state store commits a batch only if all of its rows are consumed, also when it is a replay.
-            changed.write.format("noop").mode("append").save()
+            drain(changed)
 
     calls = identified(_calls(spark, landing, cell_map, Period(start, end)))
     landing.deliver(subscribers.usage_features(calls), apply, output)
@@ -121,9 +119,9 @@ def stream_tower_traffic(
     set_aside = AppendedTable(spark, f"{output}/set_aside", SET_ASIDE_CALLS)
 
     def apply(batch: int, calls: DataFrame) -> None:
-        timely = calls.where("reason IS NULL AND tower_id IS NOT NULL").selectExpr("*", "left(call_time, 10) AS call_hour")
+        timely = calls.where("reason IS NULL AND tower_id IS NOT NULL")
         hours = grouped(
-            timely,
+            timely.selectExpr("*", "left(call_time, 10) AS call_hour"),
             keys,
             "count(*) AS call_count",
             f"count_if({IS_INCOMING}) AS incoming_count",
@@ -143,26 +141,25 @@ def stream_tower_traffic(
 def stream_first_deliveries(spark: SparkSession, landing: Landing, output: str) -> DataFrame:
     """Land each distinct record once, as it first arrived, however much later the operator sends it again.
 
-    The stored table is its own memory of what has been seen. Copies share their call time, so the table is
-    partitioned by a hash of the day, and a batch is compared only with the partitions that it falls into.
+    The state store remembers every record and the batch that first brought it, so a batch costs one lookup per record
+    however large the table has grown. ``dropDuplicates`` would not do: within a batch it keeps any copy, not the first.
     """
-    fields = schemas.CALL_RECORDS.names
-    schema = StructType([*schemas.LANDED_RECORDS, StructField("day_bucket", IntegerType())])
-    table = AppendedTable(spark, f"{output}/records", schema, partition_by=["day_bucket"])
-
-    def apply(batch: int, records: DataFrame) -> None:
-        stored = table.read()
-        if batch:
-            buckets = records.selectExpr("collect_set(day_bucket)").first()[0]
-            stored = stored.where(stored.day_bucket.isin(buckets))
-        copies = grouped(
-            stacked([records, stored]), [*fields, "day_bucket"], "min(loaded_at) AS loaded_at", "count(delivery) AS stored"
-        )
-        table.append(batch, copies.where("stored = 0"))
-
-    bucket = f"pmod(hash(left(call_time, 8)), {_DAY_BUCKETS}) AS day_bucket"
-    landing.deliver(landing.records(spark).selectExpr("*", bucket), apply, output)
-    return table.read().select(schemas.LANDED_RECORDS.names)
+    table = AppendedTable(spark, f"{output}/records", schemas.LANDED_RECORDS)
+
+    def apply(batch: int, seen: DataFrame) -> None:
+        if not table.append(batch, seen.where("is_new")):
+            drain(seen)
+
+    # In a stream, current_timestamp is the batch's own time, and a replayed batch gets the same one again.
+    stamped = landing.records(spark).selectExpr("*", "current_timestamp() AS batch_time")
+    copies = grouped(
+        stamped,
+        schemas.CALL_RECORDS.names,
+        "min(loaded_at) AS loaded_at",
+        "min(batch_time) = max(batch_time) AS is_new",
+    )
+    landing.deliver(copies, apply, output)
+    return table.read().drop("delivery")
 
 
 def _calls(spark: SparkSession, landing: Landing, cell_map: str, period: Period, keep: Sequence[str] = ()) -> DataFrame:

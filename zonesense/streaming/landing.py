@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from zonesense.sources import files
 from zonesense.sources.schemas import LANDED_RECORDS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -38,10 +42,11 @@ class Landing:
             return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
         return reader.parquet(self.voice_records)
 
-    def run(self, writer: DataStreamWriter, output: str) -> None:
+    def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         """Run a stream. Its progress is kept inside ``output``, so batch numbers and stored tables stay in step."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+        with _state_on_disk(spark):
+            query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -49,4 +54,23 @@ class Landing:
 
     def deliver(self, stream: DataFrame, apply: Callable[[int, DataFrame], object], output: str) -> None:
         """Hand each batch to ``apply`` as a numbered delivery. After a stop the last one may come again."""
-        self.run(stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: apply(batch, rows)), output)
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: apply(batch, rows))
+        self.run(stream.sparkSession, writer, output)
+
+
+def drain(rows: DataFrame) -> None:
+    """Consume a replayed batch that is already stored, since its state is committed only once all rows are read."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session names a state store, a query started here uses RocksDB instead of the executors' heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
