@@ -53,7 +53,7 @@ def test_estimated_traces_are_close_on_any_shape(spark, monkeypatch, shape):
     monkeypatch.setattr(spectrum, "MAX_EXACT_ZONES", 0)
     edges, zones = edge_table(spark, SHAPES[shape]), spark.range(150).toDF("gnd_id")
     weights, graph = weight_matrix(edges.toPandas(), pd.RangeIndex(150)), BlockedGraph(edges)
-    estimate = spectrum.estimate_spectrum(graph, zones, 150, spectrum.steps_for_lambda(0.95))
+    estimate = spectrum.estimate_spectrum(graph, zones, spectrum.steps_for_lambda(0.95))
     assert spectrum.score_trace(graph, zones) == pytest.approx(np.sum(weights * (weights + weights.T)))
     assert estimate.power_trace(2) == pytest.approx(np.sum(weights * weights.T))
     assert estimate.log_determinant(0) == 0
@@ -69,13 +69,13 @@ def test_estimated_traces_do_not_depend_on_row_order(spark, monkeypatch):
     monkeypatch.setattr(spectrum, "MAX_EXACT_ZONES", 0)
     zones = spark.range(144).toDF("gnd_id")
     tables = edge_table(spark, lattice(12)), edge_table(spark, lattice(12)[::-1]).repartition(7)
-    first, second = (spectrum.estimate_spectrum(BlockedGraph(edges), zones, 144, 4) for edges in tables)
+    first, second = (spectrum.estimate_spectrum(BlockedGraph(edges), zones, steps=4) for edges in tables)
     assert first.log_determinant(0.7) == pytest.approx(second.log_determinant(0.7), rel=1e-11)
 
 
 def test_a_map_without_neighbours(spark):
     edges, zones = edge_table(spark, []), spark.range(2).toDF("gnd_id")
-    estimate = spectrum.estimate_spectrum(BlockedGraph(edges), zones, 2, 3)
+    estimate = spectrum.estimate_spectrum(BlockedGraph(edges), zones, steps=3)
     assert (estimate.is_zero, estimate.log_determinant(0.9), estimate.power_trace(5)) == (True, 0, 0)
     assert set(by_key(walks.weight_traces(edges)).values()) == {(0, 0)}
     assert by_key(components.zone_components(zones, edges)) == {0: (0, 1, 0), 1: (1, 1, 0)}

@@ -87,7 +87,7 @@ def steps_for_power(power: int, error_per_zone: float) -> int:
     return power
 
 
-def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, min_probes: int = 8) -> Spectrum:
+def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, *, min_probes: int = 8) -> Spectrum:
     """Summarise W among ``zones`` by ``steps`` distributed multiplications."""
     zone_count = zones.count()
     if zone_count <= MAX_EXACT_ZONES:
