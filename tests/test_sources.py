@@ -159,6 +159,7 @@ def test_a_shapefile_from_another_tool_is_read(spark, foreign_shapefile):
     "suffix, damage, message",
     [
         (".shp", lambda data: data[:-6], "cut off"),
+        (".shp", lambda data: b"", "cut off"),
         (".shx", lambda data: data[:-8], "cut off"),
         (".dbf", lambda data: data[:-4], "cut off"),
         (".shp", lambda data: data[:32] + b"\3" + data[33:], "shape type 3"),
@@ -171,7 +172,7 @@ def test_damaged_shapefiles_fail(spark, foreign_shapefile, suffix, damage, messa
     target = foreign_shapefile.with_suffix(suffix)
     target.write_bytes(damage(target.read_bytes()))
     with pytest.raises(Exception, match=f"ShapefileError: .*{message}"):
-        shapefile.read_shapefiles(spark, str(foreign_shapefile))
+        shapefile.read_shapefiles(spark, str(foreign_shapefile.parent))
 
 
 def test_a_key_repeated_across_shapefiles_fails(spark, foreign_shapefile):

@@ -13,8 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from zonesense.sources import files
 from zonesense.sources.schemas import LANDED_RECORDS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State goes to disk rather than to the executors' heap, and a batch uploads only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class Landing:
     def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         """Run a stream. Its progress is kept inside ``output``, so batch numbers and stored tables stay in step."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_on_disk(spark):
+        with _state_defaults(spark):
             query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -64,13 +69,13 @@ def drain(rows: DataFrame) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a state store, a query started here uses RocksDB instead of the executors' heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
