@@ -163,6 +163,15 @@ def test_towers_in_lakes_enclaves_and_on_borders(spark):
     assert by_key(actual) == {str(no): values for no, values in enumerate(expected.values())}
 
 
+def test_towers_along_a_boundary_of_many_stretches(spark):
+    teeth = [point for x in range(0, 2000, 20) for point in ((x, 10), (x, 90), (x + 10, 90), (x + 10, 10))]
+    zones = measures.usable_zones(layer(spark, {7: [[ring(*teeth, (1990, 0), (0, 0))]]}))
+    sites = [complex(x, y) for x in range(-5, 2005, 10) for y in (5, 10, 50, 90, 95)]
+    actual = by_key(overlay.towers_in_zones(tower_table(spark, sites), zones).select("tower_id", "zone_count"))
+    inside = (0 < site.real < 1990 and site.imag <= (90 if site.real % 20 < 10 else 10) for site in sites)
+    assert actual == {str(no): (int(held),) for no, held in enumerate(inside)}
+
+
 def test_boxes_of_very_different_sizes_meet_exactly_once(spark):
     draw = random.Random(5)
 

@@ -50,6 +50,16 @@ def test_inputs_may_be_csv_with_any_case_order_and_extra_columns(spark, tmp_path
     assert by_key(read_input(spark, str(tmp_path / "values.csv"), VALUES)) == {7: (None,), 10**9: (1.5,)}
 
 
+@pytest.mark.parametrize("call_time", ["20240205213000", "TIMESTAMP_NTZ '2024-02-05 21:30:00'"])
+def test_records_stored_with_other_types_are_converted(spark, tmp_path, call_time):
+    row = f"VALUES (2L, 'a', 77, 12, {call_time}, 60D), (2L, 'b', 77, 12, {call_time}, 0.5D)"
+    write_parquet(spark.sql(row).toDF(*map(str.upper, schemas.CALL_RECORDS.names)), str(tmp_path / "out"))
+    records = read_input(spark, str(tmp_path / "out"), schemas.CALL_RECORDS)
+    assert records.where("anumber = 'a'").collect() == [(2, "a", "77", "12", "20240205213000", 60)]
+    with pytest.raises(Exception, match="duration must be a whole number"):
+        records.collect()
+
+
 def test_a_parquet_input_without_a_required_column_fails(spark, tmp_path):
     write_parquet(spark.range(1).toDF("gnd_id"), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="lacks required columns: value"):

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, by_key, defined, frame
+from tests.support import assert_same_rows, by_key, defined, frame, settings
 from zonesense.plans import incremental
 from zonesense.queries import updates
 from zonesense.sources import deliveries, files, schemas
@@ -90,6 +90,12 @@ def test_the_streamed_call_table_grows_with_each_run(spark, tables, thirds, tmp_
     assert_same_rows(jobs.stream_prepare_calls(spark, *arguments), so_far)
 
 
+def test_a_stream_gives_the_same_features_when_the_cell_map_cannot_be_broadcast(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(updates.stream_usage_features(spark, tables), defined("stream_usage_features", tables))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_every_call_at_a_tower_is_counted_or_set_aside(spark, tables, tmp_path):
     inputs = Landing(f"{tables}/voice_records.parquet"), f"{tables}/cell_map.parquet"
     counted = jobs.stream_tower_traffic(spark, *inputs, str(tmp_path), *PERIOD).selectExpr("sum(call_count)").first()[0]

@@ -13,7 +13,7 @@ from zonesense.models.regression import Model
 from zonesense.period import Period
 from zonesense.plans import stages, workflow
 from zonesense.queries.catalog import all_queries
-from zonesense.sources import files
+from zonesense.sources import files, schemas
 
 PERIOD = "20240205", "20240304"
 SUFFIX = "20240205_20240304"
@@ -72,6 +72,18 @@ def test_a_stage_neither_reads_nor_overwrites_an_unfinished_output(spark, inputs
         stages.prepare_calls(spark, inputs.voice_records, inputs.cell_map, str(tmp_path), *PERIOD)
 
 
+def test_the_zone_job_reads_a_profile_with_an_upper_case_header(spark, tmp_path):
+    texts = {
+        "profile.csv": ",".join(schemas.TOWER_PROFILE.names).upper() + "\n007" + ",4" * 13,
+        "pieces.csv": "gnd_id,tower_id,intersection_area\n1,007,25\n2,7,100",
+        "areas.csv": "gnd_id,gnd_area\n1,100\n2,100",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    zones = stages.zone_features(spark, *(str(tmp_path / name) for name in (*texts, "out")))
+    assert by_key(zones) == {1: (1,) * 13, 2: (None,) * 13}
+
+
 def test_a_backfill_produces_only_absent_and_unfinished_periods(spark, inputs, tmp_path):
     weeks = Period(*PERIOD).split(7)[:3]
     workflow.backfill_tower_features(spark, *inputs[:3], str(tmp_path), weeks[:1])

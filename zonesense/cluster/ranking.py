@@ -49,8 +49,12 @@ def with_rank(
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group and one column per named quantile, interpolated at the position ``1 + q (n - 1)``."""
-    ranked = with_rank(rows.select(*keys, value).where(f"{value} IS NOT NULL"), keys, [value], "place")
+    """One row per group and one column per named quantile, interpolated at the position ``1 + q (n - 1)``.
+
+    Any further columns of ``rows`` break ties, which lets a value that very many rows share span several tasks.
+    """
+    order = [value, *(name for name in rows.columns if name not in (*keys, value))]
+    ranked = with_rank(rows.where(f"{value} IS NOT NULL"), keys, order, "place")
     return grouped(
         ranked,
         keys,

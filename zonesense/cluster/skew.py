@@ -15,6 +15,7 @@ from zonesense.cluster.frames import grouped
 
 SLICE_ROWS = 5_000
 MAX_HOT_GROUPS = 10_000
+STREAM_SALTS = 32
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str) -> DataFrame:
@@ -60,3 +61,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
         raise ValueError(f"both sides of a lookup need the same types for {', '.join(keys)}")
     return facts.selectExpr("*", tag).join(dimension.selectExpr("*", tag), [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of a stream to a table, for queries with state, in which adaptive execution cannot split hot keys.
+
+    A dimension too large for Spark to broadcast is copied ``STREAM_SALTS`` times, and each row of the stream goes to
+    the copy that its own content picks.
+    """
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return stream.join(dimension, list(keys))
+    salted = stream.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

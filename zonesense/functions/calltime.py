@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+# A record is late if it is loaded more than this many hours after its call.
 LATE_AFTER_HOURS = 48
 
 
@@ -18,6 +19,7 @@ class Hours(NamedTuple):
         return f"({hhmm} >= {self.start} {'OR' if self.start > self.end else 'AND'} {hhmm} < {self.end})"
 
 
+# The hours in which people are taken to be at home: 21:00 to 05:00.
 NIGHT = Hours(2100, 500)
 
 
@@ -49,5 +51,5 @@ def _digits(text: str) -> str:
 
 
 def _only_digits(text: str) -> str:
-    """A cast alone would accept signs and spaces. This runs for every record, and trimming bytes beats a regex."""
-    return f"btrim(binary({text}), binary('0123456789')) = X''"
+    """A cast alone would accept signs and spaces. This runs for every record, and trimming is faster than a regex."""
+    return f"btrim({text}, '0123456789') = ''"

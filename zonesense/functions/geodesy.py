@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from zonesense.functions.numeric import literal, weighted_sum
 
+# The Earth's radius at the equator, which all distances between towers use.
 EQUATORIAL_RADIUS_KM = 6378.137
 
 # The WGS 84 ellipsoid and the constants of the northern UTM zones.

@@ -67,16 +67,18 @@ def hole_count(geometry: str) -> str:
     return f"aggregate({geometry}, 0, (_count, _polygon) -> _count + greatest(size(_polygon) - 1, 0))"
 
 
-def covers(polygon: str, x: str, y: str) -> str:
-    """Whether a point lies on a polygon's rings, or inside its outline and none of its holes by the even-odd rule."""
-    after = next_vertex("_ring")
-    side = f"(({after}.x - _p.x) * ({y} - _p.y) - ({after}.y - _p.y) * ({x} - _p.x))"
+def passes_through(path: str, x: str, y: str) -> str:
+    """Whether a point lies on an open path of vertices."""
+    after = f"get({path}, _i + 1)"
     between = f"(_p.x - {x}) * ({after}.x - {x}) <= 0 AND (_p.y - {y}) * ({after}.y - {y}) <= 0"
-    on_ring = f"size(filter(_ring, (_p, _i) -> {between} AND {side} = 0)) > 0"
-    passes_right = f"(_p.y > {y}) != ({after}.y > {y}) AND ({side} > 0) = ({after}.y > _p.y)"
-    in_ring = f"size(filter(_ring, (_p, _i) -> {passes_right})) % 2 = 1"
-    in_outline_only = f"array_min(transform({polygon}, (_ring, _no) -> ({in_ring}) = (_no = 0))) IS TRUE"
-    return f"({in_outline_only} OR exists({polygon}, _ring -> {on_ring}))"
+    return f"size(filter({path}, (_p, _i) -> {between} AND {_side(after, x, y)} = 0)) > 0"
+
+
+def crossings_east_of(path: str, x: str, y: str) -> str:
+    """How often an open path crosses the ray that runs east from a point."""
+    after = f"get({path}, _i + 1)"
+    crosses = f"(_p.y > {y}) != ({after}.y > {y}) AND ({_side(after, x, y)} > 0) = ({after}.y > _p.y)"
+    return f"size(filter({path}, (_p, _i) -> {crosses}))"
 
 
 def standard_form(geometry: str, min_area: float = 0.01) -> str:
@@ -111,3 +113,8 @@ def _fan_triangle(ring: str) -> str:
     """Twice the signed area between an edge and the first vertex; a distant origin would cost precision."""
     first, after = f"{ring}[0]", next_vertex(ring)
     return f"((_p.x - {first}.x) * ({after}.y - {first}.y) - (_p.y - {first}.y) * ({after}.x - {first}.x))"
+
+
+def _side(after: str, x: str, y: str) -> str:
+    """Positive if a point lies to the left of an edge, and 0 if it lies on its line."""
+    return f"(({after}.x - _p.x) * ({y} - _p.y) - ({after}.y - _p.y) * ({x} - _p.x))"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from zonesense.cluster.checkpoints import materialize
+from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import grouped, stacked
 from zonesense.functions import rings
 from zonesense.functions.zones import province
@@ -36,16 +37,34 @@ def overlay_areas(zones: DataFrame, service_areas: DataFrame) -> DataFrame:
 
 
 def towers_in_zones(towers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per tower, how many zones hold its position, and the smallest id among them with its province."""
+    """Per tower, how many zones hold its position, and the smallest id among them with its province.
+
+    A zone holds a point on one of its rings, or inside an outline and none of its holes by the even-odd rule.
+    """
     points = towers.selectExpr("tower_id", "x", "y", "x AS min_x", "y AS min_y", "x AS max_x", "y AS max_y")
-    polygons = (
-        zones.selectExpr("gnd_id", "explode(geometry) AS polygon")
-        .selectExpr("*", "flatten(polygon) AS points")
-        .selectExpr("gnd_id", "polygon", *rings.bounding_box("points"))
+    points, stretches = concurrently(
+        towers.sparkSession, lambda: materialize(points), lambda: materialize(_ring_stretches(zones))
+    )
+    met = join_boxes(points, stretches, _TILE_METRES).selectExpr(
+        "tower_id",
+        "gnd_id",
+        "polygon_no",
+        "ring_no",
+        f"{rings.passes_through('stretch', 'x', 'y')} AS on_ring",
+        f"{rings.crossings_east_of('stretch', 'x', 'y')} AS crossings",
+    )
+    pair = ["tower_id", "gnd_id"]
+    by_ring = grouped(
+        met.repartition(*pair),
+        [*pair, "polygon_no", "ring_no"],
+        "bool_or(on_ring) AS on_ring",
+        "sum(crossings) % 2 = 1 AS inside",
+    )
+    by_polygon = grouped(
+        by_ring, [*pair, "polygon_no"], "bool_or(on_ring) OR max(CASE WHEN inside THEN ring_no END) = 1 AS holds"
     )
-    held = join_boxes(points, materialize(polygons), _TILE_METRES).where(rings.covers("polygon", "x", "y"))
     return grouped(
-        stacked([towers.select("tower_id"), held.select("tower_id", "gnd_id").distinct()]),
+        stacked([points.select("tower_id"), by_polygon.where("holds").select(pair).distinct()]),
         ["tower_id"],
         "min(gnd_id) AS gnd_id",
         f"{province('min(gnd_id)')} AS province",
@@ -53,6 +72,27 @@ def towers_in_zones(towers: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _ring_stretches(zones: DataFrame) -> DataFrame:
+    """Rings cut into short open paths, each with the box of the points within its ring's extent that face it.
+
+    A ray that runs east from a tower then meets only the few stretches at its own height, not a whole coast.
+    """
+    closed = zone_rings(zones).where("size(ring) > 0").selectExpr(
+        "*", "array_append(ring, ring[0]) AS path", "array_min(ring.x) AS min_x"
+    )
+    firsts = f"sequence(1, size(ring), {_PIECE_VERTICES})"
+    stretches = closed.selectExpr(
+        "gnd_id",
+        "polygon_no",
+        "ring_no",
+        "min_x",
+        f"explode(transform({firsts}, first -> slice(path, first, {_PIECE_VERTICES + 1}))) AS stretch",
+    )
+    return stretches.selectExpr(
+        "*", "array_min(stretch.y) AS min_y", "array_max(stretch.x) AS max_x", "array_max(stretch.y) AS max_y"
+    )
+
+
 def _ring_pieces(zones: DataFrame) -> DataFrame:
     """Rings cut into short pieces with the ``sign`` that makes outlines count positively and holes negatively.
 

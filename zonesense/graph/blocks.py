@@ -123,6 +123,8 @@ def repeated_lags(graph: BlockedGraph, zones: DataFrame, columns: Sequence[str],
 
 
 class _Lags(Recurrence):
+    """Each step is one more lag. The first vector is all ones, so its sums are the degrees to divide by."""
+
     def __init__(self, block: Block, values: np.ndarray, names: Sequence[str]) -> None:
         self.block, self.names, self.powers = block, names, [values[:, block.owned]]
         self.vectors = np.vstack([np.ones(len(block.ids)), values])

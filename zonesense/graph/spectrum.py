@@ -24,7 +24,7 @@ from zonesense.functions.hashing import random_signs
 from zonesense.graph.blocks import Block, BlockedGraph, Recurrence
 
 # The sampling error of a fitted lambda is below 1 / sqrt(zones * probes), so small maps get more probes.
-_SAMPLES = 2**20
+SAMPLES = 2**20
 # Up to here, one probe per zone costs no more than that and has no sampling error.
 MAX_EXACT_ZONES = 2**10
 
@@ -87,13 +87,15 @@ def steps_for_power(power: int, error_per_zone: float) -> int:
     return power
 
 
-def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, *, min_probes: int = 8) -> Spectrum:
-    """Summarise W among ``zones`` by ``steps`` distributed multiplications."""
+def estimate_spectrum(
+    graph: BlockedGraph, zones: DataFrame, steps: int, *, min_probes: int = 8, samples: int = SAMPLES
+) -> Spectrum:
+    """Summarise W among ``zones`` by ``steps`` distributed multiplications of about ``samples`` random signs."""
     zone_count = zones.count()
     if zone_count <= MAX_EXACT_ZONES:
         draw = partial(_unit_probes, all_ids=zones.select("gnd_id").toArrow()["gnd_id"].to_numpy())
     else:
-        draw = partial(_random_probes, count=max(min_probes, _SAMPLES // zone_count))
+        draw = partial(_random_probes, count=max(min_probes, samples // zone_count))
     parts = graph.run(zones, [], partial(_Probing, draw=draw), steps + 1, "at int, value double")
     totals = dict(grouped(parts, ["at"], "sum(value)").collect())
     if not totals.get(0):
@@ -111,6 +113,8 @@ def score_trace(graph: BlockedGraph, zones: DataFrame) -> float:
 
 
 class _ScoreTrace(Recurrence):
+    """One step gives the degrees. Each pair of neighbours then adds the squared sum of its two weights."""
+
     def __init__(self, block: Block, _values: np.ndarray) -> None:
         self.block, self.vectors = block, np.ones((1, len(block.ids)))
 

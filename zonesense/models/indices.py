@@ -48,10 +48,8 @@ class Index:
         loadings, variance_share = np.full(len(features), np.nan), None
         if varying.any():
             variances, components = np.linalg.eigh(moments.correlation[np.ix_(varying, varying)])
-            leading, sizes = components[:, -1], np.abs(components[:, -1])
-            largest = sizes >= sizes.max() - _SAME_LOADING
-            _, anchor = min(zip(np.array(features)[varying][largest], leading[largest]))
-            loadings[~varying], loadings[varying] = 0, np.sign(anchor) * leading
+            loadings[~varying] = 0
+            loadings[varying] = _largest_positive(components[:, -1], np.array(features)[varying])
             variance_share = float(variances[-1] / varying.sum())
         means, sds, loadings = (list(map(or_none, row)) for row in (moments.columns.mean, moments.columns.sd, loadings))
         return cls(features, means, sds, loadings, int(moments.pair_count[0, 0]), variance_share)
@@ -60,7 +58,7 @@ class Index:
         """``(gnd_id, pc_1)``; the index is null for a zone that lacks any feature, even one that does not count."""
         require_columns(block.columns, self.features, "the table to score")
         terms = {
-            f"{name} - {literal(mean)}": loading and loading / sd
+            f"{name} - {literal(mean)}": loading / sd if loading else loading
             for name, mean, sd, loading in zip(self.features, self.means, self.sds, self.loadings)
         }
         return block.selectExpr("gnd_id", f"{weighted_sum(terms)} AS score").selectExpr(
@@ -77,6 +75,12 @@ class Index:
         return cls(**files.read_json(spark, path))
 
 
+def _largest_positive(loadings: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """The loadings, signed so that the largest is positive; of equally large ones, the first by name."""
+    largest = np.abs(loadings) >= np.abs(loadings).max() - _SAME_LOADING
+    return loadings * np.sign(loadings[largest][names[largest].argmin()])
+
+
 def index_blocks(census: DataFrame, mobile: DataFrame, satellite: DataFrame) -> dict[str, DataFrame]:
     """The inputs of the four indices. The combined block has the mobile zones, with or without satellite values."""
     return dict(zip(BLOCKS, (census_shares(census), mobile, satellite, mobile.join(satellite, "gnd_id", "left"))))
@@ -99,35 +103,15 @@ def stack_scores(scores: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def index_agreement(scores: Mapping[str, DataFrame]) -> DataFrame:
-    """Pearson and Spearman correlation of every two indices, each pair over the zones that have both.
-
-    Each index is sorted once. A running count per partner then gives its ranks among the zones shared with that one.
-    """
+    """Pearson and Spearman correlation of every two indices, each pair over the zones that have both."""
     blocks = sorted(scores)
-    zones = grouped(
-        stack_scores(scores),
-        ["gnd_id"],
-        *(f"max(CASE WHEN block = '{name}' THEN {TARGET} END) AS {name}" for name in blocks),
-    )
-    cells = ", ".join(f"{no}, {name}, {to_eight_decimals(name)}" for no, name in enumerate(blocks))
-    values = zones.selectExpr(
-        "gnd_id",
-        *(f"{name} IS NOT NULL AS has_{name}" for name in blocks),
-        f"stack({len(blocks)}, {cells}) AS (block_no, value, level)",
-    )
-    values = materialize(values.where("value IS NOT NULL"))
-    ties = grouped(values, ["block_no", "level"], *(f"count_if(has_{name}) AS tied_{name}" for name in blocks))
-    counted = with_running_totals(ties, ["block_no"], ["level"], {f"up_to_{name}": f"tied_{name}" for name in blocks})
-    ranks = counted.selectExpr(
-        "block_no", "level", *(f"up_to_{name} - (tied_{name} - 1) / 2 AS rank_with_{name}" for name in blocks)
-    )
     pairs = list(combinations(blocks, 2))
     sides = ", ".join(
         f"{pair_no}, {own == a}, block_no = {blocks.index(own)} AND has_{other}, rank_with_{other}"
         for pair_no, (a, b) in enumerate(pairs)
         for own, other in ((a, b), (b, a))
     )
-    ranked = lookup(values, ranks, ["block_no", "level"], "inner").selectExpr(
+    ranked = _ranks_among_shared_zones(scores).selectExpr(
         "gnd_id", "value", f"stack({2 * len(pairs)}, {sides}) AS (pair_no, is_first, takes_part, rank)"
     )
     paired = grouped(
@@ -144,5 +128,31 @@ def index_agreement(scores: Mapping[str, DataFrame]) -> DataFrame:
         f"{correlation('rank_a', 'rank_b')} AS spearman",
     )
     numbered = [(pair_no, *pair) for pair_no, pair in enumerate(pairs)]
-    names = small_table(values.sparkSession, numbered, "pair_no int, block_a string, block_b string")
+    names = small_table(ranked.sparkSession, numbered, "pair_no int, block_a string, block_b string")
     return names.join(agreement, "pair_no", "left").drop("pair_no").fillna(0, ["zone_count"])
+
+
+def _ranks_among_shared_zones(scores: Mapping[str, DataFrame]) -> DataFrame:
+    """Per zone and block: its ``value``, and ``rank_with_<other>`` among the zones that also have the other index.
+
+    Each index is sorted once, with a running count per partner. Tied values share their average rank.
+    """
+    blocks = sorted(scores)
+    zones = grouped(
+        stack_scores(scores),
+        ["gnd_id"],
+        *(f"max(CASE WHEN block = '{name}' THEN {TARGET} END) AS {name}" for name in blocks),
+    )
+    cells = ", ".join(f"{no}, {name}, {to_eight_decimals(name)}" for no, name in enumerate(blocks))
+    values = zones.selectExpr(
+        "gnd_id",
+        *(f"{name} IS NOT NULL AS has_{name}" for name in blocks),
+        f"stack({len(blocks)}, {cells}) AS (block_no, value, level)",
+    )
+    values = materialize(values.where("value IS NOT NULL"))
+    ties = grouped(values, ["block_no", "level"], *(f"count_if(has_{name}) AS tied_{name}" for name in blocks))
+    counted = with_running_totals(ties, ["block_no"], ["level"], {f"up_to_{name}": f"tied_{name}" for name in blocks})
+    ranks = counted.selectExpr(
+        "block_no", "level", *(f"up_to_{name} - (tied_{name} - 1) / 2 AS rank_with_{name}" for name in blocks)
+    )
+    return lookup(values, ranks, ["block_no", "level"], "inner")

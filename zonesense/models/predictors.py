@@ -10,6 +10,7 @@ from zonesense.columns import MOBILE_FEATURES, SATELLITE_FEATURES
 from zonesense.functions.numeric import finite
 from zonesense.functions.zones import province
 
+# The share of each province's zones that is used for training, and the seed that draws them.
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 2022
 
@@ -35,6 +36,7 @@ LOGGED_PLUS_ONE = (
     "land_cover_water",
 )
 
+# Each predictor's name and the feature that it is made from.
 SOURCE_OF = {
     f"{name}_log" if name in LOGGED + LOGGED_PLUS_ONE else name: name for name in MOBILE_FEATURES + SATELLITE_FEATURES
 }
@@ -68,9 +70,10 @@ def stratified_split(zones: DataFrame, train_share: float = TRAIN_SHARE, seed: i
 
 def predictor_profile(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
     """Counts, range and moments of every predictor at the stages ``raw`` and ``model``, before and after its log."""
-    sources = list(SOURCE_OF.values())
-    series = {finite(source): None for source in sources} | {_transformed(source): None for source in sources}
-    numbers = {expression: no for no, expression in enumerate(series)}
+    expressions = {(name, "raw"): finite(source) for name, source in SOURCE_OF.items()}
+    expressions |= {(name, "model"): _transformed(source) for name, source in SOURCE_OF.items()}
+    # A predictor without a log is the same series at both stages, and is described once.
+    series = sorted(set(expressions.values()))
     zones = mobile.join(satellite, "gnd_id")
     values = zones.selectExpr(f"posexplode(array({', '.join(series)})) AS (series_no, value)")
     described = grouped(
@@ -86,11 +89,7 @@ def predictor_profile(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
     )
     labels = small_table(
         mobile.sparkSession,
-        [
-            (numbers[expression], name, stage)
-            for name, source in SOURCE_OF.items()
-            for stage, expression in (("raw", finite(source)), ("model", _transformed(source)))
-        ],
+        [(series.index(expression), *label) for label, expression in expressions.items()],
         "series_no int, feature string, stage string",
     )
     return labels.join(described, "series_no", "left").drop("series_no").fillna(0, ["value_count", "null_count"])

@@ -29,7 +29,7 @@ from zonesense.cluster.concurrency import concurrently
 from zonesense.columns import TARGET
 from zonesense.functions.numeric import or_none, weighted_sum
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
-from zonesense.graph.spectrum import Spectrum, estimate_spectrum, steps_for_lambda
+from zonesense.graph.spectrum import SAMPLES, Spectrum, estimate_spectrum, steps_for_lambda
 from zonesense.models.least_squares import Factor, Solution, factorise, solve
 from zonesense.sources import files
 
@@ -210,7 +210,8 @@ class Regression:
             return self._spectrum.log_determinant(lam) + normal_log_likelihood(squared_error, count)
 
         while (steps := steps_for_lambda(lam := _peak(log_likelihood))) > self._spectrum.steps:
-            self._spectrum = estimate_spectrum(self.graph, self.zones, steps + 1)
+            # A large lambda weighs long walks, which takes both a longer series and a larger sample.
+            self._spectrum = estimate_spectrum(self.graph, self.zones, steps + 1, samples=SAMPLES * steps // 3)
         return lam
 
 

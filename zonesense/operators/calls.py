@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from zonesense.cluster.skew import stream_lookup
 from zonesense.functions.calltime import NIGHT, Hours, date_number, hhmm_number
 from zonesense.period import Period
 from zonesense.sources.schemas import CALLS
@@ -47,9 +48,10 @@ def attach_tower(records: DataFrame, cell_map: DataFrame) -> DataFrame:
     """Add ``tower_id``: one row per record and map row of its cell, so unknown cells vanish and repeats multiply.
 
     The map grows with the network and gets no broadcast hint. Spark broadcasts it while it is small, and otherwise
-    splits the partitions of busy cells.
+    splits the partitions of busy cells; in a stream they are salted instead.
     """
-    return records.join(cell_map.selectExpr("cellid AS cell_id", "cell_1k AS tower_id"), "cell_id")
+    cells = cell_map.selectExpr("cellid AS cell_id", "cell_1k AS tower_id")
+    return stream_lookup(records, cells, ["cell_id"]) if records.isStreaming else records.join(cells, "cell_id")
 
 
 def prepare_calls(records: DataFrame, cell_map: DataFrame, period: Period, keep: Sequence[str] = ()) -> DataFrame:

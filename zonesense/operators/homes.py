@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonesense.cluster.frames import grouped
+from zonesense.cluster.frames import grouped, small_table
 from zonesense.cluster.ranking import with_rank
 from zonesense.cluster.skew import with_group_totals
 from zonesense.functions.calltime import NIGHT, Hours
@@ -81,48 +81,48 @@ def home_changes(calls: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def night_hours_sensitivity(calls: DataFrame, nights: Sequence[Hours], baseline: Hours = NIGHT) -> DataFrame:
-    """Per definition of night: how many homes it finds, how many are ties, and how many match the baseline's.
+    """Per definition of night: how many homes it finds, how many are ties, and how many match the baseline's."""
+    definitions = list(dict.fromkeys([baseline, *nights]))
+    choices = ", ".join(f"{no}, home_{no}, tied_{no}" for no in range(len(definitions)))
+    residents = _homes_by_night(calls, definitions).selectExpr(
+        "home_0 AS baseline_home", f"stack({len(definitions)}, {choices}) AS (night_no, home, is_tied)"
+    )
+    counts = grouped(
+        residents.where("home IS NOT NULL"),
+        ["night_no"],
+        "count(*) AS with_home",
+        "count(DISTINCT home) AS home_towers",
+        "count_if(is_tied) AS tied",
+        "count_if(home = baseline_home) AS same_home",
+        "count_if(home != baseline_home) AS other_home",
+    )
+    numbered = [(definitions.index(night), *night) for night in nights]
+    report = small_table(calls.sparkSession, numbered, "night_no int, night_start int, night_end int")
+    return report.join(counts, "night_no", "left").drop("night_no").fillna(0)
 
-    All definitions share one pass, each in columns of its own.
-    """
-    numbered = dict(enumerate([baseline, *nights]))
-    dusk = min((night.start for night in numbered.values() if night.start > night.end), default=2400)
-    dawn = max(night.end for night in numbered.values())
+
+def _homes_by_night(calls: DataFrame, nights: Sequence[Hours]) -> DataFrame:
+    """Per subscriber, ``home_<n>`` and ``tied_<n>`` under the n-th definition of night, all from one pass."""
+    numbers = range(len(nights))
+    dusk = min((night.start for night in nights if night.start > night.end), default=2400)
+    dawn = max(night.end for night in nights)
     dates = grouped(
         identified(calls).where(f"call_time_hhmm >= {dusk} OR call_time_hhmm < {dawn}"),
         ["subscriber_id", "tower_id", "call_date_yyyymmdd"],
-        *(f"bool_or({night.holds()}) AS seen_{no}" for no, night in numbered.items()),
+        *(f"bool_or({night.holds()}) AS seen_{no}" for no, night in enumerate(nights)),
     )
     towers = grouped(
         dates,
         ["subscriber_id", "tower_id"],
-        *(f"sum(CASE WHEN seen_{no} THEN int(call_date_yyyymmdd IS NOT NULL) END) AS days_{no}" for no in numbered),
+        *(f"sum(CASE WHEN seen_{no} THEN int(call_date_yyyymmdd IS NOT NULL) END) AS days_{no}" for no in numbers),
     )
-    # The home is tied if it is not also the last of the towers with most dates.
-    subscribers = grouped(
-        towers,
-        ["subscriber_id"],
-        *(f"{_best_tower(f'days_{no}')}.tower_id AS home_{no}" for no in numbered),
-        *(f"max(struct(days_{no}, tower_id IS NULL, tower_id)).tower_id AS last_{no}" for no in numbered),
-    )
-    del numbered[0]
-    choices = ", ".join(f"{no}, home_{no}, last_{no}" for no in numbered)
-    homes = grouped(
-        subscribers.selectExpr("home_0", f"stack({len(numbered)}, {choices}) AS (night_no, home, last)"),
-        ["night_no", "home"],
-        "count(*) AS with_home",
-        "1 AS home_towers",
-        "count_if(NOT home <=> last) AS tied",
-        "count_if(home = home_0) AS same_home",
-        "count_if(home != home_0) AS other_home",
-    ).where("home IS NOT NULL")
-
-    def report_row(no: int, night: Hours) -> str:
-        sums = (f"coalesce(sum(CASE WHEN night_no = {no} THEN {name} END), 0) AS {name}" for name in homes.columns[2:])
-        return f"struct({night.start} AS night_start, {night.end} AS night_end, {', '.join(sums)})"
-
-    report = ", ".join(report_row(no, night) for no, night in numbered.items())
-    return homes.selectExpr(f"array({report}) AS report").selectExpr("inline(report)")
+    aggregates = []
+    for no in numbers:
+        # The home is tied if it is not also the last of the towers with most dates.
+        home = f"{_best_tower(f'days_{no}')}.tower_id"
+        last = f"max(struct(days_{no}, tower_id IS NULL, tower_id)).tower_id"
+        aggregates += [f"{home} AS home_{no}", f"NOT {home} <=> {last} AS tied_{no}"]
+    return grouped(towers, ["subscriber_id"], *aggregates)
 
 
 def centre_of_mass(calls: DataFrame, positions: DataFrame) -> DataFrame:
@@ -147,6 +147,7 @@ def tower_duration_shares(calls: DataFrame, positions: DataFrame) -> DataFrame:
         ["subscriber_id"],
         spread_by="tower_id",
         all_seconds="sum(seconds)",
+        # Carrying the calls too makes the totals use every column, so the calls are scanned once.
         home=_best_tower(carry=["calls", "latitude", "longitude"]),
     )
     return towers.selectExpr(

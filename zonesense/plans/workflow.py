@@ -124,6 +124,8 @@ def backfill_tower_features(
 
     The missing periods are computed together, so their number does not multiply the scans of the records.
     """
+    if not periods:
+        raise ValueError("a backfill needs at least one period")
     folders = {
         period: stages.period_folder(output_root, stages.TOWER_PROFILE, period.start, period.end) for period in periods
     }

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from zonesense.cluster.frames import grouped, small_table
+from zonesense.cluster.checkpoints import materialize
+from zonesense.cluster.frames import grouped, small_table, stacked
 from zonesense.sources import files
 from zonesense.sources.tables import write_parquet
 
@@ -40,16 +42,44 @@ class AppendedTable:
     def read(self) -> DataFrame:
         """The rows of all committed deliveries, with their ``delivery``."""
         schema = StructType([*self.schema, StructField("delivery", IntegerType())])
-        folders = (f"{self.folder}/{name}" for name in files.names_in(self.spark, self.folder))
-        finished = [folder for folder in folders if files.is_finished(self.spark, folder)]
-        if not finished:
+        folders = self._current_folders()
+        if not folders:
             return small_table(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*finished).select(schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).select(schema.names)
+
+    def _current_folders(self) -> list[str]:
+        numbers = sorted(int(name.removeprefix("delivery=")) for name in files.names_in(self.spark, self.folder))
+        return [self._path(delivery) for delivery in numbers if self.has(delivery)]
 
     def _path(self, delivery: int) -> str:
         return f"{self.folder}/delivery={delivery}"
 
 
+class DailySums(AppendedTable):
+    """One row of sums per key, partitioned by ``day``. A delivery writes anew only the days that it adds to.
+
+    Deliveries must come in rising order, since a day is read from the highest one that has it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], day: str) -> None:
+        super().__init__(spark, folder, schema, partition_by=[day])
+        self.keys, self.day = keys, day
+
+    def add(self, delivery: int, sums: DataFrame) -> None:
+        """Add a delivery's sums to those that are there, unless that has been done."""
+        if not self.has(delivery) and self._current_folders():
+            sums = materialize(sums)
+            days = sums.selectExpr(f"collect_set({self.day})").first()[0]
+            earlier = self.read().where(F.col(self.day).isin(days)).drop("delivery")
+            sums = add_up(stacked([sums, earlier]), [*self.keys, self.day])
+        self.append(delivery, sums)
+
+    def _current_folders(self) -> list[str]:
+        deliveries = super()._current_folders()
+        latest = {day: f"{folder}/{day}" for folder in deliveries for day in files.names_in(self.spark, folder)}
+        return list(latest.values())
+
+
 class RevisedTable:
     """A table whose rows change. Each delivery publishes a whole new version, a plain Parquet folder."""
 

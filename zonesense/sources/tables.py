@@ -5,7 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from zonesense.cluster.frames import require_columns
 from zonesense.functions.numeric import finite
@@ -14,7 +26,7 @@ from zonesense.sources import files
 MISSING = "NA"
 
 # Header names at the source that are not the names used here.
-_HEADER_ALIASES = {"1k_cell": "cell_1k"}
+_HEADER_ALIASES = {"1k_cell": "cell_1k", "pc1": "pc_1"}
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -27,14 +39,14 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     """The named columns of a lookup CSV as text, whatever their order and case and whatever else it holds."""
     # With a null marker that never occurs, an empty field is null while a quoted empty one stays an empty id.
     table = spark.read.csv(path, nullValue="\0", multiLine=True, enforceSchema=False, **_CSV_DIALECT)
-    names = [_HEADER_ALIASES.get(name.lower(), name.lower()) for name in table.columns]
+    names = _own_names(table.columns)
     require_columns(names, columns, path)
     return table.toDF(*names).select(*columns)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV with ``NA`` for missing numbers. The scan fails on a header or a value that does not fit the schema."""
-    ids = [name for name in _columns_of(schema, StringType) if name.endswith("_id")]
+    ids = [name for name in _columns_of(schema, StringType) if name.lower().endswith("_id")]
     table = spark.read.csv(
         path, schema, nullValue=MISSING, enforceSchema=False, mode="FAILFAST", multiLine=bool(ids), **_CSV_DIALECT
     )
@@ -43,12 +55,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A job's input in Parquet or CSV, checked at once for the declared columns. Other columns are ignored."""
+    """A job's input in Parquet or CSV, checked at once for the declared columns.
+
+    Other columns are ignored. Numeric ids, and call times stored as numbers or timestamps, become the declared text.
+    """
     if files.exists(spark, f"{path}/_temporary"):
         files.require_finished(spark, path)
     if not _is_csv(spark, path):
-        require_columns(spark.read.parquet(path).columns, schema.names, path)
-        return read_parquet(spark, path, schema)
+        return _read_parquet_by_name(spark, path, schema)
     if _columns_of(schema, StringType) == schema.names:
         return read_text_csv(spark, path, schema.names)
     return _read_csv_by_name(spark, path, schema)
@@ -70,16 +84,43 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_typed_csv(rows.sparkSession, path, rows.schema)
 
 
+def _read_parquet_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    types = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    require_columns(types, schema.names, path)
+    in_file = StructType([StructField(name, types[name]) for name in schema.names])
+    table = read_parquet(spark, path, in_file)
+    return table if in_file == schema else _converted(table, schema)
+
+
 def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    header = [name.lower() for name in spark.read.csv(path, **_CSV_DIALECT).columns]
-    require_columns(header, schema.names, path)
+    header = spark.read.csv(path, **_CSV_DIALECT).columns
+    names = _own_names(header)
+    require_columns(names, schema.names, path)
     # Statistics tools write a large whole number as 1e+09, which only the decimal type reads exactly.
-    whole = _columns_of(schema, LongType)
-    types = {field.name: field.dataType for field in schema} | dict.fromkeys(whole, DecimalType(28, 9))
-    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    table = read_typed_csv(spark, path, in_file)
-    checked = "if({0} % 1 != 0, raise_error('{0} must be a whole number'), bigint({0})) AS {0}"
-    return table.selectExpr(*(checked.format(name) if name in whole else name for name in schema.names))
+    types = {field.name: field.dataType for field in schema}
+    types |= dict.fromkeys(_columns_of(schema, LongType), DecimalType(28, 9))
+    in_file = StructType([StructField(title, types.get(name, StringType())) for title, name in zip(header, names)])
+    return _converted(read_typed_csv(spark, path, in_file).toDF(*names), schema)
+
+
+def _converted(table: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their declared types. A fraction where a whole number belongs is an error."""
+
+    def convert(name: str, found: DataType, declared: DataType) -> str:
+        cast = f"CAST({name} AS {declared.simpleString()})"
+        if isinstance(found, TimestampType | TimestampNTZType) and isinstance(declared, StringType):
+            return f"date_format({name}, 'yyyyMMddHHmmss')"
+        if isinstance(found, FractionalType) and isinstance(declared, IntegralType):
+            return f"if({name} % 1 != 0, raise_error('{name} must be a whole number'), {cast})"
+        return cast
+
+    return table.selectExpr(
+        *(f"{convert(want.name, table.schema[want.name].dataType, want.dataType)} AS {want.name}" for want in schema)
+    )
+
+
+def _own_names(header: Sequence[str]) -> list[str]:
+    return [_HEADER_ALIASES.get(title.lower(), title.lower()) for title in header]
 
 
 def _new_output(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -19,7 +19,7 @@ from zonesense.operators.calls import IS_INCOMING, identified, prepare_calls
 from zonesense.period import Period
 from zonesense.plans.incremental import FeatureTable, HomeTable, SocialTable, SubscriberTable, ZoneTable, read_positions
 from zonesense.sources import schemas
-from zonesense.sources.deliveries import AppendedTable, add_up
+from zonesense.sources.deliveries import AppendedTable, DailySums
 from zonesense.sources.tables import read_input, read_parquet
 from zonesense.streaming.landing import Landing, drain
 
@@ -112,30 +112,30 @@ def stream_tower_traffic(
     """Count calls per tower and hour, putting those that are too late or have a malformed time in ``set_aside``.
 
     Lateness is judged by each record's own ``loaded_at``, so the result does not depend on how files fall into
-    batches. Every batch appends its hourly counts to ``traffic``; an hour's traffic is the sum of its rows there.
+    batches. It also means that a batch adds to the last few days of ``traffic`` only.
     """
-    keys = ["tower_id", "call_hour"]
-    traffic = AppendedTable(spark, f"{output}/traffic", schemas.TOWER_TRAFFIC)
+    keys, day = ["tower_id", "call_hour"], "call_date_yyyymmdd"
+    traffic = DailySums(spark, f"{output}/traffic", schemas.TOWER_TRAFFIC, keys, day)
     set_aside = AppendedTable(spark, f"{output}/set_aside", SET_ASIDE_CALLS)
 
     def apply(batch: int, calls: DataFrame) -> None:
         timely = calls.where("reason IS NULL AND tower_id IS NOT NULL")
         hours = grouped(
             timely.selectExpr("*", "left(call_time, 10) AS call_hour"),
-            keys,
+            [*keys, day],
             "count(*) AS call_count",
             f"count_if({IS_INCOMING}) AS incoming_count",
             "count_if(call_duration = 0) AS zero_duration_count",
             "try_sum(call_duration) AS total_duration",
         )
         rejected = calls.where("reason IS NOT NULL")
-        concurrently(spark, lambda: traffic.append(batch, hours), lambda: set_aside.append(batch, rejected))
+        concurrently(spark, lambda: traffic.add(batch, hours), lambda: set_aside.append(batch, rejected))
 
     calls = _calls(spark, landing, cell_map, Period(start, end), keep=["call_time", "loaded_at"])
     timed = calls.selectExpr("*", f"{is_late(call_timestamp('call_time'), 'loaded_at', late_after_hours)} AS late")
     judged = timed.selectExpr("*", "CASE WHEN late IS NULL THEN 'malformed_time' WHEN late THEN 'late' END AS reason")
     landing.deliver(judged, apply, output)
-    return add_up(traffic.read().drop("delivery"), keys)
+    return traffic.read().drop("delivery", day)
 
 
 def stream_first_deliveries(spark: SparkSession, landing: Landing, output: str) -> DataFrame:
