@@ -115,6 +115,16 @@ def test_service_areas_equal_brute_force(spark, layout):
         assert actual[str(no)] == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
+def test_a_wild_vertex_is_refused_for_service_areas_and_harmless_for_placing_towers(spark):
+    wild = ring((-1.7e308, -1.7e308), (1.7e308, 1.7e308))
+    towers, zones = tower_table(spark, [5 + 7j]), measures.usable_zones(
+        layer(spark, {1: [[square(0, 0, 10)]], 2: [[wild]]})
+    )
+    with pytest.raises(ValueError, match="no place on Earth"):
+        voronoi.service_areas(towers, zones)
+    assert overlay.towers_in_zones(towers, zones).first().gnd_id == 1
+
+
 def test_overlay_equals_brute_force(spark):
     sites = centres([*scattered(3, 25, 6), (300, 200)])
     coast = [

@@ -45,9 +45,16 @@ def test_a_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
 
 def test_inputs_may_be_csv_with_any_case_order_and_extra_columns(spark, tmp_path):
     (tmp_path / "cells.csv").write_text("site,1K_cell,CELLID\nnorth,007, 12\n")
-    (tmp_path / "values.csv").write_text('"VALUE","name","GND_ID"\nNA,"a",7\n1.5,"b",1e+09\n')
+    (tmp_path / "values.csv").write_text('"VALUE","name","GND_ID"\nNA,"a",7\n1.5,"b",1e+09\n-inf,"c",8\n')
     assert by_key(read_input(spark, str(tmp_path / "cells.csv"), schemas.CELL_MAP)) == {" 12": ("007",)}
-    assert by_key(read_input(spark, str(tmp_path / "values.csv"), VALUES)) == {7: (None,), 10**9: (1.5,)}
+    assert by_key(read_input(spark, str(tmp_path / "values.csv"), VALUES)) == {7: (None,), 10**9: (1.5,), 8: (-inf,)}
+
+
+@pytest.mark.parametrize("row, message", [("1,two", "value must be a number"), ("1.5,2", "must be a whole number")])
+def test_an_input_with_a_bad_number_fails(spark, tmp_path, row, message):
+    (tmp_path / "values.csv").write_text(f"gnd_id,value\n{row}\n")
+    with pytest.raises(Exception, match=message):
+        read_input(spark, str(tmp_path / "values.csv"), VALUES).collect()
 
 
 @pytest.mark.parametrize("call_time", ["20240205213000", "TIMESTAMP_NTZ '2024-02-05 21:30:00'"])

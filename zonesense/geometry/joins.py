@@ -13,7 +13,8 @@ from zonesense.cluster.frames import stacked
 BOX = ("min_x", "min_y", "max_x", "max_y")
 
 _LEVEL_RATIO = 4
-_TOP_LEVEL = 500
+# At this level the tile width overflows to infinity, so even a box as wide as the doubles is a single tile.
+_TOP_LEVEL = 512
 
 
 def join_boxes(left: DataFrame, right: DataFrame, tile: float) -> DataFrame:

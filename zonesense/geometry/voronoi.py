@@ -14,12 +14,15 @@ from zonesense.cluster.frames import stacked, task_count
 from zonesense.functions import rings
 from zonesense.functions.numeric import literal
 from zonesense.geometry.grid import Grid
+from zonesense.geometry.joins import BOX
 from zonesense.geometry.planar import ARROW_RING, Rings, as_points, dot
 
 # The first pass looks this many grid squares far, and each later pass this many times farther.
 _FIRST_RADIUS = 16
 _GROWTH = 4
 _TOWERS_AT_ONCE = 512
+# Cutting down a frame larger than this, in metres, would leave rounding errors of millimetres in every cell.
+_MAX_COORDINATE = 1e13
 _CELL_SCHEMA = f"tower_id string, x double, y double, cell {rings.RING_TYPE}, reach double"
 _TOWER_EXTENT = ("count(x) AS tower_count", "greatest(max(x) - min(x), max(y) - min(y)) AS spread")
 
@@ -77,7 +80,10 @@ def _frame(towers: DataFrame, zones: DataFrame, grid: Grid) -> Row:
     )
     boxes = zones.selectExpr(f"{rings.vertices('geometry')} AS points").selectExpr(*rings.bounding_box("points"))
     extremes = (f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
-    return stacked([squares, boxes]).selectExpr(*_TOWER_EXTENT, *extremes).first()
+    frame = stacked([squares, boxes]).selectExpr(*_TOWER_EXTENT, *extremes).first()
+    if frame.tower_count and (farthest := max(abs(frame[side]) for side in BOX)) > _MAX_COORDINATE:
+        raise ValueError(f"a zone has a vertex at {farthest:g} m, which is no place on Earth; correct the zone layer")
+    return frame
 
 
 def _cut_by_towers_within(towers: DataFrame, tower_count: int, radius: int) -> DataFrame:

@@ -38,14 +38,17 @@ class Block:
         holder, row = holders.flatten().to_numpy(), holders.value_parent_indices().to_numpy()
         # Exactly one of a zone's blocks owns it. Two blocks list the zones that they share in the same order.
         self.owned = np.bincount(row[holder < number], minlength=len(self.ids)) == 0
+        self.shared = holders.value_lengths().to_numpy() > 1
         order = np.argsort(holder, kind="stable")
         partners, first = np.unique(holder[order], return_index=True)
         self.shared_rows = dict(zip(partners.tolist(), np.split(row[order], first[1:])))
         del self.shared_rows[number]
 
-    def local_sums(self, vectors: np.ndarray) -> np.ndarray:
+    def local_sums(self, vectors: np.ndarray, only_shared: bool = False) -> np.ndarray:
         """For each row of ``vectors``, which has an entry per zone: every zone's sum over its neighbours here."""
         targets, sources = self.ends.ravel().astype(np.intp), self.ends[::-1].ravel().astype(np.intp)
+        if only_shared:
+            targets, sources = targets[self.shared[targets]], sources[self.shared[targets]]
         return np.array([np.bincount(targets, vector[sources], len(self.ids)) for vector in vectors], float)
 
 
@@ -160,8 +163,8 @@ def _last_step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _send(recurrence: Recurrence) -> pa.RecordBatch:
     """Address a block's state to itself, and to each partner the partial sums of the zones that they share."""
     block = recurrence.block
-    sums = block.local_sums(recurrence.vectors)
-    contents = {block.number: (recurrence, sums)} | {to: sums[:, rows] for to, rows in block.shared_rows.items()}
+    sums = block.local_sums(recurrence.vectors, only_shared=True)
+    contents = {block.number: recurrence} | {to: sums[:, rows] for to, rows in block.shared_rows.items()}
     return pa.record_batch(
         {
             "block": pa.array(contents, pa.int32()),
@@ -176,7 +179,8 @@ def _receive(batches: Iterable[pa.RecordBatch]) -> Recurrence | None:
     if not messages:
         return None
     contents = {message["sender"]: cloudpickle.loads(message["payload"]) for message in messages}
-    recurrence, sums = contents.pop(messages[0]["block"])
+    recurrence = contents.pop(messages[0]["block"])
+    sums = recurrence.block.local_sums(recurrence.vectors)
     for sender in sorted(contents):
         sums[:, recurrence.block.shared_rows[sender]] += contents[sender]
     recurrence.advance(sums)

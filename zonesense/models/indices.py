@@ -44,7 +44,7 @@ class Index:
         """
         features = [name for name in block.columns if name != "gnd_id"]
         moments = complete_case_moments(block, features)
-        varying = np.isfinite(moments.correlation.diagonal())
+        varying = np.isfinite(moments.correlation.diagonal()) & np.isfinite(moments.columns.sd)
         loadings, variance_share = np.full(len(features), np.nan), None
         if varying.any():
             variances, components = np.linalg.eigh(moments.correlation[np.ix_(varying, varying)])

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import (
     DataType,
-    DecimalType,
     DoubleType,
-    FractionalType,
     IntegralType,
-    LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -35,11 +33,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The named columns of a lookup CSV as text, whatever their order and case and whatever else it holds."""
+def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
+    """The named columns of a CSV as text, whatever their order and case and whatever else it holds.
+
+    Several tasks can share a file only if its values hold no ``line_breaks``.
+    """
     # With a null marker that never occurs, an empty field is null while a quoted empty one stays an empty id.
-    table = spark.read.csv(path, nullValue="\0", multiLine=True, enforceSchema=False, **_CSV_DIALECT)
-    names = _own_names(table.columns)
+    table = spark.read.csv(path, nullValue="\0", multiLine=line_breaks, enforceSchema=False, **_CSV_DIALECT)
+    names = [_HEADER_ALIASES.get(title.lower(), title.lower()) for title in table.columns]
     require_columns(names, columns, path)
     return table.toDF(*names).select(*columns)
 
@@ -93,34 +94,31 @@ def _read_parquet_by_name(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    header = spark.read.csv(path, **_CSV_DIALECT).columns
-    names = _own_names(header)
-    require_columns(names, schema.names, path)
-    # Statistics tools write a large whole number as 1e+09, which only the decimal type reads exactly.
-    types = {field.name: field.dataType for field in schema}
-    types |= dict.fromkeys(_columns_of(schema, LongType), DecimalType(28, 9))
-    in_file = StructType([StructField(title, types.get(name, StringType())) for title, name in zip(header, names)])
-    return _converted(read_typed_csv(spark, path, in_file).toDF(*names), schema)
+    if files.is_finished(spark, path) and spark.read.csv(path, **_CSV_DIALECT).columns == schema.names:
+        return read_typed_csv(spark, path, schema)
+    # Other tools write numbers that Spark's CSV parser rejects but a cast accepts, such as nan and the id 1e+09.
+    return _converted(read_text_csv(spark, path, schema.names, bool(_columns_of(schema, StringType))), schema)
 
 
 def _converted(table: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their declared types. A fraction where a whole number belongs is an error."""
-
-    def convert(name: str, found: DataType, declared: DataType) -> str:
-        cast = f"CAST({name} AS {declared.simpleString()})"
-        if isinstance(found, TimestampType | TimestampNTZType) and isinstance(declared, StringType):
-            return f"date_format({name}, 'yyyyMMddHHmmss')"
-        if isinstance(found, FractionalType) and isinstance(declared, IntegralType):
-            return f"if({name} % 1 != 0, raise_error('{name} must be a whole number'), {cast})"
-        return cast
-
-    return table.selectExpr(
-        *(f"{convert(want.name, table.schema[want.name].dataType, want.dataType)} AS {want.name}" for want in schema)
-    )
-
-
-def _own_names(header: Sequence[str]) -> list[str]:
-    return [_HEADER_ALIASES.get(title.lower(), title.lower()) for title in header]
+    """The declared columns in their declared types."""
+    conversions = (_conversion(want.name, table.schema[want.name].dataType, want.dataType) for want in schema)
+    return table.selectExpr(*conversions).toDF(*schema.names)
+
+
+def _conversion(name: str, found: DataType, declared: DataType) -> str:
+    """SQL that fails on text that is no number, and on a fraction where a whole number belongs."""
+    if isinstance(found, TimestampType | TimestampNTZType) and isinstance(declared, StringType):
+        return f"date_format({name}, 'yyyyMMddHHmmss')"
+    if found == declared or not isinstance(declared, NumericType):
+        return f"CAST({name} AS {declared.simpleString()})"
+    if isinstance(declared, IntegralType):
+        exact, kind = f"try_cast({name} AS DECIMAL(28, 9))", "a whole number"
+        number = f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {declared.simpleString()}) END"
+    else:
+        number, kind = f"try_cast({name} AS DOUBLE)", "a number"
+    present = f"{name} NOT IN ('', '{MISSING}')" if isinstance(found, StringType) else f"{name} IS NOT NULL"
+    return f"CASE WHEN {present} THEN coalesce({number}, raise_error(concat('{name} must be {kind}: ', {name}))) END"
 
 
 def _new_output(rows: DataFrame, path: str) -> DataFrameWriter:
