@@ -5,9 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, by_key, frame
+from zonesense.cluster.frames import grouped
 from zonesense.functions.geodesy import haversine_km
+from zonesense.functions.numeric import normalised_entropy
 from zonesense.operators import areal, calls, census, homes, subscribers, towers
 from zonesense.period import Period
 from zonesense.sources import schemas
@@ -136,6 +140,22 @@ def test_a_number_with_most_of_the_calls_gets_exact_features(spark):
     assert by_key(subscribers.subscriber_features(many, two_places)) == approx_rows({"company": expected})
 
 
+@settings(deadline=None, database=None, max_examples=10)
+@given(st.lists(st.lists(st.none() | st.integers(-3, 10**6), min_size=1, max_size=6), min_size=10, max_size=30))
+def test_entropy_from_plain_sums_equals_its_definition(spark, groups):
+    def entropy(weights: list) -> float | None:
+        total = sum(filter(None, weights))
+        if len(weights) < 2 or not total:
+            return None
+        shares = [weight / total for weight in weights if weight and weight / total > 0]
+        return -sum(share * math.log(share) for share in shares) / math.log(len(weights))
+
+    rows = [(no, *entry) for no, weights in enumerate(groups) for entry in enumerate(weights)]
+    table = frame(spark, rows, "key int, category int, weight long")
+    actual = by_key(grouped(table, ["key"], normalised_entropy("weight", "category")))
+    assert actual == {no: pytest.approx((entropy(weights),), abs=1e-9) for no, weights in enumerate(groups)}
+
+
 def test_haversine(spark):
     places = [
         (0, 0.0, 0.0, 0.0, 1.0),

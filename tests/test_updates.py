@@ -90,6 +90,39 @@ def test_the_streamed_call_table_grows_with_each_run(spark, tables, thirds, tmp_
     assert_same_rows(jobs.stream_prepare_calls(spark, *arguments), so_far)
 
 
+def test_a_watching_stream_picks_up_files_that_arrive_later(spark, thirds, tmp_path):
+    landing, sizes = Landing(str(tmp_path / "landing"), every="100 milliseconds"), []
+
+    def note_and_land_the_next(batch, records):
+        sizes.append(records.count())
+        if batch == 2:
+            raise RuntimeError("stopped on purpose")
+        land(tmp_path / "landing", batch + 1, thirds[batch + 1])
+
+    land(tmp_path / "landing", 0, thirds[0])
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        landing.deliver(landing.records(spark), note_and_land_the_next, str(tmp_path / "out"))
+    assert sizes == [len(part) for part in thirds]
+
+
+def test_a_zone_goes_blank_when_its_tower_loses_its_last_resident(spark, tmp_path):
+    def nights(tower: str, *dates: int):
+        return frame(spark, [("mover", "friend", tower, "Outgoing", 2300, date, 60) for date in dates], schemas.CALLS)
+
+    nowhere = frame(spark, [], "tower_id string, latitude double, longitude double")
+    table = incremental.ZoneTable(
+        spark,
+        str(tmp_path / "zones"),
+        incremental.FeatureTable(spark, str(tmp_path / "subscribers"), nowhere),
+        frame(spark, [(1, "old", 5.0), (2, "new", 5.0)], schemas.OVERLAPS),
+        frame(spark, [(1, 5.0), (2, 5.0)], schemas.ZONE_AREAS),
+    )
+    table.apply(0, nights("old", 20240205))
+    assert by_key(table.read().select("gnd_id", "call_count")) == {1: (1,), 2: (None,)}
+    table.apply(1, nights("new", 20240206, 20240207).union(nights("old", 20240205)))
+    assert by_key(table.read().select("gnd_id", "call_count")) == {1: (None,), 2: (4,)}
+
+
 def test_a_stream_gives_the_same_features_when_the_cell_map_cannot_be_broadcast(spark, tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(updates.stream_usage_features(spark, tables), defined("stream_usage_features", tables))
@@ -140,13 +173,16 @@ def test_a_stop_before_the_commit_leaves_the_previous_features(spark, tables, th
     assert_same_rows(upsert(1), defined("subscriber_features", tables, voice_records=pa.concat_tables(thirds[:2])))
 
 
-def test_sums_stay_right_across_compactions(spark, tmp_path, monkeypatch):
+def test_sums_stay_right_across_compactions_and_retention(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "COMPACT_EVERY", 2)
     table = deliveries.RevisedTable(spark, str(tmp_path), schemas.zone_table("total"))
     for number in (3, 13, 1, 4, 5, 9):
         revision = table.begin(number)
         _, parts = revision.accumulate("sums", frame(spark, [(number % 2, float(number))], table.schema), ["gnd_id"])
         revision.commit(deliveries.add_up(parts, ["gnd_id"]))
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+    assert [len(files.names_in(spark, f"{tmp_path}/{name}")) for name in ("rows", "sums", "sums_before")] == [1, 2, 1]
     assert by_key(table.read()) == {0: (4,), 1: (31,)}
     assert parts.count() == 4
     assert table.begin(3) is None
@@ -180,6 +216,12 @@ def test_late_records_revise_the_published_profile(spark, tables, records):
     )
 
 
+def test_the_merge_job_publishes_a_first_profile_as_inserts(spark, tables, tmp_path):
+    inputs = (f"{tables}/{name}.parquet" for name in ("voice_records", "cell_map", "tower_locations"))
+    changes = incremental.merge_tower_features(spark, *inputs, str(tmp_path), 1, *PERIOD).where("change = 'inserted'")
+    assert_same_rows(changes.select(schemas.TOWER_PROFILE.names), defined("tower_features", tables))
+
+
 def test_each_backfilled_week_equals_a_run_on_its_records(spark, tables, records):
     starts, weeks = ["20240205", "20240212", "20240219", "20240226"], {}
     for start, end in zip(starts, [*starts[1:], "20240304"]):

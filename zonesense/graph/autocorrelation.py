@@ -44,7 +44,7 @@ def local_clusters(zones: DataFrame, edges: DataFrame, variable: str) -> DataFra
     values = zones.selectExpr("gnd_id", f"{finite(variable)} AS value").where("value IS NOT NULL")
     mean, sd = values.selectExpr("avg(value)", "CASE WHEN min(value) < max(value) THEN stddev_pop(value) END").first()
     scores = values.selectExpr("gnd_id", f"try_divide(value - {literal(mean)}, {literal(sd)}) AS z")
-    return with_lags(scores, edges, ["z"], isolated="z - z").selectExpr(
+    return with_lags(scores, edges, ["z"], isolated="0D" if sd else "NULL").selectExpr(
         "gnd_id",
         "z",
         "lag_z",

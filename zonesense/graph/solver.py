@@ -48,13 +48,18 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
             raise ArithmeticError("the least-squares system holds a value that is not finite")
         carry, previous_norm = norm / previous_norm, norm
         stride = norm / (bend - carry * norm / stride)
-        direction = f"(slope + {literal(carry)} * direction)"
-        bent_direction = f"(bent_slope + {literal(carry)} * bent_direction)"
-        state = state.selectExpr(
-            "variable",
-            f"slope - {literal(stride)} * {bent_direction} AS slope",
-            f"value + {literal(stride)} * {direction} AS value",
-            f"{direction} AS direction",
-            f"{bent_direction} AS bent_direction",
-        )
+        state = _step_downhill(state, carry, stride)
     return state.select("variable", "value")
+
+
+def _step_downhill(state: DataFrame, carry: float, stride: float) -> DataFrame:
+    """Turn the direction towards the slope, keeping ``carry`` of the old one, and go ``stride`` along it."""
+    direction = f"(slope + {literal(carry)} * direction)"
+    bent_direction = f"(bent_slope + {literal(carry)} * bent_direction)"
+    return state.selectExpr(
+        "variable",
+        f"slope - {literal(stride)} * {bent_direction} AS slope",
+        f"value + {literal(stride)} * {direction} AS value",
+        f"{direction} AS direction",
+        f"{bent_direction} AS bent_direction",
+    )

@@ -9,14 +9,6 @@ from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
 
 
-def with_degrees_of_ends(edges: DataFrame) -> DataFrame:
-    """Each edge with ``src_degree`` and ``dst_degree``. ``edges`` is read twice."""
-    degrees = grouped(edges, ["src"], "count(*) AS degree")
-    for end in ("dst", "src"):
-        edges = lookup(edges, degrees.toDF(end, f"{end}_degree"), [end], "inner")
-    return edges
-
-
 def weight_traces(edges: DataFrame) -> DataFrame:
     """``tr(W^k)`` and the number of closed walks of k steps, for k from 1 to 4.
 
@@ -24,7 +16,25 @@ def weight_traces(edges: DataFrame) -> DataFrame:
     zones give, or around a triangle or a square. Those are found from their corner of highest degree (Chiba and
     Nishizeki 1985), so the neighbours of a hub are never paired with each other.
     """
-    links = materialize(with_degrees_of_ends(edges))
+    links = materialize(_with_degrees(edges))
+    totals = (
+        f"struct({k} AS k, coalesce(sum(trace_{k}), 0D) AS trace, coalesce(sum(walks_{k}), 0) AS closed_walks)"
+        for k in (2, 3, 4)
+    )
+    report = f"array(struct(1 AS k, 0D AS trace, 0L AS closed_walks), {', '.join(totals)}) AS report"
+    return stacked([_to_and_fro(links), _around_cycles(links)]).selectExpr(report).selectExpr("inline(report)")
+
+
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """Each edge with ``src_degree`` and ``dst_degree``. ``edges`` is read twice."""
+    degrees = grouped(edges, ["src"], "count(*) AS degree")
+    for end in ("dst", "src"):
+        edges = lookup(edges, degrees.toDF(end, f"{end}_degree"), [end], "inner")
+    return edges
+
+
+def _to_and_fro(links: DataFrame) -> DataFrame:
+    """Per zone, its part of the walks of two and four steps that come back the way they went."""
     zones = grouped(
         links.selectExpr("src", "1 / src_degree / dst_degree AS weight"),
         ["src"],
@@ -32,13 +42,16 @@ def weight_traces(edges: DataFrame) -> DataFrame:
         "sum(weight) AS returns",
         "sum(weight * weight) AS repeats",
     )
-    to_and_fro = zones.selectExpr(
+    return zones.selectExpr(
         "returns AS trace_2",
         "degree AS walks_2",
         "2 * returns * returns - repeats AS trace_4",
         "2 * degree * degree - degree AS walks_4",
     )
 
+
+def _around_cycles(links: DataFrame) -> DataFrame:
+    """Per top corner and zone two steps below it, the walks around the triangles and squares between them."""
     downhill = links.where("src_degree > dst_degree OR (src_degree = dst_degree AND src > dst)")
     first_steps = downhill.selectExpr("src AS top", "src_degree AS top_degree", "dst AS src")
     paths = (
@@ -56,15 +69,9 @@ def weight_traces(edges: DataFrame) -> DataFrame:
         "sum(middle) AS middles",
         "sum(middle * middle) AS same_middles",
     )
-    cycles = pairs.selectExpr(
+    return pairs.selectExpr(
         "3 * direct * ends * middles AS trace_3",
         "3 * direct * paths AS walks_3",
         "4 * ends * (middles * middles - same_middles) AS trace_4",
         "4 * paths * (paths - 1) AS walks_4",
     )
-    totals = (
-        f"struct({k} AS k, coalesce(sum(trace_{k}), 0D) AS trace, coalesce(sum(walks_{k}), 0) AS closed_walks)"
-        for k in (2, 3, 4)
-    )
-    report = f"array(struct(1 AS k, 0D AS trace, 0L AS closed_walks), {', '.join(totals)}) AS report"
-    return stacked([to_and_fro, cycles]).selectExpr(report).selectExpr("inline(report)")

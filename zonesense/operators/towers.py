@@ -31,8 +31,8 @@ def classify_locations(tower_locations: DataFrame) -> DataFrame:
     )
     return parsed.selectExpr(
         "*",
-        """CASE WHEN coalesce(trim(raw_latitude), '') IN ('', 'NA')
-                  OR coalesce(trim(raw_longitude), '') IN ('', 'NA') THEN 'missing'
+        """CASE WHEN coalesce(trim(raw_latitude), '') = '' OR raw_latitude = 'NA'
+                  OR coalesce(trim(raw_longitude), '') = '' OR raw_longitude = 'NA' THEN 'missing'
                 WHEN latitude IS NULL OR longitude IS NULL THEN 'malformed'
                 WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
                 ELSE 'ok' END AS status""",

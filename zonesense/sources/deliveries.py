@@ -108,6 +108,23 @@ class RevisedTable:
         versions = self.versions()
         return Revision(self, versions, f"{len(versions):08d}_{delivery}")
 
+    def superseded(self) -> list[str]:
+        """The folders that no later delivery needs, for a retention job to clear once their readers are done.
+
+        These are the earlier versions of the rows, and the sums that a compaction has absorbed.
+        """
+        versions, names = self.versions(), files.names_in(self.spark, self.folder)
+        absorbed = versions[: _last_compaction(versions)]
+        outdated = {"rows": versions[:-1]}
+        for name in names:
+            if f"{name}_before" in names:
+                outdated |= {name: absorbed, f"{name}_before": absorbed}
+        return [
+            f"{self.folder}/{name}/{version}"
+            for name, old in outdated.items()
+            for version in sorted(set(old) & set(files.names_in(self.spark, f"{self.folder}/{name}")))
+        ]
+
 
 @dataclass(frozen=True)
 class Revision:
@@ -141,7 +158,7 @@ class Revision:
         files.touch(self.table.spark, f"{self.table.folder}/commits/{self.version}")
 
     def _parts(self, name: str, schema: StructType, versions: list[str]) -> DataFrame:
-        compacted = (len(versions) - 1) // COMPACT_EVERY * COMPACT_EVERY
+        compacted = _last_compaction(versions)
         paths = [f"{self.table.folder}/{name}/{version}" for version in versions[compacted:]]
         if compacted:
             paths.append(f"{self.table.folder}/{name}_before/{versions[compacted]}")
@@ -152,3 +169,8 @@ def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed."""
     sums = [f"sum({name}) AS {name}" for name in parts.columns if name not in keys]
     return grouped(parts, keys, *sums) if sums else parts.distinct()
+
+
+def _last_compaction(versions: Sequence[str]) -> int:
+    """The position of the latest version that added up all sums before it."""
+    return max(len(versions) - 1, 0) // COMPACT_EVERY * COMPACT_EVERY
