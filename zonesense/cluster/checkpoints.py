@@ -5,11 +5,20 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _STEPS_PER_TABLE = 4
+_RUN_NAME = f"zonesense-{uuid.uuid4().hex}"
 _configuring = threading.Lock()
+_work_folders: set[str] = set()
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The session's Hadoop file system for ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +37,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. What is written there goes when the application ends."""
+    run = f"{shared_folder(spark)}/{_RUN_NAME}"
+    with _configuring:
+        if run not in _work_folders:
+            file_system, location = hadoop_path(spark, run)
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+        folder = f"{run}/{purpose}-{uuid.uuid4().hex}"
+        _work_folders.update((run, folder))
+    return folder
+
+
+def remove_work_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``work_folder`` gave to this process, once nothing reads it. Other paths are refused."""
+    if folder not in _work_folders:
+        raise ValueError(f"{folder} is not a work folder of this run")
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)
+    _work_folders.discard(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now.
+
+    It notices that they are unused only when its JVM collects garbage, which it otherwise forces every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

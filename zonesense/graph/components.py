@@ -17,7 +17,7 @@ MIN_TASK_LINKS = 4_000
 MAX_TASK_LINKS = 2_000_000
 
 
-def component_ids(edges: DataFrame) -> DataFrame:
+def component_ids(edges: DataFrame, min_task_links: int | None = None) -> DataFrame:
     """``(gnd_id, component_id)`` for every zone with an edge; the component's smallest id names it.
 
     A map is thousands of zones across, so passing labels from neighbour to neighbour would take thousands of joins.
@@ -25,10 +25,10 @@ def component_ids(edges: DataFrame) -> DataFrame:
     those into a far smaller graph, which is collapsed in turn. ``edges`` is read several times.
     """
     links = edges.where("src < dst").select("src", "dst")
-    levels = []
+    levels, least = [], min_task_links or MIN_TASK_LINKS
     for step in count():
-        tasks = task_count(edges.sparkSession, links.count(), least=MIN_TASK_LINKS, most=MAX_TASK_LINKS)
-        ranges = links.repartitionByRange(tasks, "src", "dst")
+        tasks = task_count(edges.sparkSession, links.count(), least=least, most=MAX_TASK_LINKS)
+        ranges = links.repartitionByRange(tasks, "src", "dst") if tasks > 1 else links.repartition(1)
         local = materialize_step(ranges.mapInArrow(_local_roots, "gnd_id bigint, root bigint"), step)
         levels.append(grouped(local, ["gnd_id"], "min(root) AS component_id"))
         if tasks == 1:

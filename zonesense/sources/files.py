@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from zonesense.cluster.checkpoints import hadoop_path
+
 FINISHED_MARKER = "_SUCCESS"
 
 
@@ -18,25 +20,25 @@ class UnfinishedOutputError(FileNotFoundError):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.isFile(location)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -64,14 +66,14 @@ def require_absent(spark: SparkSession, path: str) -> str:
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that must not exist yet, and return its full URI."""
-    file_system, location = _locate(spark, require_absent(spark, folder))
+    file_system, location = hadoop_path(spark, require_absent(spark, folder))
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.create(location, False).close()
 
 
@@ -89,7 +91,7 @@ def set_aside(spark: SparkSession, path: str) -> None:
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document, such as a fitted model, so that it appears whole or not at all."""
     draft = _hidden_sibling(require_absent(spark, path), "draft")
-    file_system, location = _locate(spark, draft)
+    file_system, location = hadoop_path(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
@@ -100,7 +102,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document stored by ``write_json``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -108,11 +110,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def _hidden_sibling(path: str, state: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
     # Spark takes any name with '=' for a partition folder, even one that starts with an underscore.
@@ -120,6 +117,6 @@ def _hidden_sibling(path: str, state: str) -> str:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = hadoop_path(spark, source)
+    if not file_system.rename(location, hadoop_path(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
