@@ -156,9 +156,8 @@ def shard_counts(draws: np.ndarray, shard: int, shard_blocks: int, seed: int) ->
     low, high = 0, math.ceil(draws.sum() / shard_blocks)
     before, counts = np.zeros_like(draws), draws
     while high - low > 1:
-        middle, random, left = (low + high) // 2, np.random.default_rng([seed, low, high]), np.zeros_like(draws)
-        while missing := (middle - low) * shard_blocks - left.sum():
-            left = np.minimum(counts, left + random.multinomial(missing, (counts - left) / (counts - left).sum()))
+        middle = (low + high) // 2
+        left = _drawn(counts, (middle - low) * shard_blocks, np.random.default_rng([seed, low, high]))
         if shard < middle:
             high, counts = middle, left
         else:
@@ -166,6 +165,15 @@ def shard_counts(draws: np.ndarray, shard: int, shard_blocks: int, seed: int) ->
     return before, counts
 
 
+def _drawn(counts: np.ndarray, slots: int, random: np.random.Generator) -> np.ndarray:
+    """Each source's part of ``slots`` out of all ``counts``: a free draw, then multinomial draws to the exact total."""
+    drawn = random.binomial(counts, slots / counts.sum())
+    while missing := slots - drawn.sum():
+        pool = counts - drawn if missing > 0 else drawn
+        drawn = drawn + np.sign(missing) * np.minimum(pool, random.multinomial(abs(missing), pool / pool.sum()))
+    return drawn
+
+
 def _block_count(target: float, size: int, block_words: int) -> int:
     epochs, rest = divmod(target, max(size, 1))
     per_epoch = math.ceil(size / block_words)
