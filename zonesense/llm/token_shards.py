@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched, groupby
+from pathlib import Path
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +110,7 @@ def write_token_shards(
 
 def read_token_shards(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences from ``first_slot`` on, in training order. This is the trainer's side and needs no Spark."""
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _open(folder)
     if file_system.get_file_info(f"{root}/{files.FINISHED_MARKER}").type == FileType.NotFound:
         raise files.UnfinishedOutputError(f"{folder} is absent or was not written to the end")
     with file_system.open_input_stream(f"{root}/manifest.json") as stream:
@@ -139,7 +141,7 @@ def _write_wave(placed: DataFrame, shards: range, folder: str, manifest: Manifes
 
 
 def _write_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _open(folder)
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["ids"]))
     for shard, sequences in groupby(rows, key=lambda row: row[0]):
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
@@ -149,6 +151,11 @@ def _write_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa
         yield pa.record_batch({"bytes": [size]})
 
 
+def _open(folder: str) -> tuple[FileSystem, str]:
+    """Spark writes a folder's URI without the escapes that Arrow expects."""
+    return FileSystem.from_uri(quote(folder, safe=":/@") if urlsplit(folder).scheme else Path(folder).absolute())
+
+
 def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:07d}.bin"
 
