@@ -1,6 +1,7 @@
 """A toxicity score: logistic regression on character n-grams scaled by naive Bayes ratios (Wang and Manning 2012).
 
-A feature is 1 if the text has the n-gram anywhere, so one insult counts as much in a long text as in a short one.
+A feature grows with the first few times that the text has the n-gram. It is not divided by the length, so one insult
+counts as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from zonesense.llm.texts import as_bytes, offsets_of, per_text, run_starts, slic
 
 GRAM_SIZES = (3, 4, 5, 6)
 FEATURE_BITS = 24
+MAX_COUNT = 3
 # Scaling leaves a feature below this log-count ratio almost no say, so it is not carried along.
 MIN_RATIO = 1.0
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_FIT_STEPS = 200
+_FULL_SWEEP_EVERY = 10
+_SPARSE_ROW = "array<struct<place: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,12 @@ class Classifier:
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 2_048, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 2_048, penalty: float = 0.5
 ) -> Classifier:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``: 0 or 1) marks, and from their texts alone.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. Spark counts their n-grams and picks the
-    ``max_features`` that tell the classes apart best. The fit then needs one bit per example and feature.
+    ``max_features`` that tell the classes apart best. Only the examples' counts of those are collected for the fit.
 
     Null ids and labels are ignored. An id with conflicting labels is toxic, and of several texts with one id the
     greatest is used. Without examples of both classes every text gets the smoothed share of toxic ones.
@@ -58,10 +62,9 @@ def fit_classifier(
         if not (toxic and clean):
             return Classifier(np.empty(0, int), np.empty(0), np.empty(0), float(np.log((toxic + 1) / (clean + 1))))
         features, ratios = _telling_features(examples, toxic, clean, max_features)
-        bits = per_text(partial(_presence_bits, features=features), "binary", F.col("text"))
-        table = examples.select("doc_id", "toxic", bits.alias("bits")).toArrow().sort_by("doc_id")
-    columns = [np.flatnonzero(np.unpackbits(np.frombuffer(row, np.uint8))) for row in table["bits"].to_pylist()]
-    weights, intercept = _fit_logistic(columns, ratios, table["toxic"].to_numpy().astype(float), penalty)
+        sparse = per_text(partial(_sparse_rows, features=features), _SPARSE_ROW, F.col("text"))
+        table = examples.select("doc_id", "toxic", sparse.alias("row")).toArrow().sort_by("doc_id")
+    weights, intercept = _fit_logistic(table["row"].combine_chunks(), ratios, table["toxic"].to_numpy() * 1.0, penalty)
     return Classifier(features, ratios, weights, intercept)
 
 
@@ -73,8 +76,9 @@ def with_toxicity(docs: DataFrame, classifier: Classifier, name: str = "score")
         places = _places(classifier.features)
         for batch in batches:
             for texts in (batch[rows] for rows in slices(batch)):
-                owners, columns = _present(texts, places)
-                yield pa.array(_sigmoid(classifier.intercept + np.bincount(owners, effects[columns], len(texts))))
+                owners, columns, values = _present(texts, places)
+                margins = np.bincount(owners, effects[columns] * values, len(texts))
+                yield pa.array(_sigmoid(classifier.intercept + margins))
 
     return docs.withColumn(name, F.arrow_udf(scores, "double")(whole_text()))
 
@@ -93,10 +97,11 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners[: len(hashes)], hashes >> np.uint32(32 - FEATURE_BITS)
 
 
-def _distinct(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature, and how often each occurs."""
     keys = np.sort(np.concatenate([owners.astype(np.int64) << FEATURE_BITS | values for owners, values in pairs]))
-    keys = keys[run_starts(keys) & (keys >= 0)]
-    return keys >> FEATURE_BITS, keys & 2**FEATURE_BITS - 1
+    firsts = np.flatnonzero(run_starts(keys) & (keys >= 0))
+    return keys[firsts] >> FEATURE_BITS, keys[firsts] & 2**FEATURE_BITS - 1, np.diff(firsts, append=len(keys))
 
 
 def _places(features: np.ndarray) -> np.ndarray:
@@ -106,21 +111,22 @@ def _places(features: np.ndarray) -> np.ndarray:
     return places
 
 
-def _present(texts: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of a chosen feature that it has."""
+def _present(texts: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place and the value of each chosen feature that occurs."""
 
     def chosen(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = places.take(features)
         hits = np.flatnonzero(found > 0)
         return owners[hits], found[hits] - 1
 
-    return _distinct(chosen(*grams) for grams in _grams(texts))
+    owners, columns, counts = _distinct(chosen(*grams) for grams in _grams(texts))
+    return owners, columns, np.log2(1 + np.minimum(counts, MAX_COUNT))
 
 
-def _presence_bits(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    matrix = np.zeros((len(texts), len(features)), bool)
-    matrix[_present(texts, _places(features))] = True
-    return pa.array(map(bytes, np.packbits(matrix, axis=1)), pa.binary())
+def _sparse_rows(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    owners, columns, values = _present(texts, _places(features))
+    cells = pa.StructArray.from_arrays([columns.astype(np.int32), values.astype(np.float32)], ["place", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), cells)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +134,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = None
     for examples in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         counts = np.zeros(2 << FEATURE_BITS, np.int32) if counts is None else counts
-        owners, features = _distinct(_grams(examples["text"]))
+        owners, features, _ = _distinct(_grams(examples["text"]))
         np.add.at(counts, 2 * features + np.asarray(examples["toxic"])[owners], np.int32(1))
     if counts is not None:
         seen = np.flatnonzero(counts.view(np.int64) > 0)
@@ -152,28 +158,27 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, limit: int) -
     return np.array([row.feature for row in best], int), np.array([row.ratio for row in best], float)
 
 
-def _fit_logistic(
-    columns: list[np.ndarray], ratios: np.ndarray, toxic: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
+def _fit_logistic(rows: pa.Array, ratios: np.ndarray, toxic: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Coordinate descent on the log loss with an elastic net, which drops features that are toxic only by chance."""
-    rows, features = np.repeat(np.arange(len(columns)), list(map(len, columns))), np.concatenate(columns)
-    ends = np.cumsum(np.bincount(features, minlength=len(ratios)))
-    holders = np.split(rows[np.argsort(features, kind="stable")], ends)
+    places, values = (column.to_numpy() for column in rows.flatten().flatten())
+    order, ends = np.argsort(places, kind="stable"), np.cumsum(np.bincount(places, minlength=len(ratios)))
+    holders, values = np.split(rows.value_parent_indices().to_numpy()[order], ends), np.split(values[order], ends)
     weights, intercept = np.zeros(len(ratios)), np.log(toxic.mean() / (1 - toxic.mean()))
     margins = np.full(len(toxic), intercept)
-    for _ in range(_MAX_FIT_STEPS):
-        before = margins.copy()
-        for feature, (own, ratio) in enumerate(zip(holders, ratios)):
-            chances, weight = _sigmoid(margins[own]), weights[feature]
-            bend = ratio**2 * (chances @ (1 - chances))
-            pull = bend * weight + ratio * (toxic[own] - chances).sum()
+    for step in range(_MAX_FIT_STEPS):
+        before, full_sweep = margins.copy(), step % _FULL_SWEEP_EVERY == 0
+        for feature in range(len(weights)) if full_sweep else np.flatnonzero(weights):
+            own, scaled, weight = holders[feature], ratios[feature] * values[feature], weights[feature]
+            chances, longest = _sigmoid(margins[own]), 0.5 / abs(ratios[feature])
+            bend = scaled**2 @ (chances * (1 - chances))
+            pull = bend * weight + scaled @ (toxic[own] - chances)
             best = np.sign(pull) * max(abs(pull) - penalty, 0) / (bend + penalty)
-            weights[feature] += np.clip(best - weight, -1 / abs(ratio), 1 / abs(ratio))
-            margins[own] += ratio * (weights[feature] - weight)
+            weights[feature] += np.clip(best - weight, -longest, longest)
+            margins[own] += scaled * (weights[feature] - weight)
         chances = _sigmoid(margins)
         shift = np.clip((toxic - chances).sum() / (chances @ (1 - chances) + 1e-9), -1, 1)
         intercept, margins = intercept + shift, margins + shift
-        if np.abs(_sigmoid(margins) - _sigmoid(before)).max() < 1e-3:
+        if full_sweep and np.abs(_sigmoid(margins) - _sigmoid(before)).max() < 1e-3:
             break
     return weights, float(intercept)
 
