@@ -46,6 +46,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?(?:>|\Z)|\Z", re.IGNORECASE) for tag in _RAW}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{3,}")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{64,};?")
 
 
@@ -148,11 +149,12 @@ class _Builder:
 
 
 def _describe(attributes: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether they or its hiding mark it as furniture."""
+    """An element's class or id without serial numbers, and whether its labels or its hiding mark it as furniture."""
     if not attributes:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())
-    return " ".join(words), bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
+    name = _SERIAL_NUMBER.sub("", values.get("class") or values.get("id", ""))
+    return name, bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesense.cluster.checkpoints import work_folder
+from zonesense.llm.main_text import extract_main_text
 from zonesense.llm.mixing import mix_sources
 from zonesense.llm.near_duplicates import near_duplicate_classes
 from zonesense.llm.packing import pack_sequences, sequence_pieces
@@ -20,7 +21,6 @@ from zonesense.llm.sharding import shard_manifest
 from zonesense.llm.token_shards import write_token_shards
 from zonesense.llm.tokens import Vocabulary
 from zonesense.llm.toxicity import fit_classifier, with_toxicity
-from zonesense.llm.wrappers import extract_main_text
 
 SHARDS = 24
 TOXIC_FROM = 0.7

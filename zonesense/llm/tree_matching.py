@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 from zonesense.llm.dom import HEADINGS, TEXT, Node
@@ -13,6 +13,8 @@ MAX_OUTLINE_SLOTS = 500
 
 _POSITIONAL = frozenset({"div", "table", "td", "tr", "section", "center"})
 _MAX_POSITIONS = 16
+_SAME_NAME = 4
+_RARE_PAGES = 4
 
 
 class Slot:
@@ -34,7 +36,7 @@ def outline(page: Node) -> Slot:
 def match(one: Slot, other: Slot) -> tuple[int, list]:
     """The score of the best matching that keeps order and depth, and its pairs of children with their own pairs.
 
-    Only slots of one kind match. A pair scores 1, or 4 if the two have the same name.
+    Only slots of one kind match. A pair scores 1, and more if the two have the same name.
     """
     if one.kind != other.kind:
         return 0, []
@@ -47,7 +49,7 @@ def match(one: Slot, other: Slot) -> tuple[int, list]:
             if above[j][0] + score > best[0]:
                 best = above[j][0] + score, [*above[j][1], (i, j, below)]
             row.append(best)
-    return row[-1][0] + (4 if one.name == other.name else 1), row[-1][1]
+    return row[-1][0] + (_SAME_NAME if one.name == other.name else 1), row[-1][1]
 
 
 def merge(template: Slot, page: Slot, pairs: list) -> None:
@@ -63,14 +65,19 @@ def merge(template: Slot, page: Slot, pairs: list) -> None:
 
 
 def align(pages: Sequence[Node]) -> list[Slot]:
-    """Templates for the pages: each joins the one that it matches best, or starts a new one if none matches half."""
-    templates = []
-    for page in map(outline, pages):
-        best = max(((*match(known, page), known) for known in templates), key=lambda found: found[0], default=None)
-        if best and best[0] >= 2 * page.size:
-            merge(best[2], page, best[1])
+    """Templates for the pages. Close matches are joined first; what stays rare then joins any that it half matches."""
+    close = _joined([], map(outline, pages), 0.85)
+    common = [template for template in close if len(template.nodes) > _RARE_PAGES]
+    return _joined(common, [template for template in close if len(template.nodes) <= _RARE_PAGES], 0.5)
+
+
+def _joined(templates: list[Slot], others: Iterable[Slot], least_share: float) -> list[Slot]:
+    for other in others:
+        best = max(((*match(known, other), known) for known in templates), key=lambda found: found[0], default=None)
+        if best and best[0] >= least_share * _SAME_NAME * other.size:
+            merge(best[2], other, best[1])
         else:
-            templates.append(page)
+            templates.append(other)
     return templates
 
 

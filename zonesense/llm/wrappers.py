@@ -1,54 +1,24 @@
-"""The main text of web pages, by wrapper induction.
+"""Wrapper induction on a few pages of one host.
 
-The pages of a host are aligned into templates. Text that stays the same in its slot from page to page is template,
-and the slots that vary hold content. The article is the part of the template where the varying prose gathers.
-Adverts, menus and comments vary too, so links and the markup's own labels also count against a slot.
+The pages are aligned into templates. Text that stays the same in its slot from page to page is template, and the slots
+that vary hold content. The article is the box where the varying prose gathers, with what continues it. Adverts, menus
+and comments vary too, so links, repeated records and the markup's own labels also count against a slot.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 from zonesense.llm.dom import HEADINGS, TEXT, Node, parse
-from zonesense.llm.rows import whole_text
-from zonesense.llm.texts import as_bytes, slices
 from zonesense.llm.tree_matching import PROSE, Slot, align
 
-COHORT_BYTES = 2**23
-MAX_SPLIT_HOSTS = 100_000
 # A plain paragraph among an article's own is template only if this many pages, and nearly all, have it.
 MIN_PROSE_PAGES = 5
+# A box is a menu if links make up this share of its text.
+MENU_LINK_SHARE = 0.7
 
-_HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-
-
-def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
-    """``page_id``, ``url`` and the article's ``text`` for every row: its blocks in order, with blank lines between.
-
-    A task holds one cohort at a time: about ``cohort_pages`` pages of one host, picked by hash, which induce their
-    own wrapper. The ``MAX_SPLIT_HOSTS`` largest hosts are spread over tasks, so no other one has more than that
-    fraction of the pages. The HTML is shuffled once and parsed once.
-
-    Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages without a host are one
-    host. Copies of a page count once, so they never turn its article into template. A page with nothing to be aligned
-    with is judged by its markup and links alone.
-    """
-    host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
-    rows = pages.select(host, "page_id", F.col("url").cast("string"), whole_text("html").alias("html"))
-    sizes = pages.groupBy(host).count().where(F.col("count") >= 2 * cohort_pages)
-    largest = sizes.orderBy(F.desc("count"), "host").limit(MAX_SPLIT_HOSTS)
-    group = f"xxhash64(host, pmod(xxhash64(page_id, url, html), count DIV {cohort_pages})) AS group"
-    dealt = rows.join(F.broadcast(largest), "host", "left").selectExpr(group, "page_id", "url", "html")
-    ordered = dealt.repartition("group").sortWithinPartitions("group", F.xxhash64("page_id", "url"), "html")
-    schema = f"page_id {pages.select('page_id').dtypes[0][1]}, url string, text string"
-    return ordered.mapInArrow(partial(_extract_partition, most_pages=2 * cohort_pages), schema)
+_FLOW = PROSE | {"dl", "figure", "ol", "ul"}
 
 
 def extract_cohort(pages: Sequence[str]) -> list[str]:
@@ -72,61 +42,108 @@ class _Wrapper:
         self._page_count = len(template.nodes)
         self._page = {node: number for number, tree in enumerate(template.nodes) for node in tree.walk()}
         self._slot: dict[Node, Slot] = {}
-        self._weight: dict[Slot, float] = {}
+        self._varying_chars: dict[Node, float] = {}
+        self._mean_prose: dict[Slot, float] = {}
+        self._repeated: set[Slot] = set()
         self._template_text: set[Node] = set()
         self._survey(template, template)
 
     def apply(self, page: Node) -> str:
-        blocks = (node for node in self._article(page).walk() if node.tag == TEXT)
-        return "\n\n".join(block.text for block in blocks if block not in self._template_text)
+        """The page's article. Its own prose always stays: where that is constant, the pages are mirrors."""
+        region = _marked_region(page)
+        body = max((node for node in region.walk() if node.tag not in PROSE), key=self._promise)
+        parts = [region] if region.tag == "article" else self._continued(body, region)
+        own = {node for child in _paragraphs(body) for node in child.walk() if node.tag == TEXT}
+        spared = {block for block in own if not block.link_chars} if own <= self._template_text else set()
+        chosen = {node for part in parts for node in part.walk()} - self._trailing_records(body)
+        blocks = (node for node in region.walk() if node.tag == TEXT and node in chosen)
+        return "\n\n".join(block.text for block in blocks if block not in self._template_text or block in spared)
 
     def _survey(self, slot: Slot, box: Slot) -> None:
-        """Mark the slot's template text, and weigh it by the varying characters outside links that it holds."""
+        """Mark the slot's template text and weigh the rest. ``box`` is the slot above it that is not plain prose."""
         self._slot |= dict.fromkeys(slot.nodes, slot)
-        blocks = [node for node in slot.nodes if node.tag == TEXT]
-        pages_with = Counter(text for text, _ in {(block.text, self._page[block]) for block in blocks})
-        self._weight[slot] = sum((len(block.text) - block.link_chars) / pages_with[block.text] ** 2 for block in blocks)
-        if blocks:
+        if len(slot.nodes) > len({self._page[node] for node in slot.nodes}):
+            self._repeated.add(slot)
+        if blocks := [node for node in slot.nodes if node.tag == TEXT]:
+            pages_with = Counter(text for text, _ in {(block.text, self._page[block]) for block in blocks})
+            for block in blocks:
+                self._varying_chars[block] = (len(block.text) - block.link_chars) / pages_with[block.text] ** 2
             self._template_text.update(self._constant(blocks, pages_with, box))
         for child in slot.children:
             self._survey(child, box if child.kind == "prose" and not child.name else child)
-            self._weight[slot] += self._weight[child]
+        prose = (below for node in slot.nodes for child in _paragraphs(node) for below in child.walk())
+        self._mean_prose[slot] = sum(self._varying_chars.get(node, 0) for node in prose) / len(slot.nodes)
 
     def _constant(self, blocks: list[Node], pages_with: Counter, box: Slot) -> list[Node]:
+        """All of a menu or of a slot that rotates a few texts, else the paragraphs that nearly every page has."""
         size = sum(len(block.text) for block in blocks)
-        if box.kind not in ("article", "main", "td", "th") and sum(block.link_chars for block in blocks) > 0.8 * size:
-            return [] if any(child.tag == "h1" for node in box.nodes for child in node.children) else blocks
-        if all(count >= max(2, self._page_count / 4) for count in pages_with.values()) and box.kind != "article":
-            return blocks
+        if box.kind not in ("article", "main", "td", "th"):
+            rotating = len(blocks) >= 4 * len(pages_with) or min(pages_with.values()) >= max(2, self._page_count / 4)
+            if sum(block.link_chars for block in blocks) > MENU_LINK_SHARE * size and not _has_title(box.nodes[0]):
+                return blocks
+            if rotating and len(blocks) <= 2 * len(box.nodes) and max(pages_with.values()) > 1:
+                return blocks
         common = [block for block in blocks if pages_with[block.text] >= max(MIN_PROSE_PAGES, 0.8 * self._page_count)]
         # Where most of the prose is common, the pages are versions of one article.
         return common if common and 2 * sum(map(_text_size, common)) < sum(map(_text_size, box.nodes)) else []
 
-    def _article(self, page: Node) -> Node:
-        """Go down from the page, or from its marked article, while one box holds most of what varies."""
-        node = page
-        for tag in ("main", "article"):
-            if marked := [below for below in node.walk() if below.tag == tag]:
-                best = max(marked, key=self._expected_weight)
-                node = best if 4 * self._expected_weight(best) >= self._expected_weight(node) else node
-        while node.tag != "article" and node.children:
-            best = max(node.children, key=self._expected_weight)
-            beside = [child for child in node.children if child is not best and self._varies(child)]
-            continued = any(self._slot[child] is self._slot[best] or _opens_as_prose(child) for child in beside)
-            if best.tag in PROSE or continued or self._expected_weight(best) < 0.6 * self._expected_weight(node):
+    def _promise(self, box: Node) -> tuple[float, int]:
+        titled = any(child.tag == "h1" for child in box.children)
+        return self._mean_prose[self._slot[box]] * (3 if titled else 1), len(box.children)
+
+    def _varies(self, node: Node) -> bool:
+        return any(2 * self._varying_chars.get(below, 0) > len(below.text) for below in node.walk())
+
+    def _continued(self, body: Node, region: Node) -> list[Node]:
+        """The body, and on each level above it, as far as the title: its like, and the varying prose beside it."""
+        parents = {child: node for node in region.walk() for child in node.children}
+        parts, node, titled = [body], body, _has_title(body)
+        while node is not region:
+            siblings = [child for child in parents[node].children if child is not node and self._varies(child)]
+            parts += [other for other in siblings if self._alike(node, other) or other.tag in _FLOW and not titled]
+            if titled:
                 break
-            node = best
-        return node
+            titles = [head for other in siblings for head in other.walk() if head.tag == "h1" and self._varies(head)]
+            parts, node, titled = parts + titles, parents[node], bool(titles)
+        return parts
 
-    def _expected_weight(self, node: Node) -> float:
-        return self._weight[self._slot[node]] + _text_size(node) * 1e-6
+    def _alike(self, node: Node, other: Node) -> bool:
+        named_alike = (node.tag, node.name) == (other.tag, other.name) and (node.name or node.tag == "section")
+        return bool(named_alike) or self._slot[node] is self._slot[other]
 
-    def _varies(self, node: Node) -> bool:
-        return any(below.tag == TEXT and below not in self._template_text for below in node.walk())
+    def _trailing_records(self, body: Node) -> set[Node]:
+        """Lists of boxes without headings after the body's last paragraph, such as comments and teasers."""
+        paragraphs, found = set(_paragraphs(body)), set()
+        for child in reversed(body.children):
+            if child in paragraphs and self._varies(child):
+                return found
+            boxes = {self._slot[node] for node in child.walk() if node.tag in ("div", "article") and not _is_leaf(node)}
+            if boxes & self._repeated and not any(node.tag in HEADINGS and self._varies(node) for node in child.walk()):
+                found.update(child.walk())
+        return set()
 
 
-def _opens_as_prose(node: Node) -> bool:
-    return node.tag in PROSE or node.tag == "section" or any(below.tag == "h1" for below in node.walk())
+def _marked_region(page: Node) -> Node:
+    """The ``main`` or ``article`` element, if it has the title or a good part of the text; else the whole page."""
+    for tag in ("main", "article"):
+        marked = (node for node in page.walk() if node.tag == tag)
+        best = max(marked, key=lambda node: (_has_title(node), _text_size(node)), default=page)
+        page = best if _has_title(best) or not _has_title(page) and 4 * _text_size(best) >= _text_size(page) else page
+    return page
+
+
+def _paragraphs(box: Node) -> list[Node]:
+    """A box's own prose. Three or more alike boxes of bare text count as paragraphs too."""
+    leaves = Counter((child.tag, child.name) for child in box.children if _is_leaf(child))
+    return [node for node in box.children if node.tag in PROSE or _is_leaf(node) and leaves[node.tag, node.name] > 2]
+
+
+def _is_leaf(node: Node) -> bool:
+    return all(child.tag == TEXT for child in node.children)
+
+
+def _has_title(node: Node) -> bool:
+    return any(below.tag == "h1" for below in node.walk())
 
 
 def _text_size(node: Node) -> int:
@@ -151,29 +168,3 @@ def _wraps_article(node: Node, page_size: int) -> bool:
     """Layout boxes have names like ``with-sidebar``, and some sites put the whole page into a form."""
     tags = {below.tag for below in node.walk()}
     return "main" in tags or "h1" in tags and "p" in tags and 2 * _text_size(node) > page_size
-
-
-def _extract_partition(batches: Iterable[pa.RecordBatch], most_pages: int) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for part in (batch[rows] for rows in slices(batch["html"]))
-        for row in zip(part["group"].to_pylist(), part["page_id"], part["url"], as_bytes(part["html"]))
-    )
-    for _, group in groupby(rows, key=lambda row: row[0]):
-        for cohort in _cohorts(group, most_pages):
-            _, ids, urls, pages = zip(*cohort)
-            texts = pa.array(extract_cohort([html.decode(errors="replace") for html in pages]), pa.string())
-            yield pa.record_batch({"page_id": pa.array(ids), "url": pa.array(urls), "text": texts})
-
-
-def _cohorts(rows: Iterable[tuple], most_pages: int) -> Iterator[list[tuple]]:
-    cohort, size = [], 0
-    for row in rows:
-        cohort.append(row)
-        size += len(row[-1])
-        if len(cohort) == most_pages or size >= COHORT_BYTES:
-            yield cohort
-            cohort, size = [], 0
-    if cohort:
-        yield cohort
