@@ -68,12 +68,18 @@ def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None
 def propagate(sizes: DataFrame, edges: DataFrame, capacity: np.ndarray, max_steps: int, scratch: Scratch) -> DataFrame:
     """``(src, size, shard, at_home)`` for each node with an edge; ``at_home`` counts its neighbours in its shard.
 
-    The start is an even cut through the nodes, ordered by their lowest neighbour. In each step half of the nodes may
-    move, so that two neighbours do not trade places for ever, and those that gain most use the quotas first.
+    The start is a cut through the nodes, ordered by their lowest neighbour. It is even, unless that leaves no room
+    for the largest such group to gather; then it fills shard after shard. In each step half of the nodes may move, so
+    that two neighbours do not trade places for ever, and those that gain most use the quotas first.
     """
     shards, edge_count = len(capacity), edges.count()
-    nodes = sizes.join(grouped(edges, ["src"], "least(src, min(dst)) AS seed"), "src")
-    placed = _poured(scratch.store(nodes), ["xxhash64(seed)", "src"], np.ones(shards)).drop("seed")
+    nodes = scratch.store(sizes.join(grouped(edges, ["src"], "least(src, min(dst)) AS seed"), "src"))
+    groups = grouped(nodes, ["seed"], "sum(size) AS size")
+    linked, largest = groups.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    loads = np.full(shards, linked / shards)
+    if np.any(loads + largest > capacity):
+        loads = np.clip(linked + capacity - np.cumsum(capacity), 0, capacity)
+    placed = _poured(nodes, ["xxhash64(seed)", "src"], loads).drop("seed")
     for step in count():
         wishes = scratch.store(_wishes(scratch.store(placed), edges))
         demand, gains = np.zeros((2, shards, shards))
