@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesense.cluster.skew import lookup
@@ -33,6 +33,13 @@ def keyed(docs: DataFrame, *columns: Column | str, also: Sequence[str] = ()) ->
     return docs.select(F.coalesce(doc_id(), F.lit(_NO_ID)).alias("doc"), digest.alias("digest"), *columns)
 
 
+def shuffled(spark: SparkSession, seed: int = 0) -> tuple[str, str]:
+    """SQL for a random order of the ``KEY``, and for even bands along it that are several to a shuffle partition."""
+    order = f"xxhash64({', '.join(KEY)}, {seed}L)"
+    bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    return order, f"shiftright({order}, {64 - bits})"
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Every row of ``docs`` with the columns of ``results``, which has at most one row per ``KEY``."""
     return unpacked(lookup(packed(docs), results, KEY), _added(results))

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonesense.cluster.checkpoints import stored
-from zonesense.cluster.frames import grouped, small_table, stacked
-from zonesense.cluster.ranking import with_rank, with_running_totals
+from zonesense.cluster.frames import grouped, small_table
+from zonesense.cluster.ranking import with_rank
 from zonesense.cluster.skew import lookup
-from zonesense.llm.rows import KEY, doc_id, expand, keyed, whole_text
+from zonesense.llm.rows import KEY, doc_id, expand, keyed, shuffled, whole_text
 from zonesense.llm.scratch import Scratch
 
 ROW_OVERHEAD = 8
-# The quotas are a table of shards by shards, which is collected and broadcast.
-MAX_SHARDS = 1024
+# What is collected and broadcast grows with the shards alone: a quota per pair and LOTS cells each, for every grade.
+MAX_SHARDS = 256
+GRADES = 4
+LOTS = 256
 # Propagation ends when the moves that the quotas allow would mend less than this share of the links.
 TOLERANCE = 1e-3
 
-_SHUFFLED = ["xxhash64(doc, digest)", "copy"]
+_CELL = ["shard", "bond", "clan", "lot"]
+_HOMES = "shard int, bond int, clan int, lot int, home int"
 
 
 def shard_manifest(docs: DataFrame, shards: int, links: DataFrame | None = None, max_steps: int = 20) -> DataFrame:
@@ -29,12 +33,12 @@ def shard_manifest(docs: DataFrame, shards: int, links: DataFrame | None = None,
 
     A document's size is its UTF-8 bytes and ``ROW_OVERHEAD``. ``links`` holds pairs of ids ``(src, dst)``; by default
     each document is linked to the first one with the same text. Linked documents move to where most of their
-    neighbours are, as far as the capacity allows, and the unlinked ones then fill the shards to equal bytes. No shard
-    is off the mean by more than the largest document, so a group that outgrows a shard is split. Slots count from 0
-    in a shuffled order.
+    neighbours are, as far as the capacity allows, and the others then fill the shards to equal bytes. They do so in
+    small random lots, and no shard is off the mean by more than a lot. A group that outgrows a shard is split. Slots
+    count from 0 in a shuffled order.
 
-    Null and empty texts are equal. Links to absent or null ids are ignored. Rows with one id move as one, but are
-    split like any group if they do not fit. Ties go by hashes, so the result does not depend on partitioning.
+    Null and empty texts are equal. Links to absent or null ids are ignored. Repeated rows stay together and get a
+    slot each. Ties go by hashes, so the result does not depend on partitioning.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}")
@@ -45,18 +49,15 @@ def shard_manifest(docs: DataFrame, shards: int, links: DataFrame | None = None,
         (F.length(content).cast("bigint") + ROW_OVERHEAD).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
-        F.monotonically_increasing_id().alias("copy"),
     )
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(measures)
-        total, mean_size = rows.selectExpr("coalesce(sum(size), 0)", "coalesce(avg(size), 0)").first()
+        capacity = np.full(shards, rows.selectExpr("coalesce(sum(size), 0)").first()[0] / shards)
         sizes = grouped(rows.selectExpr("doc_id AS src", "size"), ["src"], "sum(size) AS size")
         edges = scratch.store(_both_ways(_equal_text_links(rows) if links is None else _among(links, sizes)))
-        placed = propagate(sizes, edges, np.full(shards, total / shards), max_steps, scratch)
-
-        rows = scratch.store(lookup(rows, placed.selectExpr("src AS doc_id", "shard", "at_home"), ["doc_id"]))
-        rows = _levelled(rows, shards, total, mean_size)
-        slots = with_rank(scratch.store(rows), ["shard"], _SHUFFLED, "place")
+        placed = propagate(sizes, edges, capacity, max_steps, scratch)
+        order, band = shuffled(docs.sparkSession)
+        slots = with_rank(_levelled(rows, placed, capacity, scratch), ["shard"], [order], "place", band)
         return stored(slots.selectExpr(*KEY, "doc_id", "size", "text_crc32", "shard", "place - 1 AS slot"))
 
 
@@ -66,29 +67,26 @@ def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None
 
 
 def propagate(sizes: DataFrame, edges: DataFrame, capacity: np.ndarray, max_steps: int, scratch: Scratch) -> DataFrame:
-    """``(src, size, shard, at_home)`` for each node with an edge; ``at_home`` counts its neighbours in its shard.
+    """The ``shard`` of each node ``src`` with an edge, its neighbours there (``at_home``) and its lowest (``seed``).
 
-    The start is a cut through the nodes, ordered by their lowest neighbour. It is even, unless that leaves no room
-    for the largest such group to gather; then it fills shard after shard. In each step half of the nodes may move, so
-    that two neighbours do not trade places for ever, and those that gain most use the quotas first.
+    Nodes start in random shards. So that two neighbours do not trade places for ever, only some may move in a step: in
+    turn those that follow a neighbour of higher standing, meaning more links, and a random half.
     """
     shards, edge_count = len(capacity), edges.count()
-    nodes = scratch.store(sizes.join(grouped(edges, ["src"], "least(src, min(dst)) AS seed"), "src"))
-    groups = grouped(nodes, ["seed"], "sum(size) AS size")
-    linked, largest = groups.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    loads = np.full(shards, linked / shards)
-    if np.any(loads + largest > capacity):
-        loads = np.clip(linked + capacity - np.cumsum(capacity), 0, capacity)
-    placed = _poured(nodes, ["xxhash64(seed)", "src"], loads).drop("seed")
+    traits = "struct(count(*) AS degree, xxhash64(src) AS tie) AS standing", "least(src, min(dst)) AS seed"
+    nodes = scratch.store(sizes.join(grouped(edges, ["src"], *traits), "src"))
+    placed = nodes.selectExpr("*", f"int(pmod(xxhash64(src), {shards})) AS shard")
     for step in count():
-        wishes = scratch.store(_wishes(scratch.store(placed), edges))
-        demand, gains = np.zeros((2, shards, shards))
-        for shard, wanted, size, gain in wishes.groupBy("shard", "wanted").sum("size", "gain").collect():
-            demand[shard, wanted], gains[shard, wanted] = size, gain
-        granted = quotas(demand, capacity)
-        if step == max_steps or np.sum(gains * granted / np.maximum(demand, 1)) <= TOLERANCE * edge_count / 2:
-            return wishes.select("src", "size", "shard", "at_home")
-        placed = _moved(wishes, granted, step)
+        wishes = scratch.store(_wishes(placed, edges))
+        demand, gains = np.zeros((2, GRADES, shards, shards))
+        for *route, size, gain in wishes.groupBy("grade", "shard", "wanted").sum("size", "gain").collect():
+            demand[*route], gains[*route] = size, gain
+        # The nodes that gain most use a quota first.
+        left = quotas(demand.sum(axis=0), capacity) - (demand.sum(axis=0) - demand.cumsum(axis=0))
+        chances = np.clip(left / np.maximum(demand, 1), 0, 1) * (gains > 0)
+        if step == max_steps or np.sum(gains * chances) <= TOLERANCE * edge_count:
+            return wishes
+        placed = _moved(wishes, chances, step).select(placed.columns)
 
 
 def quotas(demand: np.ndarray, capacity: np.ndarray) -> np.ndarray:
@@ -120,54 +118,78 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
 
 
+def _grade(number: str) -> str:
+    return f"int(least(log2(greatest({number}, 1)), {GRADES - 1}))"
+
+
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``at_home``, the ``wanted`` shard that has most of the node's neighbours, and the ``gain`` of going there."""
-    heard = lookup(edges, placed.selectExpr("src AS dst", "shard AS there"), ["dst"], "inner")
-    votes = grouped(heard, ["src", "there"], "count(*) AS votes").join(placed, "src")
+    heard = lookup(edges, placed.selectExpr("src AS dst", "shard AS there", "standing"), ["dst"], "inner")
+    votes = grouped(heard, ["src", "there"], "count(*) AS votes", "max(standing) AS leader").join(placed, "src")
     best = grouped(
         votes,
-        ["src", "size", "shard"],
+        placed.columns,
         "max(if(there = shard, votes, 0)) AS at_home",
-        "max(struct(votes, there = shard, xxhash64(src, there), there)) AS best",
+        "max(struct(votes, there = shard, leader, there)) AS best",
+    )
+    return best.selectExpr(
+        *placed.columns,
+        "at_home",
+        "best.there AS wanted",
+        "best.leader > standing AS follows",
+        "best.votes - at_home AS gain",
+        f"{_grade('best.votes - at_home')} AS grade",
     )
-    return best.selectExpr("src", "size", "shard", "at_home", "best.there AS wanted", "best.votes - at_home AS gain")
 
 
-def _moved(wishes: DataFrame, granted: np.ndarray, step: int) -> DataFrame:
-    routes = [(int(shard), int(wanted), float(granted[shard, wanted])) for shard, wanted in np.argwhere(granted)]
-    allowed = small_table(wishes.sparkSession, routes, "shard int, wanted int, quota double")
-    asking = f"gain > 0 AND pmod(xxhash64(src, {step // 2}), 2) = {step % 2}"
-    keenest_first = ["-gain / size", "src"]
-    queues = with_running_totals(wishes.where("gain > 0"), ["shard", "wanted"], keenest_first, {"due": "size"})
-    movers = queues.join(F.broadcast(allowed), ["shard", "wanted"], "left").withColumn(
-        "shard", F.expr(f"if({asking} AND due - size / 2 <= quota, wanted, shard)")
-    )
-    return stacked([wishes.where("gain = 0"), movers]).select("src", "size", "shard")
+def _moved(wishes: DataFrame, chances: np.ndarray, step: int) -> DataFrame:
+    routes = [(*route, float(chances[*route])) for route in np.argwhere(chances).tolist()]
+    allowed = small_table(wishes.sparkSession, routes, "grade int, shard int, wanted int, chance double")
+    draw = f"pmod(xxhash64(src, {step}), 1048576) / 1048576"
+    moves = f"2 * {draw} < chance" if step % 2 else f"follows AND {draw} < chance"
+    offered = wishes.join(F.broadcast(allowed), ["grade", "shard", "wanted"], "left")
+    return offered.withColumn("shard", F.expr(f"if({moves}, wanted, shard)"))
 
 
-def _levelled(rows: DataFrame, shards: int, total: int, mean_size: float) -> DataFrame:
-    """Give every row a shard. The least attached rows leave the overfull shards and join the unlinked ones.
+def _levelled(rows: DataFrame, placed: DataFrame, capacity: np.ndarray, scratch: Scratch) -> DataFrame:
+    """Give every row a shard. Rows are sorted into cells, whose sizes are all that ``_deal`` needs to know.
 
-    These are poured in twice, the large ones first, so that the small ones can make up for what those missed.
+    A row with neighbours in its shard has a ``bond`` to it. One whose neighbours are all elsewhere has the ``clan`` of
+    its lowest neighbour instead, and an unlinked one has neither.
     """
+    shards = len(capacity)
+    rows = lookup(rows, placed.selectExpr("src AS doc_id", "shard", "at_home", "seed"), ["doc_id"]).selectExpr(
+        *rows.columns,
+        "if(at_home > 0, shard, -1) AS shard",
+        f"if(at_home > 0, {_grade('at_home')}, -1) AS bond",
+        f"if(at_home = 0, int(pmod(xxhash64(seed), {GRADES * shards})), -1) AS clan",
+        f"int(pmod(xxhash64(doc, digest), if(at_home IS NULL, {LOTS * shards}, {LOTS}))) AS lot",
+    )
+    rows = scratch.store(rows)
+    cells = grouped(rows, _CELL, "sum(size) AS size").collect()
+    homes = small_table(rows.sparkSession, _deal(cells, capacity), _HOMES)
+    return rows.join(F.broadcast(homes), _CELL).withColumn("shard", F.col("home"))
+
 
-    def room(settled: DataFrame) -> np.ndarray:
-        loads = dict(settled.groupBy("shard").sum("size").collect())
-        return np.array([total / shards - loads.get(shard, 0) for shard in range(shards)])
-
-    settled, loose = rows.where("shard IS NOT NULL"), rows.where("shard IS NULL")
-    if room(settled).min() < 0:
-        ranked = with_running_totals(settled, ["shard"], ["-at_home / size", *_SHUFFLED], {"due": "size"})
-        fits = F.col("due") <= total / shards
-        settled, loose = ranked.where(fits).select(rows.columns), loose.union(ranked.where(~fits).select(rows.columns))
-    for sized in (F.col("size") > mean_size, F.col("size") <= mean_size):
-        settled = settled.unionByName(_poured(loose.where(sized), _SHUFFLED, np.maximum(room(settled), 0)))
-    return settled
-
-
-def _poured(rows: DataFrame, order: list[str], room: np.ndarray) -> DataFrame:
-    """Set ``shard`` by cutting the ordered rows into runs whose bytes are in proportion to each shard's room."""
-    cuts = ", ".join(f"{share}D" for share in (0.0, *np.cumsum(room)[:-1] / max(room.sum(), 1)))
-    due = with_running_totals(rows.withColumn("pool", F.lit(0)), ["pool"], order, {"due": "size"})
-    shard = f"size(filter(array({cuts}), cut -> cut * due_total <= due - size / 2)) - 1"
-    return due.withColumn("shard", F.expr(shard)).drop("pool", "due", "due_total")
+def _deal(cells: list[Row], capacity: np.ndarray) -> list[tuple]:
+    """Each cell with its home. Bound cells stay while they fit; the rest go, largest first, to the emptiest shard.
+
+    The cells of a clan, and those that one shard had to give up, follow each other for as long as they fit.
+    """
+    room, homes, parties = capacity.copy(), [], defaultdict(list)
+
+    def settle(cell: Row, home: int) -> None:
+        room[home] -= cell.size
+        homes.append((*cell[: len(_CELL)], home))
+
+    for cell in sorted(cells, key=lambda cell: (-cell.bond, -cell.size, *cell)):
+        if cell.shard >= 0 and cell.size <= room[cell.shard]:
+            settle(cell, cell.shard)
+        else:
+            parties[cell.shard, cell.clan, cell.lot if cell.shard == cell.clan == -1 else -1].append(cell)
+    for party in sorted(parties.values(), key=lambda party: -sum(cell.size for cell in party)):
+        home = int(room.argmax())
+        for cell in party:
+            home = home if cell.size <= room[home] else int(room.argmax())
+            settle(cell, home)
+    return homes
