@@ -22,7 +22,7 @@ from zonesense.cluster.checkpoints import stored
 from zonesense.cluster.frames import grouped, small_table, stacked
 from zonesense.cluster.ranking import with_running_totals
 from zonesense.llm.permutation import permuted
-from zonesense.llm.rows import KEY, WORD, doc_id, keyed, packed, unpacked, whole_text
+from zonesense.llm.rows import KEY, WORD, doc_id, keyed, packed, shuffled, unpacked, whole_text
 from zonesense.llm.scratch import Scratch
 from zonesense.llm.texts import Texts, as_bytes
 
@@ -123,7 +123,8 @@ def mix_sources(
         sources = small_table(spark, records, "number int, source string, source_size bigint, target double")
         numbered = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"]))
         numbered = numbered.select(*KEY, "doc_id", "number", "copy", "size")
-        laid = with_running_totals(numbered, ["number"], [f"xxhash64(doc, digest, {seed})", "copy"], {"due": "size"})
+        order, band = shuffled(spark, seed)
+        laid = with_running_totals(numbered, ["number"], [order, "copy"], {"due": "size"}, band)
         layout = stored(laid.withColumn("start", F.expr("due - size")).select(*_ROW))
 
     draws = np.array([_block_count(*source, block_words) for source in zip(targets, sizes)], np.int64)
