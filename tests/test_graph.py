@@ -11,7 +11,7 @@ import pytest
 
 from tests.dense import eigenvalues, weight_matrix
 from tests.support import assert_same_rows, by_key, edge_table, frame, lattice, ring, square
-from zonesense.graph import components, gaps, spectrum, walks
+from zonesense.graph import components, gaps, solver, spectrum, walks
 from zonesense.graph.autocorrelation import global_morans_i, local_clusters
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
 from zonesense.graph.neighbours import queen_neighbours, with_lags
@@ -49,30 +49,61 @@ def test_exact_traces_count_every_closed_walk(spark, shape):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_estimated_traces_are_close_on_any_shape(spark, monkeypatch, shape):
-    monkeypatch.setattr(spectrum, "MAX_EXACT_ZONES", 0)
-    edges, zones = edge_table(spark, SHAPES[shape]), spark.range(150).toDF("gnd_id")
-    weights, graph = weight_matrix(edges.toPandas(), pd.RangeIndex(150)), BlockedGraph(edges)
-    estimate = spectrum.estimate_spectrum(graph, zones, spectrum.steps_for_lambda(0.95))
+def test_estimated_traces_are_close_on_any_shape(spark, shape):
+    ids = random.Random(2).sample(range(-(10**12), 10**12), 150)
+    edges, zones = edge_table(spark, [(ids[a], ids[b]) for a, b in SHAPES[shape]]), frame(spark, zip(ids), "gnd_id long")
+    weights, graph = weight_matrix(edges.toPandas(), pd.Index(ids)), BlockedGraph(edges)
+    probing = spectrum.Probing(graph, zones)
+    estimate = probing.spectrum(spectrum.steps_for_lambda(0.95))
     assert spectrum.score_trace(graph, zones) == pytest.approx(np.sum(weights * (weights + weights.T)))
     assert estimate.power_trace(2) == pytest.approx(np.sum(weights * weights.T))
     assert estimate.log_determinant(0) == 0
     for lam in (-0.95, -0.1, 0.5, 0.95):
         b = weights @ np.linalg.inv(np.eye(150) - lam * weights)
         assert estimate.log_determinant(lam) == pytest.approx(np.log1p(-lam * eigenvalues(weights)).sum(), rel=0.01)
-        assert estimate.lambda_information(lam, 150) == pytest.approx(
+        assert probing.lambda_information(estimate, lam) == pytest.approx(
             np.sum(b * (b + b.T)) - b.trace() ** 2 / 75, rel=0.06
         )
 
 
 def test_estimated_traces_do_not_depend_on_row_order(spark, monkeypatch):
-    monkeypatch.setattr(spectrum, "MAX_EXACT_ZONES", 0)
+    monkeypatch.setattr(spectrum, "SAMPLES", 1)
     zones = spark.range(144).toDF("gnd_id")
     tables = edge_table(spark, lattice(12)), edge_table(spark, lattice(12)[::-1]).repartition(7)
     first, second = (spectrum.estimate_spectrum(BlockedGraph(edges), zones, steps=4) for edges in tables)
     assert first.log_determinant(0.7) == pytest.approx(second.log_determinant(0.7), rel=1e-11)
 
 
+def test_a_longer_series_carries_on_with_a_state_that_does_not_grow(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    graph, zones = BlockedGraph(edge_table(spark, lattice(12))), spark.range(144).toDF("gnd_id")
+    probing, sizes, reads = spectrum.Probing(graph, zones.mapInArrow(counted, zones.schema)), [], []
+    for steps in (2, 6):
+        estimate = probing.spectrum(steps)
+        sizes.append(probing._iteration.messages.selectExpr("sum(length(payload))").first()[0])
+        reads.append(seen.value)
+    assert reads[0] == reads[1] and sizes[1] < 1.001 * sizes[0]
+    assert estimate.log_determinant(0.8) == pytest.approx(spectrum.estimate_spectrum(graph, zones, 6).log_determinant(0.8))
+
+
+def test_the_solver_copes_with_unequal_scales_and_never_returns_a_stalled_answer(spark, monkeypatch):
+    matrix = np.random.default_rng(1).normal(size=(12, 4)) * [1, 1e3, 1e-3, 1]
+    cells = [(row, at, float(value), 1.0 if at == 3 else None) for (row, at), value in np.ndenumerate(matrix)]
+    entries = frame(spark, cells, "equation long, variable long, coefficient double, given double")
+    expected = np.linalg.lstsq(matrix[:, :3], -matrix[:, 3])[0]
+    assert by_key(solver.sparse_least_squares(entries, 1e-8)) == {at: pytest.approx((expected[at],)) for at in range(3)}
+    monkeypatch.setattr(solver, "STALL_STEPS", 1)
+    monkeypatch.setattr(solver, "_step_downhill", lambda state, *_: state.drop("bent_pull"))
+    with pytest.raises(ArithmeticError, match="stalled"):
+        solver.sparse_least_squares(entries, 1e-8)
+
+
 def test_a_map_without_neighbours(spark):
     edges, zones = edge_table(spark, []), spark.range(2).toDF("gnd_id")
     estimate = spectrum.estimate_spectrum(BlockedGraph(edges), zones, steps=3)
@@ -98,8 +129,10 @@ def test_components_of_long_chains_with_scattered_ids(spark):
     ids = random.Random(1).sample(range(-10**12, 10**12), 400)
     chains = ids[:300], ids[300:399], ids[399:]
     edges = edge_table(spark, [link for chain in chains for link in pairwise(chain)])
-    actual = components.zone_components(frame(spark, zip(ids), "gnd_id long"), edges).drop("neighbour_count")
-    assert by_key(actual) == {zone: (min(chain), len(chain)) for chain in chains for zone in chain}
+    actual = components.zone_components(frame(spark, zip(ids), "gnd_id long"), edges)
+    assert by_key(actual) == {
+        zone: (min(chain), len(chain), (zone != chain[0]) + (zone != chain[-1])) for chain in chains for zone in chain
+    }
 
 
 def test_deep_gaps_fill_from_both_ends(spark):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 
@@ -15,7 +13,13 @@ def scrambled(bits: np.ndarray) -> np.ndarray:
     return bits ^ bits >> 31
 
 
-def random_signs(ids: np.ndarray, count: int) -> np.ndarray:
-    """``count`` rows of +1 and -1 with a column per id, which depends on that id alone."""
-    words = scrambled(scrambled(ids.astype(np.uint64))[:, None] + np.arange(math.ceil(count / 64), dtype=np.uint64))
-    return np.ascontiguousarray(1.0 - 2.0 * np.unpackbits(words.astype("<u8").view(np.uint8), axis=1, count=count).T)
+def signed_probes(ids: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows with a column per id, which holds a single +1 or -1 and depends on that id alone.
+
+    Each aligned run of ``count`` ids takes every row once, starting from a random one.
+    """
+    run, place = np.divmod(ids.astype(np.uint64), np.uint64(count))
+    probes = np.zeros((count, len(ids)))
+    rows = (place + (scrambled(scrambled(run)) >> 1)) % count
+    probes[rows, np.arange(len(ids))] = 1.0 - 2.0 * (scrambled(ids.astype(np.uint64)) & 1)
+    return probes

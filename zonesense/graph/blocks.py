@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ MIN_BLOCK_LINKS = 10_000
 MAX_BLOCK_LINKS = 125_000
 
 _STEPS_PER_CHECKPOINT = 10
+_TERMS_AT_ONCE = 2**17
 _MESSAGES = "block int, sender int, payload binary"
 
 
@@ -49,7 +51,13 @@ class Block:
         targets, sources = self.ends.ravel().astype(np.intp), self.ends[::-1].ravel().astype(np.intp)
         if only_shared:
             targets, sources = targets[self.shared[targets]], sources[self.shared[targets]]
-        return np.array([np.bincount(targets, vector[sources], len(self.ids)) for vector in vectors], float)
+        rows = min(len(vectors), 1 + _TERMS_AT_ONCE // (1 + len(targets)))
+        cells, sums = targets + len(self.ids) * np.arange(rows)[:, None], np.empty(vectors.shape)
+        for first in range(0, len(vectors), rows):
+            some = vectors[first : first + rows]
+            totals = np.bincount(cells[: len(some)].ravel(), some.take(sources, axis=1).ravel(), some.size)
+            sums[first : first + rows] = totals.reshape(some.shape)
+        return sums
 
 
 class Recurrence(ABC):
@@ -67,6 +75,30 @@ class Recurrence(ABC):
         """The block's rows of the output."""
 
 
+@dataclass(frozen=True)
+class Iteration:
+    """A recurrence under way in all blocks, each of which has sent out its sums for one more step."""
+
+    messages: DataFrame
+    blocks: int
+
+    def advanced(self, steps: int, keep: bool = False) -> Iteration:
+        """The same after further steps. ``keep`` checkpoints it, so that it can be both read and carried on."""
+        later = self
+        for step in range(1, steps + 1):
+            later = replace(later, messages=later._per_block(_next_step, _MESSAGES))
+            if step % _STEPS_PER_CHECKPOINT == 0 or (keep and step == steps):
+                later = replace(later, messages=materialize(later.messages))
+        return later
+
+    def results(self, schema: str) -> DataFrame:
+        """What the blocks report once the open step is complete."""
+        return self._per_block(_last_step, schema)
+
+    def _per_block(self, function: Callable, schema: str) -> DataFrame:
+        return self.messages.repartitionById(self.blocks, "block").mapInArrow(function, schema)
+
+
 class BlockedGraph:
     """The neighbour graph cut into blocks. ``edges`` is read three times."""
 
@@ -84,15 +116,10 @@ class BlockedGraph:
         """The ``gnd_id`` of every zone that has an edge."""
         return self._holders.select("gnd_id")
 
-    def run(
-        self,
-        zones: DataFrame,
-        columns: Sequence[str],
-        start: Callable[[Block, np.ndarray], Recurrence],
-        steps: int,
-        schema: str,
-    ) -> DataFrame:
-        """Take a recurrence through ``steps`` steps on the graph among ``zones``.
+    def begin(
+        self, zones: DataFrame, columns: Sequence[str], start: Callable[[Block, np.ndarray], Recurrence]
+    ) -> Iteration:
+        """Open the first step of a recurrence on the graph among ``zones``.
 
         ``start`` gets a block and the ``columns`` of its zones, one row per column with NaN for null.
         """
@@ -104,15 +131,8 @@ class BlockedGraph:
         # Links get empty arrays, because Spark takes quadratic time to convert a run of null arrays to Arrow.
         links = self._links.selectExpr("*", "array() AS values", "array() AS holders")
         work = stacked([placed.selectExpr("*", "explode(holders) AS block"), links])
-        work = self._per_block(work, partial(_first_step, start=start, width=len(columns)), _MESSAGES)
-        for step in range(1, steps):
-            work = self._per_block(work, _next_step, _MESSAGES)
-            if step % _STEPS_PER_CHECKPOINT == 0:
-                work = materialize(work)
-        return self._per_block(work, _last_step, schema)
-
-    def _per_block(self, work: DataFrame, function: Callable, schema: str) -> DataFrame:
-        return work.repartitionById(self._count, "block").mapInArrow(function, schema)
+        first_step = partial(_first_step, start=start, width=len(columns))
+        return Iteration(work.repartitionById(self._count, "block").mapInArrow(first_step, _MESSAGES), self._count)
 
 
 def repeated_lags(graph: BlockedGraph, zones: DataFrame, columns: Sequence[str], order: int = 1) -> DataFrame:
@@ -122,7 +142,7 @@ def repeated_lags(graph: BlockedGraph, zones: DataFrame, columns: Sequence[str],
     """
     names = ["lag_" * power + name for power in range(order + 1) for name in columns]
     schema = ", ".join(["gnd_id bigint", *(f"{name} double" for name in names)])
-    return graph.run(zones, columns, partial(_Lags, names=names), order, schema)
+    return graph.begin(zones, columns, partial(_Lags, names=names)).advanced(order - 1).results(schema)
 
 
 class _Lags(Recurrence):

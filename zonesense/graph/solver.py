@@ -12,6 +12,11 @@ from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
 from zonesense.functions.numeric import literal
 
+# The search has stalled when this many steps in a row bring no new lowest slope.
+STALL_STEPS = 50
+
+_PULL = "coalesce(try_divide(slope, diagonal), 0D)"
+
 
 def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
     """``(variable, value)`` for the free variables that make the sum of the squared equations smallest.
@@ -19,33 +24,37 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
     ``entries`` is a matrix M as the rows ``(equation, variable, coefficient, given)``, where ``given`` is the value of
     a fixed variable and null for a free one. The search ends when no variable's downhill slope exceeds ``max_slope``.
     M'M is never formed, since it would pair up all variables of a long equation. The recurrences are those of
-    Chronopoulos and Gear (1989), which need one global sum per step instead of two.
+    Chronopoulos and Gear (1989), which need one global sum per step instead of two, with M'M's diagonal as the
+    preconditioner. A search that stalls raises ``ArithmeticError``; it never returns a rough answer.
     """
     entries = materialize(entries)
     free = stored(entries.where("given IS NULL").drop("given"))
 
-    def times_transpose(equations: DataFrame, name: str) -> DataFrame:
-        return lookup(free, equations, ["equation"], "inner").selectExpr("variable", f"coefficient * total AS {name}")
+    def times_transpose(equations: DataFrame, name: str, *others: str) -> DataFrame:
+        terms = lookup(free, equations, ["equation"], "inner")
+        return terms.selectExpr("variable", f"coefficient * total AS {name}", *others)
 
     def summed(*parts: DataFrame) -> DataFrame:
         rows = stacked(parts)
         return grouped(rows, ["variable"], *(f"sum({name}) AS {name}" for name in rows.columns[1:]))
 
     right_side = grouped(entries, ["equation"], "-coalesce(sum(coefficient * given), 0D) AS total")
-    state = materialize(summed(times_transpose(right_side, "slope")))
+    state = materialize(summed(times_transpose(right_side, "slope", "coefficient * coefficient AS diagonal")))
     # A column named bent_<vector> is M'M times that vector.
     state = state.selectExpr("*", "0D AS value", "0D AS direction", "0D AS bent_direction")
-    stride, previous_norm = 1.0, math.inf
+    stride, previous_norm, lowest = 1.0, math.inf, (math.inf, 0)
     for step in count():
-        terms = lookup(free, state.select("variable", "slope"), ["variable"], "inner")
-        equations = grouped(terms, ["equation"], "sum(coefficient * slope) AS total")
-        state = materialize_step(summed(state, times_transpose(equations, "bent_slope")), step)
-        totals = state.selectExpr("max(abs(slope))", "sum(slope * slope)", "sum(slope * bent_slope)")
+        terms = lookup(free, state.selectExpr("variable", f"{_PULL} AS pull"), ["variable"], "inner")
+        equations = grouped(terms, ["equation"], "sum(coefficient * pull) AS total")
+        state = materialize_step(summed(state, times_transpose(equations, "bent_pull")), step)
+        totals = state.selectExpr("max(abs(slope))", f"sum({_PULL} * slope)", f"sum({_PULL} * bent_pull)")
         steepest, norm, bend = totals.first()
         if steepest is None or steepest <= max_slope:
             break
         if not math.isfinite(norm):
             raise ArithmeticError("the least-squares system holds a value that is not finite")
+        if step - (lowest := min(lowest, (steepest, step)))[1] >= STALL_STEPS or not bend:
+            raise ArithmeticError(f"the least-squares search stalled at a slope of {lowest[0]:g}, above {max_slope:g}")
         carry, previous_norm = norm / previous_norm, norm
         stride = norm / (bend - carry * norm / stride)
         state = _step_downhill(state, carry, stride)
@@ -53,11 +62,12 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
 
 
 def _step_downhill(state: DataFrame, carry: float, stride: float) -> DataFrame:
-    """Turn the direction towards the slope, keeping ``carry`` of the old one, and go ``stride`` along it."""
-    direction = f"(slope + {literal(carry)} * direction)"
-    bent_direction = f"(bent_slope + {literal(carry)} * bent_direction)"
+    """Turn the direction towards the pull, keeping ``carry`` of the old one, and go ``stride`` along it."""
+    direction = f"({_PULL} + {literal(carry)} * direction)"
+    bent_direction = f"(bent_pull + {literal(carry)} * bent_direction)"
     return state.selectExpr(
         "variable",
+        "diagonal",
         f"slope - {literal(stride)} * {bent_direction} AS slope",
         f"value + {literal(stride)} * {direction} AS value",
         f"{direction} AS direction",

@@ -4,13 +4,14 @@ W has the eigenvalues of the symmetric matrix S with entries ``1 / sqrt(degree_i
 mean of ``z' f(S) z`` is ``tr f(W)`` (Hutchinson 1990; Barry and Pace 1999). A few multiplications by S give the
 Chebyshev moments of the eigenvalues, and those give a Gauss rule with which any smooth f can be summed afterwards.
 
-The signs are hashed from the zone id, so the result depends on neither row order nor partitioning.
+Each zone has its sign in one probe and zeros in the others (Bekas, Kokiopoulou and Saad 2007). All sampling error then
+comes from nearby zones that share a probe, and zones with close ids never do. Signs and probes are hashed from the id,
+so the result depends on neither row order nor partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,13 +21,13 @@ from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
 
 from zonesense.cluster.frames import grouped
-from zonesense.functions.hashing import random_signs
+from zonesense.cluster.skew import lookup
+from zonesense.functions.hashing import signed_probes
 from zonesense.graph.blocks import Block, BlockedGraph, Recurrence
+from zonesense.graph.neighbours import edges_among
 
 # The sampling error of a fitted lambda is below 1 / sqrt(zones * probes), so small maps get more probes.
 SAMPLES = 2**20
-# Up to here, one probe per zone costs no more than that and has no sampling error.
-MAX_EXACT_ZONES = 2**10
 
 
 @dataclass(frozen=True)
@@ -34,23 +35,18 @@ class Spectrum:
     """A Gauss rule for sums over the eigenvalues x of W: ``sum(x^2 h(x))`` is about ``weights @ h(nodes)``.
 
     With ``tr W = 0`` and an exact ``tr W^2``, the two leading terms of every trace carry no sampling error.
-    ``overlaps`` estimates ``tr(T_j(W)' T_k(W))`` for the Chebyshev polynomials T, which eigenvalues cannot give.
+    ``steps`` is the number of multiplications behind the estimate.
     """
 
     nodes: np.ndarray
     weights: np.ndarray
-    overlaps: np.ndarray
+    steps: int
 
     @property
     def is_zero(self) -> bool:
         """Whether no zone has a neighbour."""
         return not len(self.nodes)
 
-    @property
-    def steps(self) -> int:
-        """The number of multiplications behind the estimate."""
-        return len(self.overlaps) - 1
-
     def power_trace(self, power: int) -> float:
         """``tr(W^power)`` for a power of at least 2."""
         return float(self.weights @ self.nodes ** (power - 2))
@@ -63,14 +59,6 @@ class Spectrum:
         )
         return float(lam**2 * self.weights @ beyond_linear) + 0.0
 
-    def lambda_information(self, lam: float, zone_count: int) -> float:
-        """``tr(BB) + tr(B'B) - 2 tr(B)^2 / n`` for ``B = W (I - lam W)^-1``: one over the variance of lambda."""
-        inverse = 1 / (1 - lam * self.nodes)
-        series = chebyshev.chebmulx(np.linalg.lstsq(chebyshev.chebvander(self.nodes, len(inverse) - 1), inverse)[0])
-        overlaps = self.overlaps[: len(series), : len(series)]
-        trace = lam * self.weights @ inverse
-        return float(self.weights @ inverse**2 + series @ overlaps @ series - 2 * trace**2 / zone_count)
-
 
 def steps_for_lambda(lam: float) -> int:
     """The multiplications after which the likelihood's traces at ``lam`` are right to about one in a thousand."""
@@ -87,91 +75,117 @@ def steps_for_power(power: int, error_per_zone: float) -> int:
     return power
 
 
-def estimate_spectrum(
-    graph: BlockedGraph, zones: DataFrame, steps: int, *, min_probes: int = 8, samples: int = SAMPLES
-) -> Spectrum:
-    """Summarise W among ``zones`` by ``steps`` distributed multiplications of about ``samples`` random signs."""
-    zone_count = zones.count()
-    if zone_count <= MAX_EXACT_ZONES:
-        draw = partial(_unit_probes, all_ids=zones.select("gnd_id").toArrow()["gnd_id"].to_numpy())
-    else:
-        draw = partial(_random_probes, count=max(min_probes, samples // zone_count))
-    parts = graph.run(zones, [], partial(_Probing, draw=draw), steps + 1, "at int, value double")
-    totals = dict(grouped(parts, ["at"], "sum(value)").collect())
-    if not totals.get(0):
-        return Spectrum(np.empty(0), np.empty(0), np.zeros((steps + 1, steps + 1)))
-    square_trace, *rest = (totals[at] for at in range(len(totals)))
-    norms, forms, *overlaps = np.reshape(rest, (-1, steps + 1))
-    nodes, weights = _gauss_rule(norms, forms)
-    return Spectrum(nodes, square_trace * weights / weights.sum(), np.array(overlaps))
+class Probing:
+    """Random probes on their way through W among ``zones``. A longer series carries on where the last one stopped."""
 
+    def __init__(self, graph: BlockedGraph, zones: DataFrame, min_probes: int = 8) -> None:
+        self._graph, self._zones, self._zone_count = graph, zones, zones.count()
+        self._probes, self._steps = max(min_probes, SAMPLES // (self._zone_count + 16)), 0
+        self._iteration = graph.begin(zones, [], partial(_Moments, probes=self._probes))
 
-def score_trace(graph: BlockedGraph, zones: DataFrame) -> float:
-    """The exact ``tr(W'W + WW)`` among ``zones``, the variance term of the score tests for spatial dependence."""
-    parts = graph.run(zones, [], _ScoreTrace, 1, "value double")
-    return parts.selectExpr("coalesce(sum(value), 0D)").first()[0]
+    def spectrum(self, steps: int, keep: bool = True) -> Spectrum:
+        """The estimate after at least ``steps`` multiplications; without ``keep``, a longer one would repeat them."""
+        self._iteration, self._steps = self._iteration.advanced(steps - self._steps, keep), max(steps, self._steps)
+        totals = dict(grouped(self._iteration.results("at int, value double"), ["at"], "sum(value)").collect())
+        if not totals.get(0):
+            return Spectrum(np.empty(0), np.empty(0), self._steps)
+        square_trace, *moments = (totals[at] for at in range(len(totals)))
+        nodes, weights = _gauss_rule(*np.reshape(moments, (2, -1)))
+        return Spectrum(nodes, square_trace * weights / weights.sum(), self._steps)
 
+    def lambda_information(self, spectrum: Spectrum, lam: float) -> float:
+        """``tr(BB) + tr(B'B) - 2 tr(B)^2 / n`` for ``B = W (I - lam W)^-1``: one over the variance of lambda.
 
-class _ScoreTrace(Recurrence):
-    """One step gives the degrees. Each pair of neighbours then adds the squared sum of its two weights."""
+        Eigenvalues cannot give ``tr(B'B)``, so a few further probes are multiplied by B's Chebyshev series.
+        """
+        inverse = 1 / (1 - lam * spectrum.nodes)
+        # The plain series is right all over [-1, 1] but for its tail; the least change makes it exact at the nodes.
+        series = chebyshev.chebinterpolate(lambda x: 1 / (1 - lam * x), spectrum.steps - 1)
+        basis = chebyshev.chebvander(spectrum.nodes, spectrum.steps - 1)
+        series = chebyshev.chebmulx(series + np.linalg.lstsq(basis, inverse - basis @ series)[0])
+        start = partial(_SquaredImage, probes=math.ceil(self._probes / 4), series=series)
+        images = self._graph.begin(self._zones, [], start).advanced(len(series) - 1).results("value double")
+        trace, cross_trace = lam * spectrum.weights @ inverse, images.selectExpr("sum(value)").first()[0]
+        return float(spectrum.weights @ inverse**2 + cross_trace - 2 * trace**2 / self._zone_count)
 
-    def __init__(self, block: Block, _values: np.ndarray) -> None:
-        self.block, self.vectors = block, np.ones((1, len(block.ids)))
 
-    def advance(self, sums: np.ndarray) -> None:
-        self.vectors = sums
+def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, *, min_probes: int = 8) -> Spectrum:
+    """Summarise W among ``zones`` by ``steps`` distributed multiplications."""
+    return Probing(graph, zones, min_probes).spectrum(steps, keep=False)
 
-    def result(self) -> pa.RecordBatch:
-        weights = 1 / self.vectors[0, self.block.ends]
-        return pa.record_batch({"value": [np.sum(weights.sum(axis=0) ** 2)]})
 
-
-def _random_probes(ids: np.ndarray, count: int) -> list[np.ndarray]:
-    return np.split(random_signs(ids, count + math.ceil(count / 8)), [count])
-
-
-def _unit_probes(ids: np.ndarray, all_ids: np.ndarray) -> list[np.ndarray]:
-    return [math.sqrt(len(all_ids)) * (all_ids[:, None] == ids)] * 2
+def score_trace(graph: BlockedGraph, zones: DataFrame) -> float:
+    """The exact ``tr(W'W + WW)`` among ``zones``, the variance term of the score tests for spatial dependence."""
+    edges = edges_among(graph.edges, zones)
+    weights = grouped(edges, ["src"], "1 / count(dst) AS weight")
+    for end in ("src", "dst"):
+        edges = lookup(edges, weights.toDF(end, f"of_{end}"), [end], "inner")
+    return edges.selectExpr("coalesce(sum(of_src * (of_src + of_dst)), 0D)").first()[0]
 
 
-class _Probing(Recurrence):
+class _Chebyshev(Recurrence):
     """The recurrence ``v[k + 1] = 2 W v[k] - v[k - 1]`` for all probes at once, after a step that finds the degrees.
 
-    ``draw`` gives two sets of probes. The first starts as ``z / sqrt(degree)``, so that ``sqrt(degree) v`` follows the
-    same recurrence in S. The second starts as plain z and gives the overlaps.
+    Only the last two terms are kept, in single precision, so every step shuffles the same few bytes per zone.
     """
 
-    def __init__(self, block: Block, _values: np.ndarray, draw: Callable[[np.ndarray], list[np.ndarray]]) -> None:
-        self.block, self.draw, self.probes = block, draw, 0
+    def __init__(self, block: Block, probes: int) -> None:
+        self.block, self.probes = block, probes
         self.vectors, self.previous, self.degree = np.ones((1, len(block.ids))), None, None
-        self.norms, self.forms, self.history = [], [], []
 
     def advance(self, sums: np.ndarray) -> None:
-        owned = self.block.owned
         if self.degree is None:
             self.degree = np.maximum(sums[0], 1)
-            symmetric, plain = self.draw(self.block.ids)
-            self.vectors = np.vstack([symmetric / np.sqrt(self.degree), plain]) * (sums[0] > 0)
-            self.probes = len(symmetric)
+            following = signed_probes(self.block.ids, self.probes) * self._first_scale() * (sums[0] > 0)
         else:
-            self.forms.append(self._products(sums)[owned].sum())
-            product = sums / self.degree
-            following = product if self.previous is None else 2 * product - self.previous
-            self.previous, self.vectors = self.vectors, following
-        self.norms.append((self.degree * self._products(self.vectors))[owned].sum())
-        self.history.append(self.vectors[self.probes :, owned].ravel())
+            following = sums / self.degree if self.previous is None else 2 * sums / self.degree - self.previous
+            self.previous = self.vectors
+        self.vectors = following.astype(np.float32)
+
+    def _first_scale(self) -> np.ndarray | float:
+        return 1.0
+
+
+class _Moments(_Chebyshev):
+    """The probes start as ``z / sqrt(degree)``, so that ``sqrt(degree) v`` follows the same recurrence in S."""
+
+    def __init__(self, block: Block, _values: np.ndarray, probes: int) -> None:
+        super().__init__(block, probes)
+        self.norms, self.forms = [], []
+
+    def advance(self, sums: np.ndarray) -> None:
+        if self.norms:
+            self.forms.append(self._products(sums)[self.block.owned].sum())
+        super().advance(sums)
+        self.norms.append((self.degree * self._products(self.vectors))[self.block.owned].sum())
 
     def result(self) -> pa.RecordBatch:
-        """This block's part of ``tr W^2``, of every norm, of every form and of the overlaps, in that order."""
+        """This block's part of ``tr W^2``, of every norm and of every form, in that order."""
         square_trace = 2 * np.sum(1 / self.degree[self.block.ends].prod(axis=0))
         forms = [*self.forms, self._products(self.block.local_sums(self.vectors)).sum()]
-        history = np.array(self.history)
-        overlaps = history @ history.T / (len(self.vectors) - self.probes)
-        sums = np.concatenate([[square_trace], self.norms, forms, overlaps.ravel()])
+        sums = np.concatenate([[square_trace], self.norms, forms])
         return pa.record_batch({"at": np.arange(len(sums), dtype=np.int32), "value": sums})
 
+    def _first_scale(self) -> np.ndarray:
+        return self.degree**-0.5
+
     def _products(self, other: np.ndarray) -> np.ndarray:
-        return np.einsum("pz,pz->z", self.vectors[: self.probes], other[: self.probes])
+        return np.einsum("pz,pz->z", self.vectors, other, dtype=float)
+
+
+class _SquaredImage(_Chebyshev):
+    """The summed squares of a Chebyshev ``series`` in W times the probes."""
+
+    def __init__(self, block: Block, _values: np.ndarray, probes: int, series: np.ndarray) -> None:
+        super().__init__(block, probes)
+        self.coefficients, self.image = series.tolist(), 0.0
+
+    def advance(self, sums: np.ndarray) -> None:
+        super().advance(sums)
+        self.image = self.image + self.coefficients.pop(0) * self.vectors[:, self.block.owned]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.record_batch({"value": [np.sum(self.image**2, dtype=float)]})
 
 
 def _gauss_rule(norms: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +199,7 @@ def _gauss_rule(norms: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.nd
     basis = chebyshev.chebvander(points, len(norms) - 2)
     scales, directions = np.linalg.eigh(basis.T * masses @ basis)
     # A graph with few distinct eigenvalues supports fewer nodes than there are steps.
-    supported = scales > 1e-10 * scales[-1]
+    supported = scales > 1e-6 * scales[-1]
     orthonormal = basis @ (directions[:, supported] / np.sqrt(scales[supported]))
     nodes, vectors = np.linalg.eigh(orthonormal.T * (masses * points) @ orthonormal)
     return np.clip(nodes, -1, 1), (masses @ orthonormal @ vectors) ** 2

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from zonesense.cluster.concurrency import concurrently
 from zonesense.columns import TARGET
 from zonesense.functions.numeric import or_none, weighted_sum
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
-from zonesense.graph.spectrum import SAMPLES, Spectrum, estimate_spectrum, steps_for_lambda
+from zonesense.graph.spectrum import Probing, Spectrum, steps_for_lambda
 from zonesense.models.least_squares import Factor, Solution, factorise, solve
 from zonesense.sources import files
 
@@ -40,7 +40,7 @@ WITH_SPATIAL_ERRORS = frozenset({"sem", "sdem"})
 INTERCEPT = "intercept"
 MAX_LAMBDA = 0.99
 
-# W is first summarised well enough for a lambda of this size, and again only if the fit finds a larger one.
+# W is first summarised well enough for a lambda of this size, and further only if the fit finds a larger one.
 _USUAL_LAMBDA = 0.7
 
 
@@ -143,7 +143,7 @@ class Regression:
             raise ValueError(f"the kinds of model are {', '.join(KINDS)}, got {', '.join(kinds)}")
         self.spark, self.zones, self.graph = zones.sparkSession, zones, graph
         self.predictors, self.kinds = list(predictors), tuple(kinds)
-        (self.design, self.factor), self._spectrum = concurrently(
+        (self.design, self.factor), (self._probing, self._spectrum) = concurrently(
             self.spark, lambda: self._reduce(keep_design), self._first_spectrum
         )
 
@@ -153,12 +153,10 @@ class Regression:
             raise ValueError(f"this regression was prepared for {', '.join(self.kinds)}, not {kind}")
         predictors = self.predictors if predictors is None else list(predictors)
         terms = self.factor.independent(terms_of(kind, predictors))
-        count, lam, log_determinant, lam_std_error = self.factor.row_count, 0.0, 0.0, None
+        count, lam, log_determinant = self.factor.row_count, 0.0, 0.0
         if kind in WITH_SPATIAL_ERRORS and not self._spectrum.is_zero and self.solve(terms).squared_error:
             lam = self._likeliest_lambda(terms)
             log_determinant = self._spectrum.log_determinant(lam)
-            information = self._spectrum.lambda_information(lam, count)
-            lam_std_error = information**-0.5 if information > 0 else None
         solution = self.solve(terms, lam)
         model = Model(
             kind=kind,
@@ -169,12 +167,18 @@ class Regression:
             squared_error=solution.squared_error,
             log_likelihood=or_none(log_determinant + normal_log_likelihood(solution.squared_error, count)),
             lam=lam,
-            lam_std_error=lam_std_error,
         )
         if model.lambda_at_edge:
             warnings.warn(f"lambda of the {kind} is at the edge of its range: {lam:.2f}", LambdaAtEdgeWarning, 2)
         return model
 
+    def with_lambda_error(self, model: Model) -> Model:
+        """A model of this regression with its ``lam_std_error``, which takes one more pass over the graph."""
+        if model.kind not in WITH_SPATIAL_ERRORS or self._spectrum.is_zero or not model.squared_error:
+            return model
+        information = self._probing.lambda_information(self._spectrum, model.lam)
+        return replace(model, lam_std_error=information**-0.5 if information > 0 else None)
+
     def solve(self, terms: Sequence[str], lam: float = 0.0) -> Solution:
         """The least-squares fit of Ay on A times the independent ``terms``."""
         columns = self._filtered([*terms, TARGET], lam)
@@ -192,10 +196,11 @@ class Regression:
             design = materialize(design)
         return design, factorise(design, design.columns[1:])
 
-    def _first_spectrum(self) -> Spectrum | None:
+    def _first_spectrum(self) -> tuple[Probing, Spectrum] | tuple[None, None]:
         if WITH_SPATIAL_ERRORS.isdisjoint(self.kinds):
-            return None
-        return estimate_spectrum(self.graph, self.zones, steps_for_lambda(_USUAL_LAMBDA))
+            return None, None
+        probing = Probing(self.graph, self.zones)
+        return probing, probing.spectrum(steps_for_lambda(_USUAL_LAMBDA))
 
     def _likeliest_lambda(self, terms: Sequence[str]) -> float:
         # In an orthonormal basis of the columns, the filtered Gram matrix is as well conditioned as A'A.
@@ -210,8 +215,7 @@ class Regression:
             return self._spectrum.log_determinant(lam) + normal_log_likelihood(squared_error, count)
 
         while (steps := steps_for_lambda(lam := _peak(log_likelihood))) > self._spectrum.steps:
-            # A large lambda weighs long walks, which takes both a longer series and a larger sample.
-            self._spectrum = estimate_spectrum(self.graph, self.zones, steps + 1, samples=SAMPLES * steps // 3)
+            self._spectrum = self._probing.spectrum(steps + 1)
         return lam
 
 

@@ -66,22 +66,22 @@ def predictor_scaling(spark: SparkSession, folder: str, period: Period = STUDY_P
 
 def fit_ols(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients of the plain least-squares model."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("ols"))
+    return _coefficients(Study(spark, folder, period), "ols")
 
 
 def fit_slx(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients of the model in which the neighbours' predictors also explain a zone."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("slx"))
+    return _coefficients(Study(spark, folder, period), "slx")
 
 
 def fit_sem(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients and lambda of the spatial error model, in which neighbours share unexplained effects."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("sem"))
+    return _coefficients(Study(spark, folder, period), "sem")
 
 
 def fit_sdem(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Coefficients and lambda of the spatial Durbin error model, with lagged predictors and spatial errors."""
-    return diagnostics.coefficient_table(spark, Study(spark, folder, period).fit("sdem"))
+    return _coefficients(Study(spark, folder, period), "sdem")
 
 
 def sdem_impacts(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -185,3 +185,8 @@ def lowest_decile_zones(spark: SparkSession, folder: str, period: Period = STUDY
 def _estimates(study: Study) -> tuple[DataFrame, float]:
     model = study.fit("sdem")
     return prediction.map_estimates(study.table("zone_polygons"), study.scorable, study.edges, model), model.lam
+
+
+def _coefficients(study: Study, kind: str) -> DataFrame:
+    regression = study.regression([kind])
+    return diagnostics.coefficient_table(study.spark, regression.with_lambda_error(regression.fit(kind)))
