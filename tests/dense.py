@@ -175,3 +175,21 @@ class DenseStudy:
             rim = offers.drop(columns="dst").groupby("src").mean().assign(hops=lambda rows: rows.hops + 1)
             filled = pd.concat([filled, rim])
         return filled.reindex(self.mapped)
+
+
+def upper_tail(log_density, start: float, end: float) -> float:
+    """The share of a density on (0, end) that lies above ``start``, by the midpoint rule."""
+
+    def log_mass(low: float) -> float:
+        step = (end - low) / 200_000
+        return np.logaddexp.reduce(log_density(low + step * (np.arange(200_000) + 0.5))) + np.log(step)
+
+    return float(np.exp(log_mass(start) - log_mass(0)))
+
+
+def chi_squared_tail(statistic: float, df: int) -> float:
+    return upper_tail(lambda root: (df - 1) * np.log(root) - root**2 / 2, statistic**0.5, statistic**0.5 + 40)
+
+
+def student_tail(statistic: float, df: int) -> float:
+    return upper_tail(lambda angle: (df - 1) * np.log(np.cos(angle)), np.arctan(abs(statistic) / df**0.5), np.pi / 2)

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.dense import DenseStudy, design, eigenvalues, principal_component
-from tests.support import assert_same_rows, defined
+from tests.dense import DenseStudy, chi_squared_tail, design, eigenvalues, principal_component, student_tail
+from tests.support import assert_same_rows, data_folder, defined
 from zonesense.columns import MOBILE_FEATURES
 from zonesense.models.predictors import PREDICTORS, SOURCE_OF
 from zonesense.models.regression import KINDS
@@ -46,6 +46,10 @@ def provinces(ids: pd.Index) -> pd.Index:
     return ids.astype(str).str[0].rename("province")
 
 
+def assert_chi_squared_tails(p_values, statistics, df) -> None:
+    np.testing.assert_allclose(p_values, np.vectorize(chi_squared_tail)(statistics, df), 1e-5, 1e-10)
+
+
 def test_zone_indices(ask, dense):
     assert_same_rows(ask(stages.zone_indices), pd.concat(dense.scores, names=["block"]).reset_index(), CLOSE)
 
@@ -124,6 +128,14 @@ def test_coefficients(ask, dense, kind):
         information = np.sum(b * b.T) + np.sum(b * b) - 2 * np.trace(b) ** 2 / count
         assert model.lam == pytest.approx(dense.fit(kind).lam, abs=0.002)
         assert actual.std_error["lambda"] == pytest.approx(information**-0.5, rel=0.02)
+        assert_chi_squared_tails(actual.p_value, actual.statistic**2, 1)
+    else:
+        np.testing.assert_allclose(actual.p_value, actual.statistic.apply(student_tail, df=count - terms), 1e-5, 1e-10)
+
+
+def test_lambda_on_a_map_of_thousands_of_zones(spark):
+    folder = data_folder("sf0.01")
+    assert Study(spark, folder).fit("sdem").lam == pytest.approx(DenseStudy(folder).fit("sdem").lam, abs=0.002)
 
 
 def test_lm_tests(ask, dense):
@@ -134,7 +146,9 @@ def test_lm_tests(ask, dense):
     expected = {"LMerr": a**2 / trace, "LMlag": b**2 / j, "RLMlag": (b - a) ** 2 / (j - trace)}
     expected["RLMerr"] = (a - trace * b / j) ** 2 / (trace * (1 - trace / j))
     expected["SARMA"] = expected["LMlag"] + expected["RLMerr"]
-    assert ask(models.lm_tests).to_pandas().set_index("test").statistic.to_dict() == pytest.approx(expected)
+    actual = ask(models.lm_tests).to_pandas().set_index("test")
+    assert actual.statistic.to_dict() == pytest.approx(expected)
+    assert_chi_squared_tails(actual.p_value, actual.statistic, 1 + (actual.index == "SARMA"))
 
 
 def test_lr_tests(ask, dense):
@@ -142,6 +156,7 @@ def test_lr_tests(ask, dense):
     assert actual.df.to_dict() == {"sem": len(dense.kept), "slx": 1, "ols": len(dense.kept) + 1}
     for kind, statistic in actual.statistic.items():
         assert statistic == pytest.approx(2 * (full - dense.fit(kind).log_likelihood), abs=0.25)
+    assert_chi_squared_tails(actual.p_value, actual.statistic, actual.df)
 
 
 def test_breusch_pagan(ask, dense):
@@ -151,6 +166,7 @@ def test_breusch_pagan(ask, dense):
     explained = model.filtered @ np.linalg.lstsq(model.filtered, excess)[0]
     assert (actual["n"], actual["df"] + 1) == model.filtered.shape
     assert actual["statistic"] == pytest.approx(len(excess) * explained @ explained / (excess @ excess))
+    assert_chi_squared_tails(actual["p_value"], actual["statistic"], actual["df"])
 
 
 def test_model_fit_statistics(ask, dense):
@@ -178,6 +194,7 @@ def test_sdem_impacts(ask, dense):
     np.testing.assert_allclose([*actual.direct, *actual.indirect], model.coefficients[1:], CLOSE, CLOSE)
     np.testing.assert_allclose(actual.total, sums @ model.coefficients, CLOSE, CLOSE)
     np.testing.assert_allclose(actual.total_std_error**2, (sums @ covariance @ sums.T).diagonal(), 1e-6)
+    assert_chi_squared_tails(actual.total_p_value, (actual.total / actual.total_std_error) ** 2, 1)
 
 
 def test_estimate_zones(ask, dense, lam):

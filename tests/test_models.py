@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 
 from tests import dense
-from tests.support import by_key, edge_table, frame, lattice, settings
+from tests.support import by_key, edge_table, frame, lattice
 from zonesense.functions import tails
 from zonesense.graph.blocks import BlockedGraph
-from zonesense.models import diagnostics, levels, prediction, preprocessing
+from zonesense.models import diagnostics, prediction, preprocessing
 from zonesense.models.indices import Index
 from zonesense.models.moments import pairwise_moments
 from zonesense.models.predictors import stratified_split
@@ -115,6 +115,20 @@ def test_a_lambda_at_the_edge_is_flagged(spark):
     assert (model.lam, model.log_likelihood) == pytest.approx((exact.lam, exact.log_likelihood), rel=2e-3)
 
 
+@pytest.mark.parametrize("lam", [-0.8, 0.5, 0.93])
+def test_fits_hold_where_many_zones_with_scattered_ids_share_each_probe(spark, lam):
+    draw = np.random.default_rng(3)
+    ids = pd.Index(draw.choice(10**10, 1600, replace=False), name="gnd_id")
+    edges = edge_table(spark, ids.to_numpy()[np.array(lattice(40))].tolist())
+    weights, rows = dense.weight_matrix(edges.toPandas(), ids), pd.DataFrame({"x": draw.normal(size=1600)}, ids)
+    rows["pc_1"] = rows.x + np.linalg.solve(np.eye(1600) - lam * weights, draw.normal(size=1600))
+    regression = Regression(spark.createDataFrame(rows.reset_index()), ["x"], BlockedGraph(edges), ["sem"])
+    model = regression.with_lambda_error(regression.fit("sem"))
+    b = weights @ np.linalg.inv(np.eye(1600) - model.lam * weights)
+    assert model.lam == pytest.approx(dense.fit(rows[["x"]], rows.pc_1, weights, "sem").lam, abs=0.002)
+    assert model.lam_std_error == pytest.approx((np.sum(b * (b + b.T)) - b.trace() ** 2 / 800) ** -0.5, rel=0.02)
+
+
 def test_pairwise_moments_survive_offsets_outliers_and_holes(spark):
     draw = np.random.default_rng(1)
     rows = pd.DataFrame(draw.normal(size=(300, 4)) @ draw.normal(size=(4, 4)), columns=list("abcd")).round(2)
@@ -127,8 +141,7 @@ def test_pairwise_moments_survive_offsets_outliers_and_holes(spark):
     assert np.isnan(actual.correlation[0, 4])
 
 
-def test_the_quick_screen_agrees_with_exact_counts(spark, monkeypatch):
-    monkeypatch.setattr(levels, "SAMPLED_LEVELS", 64)
+def test_the_variance_screen_is_exact_at_its_limits(spark):
     columns = {
         "all_different": "id",
         "constant": "if(id % 2 = 0, 0D, -1e-12)",
@@ -144,8 +157,8 @@ def test_the_quick_screen_agrees_with_exact_counts(spark, monkeypatch):
     expected = {"constant", "empty", "over_the_ratio", "at_the_share"}
     exact = preprocessing.near_zero_variance(rows, list(columns))
     assert {entry.feature for entry in exact if entry.dropped} == expected
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
-        assert preprocessing.nearly_constant(rows, list(columns)) == expected
+    verdicts, _ = preprocessing.screen_predictors(rows, list(columns))
+    assert {verdict.feature for verdict in verdicts} == columns.keys() - expected
 
 
 def test_of_two_equal_predictors_the_later_name_goes(spark):

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from zonesense.cluster.checkpoints import materialize
+
 Summary = TypeVar("Summary")
 
 MERGE_WIDTH = 64
@@ -41,7 +43,8 @@ def summarise(
         return merged(pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])
 
     numbers = rows.selectExpr(*(f"double({column}) AS _{at}" for at, column in enumerate(columns)))
-    partial = numbers.mapInArrow(of_rows, "summary binary")
+    # Counting the partitions runs the shuffles before them, so without a checkpoint merging would run those again.
+    partial = materialize(numbers.mapInArrow(of_rows, "summary binary"))
     count = partial.rdd.getNumPartitions()
     while count > MERGE_WIDTH:
         count = math.ceil(count / MERGE_WIDTH)
