@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, by_key, data_folder, defined, frame, ring, square
+from zonesense.cluster import skew
 from zonesense.functions.geodesy import with_degrees, with_utm
 from zonesense.geometry import grid, joins, measures, overlay, repair, voronoi
 from zonesense.geometry.planar import Rings
@@ -115,13 +117,25 @@ def test_service_areas_equal_brute_force(spark, layout):
         assert actual[str(no)] == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
-def test_a_wild_vertex_is_refused_for_service_areas_and_harmless_for_placing_towers(spark):
+@pytest.mark.parametrize("far", [(2e13, 0), (-3e19, 7e40)])
+def test_a_far_vertex_widens_the_frame_and_blurs_nothing_near(spark, far):
+    sites = centres([*product(range(3), repeat=2), (3, 3), (4, 4), *scattered(4, 20, 9)])
+    near = [-8000 - 8000j, 8000 - 8000j, 8000 + 8000j, -8000 + 8000j]
+    zones = measures.usable_zones(layer(spark, {1: [[square(-8000, -8000, 16_000)]], 2: [[ring(far)]]}))
+    cells = voronoi.service_areas(tower_table(spark, sites), zones)
+    points = np.array([complex(*far), *near, *(site + half * (1 + 1j) for site in sites for half in (-500, 500))])
+    total = voronoi.measure_service_areas(cells).selectExpr("sum(area)").first()[0]
+    assert total == pytest.approx(np.ptp(points.real) * np.ptp(points.imag), rel=1e-9)
+    shares = {str(no): area(nearest_part(near, site, sites)) for no, site in enumerate(sites)}
+    expected = {(1, tower): pytest.approx((share,), rel=1e-8) for tower, share in shares.items() if share >= 1}
+    assert by_key(overlay.overlay_areas(zones, cells), 2) == expected
+
+
+def test_a_vertex_at_the_end_of_the_doubles_is_harmless(spark):
     wild = ring((-1.7e308, -1.7e308), (1.7e308, 1.7e308))
-    towers, zones = tower_table(spark, [5 + 7j]), measures.usable_zones(
-        layer(spark, {1: [[square(0, 0, 10)]], 2: [[wild]]})
-    )
-    with pytest.raises(ValueError, match="no place on Earth"):
-        voronoi.service_areas(towers, zones)
+    towers = tower_table(spark, [5 + 7j])
+    zones = measures.usable_zones(layer(spark, {1: [[square(0, 0, 10)]], 2: [[wild]]}))
+    assert by_key(overlay.overlay_areas(zones, voronoi.service_areas(towers, zones)), 2) == {(1, "0"): (100,)}
     assert overlay.towers_in_zones(towers, zones).first().gnd_id == 1
 
 
@@ -200,6 +214,15 @@ def test_boxes_of_very_different_sizes_meet_exactly_once(spark):
     assert by_key(pairs, 2).keys() == expected
 
 
+def test_one_huge_box_does_not_draw_all_small_ones_to_one_join_key(spark):
+    box = "min_x double, min_y double, max_x double, max_y double"
+    small = frame(spark, [(no, 3.0 * no, 0.5, 3.0 * no + 1, 1.0) for no in range(600)], f"a int, {box}")
+    huge = frame(spark, [(0, 0.0, 0.0, 1e8, 1e8), (1, 0.0, 0.0, 1.0, 1.0)], f"b int, {box}")
+    for side in joins.tiled(small, huge, tile=2):
+        assert side.groupBy(*joins.TILE, "_slice").count().selectExpr("max(count)").first()[0] <= 3 * skew.SLICE_ROWS
+    assert by_key(joins.join_boxes(small, huge, tile=2), 2).keys() == {(0, 1), *product(range(600), [0])}
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.builds(complex, st.integers(0, 4), st.integers(0, 4)), max_size=9), max_size=5))
 def test_the_sweep_finds_a_crossing_whenever_there_is_one(outlines):
@@ -259,3 +282,68 @@ def test_zone_features_from_coordinates_equal_those_from_the_derived_lookups(spa
     assert_same_rows(actual.drop("tower_count", "empty_towers"), expected)
     assert by_key(actual.select("gnd_id", "tower_count")) == by_key(overlaps.groupBy("gnd_id").count())
     assert actual.where("empty_towers > 0 AND call_count IS NOT NULL").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def given_map(spark):
+    """The smallest folder, its grid towers by id, and its usable zones as polygons of rings of points."""
+    folder = data_folder("sf0.001")
+    towers = grid.grid_towers(grid.grid_cells(spark.read.parquet(f"{folder}/cell_sites.parquet"))).collect()
+    zones = {
+        row.code_7: [[[complex(*point) for point in points] for points in polygon] for polygon in row.geometry]
+        for row in spark.read.parquet(f"{folder}/zone_polygons.parquet").where("geometry IS NOT NULL").collect()
+    }
+    return folder, {row.tower_id: complex(row.x, row.y) for row in towers}, zones
+
+
+def test_the_service_area_and_overlay_queries_equal_brute_force(spark, given_map):
+    folder, towers, zones = given_map
+    sites, rings = list(towers.values()), {zone: sum(map(list, map(enumerate, own)), []) for zone, own in zones.items()}
+    points = [point for own in rings.values() for _, outline in own for point in outline]
+    points = np.array(points + [site + half * (1 + 1j) for site in sites for half in (-500, 500)])
+    box = [complex(x(points.real), y(points.imag)) for x, y in ((min, min), (max, min), (max, max), (min, max))]
+    assert by_key(maps.voronoi_cells(spark, folder).select("tower_id", "area")) == {
+        tower: pytest.approx((area(nearest_part(box, site, sites)),)) for tower, site in towers.items()
+    }
+    expected = {}
+    for (zone, own), (tower, site) in product(rings.items(), towers.items()):
+        parts = ((-1 if hole else 1) * np.sign(area(ring)) * area(nearest_part(ring, site, sites)) for hole, ring in own)
+        if (shared := sum(parts)) >= 1:
+            expected[zone, tower] = pytest.approx((shared,))
+    assert by_key(maps.overlay_areas(spark, folder), 2) == expected
+
+
+def test_the_query_for_towers_in_zones_equals_brute_force(spark, given_map):
+    folder, towers, zones = given_map
+
+    def inside(site: complex, points: list[complex]) -> bool:
+        crossing = ((a, b) for a, b in sides(points) if (a.imag > site.imag) != (b.imag > site.imag))
+        return sum((turn(a, b, site) > 0) == (b.imag > a.imag) for a, b in crossing) % 2 == 1
+
+    def holders(site: complex) -> list[int]:
+        polygons = ((zone, polygon) for zone, own in zones.items() for polygon in own)
+        return [zone for zone, rings in polygons if inside(site, rings[0]) > any(inside(site, r) for r in rings[1:])]
+
+    assert by_key(maps.towers_in_zones(spark, folder).drop("province")) == {
+        tower: (min(holders(site), default=None), len(set(holders(site)))) for tower, site in towers.items()
+    }
+
+
+def test_the_repair_query_reports_every_zone_and_keeps_the_area_of_sound_ones(spark, given_map):
+    folder = given_map[0]
+    report = maps.repair_zone_topology(spark, folder).toPandas().set_index("code_7").sort_index()
+    before = defined("polygon_areas", folder).to_pandas().set_index("gnd_id").zone_area.sort_index()
+    np.testing.assert_allclose(report.area_before, before, atol=1e-3)
+    sound = report[(report.removed_crossings == 0) & (report.area_before > 1)]
+    assert len(sound) > 0.9 * len(report)
+    np.testing.assert_allclose(sound.area_after, sound.area_before, rtol=1e-3)
+
+
+def test_the_component_query_equals_a_plain_search(spark, tables):
+    edges = defined("queen_neighbours", tables).to_pandas()
+    labels = {zone: zone for zone in defined("polygon_areas", tables)["gnd_id"].to_pylist()}
+    while lower := {a: labels[b] for a, b in zip(edges.src, edges.dst) if labels[b] < labels[a]}:
+        labels |= lower
+    sizes, degrees = Counter(labels.values()), Counter(edges.src)
+    expected = {zone: (label, sizes[label], degrees[zone]) for zone, label in labels.items()}
+    assert by_key(maps.zone_components(spark, tables)) == expected

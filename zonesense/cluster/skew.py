@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonesense.cluster.frames import grouped
+from zonesense.cluster.frames import grouped, small_table, stacked
 
 SLICE_ROWS = 5_000
 MAX_HOT_GROUPS = 10_000
 STREAM_SALTS = 32
+MAX_BROADCAST_BYTES = 2**25
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str) -> DataFrame:
@@ -63,15 +64,37 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.selectExpr("*", tag).join(dimension.selectExpr("*", tag), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def with_join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add the further join key ``_slice`` to two sides that may both have many rows per non-null key.
+
+    For the ``MAX_HOT_GROUPS`` largest keys, each side is dealt into parts of about ``SLICE_ROWS``, and a row is
+    repeated for every part of the other side. Each pair of rows still meets exactly once.
+    """
+    marked = stacked([left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")])
+    parts = grouped(marked, keys, *(f"count({side}) DIV {SLICE_ROWS} + 1 AS {side}" for side in ("_left", "_right")))
+    hot = parts.where("_left * _right > 1").orderBy(F.expr("-_left * _right")).take(MAX_HOT_GROUPS)
+    if not hot:
+        return left.selectExpr("*", "0L AS _slice"), right.selectExpr("*", "0L AS _slice")
+    hot = F.broadcast(small_table(left.sparkSession, hot, parts.schema.toDDL()))
+
+    def sliced(rows: DataFrame, slices: str) -> DataFrame:
+        dealt = rows.selectExpr("*", "xxhash64(*) AS _lot").join(hot, list(keys), "left")
+        return dealt.selectExpr(*rows.columns, f"explode(coalesce({slices}, array(0L))) AS _slice")
+
+    return (
+        sliced(left, "sequence(pmod(_lot, _left), _left * _right - 1, _left)"),
+        sliced(right, "sequence(pmod(_lot, _right) * _left, (pmod(_lot, _right) + 1) * _left - 1)"),
+    )
+
+
 def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of a stream to a table, for queries with state, in which adaptive execution cannot split hot keys.
 
-    A dimension too large for Spark to broadcast is copied ``STREAM_SALTS`` times, and each row of the stream goes to
+    A dimension of over ``MAX_BROADCAST_BYTES`` is copied ``STREAM_SALTS`` times, and each row of the stream goes to
     the copy that its own content picks.
     """
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return stream.join(dimension, list(keys))
+    if dimension.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        return stream.join(F.broadcast(dimension), list(keys))
     salted = stream.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
     copies = dimension.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesense.cluster.frames import stacked
+from zonesense.cluster.skew import with_join_slices
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
+TILE = ("_level", "_tile_x", "_tile_y")
 
 _LEVEL_RATIO = 4
 # At this level the tile width overflows to infinity, so even a box as wide as the doubles is a single tile.
@@ -22,13 +24,12 @@ def join_boxes(left: DataFrame, right: DataFrame, tile: float) -> DataFrame:
 
     Boxes differ in size by orders of magnitude, so the grid has levels, starting from tiles ``tile`` wide. A box
     belongs to the finest level at which it covers at most a few hundred tiles, and a pair meets at the coarser of its
-    two levels, in the one tile that holds the lower left corner of the overlap. Each input is read twice.
+    two levels, in the one tile that holds the lower left corner of the overlap. One huge box draws all the
+    other side into a coarse tile, so crowded tiles are cut into slices. Each input is read up to three times.
     """
-    left, right = _with_level(left, tile), _with_level(right, tile)
-    sides = [left.selectExpr("_own AS left_level"), right.selectExpr("_own AS right_level")]
-    left_levels, right_levels = stacked(sides).selectExpr("collect_set(left_level)", "collect_set(right_level)").first()
+    left_tiles, right_tiles = tiled(left, right, tile)
     width = _tile_width(tile, "l._level")
-    meet = ["l._level = r._level", "l._level = greatest(l._own, r._own)"]
+    meet = ["l._level = r._level", "l._slice = r._slice", "l._level = greatest(l._own, r._own)"]
     for axis in "xy":
         meet += [
             f"l._tile_{axis} = r._tile_{axis}",
@@ -36,15 +37,20 @@ def join_boxes(left: DataFrame, right: DataFrame, tile: float) -> DataFrame:
             f"l._tile_{axis} = floor(greatest(l.min_{axis}, r.min_{axis}) / {width})",
         ]
     # The optimizer does not see that tiling multiplies rows, so it must not choose a broadcast by its estimate.
-    pairs = _tiles(left, tile, right_levels).alias("l").join(
-        _tiles(right, tile, left_levels).hint("merge").alias("r"), F.expr(" AND ".join(meet))
-    )
-    hidden = (*BOX, "_own")
+    pairs = left_tiles.alias("l").join(right_tiles.hint("merge").alias("r"), F.expr(" AND ".join(meet)))
     return pairs.select(
-        *(f"{side}.{name}" for side, rows in (("l", left), ("r", right)) for name in rows.columns if name not in hidden)
+        *(f"{side}.{name}" for side, rows in (("l", left), ("r", right)) for name in rows.columns if name not in BOX)
     )
 
 
+def tiled(left: DataFrame, right: DataFrame, tile: float) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``join_boxes``, with a row for each ``TILE`` and ``_slice`` in which a box takes part."""
+    left, right = _with_level(left, tile), _with_level(right, tile)
+    sides = [left.selectExpr("_own AS left_level"), right.selectExpr("_own AS right_level")]
+    left_levels, right_levels = stacked(sides).selectExpr("collect_set(left_level)", "collect_set(right_level)").first()
+    return with_join_slices(_tiles(left, tile, right_levels), _tiles(right, tile, left_levels), TILE)
+
+
 def close_pairs(points: DataFrame, distance: float) -> DataFrame:
     """The ordered pairs of rows, aliased ``a`` and ``b``, whose ``x`` and ``y`` are at most ``distance`` apart.
 

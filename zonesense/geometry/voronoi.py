@@ -14,16 +14,13 @@ from zonesense.cluster.frames import stacked, task_count
 from zonesense.functions import rings
 from zonesense.functions.numeric import literal
 from zonesense.geometry.grid import Grid
-from zonesense.geometry.joins import BOX
-from zonesense.geometry.planar import ARROW_RING, Rings, as_points, dot
+from zonesense.geometry.planar import ARROW_RING, ConvexCells, as_points, dot
 
 # The first pass looks this many grid squares far, and each later pass this many times farther.
 _FIRST_RADIUS = 16
 _GROWTH = 4
 _TOWERS_AT_ONCE = 512
-# Cutting down a frame larger than this, in metres, would leave rounding errors of millimetres in every cell.
-_MAX_COORDINATE = 1e13
-_CELL_SCHEMA = f"tower_id string, x double, y double, cell {rings.RING_TYPE}, reach double"
+_CELL_SCHEMA = f"tower_id string, x double, y double, cell {rings.RING_TYPE}, corners {rings.RING_TYPE}, reach double"
 _TOWER_EXTENT = ("count(x) AS tower_count", "greatest(max(x) - min(x), max(y) - min(y)) AS spread")
 
 
@@ -38,11 +35,11 @@ def service_areas(towers: DataFrame, zones: DataFrame, grid: Grid = Grid()) -> D
     """
     towers = materialize(towers.select("tower_id", "x", "y"))
     frame = _frame(towers, zones, grid)
-    corners = ", ".join(
-        f"named_struct('x', {literal(frame[x])} - x, 'y', {literal(frame[y])} - y)"
-        for x, y in (("min_x", "min_y"), ("max_x", "min_y"), ("max_x", "max_y"), ("min_x", "max_y"))
+    sides = ", ".join(
+        f"named_struct('x', {literal(frame[x])} - x, 'y', 0D), named_struct('x', 0D, 'y', {literal(frame[y])} - y)"
+        for x, y in (("min_x", "min_y"), ("max_x", "max_y"))
     )
-    pending = towers.selectExpr("tower_id", "x", "y", f"array({corners}) AS cell")
+    pending = towers.selectExpr("tower_id", "x", "y", f"array({sides}) AS cell")
     pending_count, spread, final = frame.tower_count, frame.spread, []
     for step in count():
         radius = grid.size * _FIRST_RADIUS * _GROWTH**step
@@ -51,12 +48,12 @@ def service_areas(towers: DataFrame, zones: DataFrame, grid: Grid = Grid()) -> D
             final.append(cells)
             break
         final.append(cells.where(f"2 * reach <= {radius}"))
-        pending = cells.where(f"2 * reach > {radius}").drop("reach")
+        pending = cells.where(f"2 * reach > {radius}").drop("corners", "reach")
         pending_count, spread = pending.selectExpr(*_TOWER_EXTENT).first()
         if not pending_count:
             break
     return stacked(final).selectExpr(
-        "tower_id", "transform(cell, corner -> named_struct('x', x + corner.x, 'y', y + corner.y)) AS boundary"
+        "tower_id", "transform(corners, corner -> named_struct('x', x + corner.x, 'y', y + corner.y)) AS boundary"
     )
 
 
@@ -80,10 +77,7 @@ def _frame(towers: DataFrame, zones: DataFrame, grid: Grid) -> Row:
     )
     boxes = zones.selectExpr(f"{rings.vertices('geometry')} AS points").selectExpr(*rings.bounding_box("points"))
     extremes = (f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
-    frame = stacked([squares, boxes]).selectExpr(*_TOWER_EXTENT, *extremes).first()
-    if frame.tower_count and (farthest := max(abs(frame[side]) for side in BOX)) > _MAX_COORDINATE:
-        raise ValueError(f"a zone has a vertex at {farthest:g} m, which is no place on Earth; correct the zone layer")
-    return frame
+    return stacked([squares, boxes]).selectExpr(*_TOWER_EXTENT, *extremes).first()
 
 
 def _cut_by_towers_within(towers: DataFrame, tower_count: int, radius: int) -> DataFrame:
@@ -106,21 +100,22 @@ def _cut_tile(tile: pa.Table) -> pa.Table:
     sites = np.sort(as_points(tile["x"], tile["y"]))
     own = tile.filter(pc.greater(pc.list_value_length(tile["cell"]), 0)).select(["tower_id", "x", "y", "cell"])
     cells = [
-        _cut_cells(Rings.from_arrow(batch["cell"]), sites - as_points(batch["x"], batch["y"])[:, None])
+        _cut_cells(ConvexCells.from_arrow(batch["cell"]), sites - as_points(batch["x"], batch["y"])[:, None])
         for batch in own.to_batches(_TOWERS_AT_ONCE)
         if batch.num_rows
     ]
-    outlines = pa.chunked_array([cut.to_arrow() for cut in cells], ARROW_RING)
+    sides = pa.chunked_array([cut.to_arrow() for cut in cells], ARROW_RING)
+    corners = pa.chunked_array([cut.corners().from_nearest().to_arrow() for cut in cells], ARROW_RING)
     reaches = pa.chunked_array([cut.reaches() for cut in cells], pa.float64())
-    return own.drop_columns("cell").append_column("cell", outlines).append_column("reach", reaches)
+    return own.set_column(3, "cell", sides).append_column("corners", corners).append_column("reach", reaches)
 
 
-def _cut_cells(cells: Rings, offsets: np.ndarray) -> Rings:
+def _cut_cells(cells: ConvexCells, offsets: np.ndarray) -> ConvexCells:
     """Cut cells, each relative to its tower, by the towers at that row of ``offsets``, nearest first."""
     # Each tower finds itself at offset 0. Moved to the end of its row, that entry marks the end of the rivals.
     rivals = np.roll(np.take_along_axis(offsets, np.argsort(dot(offsets, offsets), axis=1), axis=1), -1, axis=1)
 
-    def next_bisector(turn: int, positions: np.ndarray, current: Rings) -> tuple[np.ndarray, ...]:
+    def next_bisector(turn: int, positions: np.ndarray, current: ConvexCells) -> tuple[np.ndarray, ...]:
         rival = rivals[positions, turn]
         return (rival != 0) & (np.abs(rival) < 2 * current.reaches()), rival, dot(rival, rival) / 2
 
