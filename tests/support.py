@@ -67,14 +67,14 @@ def edge_table(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFra
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -85,6 +85,12 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files give to the filters of a query that has no shuffle."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def ring(*points: tuple[float, float]) -> list[dict]:
     """A ring through the points, exactly as given."""
     return [{"x": float(x), "y": float(y)} for x, y in points]

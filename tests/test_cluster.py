@@ -13,8 +13,10 @@ from zonesense.cluster import checkpoints, skew, summaries
 from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import grouped
 from zonesense.cluster.ranking import exact_quantiles, with_rank
+from zonesense.operators import subscribers
 from zonesense.operators.homes import homes_with_margin, night_tower_days
 from zonesense.plans.study import Study
+from zonesense.sources import files
 
 
 @pytest.fixture
@@ -83,6 +85,19 @@ def test_summaries_merge_through_several_levels(spark, monkeypatch):
     assert total.tolist() == [10, 5]
 
 
+def test_a_summary_of_many_partitions_computes_each_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 2).mapInArrow(counted, "id long").repartition(summaries.MERGE_WIDTH + 1)
+    assert summaries.summarise(rows, ["id"], np.sum, operator.add) == sum(range(1000))
+    assert seen.value == 1000
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -96,11 +111,21 @@ def cluster_session(folder: str | None) -> SimpleNamespace:
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert checkpoints.work_folder(cluster_session("hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
+    assert checkpoints.shared_folder(cluster_session("hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoints.shared_folder(cluster_session(None))
 
 
+def test_only_a_work_folder_of_this_run_can_be_removed(spark, tmp_path):
+    folder = checkpoints.work_folder(spark, "job")
+    assert folder.startswith(f"{checkpoints.shared_folder(spark)}/")
+    files.touch(spark, f"{folder}/part")
+    checkpoints.remove_work_folder(spark, folder)
+    assert not files.exists(spark, folder)
+    with pytest.raises(ValueError, match="not a work folder"):
+        checkpoints.remove_work_folder(spark, str(tmp_path))
+
+
 def test_the_period_reaches_the_scan_and_unused_columns_are_not_read(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(Study(spark, tables).calls)
@@ -108,9 +133,11 @@ def test_the_period_reaches_the_scan_and_unused_columns_are_not_read(spark, tabl
     assert "loaded_at" not in plan
 
 
-def test_zone_features_scan_the_records_twice_and_stay_in_the_jvm(spark, tables):
-    plan = final_plan(Study(spark, tables).zone_features)
-    assert plan.count("FileScan parquet [call_direction_key") == 2
+def test_zone_features_scan_and_map_the_records_once_and_stay_in_the_jvm(spark, tables, monkeypatch):
+    checkpointed = []
+    monkeypatch.setattr(subscribers, "materialize", lambda rows: checkpointed.append(rows) or checkpoints.materialize(rows))
+    plan = "".join(map(final_plan, [Study(spark, tables).zone_features, *checkpointed]))
+    assert plan.count("FileScan parquet [call_direction_key") == plan.count("FileScan parquet [cellid") == 1
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 

@@ -8,11 +8,14 @@ from math import inf, nan
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, database, frame, ring, square
+from tests.support import assert_same_rows, by_key, database, frame, ring, rows_scanned, settings, square
 from zonesense.geometry.measures import layer_summary
+from zonesense.operators.calls import filter_period
+from zonesense.period import Period
 from zonesense.plans import ingest
 from zonesense.queries.zones import exchange_feature_csv
 from zonesense.sources import files, schemas, shapefile
+from zonesense.sources import tables as readers
 from zonesense.sources.tables import read_input, read_typed_csv, write_csv, write_parquet
 
 VALUES = schemas.zone_table("value")
@@ -61,12 +64,50 @@ def test_an_input_with_a_bad_number_fails(spark, tmp_path, row, message):
 def test_records_stored_with_other_types_are_converted(spark, tmp_path, call_time):
     row = f"VALUES (2L, 'a', 77, 12, {call_time}, 60D), (2L, 'b', 77, 12, {call_time}, 0.5D)"
     write_parquet(spark.sql(row).toDF(*map(str.upper, schemas.CALL_RECORDS.names)), str(tmp_path / "out"))
-    records = read_input(spark, str(tmp_path / "out"), schemas.CALL_RECORDS)
+    records = read_input(spark, str(tmp_path / "out"), schemas.CALL_RECORDS, Period("20240205", "20240206"))
     assert records.where("anumber = 'a'").collect() == [(2, "a", "77", "12", "20240205213000", 60)]
     with pytest.raises(Exception, match="duration must be a whole number"):
         records.collect()
 
 
+@pytest.mark.parametrize("stored", ["time", "bigint(time)", "to_timestamp(time, 'yyyyMMddHHmmss')"])
+def test_the_period_reaches_the_files_in_any_type_of_call_time(spark, tmp_path, stored):
+    days = spark.range(0, 360, 1, 12).selectExpr("date_format(DATE '2024-01-01' + int(id), 'yyyyMMddHHmmss') AS time")
+    records = days.selectExpr("2", "'a'", "'b'", "'c'", stored, "1L").toDF(*schemas.CALL_RECORDS.names)
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        write_parquet(records, str(tmp_path / "out"))
+    period = Period("20240205", "20240212")
+    week = filter_period(read_input(spark, str(tmp_path / "out"), schemas.CALL_RECORDS, period), period)
+    assert (week.count(), rows_scanned(week)) == (7, 30)
+
+
+def test_a_numeric_call_time_that_is_cut_short_counts_as_its_text_does(spark):
+    numbers = [(2024021,), (202402050,), (202402120,), (2024020612300000000,), (20240212000000,), (-20240206,)]
+    times, period = frame(spark, numbers, "call_time long"), Period("20240205", "20240212")
+    as_text = times.where(period.holds("string(call_time)"))
+    assert as_text.count() == as_text.where(period.may_hold_number()).count() == 3
+
+
+def test_one_csv_is_read_by_several_tasks_unless_its_values_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "cells.csv").write_text("cellid,1k_cell\n" + "".join(f"c{no},{no}\n" for no in range(20_000)))
+    (tmp_path / "broken.csv").write_text('cellid,1k_cell\n"two\nlines",7\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        cells = read_input(spark, str(tmp_path / "cells.csv"), schemas.CELL_MAP)
+        assert cells.rdd.getNumPartitions() > 2 and cells.count() == 20_000
+    with settings(spark, {readers.LINE_BREAKS_SETTING: "true"}):
+        assert by_key(read_input(spark, str(tmp_path / "broken.csv"), schemas.CELL_MAP)) == {"two\nlines": ("7",)}
+
+
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_a_folder_of_parts_needs_its_marker(spark, tmp_path, write):
+    write(frame(spark, [(1, 2.0)], VALUES), str(tmp_path / "out"))
+    (tmp_path / "out/_SUCCESS").unlink()
+    with pytest.raises(files.UnfinishedOutputError):
+        read_input(spark, str(tmp_path / "out"), VALUES)
+    with settings(spark, {readers.UNMARKED_SETTING: "true"}):
+        assert by_key(read_input(spark, str(tmp_path / "out"), VALUES)) == {1: (2,)}
+
+
 def test_a_parquet_input_without_a_required_column_fails(spark, tmp_path):
     write_parquet(spark.range(1).toDF("gnd_id"), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="lacks required columns: value"):

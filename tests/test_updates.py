@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -14,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, by_key, defined, frame, settings
+from tests.support import assert_same_rows, by_key, defined, frame, rows_scanned, settings
+from zonesense.cluster import skew
 from zonesense.plans import incremental
 from zonesense.queries import updates
 from zonesense.sources import deliveries, files, schemas
@@ -105,7 +107,9 @@ def test_a_watching_stream_picks_up_files_that_arrive_later(spark, thirds, tmp_p
     assert sizes == [len(part) for part in thirds]
 
 
-def test_a_zone_goes_blank_when_its_tower_loses_its_last_resident(spark, tmp_path):
+def test_a_zone_goes_blank_when_its_tower_loses_its_last_resident(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "COMPACT_EVERY", 2)
+
     def nights(tower: str, *dates: int):
         return frame(spark, [("mover", "friend", tower, "Outgoing", 2300, date, 60) for date in dates], schemas.CALLS)
 
@@ -121,12 +125,55 @@ def test_a_zone_goes_blank_when_its_tower_loses_its_last_resident(spark, tmp_pat
     assert by_key(table.read().select("gnd_id", "call_count")) == {1: (1,), 2: (None,)}
     table.apply(1, nights("new", 20240206, 20240207).union(nights("old", 20240205)))
     assert by_key(table.read().select("gnd_id", "call_count")) == {1: (None,), 2: (4,)}
+    table.apply(2, nights("old", 20240208, 20240209))
+    for folder in (*table.superseded(), *table.features.superseded()):
+        shutil.rmtree(folder)
+    table.apply(3, nights("old", 20240210))
+    assert by_key(table.read().select("gnd_id", "call_count")) == {1: (7,), 2: (None,)}
+    assert table.features.read().select("home_tower_id", "first_delivery", "last_delivery").collect() == [("old", 0, 3)]
 
 
-def test_a_stream_gives_the_same_features_when_the_cell_map_cannot_be_broadcast(spark, tables):
+def test_a_stream_gives_the_same_features_when_the_cell_map_cannot_be_broadcast(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    before = spark.conf.getAll
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(updates.stream_usage_features(spark, tables), defined("stream_usage_features", tables))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.getAll == before
+
+
+def test_first_deliveries_keep_the_earliest_copy_whatever_the_order_of_files(spark, tables, thirds, tmp_path):
+    for number, part in enumerate(reversed(thirds)):
+        land(tmp_path / "landing", number, part)
+    landing = Landing(str(tmp_path / "landing"), files_per_batch=1)
+    stored = jobs.stream_first_deliveries(spark, landing, str(tmp_path / "out"))
+    assert_same_rows(stored, defined("stream_first_deliveries", tables))
+    assert not (tmp_path / "out/progress/state").exists()
+
+
+def test_reading_a_long_history_asks_the_file_system_little(spark, tmp_path, monkeypatch):
+    table = deliveries.AppendedTable(spark, str(tmp_path), spark.range(0).schema)
+    for number in range(20):
+        table.append(number, spark.range(number, number + 1, 1, 1))
+    asked, locate = [], files.hadoop_path
+    monkeypatch.setattr(files, "hadoop_path", lambda *arguments: asked.append(arguments) or locate(*arguments))
+    assert by_key(table.read()) == {number: (number,) for number in range(20)}
+    assert len(asked) <= 12
+
+
+def test_a_delivery_of_one_call_writes_one_subscriber_and_reads_few(spark, tmp_path, monkeypatch):
+    def calls(count: int):
+        columns = "string(id)", "'friend'", "'tower'", "'Outgoing'", "2300", "20240205", "60L"
+        return spark.range(0, count, 1, 1).selectExpr(*columns).toDF(*schemas.CALLS.names)
+
+    nowhere = frame(spark, [], "tower_id string, latitude double, longitude double")
+    table = incremental.FeatureTable(spark, str(tmp_path), nowhere)
+    table.apply(1, calls(40_000))
+    scans, join = [], incremental.lookup
+    monkeypatch.setattr(incremental, "lookup", lambda stored, *rest: scans.append(stored) or join(stored, *rest))
+    table.apply(2, calls(1))
+    assert spark.read.parquet(f"{tmp_path}/updates/{table.version_of(2)}").count() == 1
+    assert 0 < sum(map(rows_scanned, scans)) < 8_000
+    assert by_key(table.read().groupBy("call_count").count()) == {1: (39_999,), 2: (1,)}
 
 
 def test_every_call_at_a_tower_is_counted_or_set_aside(spark, tables, tmp_path):
@@ -176,10 +223,11 @@ def test_a_stop_before_the_commit_leaves_the_previous_features(spark, tables, th
 def test_sums_stay_right_across_compactions_and_retention(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "COMPACT_EVERY", 2)
     table = deliveries.RevisedTable(spark, str(tmp_path), schemas.zone_table("total"))
+    add = partial(deliveries.add_up, keys=["gnd_id"])
     for number in (3, 13, 1, 4, 5, 9):
         revision = table.begin(number)
-        _, parts = revision.accumulate("sums", frame(spark, [(number % 2, float(number))], table.schema), ["gnd_id"])
-        revision.commit(deliveries.add_up(parts, ["gnd_id"]))
+        _, parts = revision.accumulate("sums", frame(spark, [(number % 2, float(number))], table.schema), add)
+        revision.commit(add(parts))
         for folder in table.superseded():
             shutil.rmtree(folder)
     assert [len(files.names_in(spark, f"{tmp_path}/{name}")) for name in ("rows", "sums", "sums_before")] == [1, 2, 1]

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from tests.dense import DenseStudy
+from tests.dense import DenseStudy, principal_component
 from tests.support import assert_same_rows, by_key, defined
 from zonesense import cli
+from zonesense.columns import ZoneColumns
 from zonesense.models.regression import Model
 from zonesense.period import Period
 from zonesense.plans import stages, workflow
 from zonesense.queries.catalog import all_queries
 from zonesense.sources import files, schemas
+from zonesense.sources.tables import write_csv
 
 PERIOD = "20240205", "20240304"
 SUFFIX = "20240205_20240304"
@@ -56,6 +59,55 @@ def test_a_run_keeps_finished_stages_and_redoes_the_others(spark, tables, inputs
     assert written(tmp_path) == everything
 
 
+def test_a_study_with_its_own_census_and_satellite_columns(spark, inputs, tmp_path):
+    given = pd.read_parquet(inputs.census_features).set_index("gnd_id")
+    census = given.filter(regex="^(wat|coo)").rename(columns=lambda name: name.replace("wat_", "Water "))
+    census = census.assign(**{"Water bottled (%)": given.edu_degree, "Water total": given.wat_total + given.edu_degree})
+    titles = {"nighttime_lights": "Lumière.nuit", "elevation": "2020 `height`", "vegetation": "NULL", "births": "order"}
+    satellite = pd.read_parquet(inputs.satellite_features).set_index("gnd_id")[list(titles)].rename(columns=titles)
+    inputs = inputs._replace(census_features=f"{tmp_path}/census.csv", satellite_features=f"{tmp_path}/sky.parquet")
+    census.to_csv(inputs.census_features)
+    satellite.reset_index().to_parquet(inputs.satellite_features)
+
+    columns = ZoneColumns(list(census), list(satellite), logged_plus_one_columns=["2020 `height`"])
+    workflow.run_all_stages(spark, inputs, f"{tmp_path}/out", *PERIOD, columns)
+
+    shares = pd.concat(
+        [
+            own.filter(regex="(?<!other)(?<!total)$").div(own[f"{prefix}total"] - own[f"{prefix}other"], axis=0)
+            for prefix in ("coo_", "Water ")
+            for own in [census.filter(like=prefix)]
+        ],
+        axis=1,
+    )
+    indices = stages.read_zone_indices(spark, f"{tmp_path}/out/zone_indices_{SUFFIX}")
+    for name, block in (("census", shares), ("satellite", satellite)):
+        expected = principal_component(block).score(block).rename("pc_1").reset_index()
+        assert_same_rows(indices.where(f"block = '{name}'").drop("block"), expected, 1e-7)
+    assert "x_2020_height__log" in Model.load(spark, f"{tmp_path}/out/estimate_zones_{SUFFIX}/model.json").coefficients
+
+
+def test_undeclared_answers_and_missing_totals_are_reported(spark, inputs):
+    with pytest.warns(UserWarning, match="wat_stream, wat_other"):
+        stages.read_census(spark, inputs.census_features, ZoneColumns(["wat_piped", "wat_well", "wat_total"]))
+    with pytest.raises(ValueError, match="wat_total"):
+        ZoneColumns(["wat_piped"])
+
+
+def test_a_backfill_counts_the_residents_of_a_week_that_the_single_job_stored(spark, tables, inputs, tmp_path):
+    profile = spark.createDataFrame(defined("tower_features", tables))
+    write_csv(profile, stages.period_folder(str(tmp_path), stages.TOWER_PROFILE, *PERIOD))
+    counted = workflow.backfill_tower_features(spark, *inputs[:3], str(tmp_path), [Period(*PERIOD)])
+    homes = defined("home_tower", tables).to_pandas().home_tower_id
+    assert_same_rows(counted.selectExpr("home_tower_id", "resident_count AS count"), homes.value_counts().reset_index())
+
+
+def test_the_command_line_asks_for_the_period(tables, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "prepare_calls", "--folder", tables])
+    assert "required: --period" in capsys.readouterr().err
+
+
 def test_bad_dates_and_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="start before it ends"):
         workflow.run_all_stages(spark, inputs, str(tmp_path), *PERIOD[::-1])

@@ -6,9 +6,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from zonesense.cluster.session import start_session
+from zonesense.columns import ZoneColumns
 from zonesense.geometry.grid import Grid
 from zonesense.period import Period
 from zonesense.plans import incremental, ingest, mapping, stages, workflow
@@ -51,7 +52,7 @@ JOBS = (
 )
 
 # Parameters of these types are given field by field.
-_OPTION_GROUPS = (Grid, Landing, workflow.Inputs)
+_OPTION_GROUPS = (Grid, Landing, ZoneColumns, workflow.Inputs)
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
@@ -96,11 +97,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if kind in _OPTION_GROUPS:
             _add_options(command, kind)
             continue
-        settings = {"required": True} if default is inspect.Parameter.empty else {"default": default}
-        if kind == Sequence[Period]:
+        # A default period would silently select no calls from other dates, so here it must be named.
+        settings = {"required": True} if default is inspect.Parameter.empty or kind is Period else {"default": default}
+        if get_origin(kind) is Sequence:
             settings["nargs"] = "+"
         element = (get_args(kind) or [kind])[0]
-        settings |= {"type": _period, "metavar": "START:END"} if element is Period else {"type": element}
+        special = {Period: {"type": _period, "metavar": "START:END"}, bool: {"action": "store_true"}}
+        settings |= special.get(element, {"type": element})
         command.add_argument(f"--{name.replace('_', '-')}", **settings)
 
 

@@ -1,5 +1,12 @@
 """Names of the feature columns, in the order in which tables carry them."""
 
+from __future__ import annotations
+
+import re
+import unicodedata
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+
 USAGE_FEATURES = (
     "call_count",
     "avg_call_duration",
@@ -46,6 +53,28 @@ SATELLITE_FEATURES = (
     "temperature",
 )
 
+# Skewed features that enter the models as ln(x).
+LOGGED = ("radius_of_gyration", "population_density", "pregnancies", "births")
+# Skewed features that can be 0 and enter the models as ln(x + 1).
+LOGGED_PLUS_ONE = (
+    "travel_time_major_cities",
+    "population_count_worldpop",
+    "population_count_ciesin",
+    "elevation",
+    "distance_roadways_trunk",
+    "distance_roadways_primary",
+    "distance_roadways_secondary",
+    "distance_roadways_tertiary",
+    "distance_waterways",
+    "urban_rural_fb",
+    "global_human_settlement",
+    "protected_areas",
+    "land_cover_grassland",
+    "land_cover_wetland",
+    "land_cover_bareland",
+    "land_cover_water",
+)
+
 # Census categories and their answers. A count is named <category>_<answer>, and each category ends with its total.
 CENSUS_ANSWERS = {
     "age": ("0_14", "15_29", "30_59", "60_plus"),
@@ -68,3 +97,46 @@ CENSUS_COUNTS = tuple(
 
 # A block's first principal component. That of the census is what the models predict.
 TARGET = "pc_1"
+
+# Words that SQL reads as a value or an operator wherever they stand.
+_SQL_WORDS = frozenset("all case distinct false interval not null true".split())
+
+
+def plain_name(title: str) -> str:
+    """A column title as the lower-case identifier that stands for it in every table and in generated SQL.
+
+    Accents go, other letters outside ASCII become their code points, and other runs of characters an underscore.
+    """
+    letters = (letter for letter in unicodedata.normalize("NFKD", title).lower() if not unicodedata.combining(letter))
+    spelled = "".join(f"u{ord(letter):x}" if letter.isalnum() and not letter.isascii() else letter for letter in letters)
+    name = re.sub("[^a-z0-9_]+", "_", spelled.strip())
+    return name if re.match("[a-z]", name) and name not in _SQL_WORDS else f"x_{name}"
+
+
+@dataclass(frozen=True)
+class ZoneColumns:
+    """The columns of a study's own census and satellite files, by any title that has the same ``plain_name``.
+
+    Census counts are named ``<category>_<answer>``, and each category needs its ``<category>_total``. The logged
+    columns are the satellite and mobile features that enter the models as ln(x) and as ln(x + 1).
+    """
+
+    census_columns: Sequence[str] = CENSUS_COUNTS
+    satellite_columns: Sequence[str] = SATELLITE_FEATURES
+    logged_columns: Sequence[str] = LOGGED
+    logged_plus_one_columns: Sequence[str] = LOGGED_PLUS_ONE
+
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            object.__setattr__(self, field.name, tuple(map(plain_name, getattr(self, field.name))))
+        for names in (self.census_columns, ("gnd_id", TARGET, *MOBILE_FEATURES, *self.satellite_columns)):
+            if repeated := sorted({name for name in names if names.count(name) > 1}):
+                raise ValueError(f"these column names are taken twice: {', '.join(repeated)}")
+        totals = {f"{name.partition('_')[0]}_total" for name in self.census_columns}
+        if absent := sorted(totals - set(self.census_columns)):
+            raise ValueError(f"the census columns lack {', '.join(absent)}")
+
+    def predictor_sources(self) -> dict[str, str]:
+        """Each predictor's name and the feature that it is made from."""
+        logged = {*self.logged_columns, *self.logged_plus_one_columns}
+        return {f"{name}_log" if name in logged else name: name for name in (*MOBILE_FEATURES, *self.satellite_columns)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from zonesense.cluster.frames import grouped, small_table
 from zonesense.cluster.ranking import with_rank
-from zonesense.columns import MOBILE_FEATURES, SATELLITE_FEATURES
+from zonesense.columns import ZoneColumns
 from zonesense.functions.numeric import finite
 from zonesense.functions.zones import province
 
@@ -14,40 +14,15 @@ from zonesense.functions.zones import province
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 2022
 
-# Skewed features that enter the models as ln(x).
-LOGGED = ("radius_of_gyration", "population_density", "pregnancies", "births")
-# Skewed features that can be 0 and enter the models as ln(x + 1).
-LOGGED_PLUS_ONE = (
-    "travel_time_major_cities",
-    "population_count_worldpop",
-    "population_count_ciesin",
-    "elevation",
-    "distance_roadways_trunk",
-    "distance_roadways_primary",
-    "distance_roadways_secondary",
-    "distance_roadways_tertiary",
-    "distance_waterways",
-    "urban_rural_fb",
-    "global_human_settlement",
-    "protected_areas",
-    "land_cover_grassland",
-    "land_cover_wetland",
-    "land_cover_bareland",
-    "land_cover_water",
-)
-
-# Each predictor's name and the feature that it is made from.
-SOURCE_OF = {
-    f"{name}_log" if name in LOGGED + LOGGED_PLUS_ONE else name: name for name in MOBILE_FEATURES + SATELLITE_FEATURES
-}
+# The default predictors' names and the features that they are made from.
+SOURCE_OF = ZoneColumns().predictor_sources()
 PREDICTORS = tuple(SOURCE_OF)
 
 
-def predictor_table(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
+def predictor_table(mobile: DataFrame, satellite: DataFrame, columns: ZoneColumns = ZoneColumns()) -> DataFrame:
     """The predictors of the zones in both tables. Non-finite values and undefined logarithms become null."""
-    return mobile.join(satellite, "gnd_id").selectExpr(
-        "gnd_id", *(f"{_transformed(source)} AS {name}" for name, source in SOURCE_OF.items())
-    )
+    predictors = (f"{_transformed(source, columns)} AS {name}" for name, source in columns.predictor_sources().items())
+    return mobile.join(satellite, "gnd_id").selectExpr("gnd_id", *predictors)
 
 
 def attach_target(zones: DataFrame, census_index: DataFrame) -> DataFrame:
@@ -95,9 +70,9 @@ def predictor_profile(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
     return labels.join(described, "series_no", "left").drop("series_no").fillna(0, ["value_count", "null_count"])
 
 
-def _transformed(source: str) -> str:
-    if source in LOGGED:
+def _transformed(source: str, columns: ZoneColumns = ZoneColumns()) -> str:
+    if source in columns.logged_columns:
         return f"ln({finite(source)})"
-    if source in LOGGED_PLUS_ONE:
+    if source in columns.logged_plus_one_columns:
         return f"ln({finite(source)} + 1)"
     return finite(source)

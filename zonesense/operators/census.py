@@ -1,4 +1,4 @@
-"""Census counts, named ``<category>_<answer>`` with a three-letter category and a ``<category>_total``."""
+"""Census counts, named ``<category>_<answer>`` with one ``<category>_total`` per category."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def answers_by_category(census: DataFrame) -> dict[str, list[str]]:
     categories: dict[str, list[str]] = {}
     for name in census.columns:
         if name != "gnd_id" and not name.endswith("_total"):
-            categories.setdefault(name[:3], []).append(name)
+            categories.setdefault(name.partition("_")[0], []).append(name)
     return categories
 
 

@@ -143,10 +143,10 @@ def centre_of_mass(calls: DataFrame, positions: DataFrame) -> DataFrame:
 def tower_duration_shares(calls: DataFrame, positions: DataFrame) -> DataFrame:
     """Per subscriber and tower: calls, talk time, its share of the subscriber's, and the distance from home."""
     towers = with_group_totals(
-        attach_position(tower_use(visit_totals(identified(calls))), positions),
+        attach_position(tower_use(visit_totals(identified(calls), sum_type="DECIMAL(20)")), positions),
         ["subscriber_id"],
         spread_by="tower_id",
-        all_seconds="sum(seconds)",
+        all_seconds="double(sum(seconds))",
         # Carrying the calls too makes the totals use every column, so the calls are scanned once.
         home=_best_tower(carry=["calls", "latitude", "longitude"]),
     )

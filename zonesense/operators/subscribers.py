@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import grouped
 from zonesense.cluster.skew import with_group_totals
 from zonesense.columns import MOBILE_FEATURES
@@ -22,6 +24,7 @@ from zonesense.operators.towers import attach_position
 
 VISIT_KEYS = ("subscriber_id", "tower_id", "at_night", "night_date")
 CONTACT_KEYS = ("subscriber_id", "other_id")
+TOTAL_KEYS = (*VISIT_KEYS, "other_id")
 
 # A smaller radius is what floating point leaves of someone who never moves.
 MIN_RADIUS_KM = 1e-6
@@ -45,6 +48,10 @@ _USAGE_FROM_SUMS = tuple(
         f"try_divide(sum({kind}seconds), sum({kind}timed_calls)) AS avg_{kind}call_duration",
     )
 )
+_NIGHT_MARKS = (
+    f"{NIGHT.holds()} IS TRUE AS at_night",
+    f"CASE WHEN {NIGHT.holds()} THEN call_date_yyyymmdd END AS night_date",
+)
 _SOCIAL_FROM_SUMS = (
     "avg(calls) AS avg_call_count_per_contact",
     "avg(seconds) AS avg_call_duration_per_contact",
@@ -53,14 +60,10 @@ _SOCIAL_FROM_SUMS = (
 )
 
 
-def visit_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def visit_totals(calls: DataFrame, by: Sequence[str] = (), sum_type: str = "DOUBLE") -> DataFrame:
     """``calls`` and ``seconds`` per subscriber and tower: one row for the daytime and one for each night's date."""
-    marked = calls.selectExpr(
-        "*",
-        f"{NIGHT.holds()} IS TRUE AS at_night",
-        f"CASE WHEN {NIGHT.holds()} THEN call_date_yyyymmdd END AS night_date",
-    )
-    return grouped(marked, [*by, *VISIT_KEYS], "count(*) AS calls", "sum(double(call_duration)) AS seconds")
+    seconds = f"sum(CAST(call_duration AS {sum_type})) AS seconds"
+    return grouped(calls.selectExpr("*", *_NIGHT_MARKS), [*by, *VISIT_KEYS], "count(*) AS calls", seconds)
 
 
 def contact_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +71,13 @@ def contact_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grouped(calls, [*by, *CONTACT_KEYS], *_USAGE_SUMS)
 
 
+def call_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``visit_totals`` and of ``contact_totals`` in one table, from a single pass over the calls."""
+    groupings = [[*by, *VISIT_KEYS], [*by, *CONTACT_KEYS]]
+    marked = calls.selectExpr("*", *_NIGHT_MARKS)
+    return marked.groupingSets(groupings, *by, *TOTAL_KEYS).agg(*map(F.expr, _USAGE_SUMS))
+
+
 def tower_use(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per subscriber and tower: ``calls``, ``seconds`` and ``tower_days``, which is null without a night call."""
     return grouped(
@@ -137,19 +147,17 @@ def mobility_from_totals(visits: DataFrame, positions: DataFrame, by: Sequence[s
     )
 
 
-def features_from_totals(
-    visits: DataFrame, contacts: DataFrame, positions: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """The home and all 13 features from the two tables of totals, with 0 for a feature that is undefined."""
+def features_from_totals(totals: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The home and all 13 features, 0 where undefined, from ``call_totals``, which is read twice."""
     keys = [*by, "subscriber_id"]
+    visits, contacts = totals.where("at_night IS NOT NULL"), totals.where("at_night IS NULL")
     calling = grouped(contacts, keys, *_USAGE_FROM_SUMS, *_SOCIAL_FROM_SUMS)
     return _zero_filled(calling.join(mobility_from_totals(visits, positions, by), keys), keys)
 
 
 def subscriber_features(calls: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per identified subscriber with the home and all 13 features, 0 where a feature is undefined."""
-    calls = identified(calls)
-    return features_from_totals(visit_totals(calls, by), contact_totals(calls, by), positions, by)
+    return features_from_totals(materialize(call_totals(identified(calls), by)), positions, by)
 
 
 def merge_families(usage: DataFrame, mobility: DataFrame, social: DataFrame) -> DataFrame:

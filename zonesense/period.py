@@ -28,6 +28,17 @@ class Period:
         """SQL condition on a ``yyyyMMddHHmmss`` column. Comparing the raw text lets the scan skip files."""
         return f"({call_time} >= '{self.start}000000' AND {call_time} < '{self.end}000000')"
 
+    def holds_timestamp(self, kind: str, call_time: str = "call_time") -> str:
+        """The same condition on a column of this kind of timestamp."""
+        first, last = (f"CAST('{_parse_day(day)}' AS {kind})" for day in (self.start, self.end))
+        return f"({call_time} >= {first} AND {call_time} < {last})"
+
+    def may_hold_number(self, call_time: str = "call_time") -> str:
+        """A condition on a whole number that is true whenever ``holds`` is true of its digits, however many."""
+        first, last = (day.ljust(18, "0") for day in (self.start, self.end))
+        ranges = (f"{call_time} >= {first[:digits]}L AND {call_time} <= {last[:digits]}L" for digits in range(1, 19))
+        return f"({' OR '.join(ranges)} OR {call_time} >= {10**18}L)"
+
     def halves(self) -> list[Period]:
         """The earlier and the later half; the earlier one gets an odd day."""
         return self.split(((_parse_day(self.end) - _parse_day(self.start)).days + 1) // 2)

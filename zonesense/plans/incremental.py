@@ -7,27 +7,73 @@ Late records need no special care: they are simply part of a later delivery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from zonesense.cluster.concurrency import concurrently
-from zonesense.cluster.frames import grouped
+from zonesense.cluster.checkpoints import materialize
+from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
+from zonesense.columns import MOBILE_FEATURES
 from zonesense.operators import areal, subscribers, towers
 from zonesense.operators.calls import filter_night, identified, prepare_calls
 from zonesense.operators.homes import homes_with_margin
-from zonesense.operators.subscribers import CONTACT_KEYS, VISIT_KEYS
+from zonesense.operators.subscribers import CONTACT_KEYS, TOTAL_KEYS
 from zonesense.period import Period
 from zonesense.sources import schemas
-from zonesense.sources.deliveries import AppendedTable, RevisedTable, Revision, add_up
+from zonesense.sources.deliveries import BUCKET, AppendedTable, RevisedTable, Revision, add_up
 from zonesense.sources.tables import read_input
 
+SUBSCRIBER_BUCKETS = 4096
+
+_IN_BUCKET = f"int(pmod(xxhash64(subscriber_id), {SUBSCRIBER_BUCKETS})) AS {BUCKET}"
+
+
+class DistinctRecordTable:
+    """Each distinct voice record once, under ``records`` by the date of its call; malformed times share the day 0."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = StructType([*schemas.LANDED_RECORDS, StructField("call_day", IntegerType())])
+        self._records = AppendedTable(spark, f"{folder}/records", schema, "call_day")
+        self._corrections = AppendedTable(spark, f"{folder}/earlier_copies", schema, "call_day")
+
+    def apply(self, delivery: int, records: DataFrame) -> None:
+        """Append the records that are new, and note the copies that were loaded before the stored one."""
+        if self._records.has(delivery):
+            return
+        date = "CASE WHEN call_time RLIKE '^[0-9]{8}' THEN try_to_date(left(call_time, 8), 'yyyyMMdd') END"
+        firsts = grouped(records, schemas.CALL_RECORDS.names, "min(loaded_at) AS loaded_at")
+        firsts = firsts.selectExpr("*", f"coalesce(int(date_format({date}, 'yyyyMMdd')), 0) AS call_day")
+        if self._records.is_empty():
+            self._records.append(delivery, firsts)
+            return
+        firsts = materialize(firsts)
+        known = self._records.read(firsts.selectExpr("collect_set(call_day)").first()[0])
+        compared = materialize(self._beside(firsts, known))
+        self._corrections.append(delivery, compared.where("found AND NOT least(loaded_at, other_at) <=> other_at"))
+        self._records.append(delivery, compared.where("found IS NULL"))
+
+    def read(self) -> DataFrame:
+        """The records, each with the earliest ``loaded_at`` of its copies."""
+        fields = schemas.CALL_RECORDS.names
+        earlier = grouped(self._corrections.read(), fields, "min(loaded_at) AS loaded_at")
+        corrected = self._beside(self._records.read(), earlier)
+        return corrected.selectExpr(*fields, "least(loaded_at, other_at) AS loaded_at")
+
+    @staticmethod
+    def _beside(records: DataFrame, others: DataFrame) -> DataFrame:
+        """Add ``found`` and ``other_at`` from the equal record among ``others``; within a struct, null equals null."""
+        record = f"struct({', '.join(schemas.CALL_RECORDS.names)}) AS record"
+        others = others.selectExpr(record, "true AS found", "loaded_at AS other_at")
+        return records.selectExpr("*", record).join(others, "record", "left")
+
 
 class CallTable(AppendedTable):
     """All calls delivered so far, partitioned by delivery and call date."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, schemas.CALLS, partition_by=["call_date_yyyymmdd"])
+        super().__init__(spark, folder, schemas.CALLS, day="call_date_yyyymmdd")
 
     def apply(self, delivery: int, calls: DataFrame) -> None:
         """Add the calls to their dates, beside those that are there."""
@@ -45,26 +91,55 @@ class CallTable(AppendedTable):
 
 
 class SubscriberTable(RevisedTable):
-    """One current row per subscriber. A delivery recomputes only the subscribers who have calls in it."""
+    """One current row per subscriber. A delivery recomputes and writes only the subscribers who have calls in it.
+
+    Rows and sums are stored in the order of a hash bucket of the subscriber, so a small delivery also reads little.
+    """
+
+    def read(self) -> DataFrame:
+        """The latest update of every subscriber."""
+        versions = self.versions()
+        updates = self._updates(versions)
+        return (self._latest(updates) if len(versions) > 1 else updates).select(self.schema.names)
 
     def upsert(self, revision: Revision, changed: DataFrame) -> None:
-        """Commit the table with the ``changed`` rows inserted, or put in place of the same subscribers' old ones."""
-        if revision.earlier:
-            both = changed.alias("new").join(self.read().alias("old"), "subscriber_id", "full")
-            values = (f"{self._merged(name)} AS {name}" for name in self.schema.names[1:])
-            changed = both.selectExpr("subscriber_id", *values)
-        revision.commit(changed)
+        """Commit the ``changed`` rows, which from now on stand in place of the same subscribers' older ones."""
+        updates = changed.selectExpr(*self.schema.names, _IN_BUCKET, f"{len(revision.earlier)} AS position")
+        revision.accumulate("updates", updates, self._latest)
+        revision.commit()
+
+    def replacements(self, delivery: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest delivery, or one since the last compaction, replaced, and those that it wrote."""
+        versions = self.versions()
+        position = versions.index(self.version_of(delivery))
+        updates = self._updates(versions[: position + 1])
+        new, older = updates.where(f"position = {position}"), updates.where(f"position < {position}")
+        return self._latest(self._of_active(older, new)) if position else new.limit(0), new
+
+    def _updates(self, versions: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in (BUCKET, "position"))])
+        return self.parts("updates", schema, versions)
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        values = (f"{self._merged(name)} AS {name}" for name in self.schema.names[1:])
+        return grouped(updates, ["subscriber_id", BUCKET], *values, "max(position) AS position")
 
     def _merged(self, column: str) -> str:
-        return f"if(new.subscriber_id IS NULL, old.{column}, new.{column})"
+        return f"max_by({column}, position)"
 
-    @staticmethod
-    def _totals_of_active(revision: Revision, name: str, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _totals_of_active(self, revision: Revision, name: str, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store a delivery's sums, and return the all-time sums of the subscribers who appear in it."""
-        new, parts = revision.accumulate(name, sums, keys)
-        if not revision.earlier:
-            return new
-        return add_up(lookup(parts, new.select("subscriber_id").distinct(), ["subscriber_id"], "left_semi"), keys)
+        add = partial(add_up, keys=[*keys, BUCKET])
+        new, parts = revision.accumulate(name, sums.selectExpr("*", _IN_BUCKET), add)
+        return add(self._of_active(parts, new)) if revision.earlier else new
+
+    @staticmethod
+    def _of_active(stored: DataFrame, active: DataFrame) -> DataFrame:
+        """The stored rows of the ``active`` subscribers. Naming their buckets only pays while most can be skipped."""
+        buckets = active.selectExpr(f"collect_set({BUCKET})").first()[0]
+        if len(buckets) <= SUBSCRIBER_BUCKETS // 4:
+            stored = stored.where(f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        return lookup(stored, active.select("subscriber_id").distinct(), ["subscriber_id"], "left_semi")
 
 
 class HomeTable(SubscriberTable):
@@ -107,19 +182,14 @@ class FeatureTable(SubscriberTable):
     def apply(self, delivery: int, calls: DataFrame) -> None:
         """Add the calls to the totals per tower and per contact, and refresh their subscribers."""
         if revision := self.begin(delivery):
-            calls = identified(calls)
-            visits, contacts = concurrently(
-                self.spark,
-                lambda: self._totals_of_active(revision, "visits", subscribers.visit_totals(calls), VISIT_KEYS),
-                lambda: self._totals_of_active(revision, "contacts", subscribers.contact_totals(calls), CONTACT_KEYS),
-            )
-            features = subscribers.features_from_totals(visits, contacts, self.positions)
+            totals = self._totals_of_active(revision, "totals", subscribers.call_totals(identified(calls)), TOTAL_KEYS)
+            features = subscribers.features_from_totals(totals, self.positions)
             stamped = features.selectExpr("*", f"{delivery} AS first_delivery", f"{delivery} AS last_delivery")
             self.upsert(revision, stamped)
 
     def _merged(self, column: str) -> str:
-        extreme = {"first_delivery": "least", "last_delivery": "greatest"}.get(column)
-        return f"{extreme}(old.{column}, new.{column})" if extreme else super()._merged(column)
+        extreme = {"first_delivery": "min", "last_delivery": "max"}.get(column)
+        return f"{extreme}({column})" if extreme else super()._merged(column)
 
 
 class ZoneTable(RevisedTable):
@@ -132,10 +202,17 @@ class ZoneTable(RevisedTable):
         self.features, self.overlaps, self.zone_areas = features, overlaps, zone_areas
 
     def apply(self, delivery: int, calls: DataFrame) -> None:
-        """Refresh the subscribers, then the zones. After a stop between the two, a rerun does the second only."""
+        """Refresh the subscribers, then the zones. After a stop between the two, a rerun does the second only.
+
+        Each tower keeps the sums of its residents' features, as decimals so that taking a row back leaves no trace.
+        """
         self.features.apply(delivery, calls)
         if revision := self.begin(delivery):
-            profile = towers.tower_profile(self.features.read())
+            old, new = self.features.replacements(delivery)
+            add = partial(add_up, keys=["home_tower_id"])
+            _, parts = revision.accumulate("towers", add(stacked([_signed(old, "-"), _signed(new, "+")])), add)
+            means = (f"double({name}) / residents AS {name}" for name in MOBILE_FEATURES)
+            profile = add(parts).where("residents > 0").selectExpr("home_tower_id", *means)
             revision.commit(areal.zone_features(profile, self.overlaps, self.zone_areas))
 
 
@@ -204,6 +281,11 @@ def read_positions(spark: SparkSession, tower_locations: str) -> DataFrame:
     return towers.tower_positions(read_input(spark, tower_locations, schemas.TOWER_LOCATIONS))
 
 
+def _signed(features: DataFrame, sign: str) -> DataFrame:
+    values = (f"CAST({sign}{name} AS DECIMAL(38, 14)) AS {name}" for name in MOBILE_FEATURES)
+    return features.where("home_tower_id IS NOT NULL").selectExpr("home_tower_id", f"{sign}1L AS residents", *values)
+
+
 def _read_calls(spark: SparkSession, voice_records: str, cell_map: str, period: Period) -> DataFrame:
-    records = read_input(spark, voice_records, schemas.CALL_RECORDS)
+    records = read_input(spark, voice_records, schemas.CALL_RECORDS, period)
     return prepare_calls(records, read_input(spark, cell_map, schemas.CELL_MAP), period)

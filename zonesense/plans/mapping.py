@@ -75,7 +75,8 @@ def zone_features_from_coordinates(
     """
     period = Period(start, end)
     files.require_absent(spark, output)
-    records, layer = read_input(spark, voice_records, schemas.CALL_RECORDS), read_zone_layer(spark, zone_polygons)
+    records = read_input(spark, voice_records, schemas.CALL_RECORDS, period)
+    layer = read_zone_layer(spark, zone_polygons)
     cells = materialize(grids.grid_cells(read_input(spark, cell_sites, schemas.CELL_SITES), grid))
     towers, zones = grids.grid_towers(cells, grid), measures.usable_zones(layer)
     calls = prepare_calls(records, _as_cell_map(cells), period)

@@ -6,6 +6,7 @@ Dates are ``yyyyMMdd``, and the end day is excluded. Inputs may be Parquet or CS
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,20 @@ from pyspark.sql.types import StructType
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import stacked
-from zonesense.columns import TARGET
+from zonesense.columns import TARGET, ZoneColumns
 from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.neighbours import queen_neighbours
 from zonesense.models import diagnostics
 from zonesense.models.indices import BLOCKS, Index, index_blocks, stack_scores
 from zonesense.models.prediction import IS_FITTED, map_estimates, unindexed_zone_estimates
-from zonesense.models.predictors import (
-    PREDICTORS,
-    SPLIT_SEED,
-    TRAIN_SHARE,
-    attach_target,
-    predictor_table,
-    stratified_split,
-)
+from zonesense.models.predictors import SPLIT_SEED, TRAIN_SHARE, attach_target, predictor_table, stratified_split
 from zonesense.models.preprocessing import Preprocessing, complete_cases
 from zonesense.models.regression import KINDS, Model, Regression
 from zonesense.operators import areal, calls, subscribers, towers
 from zonesense.period import Period
 from zonesense.plans.ingest import read_zone_layer
 from zonesense.sources import files, schemas
-from zonesense.sources.tables import read_input, read_parquet, read_typed_csv, write_csv, write_parquet
+from zonesense.sources.tables import column_names, read_input, read_parquet, read_typed_csv, write_csv, write_parquet
 
 # Names of the outputs that live under an output root, where the period is appended to them.
 CALLS, USAGE, MOBILITY, SOCIAL = "filtered_data", "usage_features", "mobility_features", "social_features"
@@ -53,7 +47,7 @@ def prepare_calls(
 ) -> DataFrame:
     """Store the period's calls, seen from the subscriber and tagged with the serving tower."""
     output = period_folder(output_root, CALLS, start, end)
-    records = read_input(spark, voice_records, schemas.CALL_RECORDS)
+    records = read_input(spark, voice_records, schemas.CALL_RECORDS, Period(start, end))
     cells = read_input(spark, cell_map, schemas.CELL_MAP)
     return write_parquet(calls.prepare_calls(records, cells, Period(start, end)), output)
 
@@ -98,15 +92,22 @@ def zone_features(
 
 
 def zone_indices(
-    spark: SparkSession, census_features: str, mobile_features: str, satellite_features: str, output: str
+    spark: SparkSession,
+    census_features: str,
+    mobile_features: str,
+    satellite_features: str,
+    output: str,
+    columns: ZoneColumns = ZoneColumns(),
 ) -> DataFrame:
     """Store the census, mobile, satellite and combined index of each zone, as the CSV folders ``pca_<block>``."""
     files.require_absent(spark, output)
-    census = read_input(spark, census_features, schemas.CENSUS)
+    census = read_census(spark, census_features, columns)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
-    satellite = read_input(spark, satellite_features, schemas.SATELLITE)
+    satellite = read_satellite(spark, satellite_features, columns)
 
     def store(name: str, block: DataFrame) -> None:
+        # Each block is read for the fit and for the scores, and only this one has a join behind it.
+        block = materialize(block) if name == "mobile_satellite" else block
         index = Index.fit(block)
         index.save(spark, f"{output}/pca_{name}.json")
         write_csv(index.score(block), f"{output}/pca_{name}")
@@ -116,6 +117,20 @@ def zone_indices(
     return read_zone_indices(spark, output)
 
 
+def read_census(spark: SparkSession, path: str, columns: ZoneColumns) -> DataFrame:
+    """The declared census counts. It warns of further answers in their categories, which the index would miss."""
+    categories = tuple(name.removesuffix("total") for name in columns.census_columns if name.endswith("_total"))
+    answers = [name for name in column_names(spark, path) if name.startswith(categories)]
+    if undeclared := [name for name in answers if name not in columns.census_columns]:
+        warnings.warn(f"{path} has undeclared census answers: {', '.join(undeclared)}", stacklevel=2)
+    return read_input(spark, path, schemas.count_table(*columns.census_columns))
+
+
+def read_satellite(spark: SparkSession, path: str, columns: ZoneColumns) -> DataFrame:
+    """The declared satellite features."""
+    return read_input(spark, path, schemas.zone_table(*columns.satellite_columns))
+
+
 def read_zone_indices(spark: SparkSession, folder: str) -> DataFrame:
     """``(block, gnd_id, pc_1)`` from the output of ``zone_indices``."""
     files.require_finished(spark, folder)
@@ -130,15 +145,16 @@ def prepare_model_data(
     output: str,
     train_share: float = TRAIN_SHARE,
     seed: int = SPLIT_SEED,
+    columns: ZoneColumns = ZoneColumns(),
 ) -> DataFrame:
     """Store the ``train`` and ``test`` zones with their standardised kept predictors and the target."""
     files.require_absent(spark, output)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
-    satellite = read_input(spark, satellite_features, schemas.SATELLITE)
-    predictors = predictor_table(mobile, satellite)
+    satellite = read_satellite(spark, satellite_features, columns)
+    predictors = predictor_table(mobile, satellite, columns)
     zones = attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX))
     zones = materialize(zones.join(stratified_split(predictors, train_share, seed), "gnd_id"))
-    preprocessing = Preprocessing.fit(zones.where("is_train"), PREDICTORS)
+    preprocessing = Preprocessing.fit(zones.where("is_train"), predictors.columns[1:])
     preprocessing.save(spark, f"{output}/{PREPROCESSING_FILE}")
     concurrently(
         spark,
@@ -187,7 +203,7 @@ def publish_estimates(
         "breusch_pagan": lambda: diagnostics.breusch_pagan(regression, selected),
         "lm_tests": lambda: diagnostics.lm_tests(regression),
         "lr_tests": lambda: diagnostics.lr_tests(spark, selected, nested),
-        "coefficients": lambda: diagnostics.coefficient_table(spark, selected),
+        "coefficients": lambda: diagnostics.coefficient_table(spark, regression.with_lambda_error(selected)),
     }
     concurrently(spark, *(lambda name=name: write_csv(tables[name](), f"{output}/{name}") for name in tables))
     save_model(spark, output, preprocessing, selected)
@@ -214,11 +230,12 @@ def score_zones(
     census_index: str,
     zone_polygons: str,
     output: str,
+    columns: ZoneColumns = ZoneColumns(),
 ) -> DataFrame:
     """Store a saved model's estimates for the zones that have predictors but no census index, as CSV."""
     files.require_absent(spark, output)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
-    predictors = predictor_table(mobile, read_input(spark, satellite_features, schemas.SATELLITE))
+    predictors = predictor_table(mobile, read_satellite(spark, satellite_features, columns), columns)
     zones = materialize(attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX)))
     return write_csv(apply_saved_model(model, zones, queen_neighbours(read_zone_layer(spark, zone_polygons))), output)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import small_table, stacked
+from zonesense.columns import ZoneColumns
 from zonesense.operators.calls import calls_by_period
 from zonesense.operators.subscribers import subscriber_features
 from zonesense.operators.towers import tower_positions, tower_profile
@@ -46,9 +47,13 @@ class Inputs(NamedTuple):
     satellite_features: str
     zone_polygons: str
 
-    def check(self, spark: SparkSession) -> None:
+    def check(self, spark: SparkSession, columns: ZoneColumns) -> None:
         """Fail if a table is absent or lacks a required column."""
-        required = {**schemas.INPUT_TABLES, "voice_records": schemas.CALL_RECORDS}
+        required = schemas.INPUT_TABLES | {
+            "voice_records": schemas.CALL_RECORDS,
+            "census_features": schemas.count_table(*columns.census_columns),
+            "satellite_features": schemas.zone_table(*columns.satellite_columns),
+        }
         tables = {name: path for name, path in self._asdict().items() if name != "zone_polygons"}
         concurrently(
             spark,
@@ -57,18 +62,22 @@ class Inputs(NamedTuple):
         )
 
 
-def run_all_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: str, end: str) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, inputs: Inputs, output_root: str, start: str, end: str, columns: ZoneColumns = ZoneColumns()
+) -> DataFrame:
     """Run all nine jobs for a period, keeping whatever an earlier attempt finished.
 
     Dates and input columns are checked before anything is written. The result lists each stage, whether its output was
     ``reused``, and the number of rows in it.
     """
-    plan = plan_stages(spark, inputs, output_root, start, end)
-    inputs.check(spark)
+    plan = plan_stages(spark, inputs, output_root, start, end, columns)
+    inputs.check(spark, columns)
     return run_stages(spark, plan)
 
 
-def plan_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: str, end: str) -> list[Stage]:
+def plan_stages(
+    spark: SparkSession, inputs: Inputs, output_root: str, start: str, end: str, columns: ZoneColumns = ZoneColumns()
+) -> list[Stage]:
     """The nine jobs in order, each wired to the outputs of those before it."""
     folder = partial(stages.period_folder, output_root, start=start, end=end)
 
@@ -76,9 +85,9 @@ def plan_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: st
         run = partial(job, spark, *paths, output_root, start, end)
         return Stage(job.__name__, folder(name), run, partial(read_input, schema=schema))
 
-    def by_path(job: Callable, read: Callable[[SparkSession, str], DataFrame], *paths: str) -> Stage:
+    def by_path(job: Callable, read: Callable, *paths: str, **options: ZoneColumns) -> Stage:
         output = folder(job.__name__)
-        return Stage(job.__name__, output, partial(job, spark, *paths, output), read)
+        return Stage(job.__name__, output, partial(job, spark, *paths, output, **options), read)
 
     profile = folder(stages.TOWER_PROFILE)
     predictors = folder("zone_features"), inputs.satellite_features
@@ -91,8 +100,8 @@ def plan_stages(spark: SparkSession, inputs: Inputs, output_root: str, start: st
         in_root(stages.social_features, stages.SOCIAL, schemas.SOCIAL),
         in_root(stages.tower_features, stages.TOWER_PROFILE, schemas.TOWER_PROFILE),
         by_path(stages.zone_features, read_zones, profile, inputs.intersection_areas, inputs.gnd_areas),
-        by_path(stages.zone_indices, stages.read_zone_indices, inputs.census_features, *predictors),
-        by_path(stages.prepare_model_data, stages.read_model_data, *predictors, census_index),
+        by_path(stages.zone_indices, stages.read_zone_indices, inputs.census_features, *predictors, columns=columns),
+        by_path(stages.prepare_model_data, stages.read_model_data, *predictors, census_index, columns=columns),
         by_path(stages.estimate_zones, stages.read_estimates, model_data, inputs.zone_polygons),
     ]
 
@@ -122,35 +131,32 @@ def backfill_tower_features(
 ) -> DataFrame:
     """Store the tower profile, with ``resident_count``, of every period that has no finished one yet.
 
-    The missing periods are computed together, so their number does not multiply the scans of the records.
+    The missing periods are computed together, so their number does not multiply the scans of the records. Where
+    ``tower_features`` has already stored a period's profile, which has no counts, the counted one goes beside it.
     """
     if not periods:
         raise ValueError("a backfill needs at least one period")
-    folders = {
-        period: stages.period_folder(output_root, stages.TOWER_PROFILE, period.start, period.end) for period in periods
-    }
+    folders = {period: _backfill_folder(spark, output_root, period) for period in periods}
     missing = [period for period, folder in folders.items() if not files.is_finished(spark, folder)]
-    stored = {}
     if missing:
-        records = read_input(spark, voice_records, schemas.CALL_RECORDS)
+        span = Period(min(period.start for period in missing), max(period.end for period in missing))
+        records = read_input(spark, voice_records, schemas.CALL_RECORDS, span)
         calls = calls_by_period(records, read_input(spark, cell_map, schemas.CELL_MAP), missing)
         positions = tower_positions(read_input(spark, tower_locations, schemas.TOWER_LOCATIONS))
         profiles = materialize(tower_profile(subscriber_features(calls, positions, ["period_no"]), ["period_no"]))
 
         def store(period_no: int, period: Period) -> None:
             files.set_aside(spark, folders[period])
-            stored[period] = write_csv(profiles.where(f"period_no = {period_no}").drop("period_no"), folders[period])
+            write_csv(profiles.where(f"period_no = {period_no}").drop("period_no"), folders[period])
 
         concurrently(spark, *(partial(store, *entry) for entry in enumerate(missing)))
     return stacked(
-        (stored.get(period) or _read_profile(spark, folder)).selectExpr(f"{period.start} AS period_start", "*")
+        read_typed_csv(spark, folder, schemas.COUNTED_TOWER_PROFILE).selectExpr(f"{period.start} AS period_start", "*")
         for period, folder in folders.items()
     )
 
 
-def _read_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored profile. One that the single-period job wrote has no resident counts."""
-    if "resident_count" in spark.read.csv(folder, header=True).columns:
-        return read_typed_csv(spark, folder, schemas.COUNTED_TOWER_PROFILE)
-    profile = read_typed_csv(spark, folder, schemas.TOWER_PROFILE).selectExpr("*", "bigint(NULL) AS resident_count")
-    return profile.select(schemas.COUNTED_TOWER_PROFILE.names)
+def _backfill_folder(spark: SparkSession, output_root: str, period: Period) -> str:
+    folder = stages.period_folder(output_root, stages.TOWER_PROFILE, period.start, period.end)
+    uncounted = files.is_finished(spark, folder) and "resident_count" not in spark.read.csv(folder, header=True).columns
+    return f"{folder}_counted" if uncounted else folder

@@ -6,11 +6,11 @@ leaves the table as it was, and running the delivery again completes it. One job
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from zonesense.cluster.checkpoints import materialize
@@ -19,40 +19,64 @@ from zonesense.sources import files
 from zonesense.sources.tables import write_parquet
 
 COMPACT_EVERY = 16
+# The column, if a table of parts has it, by which each file is sorted so that readers can skip most of its pages.
+BUCKET = "bucket"
 
 
 class AppendedTable:
-    """A table that only gains rows. Each delivery is the partition ``delivery=<number>``."""
+    """A table that only gains rows. Each delivery is the partition ``delivery=<number>``, divided by ``day`` if given.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        self.spark, self.folder, self.schema, self.partition_by = spark, folder, schema, partition_by
+    A delivery commits by writing the next manifest, which lists all deliveries so far and their days. So a reader
+    opens one small file, however long the history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, day: str | None = None) -> None:
+        self.spark, self.folder, self.schema, self.day = spark, folder, schema, day
 
     def has(self, delivery: int) -> bool:
         """Whether the delivery is in the table."""
-        return files.is_finished(self.spark, self._path(delivery))
+        return str(delivery) in self._manifest()
+
+    def is_empty(self) -> bool:
+        """Whether no delivery has been committed."""
+        return not self._manifest()
 
     def append(self, delivery: int, rows: DataFrame) -> bool:
         """Add a delivery's rows. Returns False, and computes nothing, if the delivery is already in."""
-        if self.has(delivery):
+        manifest, path = self._manifest(), f"{self.folder}/delivery={delivery}"
+        if str(delivery) in manifest:
             return False
-        files.set_aside(self.spark, self._path(delivery))
-        write_parquet(rows.select(self.schema.names), self._path(delivery), self.partition_by)
+        files.set_aside(self.spark, path)
+        write_parquet(rows.select(self.schema.names), path, [self.day] if self.day else [])
+        manifest[str(delivery)] = files.names_in(self.spark, path) if self.day else [""]
+        files.write_json(self.spark, self._manifest_path(len(manifest)), manifest)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all committed deliveries, with their ``delivery``."""
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of all committed deliveries with their ``delivery``, or only those of some ``days``."""
         schema = StructType([*self.schema, StructField("delivery", IntegerType())])
-        folders = self._current_folders()
-        if not folders:
+        wanted = None if days is None else {f"{self.day}={day}" for day in days}
+        parts = [(delivery, day) for delivery, day in self._current_parts() if wanted is None or day in wanted]
+        if not parts:
             return small_table(self.spark, [], schema.toDDL())
+        folders = [f"{self.folder}/delivery={delivery}/{day}" for delivery, day in parts]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).select(schema.names)
 
-    def _current_folders(self) -> list[str]:
-        numbers = sorted(int(name.removeprefix("delivery=")) for name in files.names_in(self.spark, self.folder))
-        return [self._path(delivery) for delivery in numbers if self.has(delivery)]
+    def _current_parts(self) -> list[tuple[int, str]]:
+        return sorted((int(delivery), day) for delivery, days in self._manifest().items() for day in days)
 
-    def _path(self, delivery: int) -> str:
-        return f"{self.folder}/delivery={delivery}"
+    def _manifest(self) -> dict[str, list[str]]:
+        def absent(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
+        return files.read_json(self.spark, self._manifest_path(latest)) if latest else {}
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder}/_manifests/{number:08d}.json"
 
 
 class DailySums(AppendedTable):
@@ -62,26 +86,23 @@ class DailySums(AppendedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], day: str) -> None:
-        super().__init__(spark, folder, schema, partition_by=[day])
-        self.keys, self.day = keys, day
+        super().__init__(spark, folder, schema, day)
+        self.keys = keys
 
     def add(self, delivery: int, sums: DataFrame) -> None:
         """Add a delivery's sums to those that are there, unless that has been done."""
-        if not self.has(delivery) and self._current_folders():
+        if not self.has(delivery) and not self.is_empty():
             sums = materialize(sums)
-            days = sums.selectExpr(f"collect_set({self.day})").first()[0]
-            earlier = self.read().where(F.col(self.day).isin(days)).drop("delivery")
+            earlier = self.read(sums.selectExpr(f"collect_set({self.day})").first()[0]).drop("delivery")
             sums = add_up(stacked([sums, earlier]), [*self.keys, self.day])
         self.append(delivery, sums)
 
-    def _current_folders(self) -> list[str]:
-        deliveries = super()._current_folders()
-        latest = {day: f"{folder}/{day}" for folder in deliveries for day in files.names_in(self.spark, folder)}
-        return list(latest.values())
+    def _current_parts(self) -> list[tuple[int, str]]:
+        return list({day: (delivery, day) for delivery, day in super()._current_parts()}.values())
 
 
 class RevisedTable:
-    """A table whose rows change. Each delivery publishes a whole new version, a plain Parquet folder."""
+    """A table whose rows change. Each delivery commits a version: whole rows, or parts to add to the earlier ones."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark, self.folder, self.schema = spark, folder, schema
@@ -101,6 +122,16 @@ class RevisedTable:
             return small_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows/{versions[-1]}")
 
+    def parts(self, name: str, schema: StructType, versions: Sequence[str]) -> DataFrame:
+        """What ``Revision.accumulate`` has kept under a name in these versions, the oldest ones combined."""
+        if not versions:
+            return small_table(self.spark, [], schema.toDDL())
+        compacted = _last_compaction(versions)
+        paths = [f"{self.folder}/{name}/{version}" for version in versions[compacted:]]
+        if compacted:
+            paths.append(f"{self.folder}/{name}_before/{versions[compacted]}")
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def begin(self, delivery: int) -> Revision | None:
         """Start the next version, or return ``None`` if the delivery has been applied already."""
         if self.version_of(delivery):
@@ -111,7 +142,7 @@ class RevisedTable:
     def superseded(self) -> list[str]:
         """The folders that no later delivery needs, for a retention job to clear once their readers are done.
 
-        These are the earlier versions of the rows, and the sums that a compaction has absorbed.
+        These are the earlier versions of the rows, and the parts that a compaction has absorbed.
         """
         versions, names = self.versions(), files.names_in(self.spark, self.folder)
         absorbed = versions[: _last_compaction(versions)]
@@ -138,32 +169,28 @@ class Revision:
         """Keep a table with this version and return it as stored."""
         path = f"{self.table.folder}/{name}/{self.version}"
         files.set_aside(self.table.spark, path)
-        return write_parquet(rows, path)
+        return write_parquet(rows, path, indexed_by=BUCKET if BUCKET in rows.columns else None)
 
-    def accumulate(self, name: str, sums: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Keep this delivery's ``sums``. Returns them, and the parts that ``add_up`` to the sums of all deliveries.
+    def accumulate(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Keep this delivery's ``rows``. Returns them, and the parts that ``combine`` to the result of all deliveries.
 
-        A delivery writes its own sums only. Every ``COMPACT_EVERY`` deliveries the earlier parts are added up into
+        A delivery writes its own rows only. Every ``COMPACT_EVERY`` deliveries the earlier parts are combined into
         one, so reading them costs about as much as there are keys, however long the history.
         """
-        new = self.store(name, sums)
+        new = self.store(name, rows)
         position = len(self.earlier)
         if position and position % COMPACT_EVERY == 0:
-            self.store(f"{name}_before", add_up(self._parts(name, new.schema, self.earlier), keys))
-        return new, self._parts(name, new.schema, [*self.earlier, self.version])
+            self.store(f"{name}_before", combine(self.table.parts(name, new.schema, self.earlier)))
+        return new, self.table.parts(name, new.schema, [*self.earlier, self.version])
 
-    def commit(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the table's content."""
-        self.store("rows", rows.select(self.table.schema.names))
+    def commit(self, rows: DataFrame | None = None) -> None:
+        """Make the version count, with ``rows`` as the table's whole content if it is not read from parts."""
+        if rows is not None:
+            self.store("rows", rows.select(self.table.schema.names))
         files.touch(self.table.spark, f"{self.table.folder}/commits/{self.version}")
 
-    def _parts(self, name: str, schema: StructType, versions: list[str]) -> DataFrame:
-        compacted = _last_compaction(versions)
-        paths = [f"{self.table.folder}/{name}/{version}" for version in versions[compacted:]]
-        if compacted:
-            paths.append(f"{self.table.folder}/{name}_before/{versions[compacted]}")
-        return self.table.spark.read.schema(schema).parquet(*paths)
-
 
 def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed."""

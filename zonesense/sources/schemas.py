@@ -38,6 +38,11 @@ def zone_table(*columns: str) -> StructType:
     return _table(gnd_id=_LONG, **dict.fromkeys(columns, _DOUBLE))
 
 
+def count_table(*columns: str) -> StructType:
+    """One row of counts per zone."""
+    return _table(gnd_id=_LONG, **dict.fromkeys(columns, _LONG))
+
+
 def _per_subscriber(features: Iterable[str]) -> dict[str, DataType]:
     return {name: _LONG if name.endswith("_count") else _DOUBLE for name in features}
 
@@ -54,7 +59,7 @@ CELL_SITES = _table(cellid=_TEXT, latitude=_DOUBLE, longitude=_DOUBLE)
 OVERLAPS = _table(gnd_id=_LONG, tower_id=_TEXT, intersection_area=_DOUBLE)
 ZONE_AREAS = zone_table("gnd_area")
 ZONE_POLYGONS = _table(code_7=_LONG, geometry=ArrayType(ArrayType(_RING)))
-CENSUS = _table(gnd_id=_LONG, **dict.fromkeys(CENSUS_COUNTS, _LONG))
+CENSUS = count_table(*CENSUS_COUNTS)
 SATELLITE = zone_table(*SATELLITE_FEATURES)
 
 INPUT_TABLES = {

@@ -18,10 +18,16 @@ from pyspark.sql.types import (
 )
 
 from zonesense.cluster.frames import require_columns
+from zonesense.columns import plain_name
 from zonesense.functions.numeric import finite
+from zonesense.period import Period
 from zonesense.sources import files
 
 MISSING = "NA"
+INDEXED_PAGE_ROWS = 1_000
+# Session settings, both off by default: CSV values may hold line breaks, and folders of parts may lack their marker.
+LINE_BREAKS_SETTING = "spark.zonesense.input.lineBreaks"
+UNMARKED_SETTING = "spark.zonesense.input.acceptUnmarked"
 
 # Header names at the source that are not the names used here.
 _HEADER_ALIASES = {"1k_cell": "cell_1k", "pc1": "pc_1"}
@@ -33,20 +39,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = False) -> DataFrame:
     """The named columns of a CSV as text, whatever their order and case and whatever else it holds.
 
     Several tasks can share a file only if its values hold no ``line_breaks``.
     """
+    whole_files = line_breaks or _is_on(spark, LINE_BREAKS_SETTING)
     # With a null marker that never occurs, an empty field is null while a quoted empty one stays an empty id.
-    table = spark.read.csv(path, nullValue="\0", multiLine=line_breaks, enforceSchema=False, **_CSV_DIALECT)
-    names = [_HEADER_ALIASES.get(title.lower(), title.lower()) for title in table.columns]
-    require_columns(names, columns, path)
-    return table.toDF(*names).select(*columns)
+    table = spark.read.csv(path, nullValue="\0", multiLine=whole_files, enforceSchema=False, **_CSV_DIALECT)
+    return _by_plain_names(table, columns, path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A CSV with ``NA`` for missing numbers. The scan fails on a header or a value that does not fit the schema."""
+    """A folder from ``write_csv``. The scan fails on a header or a value that does not fit the schema.
+
+    Text ids may hold line breaks, so where there are any, each part is read by one task, as it was written by one.
+    """
     ids = [name for name in _columns_of(schema, StringType) if name.lower().endswith("_id")]
     table = spark.read.csv(
         path, schema, nullValue=MISSING, enforceSchema=False, mode="FAILFAST", multiLine=bool(ids), **_CSV_DIALECT
@@ -55,25 +63,39 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return table.fillna(MISSING, ids) if ids else table
 
 
-def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A job's input in Parquet or CSV, checked at once for the declared columns.
+def read_input(spark: SparkSession, path: str, schema: StructType, period: Period | None = None) -> DataFrame:
+    """A job's input in Parquet or CSV, checked at once for the declared columns and for being written to the end.
 
     Other columns are ignored. Numeric ids, and call times stored as numbers or timestamps, become the declared text.
+    A filter on that text cannot reach the files, so a ``period`` lets the scan skip those outside it.
     """
-    if files.exists(spark, f"{path}/_temporary"):
+    if _needs_marker(spark, path):
         files.require_finished(spark, path)
     if not _is_csv(spark, path):
-        return _read_parquet_by_name(spark, path, schema)
+        return _read_parquet_by_name(spark, path, schema, period)
     if _columns_of(schema, StringType) == schema.names:
         return read_text_csv(spark, path, schema.names)
     return _read_csv_by_name(spark, path, schema)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` in a new Parquet folder and return the stored table."""
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The plain names of all columns of a Parquet or CSV input."""
+    return _plain_names(spark.read.csv(path, **_CSV_DIALECT) if _is_csv(spark, path) else spark.read.parquet(path))
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), indexed_by: str | None = None
+) -> DataFrame:
+    """Store ``rows`` in a new Parquet folder and return the stored table.
+
+    Files are sorted by ``indexed_by`` and have short pages, so a filter on that column reads little of each.
+    """
     # Rebalancing gives each partition folder few files, and still splits one that is too large for a task.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    _new_output(arranged, path).parquet(path, partitionBy=list(partition_by))
+    writer = _new_output(arranged.sortWithinPartitions(indexed_by) if indexed_by else arranged, path)
+    if indexed_by:
+        writer = writer.option("parquet.page.row.count.limit", INDEXED_PAGE_ROWS)
+    writer.parquet(path, partitionBy=list(partition_by))
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -85,19 +107,40 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_typed_csv(rows.sparkSession, path, rows.schema)
 
 
-def _read_parquet_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    types = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
-    require_columns(types, schema.names, path)
-    in_file = StructType([StructField(name, types[name]) for name in schema.names])
-    table = read_parquet(spark, path, in_file)
-    return table if in_file == schema else _converted(table, schema)
+def _is_on(spark: SparkSession, setting: str) -> bool:
+    return spark.conf.get(setting, "false").lower() == "true"
+
+
+def _needs_marker(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of parts. Other tools' ``part-<n>.parquet`` files never come with a marker."""
+    if _is_on(spark, UNMARKED_SETTING) or not files.exists(spark, path) or files.is_finished(spark, path):
+        return False
+    return files.any_match(spark, f"{path}/{{_temporary,part-*-*,part-*.csv}}")
+
+
+def _plain_names(table: DataFrame) -> list[str]:
+    return [_HEADER_ALIASES.get(title.lower()) or plain_name(title) for title in table.columns]
+
+
+def _by_plain_names(table: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    require_columns(names := _plain_names(table), columns, path)
+    return table.toDF(*names).select(*columns)
+
+
+def _read_parquet_by_name(spark: SparkSession, path: str, schema: StructType, period: Period | None) -> DataFrame:
+    table = _by_plain_names(spark.read.parquet(path), schema.names, path)
+    if period and isinstance(kind := table.schema["call_time"].dataType, IntegralType):
+        table = table.where(period.may_hold_number())
+    elif period and isinstance(kind, TimestampType | TimestampNTZType):
+        table = table.where(period.holds_timestamp(kind.simpleString()))
+    return table if table.schema == schema else _converted(table, schema)
 
 
 def _read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if files.is_finished(spark, path) and spark.read.csv(path, **_CSV_DIALECT).columns == schema.names:
         return read_typed_csv(spark, path, schema)
     # Other tools write numbers that Spark's CSV parser rejects but a cast accepts, such as nan and the id 1e+09.
-    return _converted(read_text_csv(spark, path, schema.names, bool(_columns_of(schema, StringType))), schema)
+    return _converted(read_text_csv(spark, path, schema.names), schema)
 
 
 def _converted(table: DataFrame, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its tables and its progress under ``output`` and returns its main table.
 
 A job started again with the same ``output`` carries on without losing or doubling a record. None uses a watermark:
-records come up to days late and must still count. The period bounds the state of all but ``stream_first_deliveries``.
+records come up to days late and must still count. The period bounds their state.
 """
 
 from __future__ import annotations
@@ -17,7 +17,15 @@ from zonesense.functions.calltime import LATE_AFTER_HOURS, call_timestamp, is_la
 from zonesense.operators import subscribers
 from zonesense.operators.calls import IS_INCOMING, identified, prepare_calls
 from zonesense.period import Period
-from zonesense.plans.incremental import FeatureTable, HomeTable, SocialTable, SubscriberTable, ZoneTable, read_positions
+from zonesense.plans.incremental import (
+    DistinctRecordTable,
+    FeatureTable,
+    HomeTable,
+    SocialTable,
+    SubscriberTable,
+    ZoneTable,
+    read_positions,
+)
 from zonesense.sources import schemas
 from zonesense.sources.deliveries import AppendedTable, DailySums
 from zonesense.sources.tables import read_input, read_parquet
@@ -141,25 +149,12 @@ def stream_tower_traffic(
 def stream_first_deliveries(spark: SparkSession, landing: Landing, output: str) -> DataFrame:
     """Land each distinct record once, as it first arrived, however much later the operator sends it again.
 
-    The state store remembers every record and the batch that first brought it, so a batch costs one lookup per record
-    however large the table has grown. ``dropDuplicates`` would not do: within a batch it keeps any copy, not the first.
+    Each batch is compared with the stored records of the call dates that it touches, so the stream keeps no state.
+    Files may come in any order: an earlier copy that arrives late corrects the stored ``loaded_at``.
     """
-    table = AppendedTable(spark, f"{output}/records", schemas.LANDED_RECORDS)
-
-    def apply(batch: int, seen: DataFrame) -> None:
-        if not table.append(batch, seen.where("is_new")):
-            drain(seen)
-
-    # In a stream, current_timestamp is the batch's own time, and a replayed batch gets the same one again.
-    stamped = landing.records(spark).selectExpr("*", "current_timestamp() AS batch_time")
-    copies = grouped(
-        stamped,
-        schemas.CALL_RECORDS.names,
-        "min(loaded_at) AS loaded_at",
-        "min(batch_time) = max(batch_time) AS is_new",
-    )
-    landing.deliver(copies, apply, output)
-    return table.read().drop("delivery")
+    table = DistinctRecordTable(spark, output)
+    landing.deliver(landing.records(spark), table.apply, output)
+    return table.read()
 
 
 def _calls(spark: SparkSession, landing: Landing, cell_map: str, period: Period, keep: Sequence[str] = ()) -> DataFrame:
