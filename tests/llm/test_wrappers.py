@@ -19,6 +19,7 @@ from zonesense.llm.main_text import extract_main_text
 from zonesense.llm.tree_matching import match, outline
 from zonesense.llm.wrappers import extract_cohort
 
+FRAGMENTS = "< > </ <p> </p> <div> </div> <li> <td> <a ' = & # x <!-- <article> <h1> <header>".split()
 SITES = {
     "labelled": """<header><h1>The Site</h1></header><nav>{menu}</nav><div id="cookie-notice">We bake.</div>
         <main><article><header><h1>{title}</h1><span>5 min</span></header>{body}<div class="ad">{advert}</div>
@@ -48,7 +49,7 @@ def page(site: str, seed: int) -> tuple[str, str]:
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
         advert=prose(seed + 6000, 8),
         comment=prose(seed + 7000, 60),
-        comments="".join(f"<div class=k><b>reader {no}</b><p>{prose(9 * seed + no + 8000, 40)}</div>" for no in range(8)),
+        comments="".join(f"<div class=k><b>{no}</b><p>{prose(9 * seed + no + 8000, 40)}</div>" for no in range(8)),
     )
     return source, "\n\n".join(blocks)
 
@@ -85,19 +86,20 @@ def test_copies_and_versions_of_one_article_keep_it(box):
     [
         ("<p>a &amp;lt; b&#233;&#xE9;\t\n c&nbsp;</p><p> </p><p>d<br>e<b>f</b>g", "a &lt; béé c\n\nd efg"),
         ('<script>x = "<p>no</p>"</script><STYLE>p {}</STYLE><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
-        ("<article>one<ul><li>two<li><a href=x>three</a></ul><pre>four\n five</pre>", "one\n\ntwo\n\nthree\n\nfour five"),
+        ("<article>one<ul><li>two<li><a href=x>three</a></ul><pre>4\n 5</pre>", "one\n\ntwo\n\nthree\n\n4 5"),
         ("<p>shown<span hidden>not</span> <select><option>no</select>too<p style='display: none'>no", "shown too"),
         ("<p>cut off <a href='never", "cut off"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
+        ('<body class="has-sidebar"><h2 id="social-life">On us</h2><p>and more', "On us\n\nand more"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_as_a_browser_would(source, text):
     assert extract_cohort([source]) == [text]
 
 
-@given(st.lists(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <td> <a ' = & # x <!-- <article>".split()))))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS))))
 @settings(deadline=None)
 def test_any_string_is_a_page(parts):
     assert len(extract_cohort(["".join(own) for own in parts])) == len(parts)

@@ -20,6 +20,8 @@ _BLOCKS = HEADINGS | frozenset(
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 # Inline elements whose text belongs to a control or a drawing.
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
+# Inline elements whose labels are believed. Those of ``body`` or an unknown element may describe the whole page.
+_PHRASES = frozenset("a b em font i ins small span strong sup time".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag closes the first of these open elements, unless one of the second kind lies between.
 _IMPLIED_ENDS = {
@@ -104,7 +106,7 @@ class _Builder:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self._open_block(tag, *_describe(attributes))
+            self._open_block(tag, *_describe(tag, attributes))
         elif tag == "hr":
             self.end_block()
         elif tag == "br":
@@ -113,7 +115,7 @@ class _Builder:
             self._in_link |= tag == "a" and "href" in attributes.lower()
             if self._muting_count:
                 self._muting_count += tag == self._muting_tag
-            elif tag in _CONTROLS or _describe(attributes)[1] and self.path[-1].tag != "pre":
+            elif tag in _CONTROLS or tag in _PHRASES and _describe(tag, attributes)[1] and self.path[-1].tag != "pre":
                 self._muting_tag, self._muting_count, self._muting_depth = tag, 1, len(self.path)
 
     def close(self, tag: str) -> None:
@@ -148,11 +150,14 @@ class _Builder:
             self._muting_count = 0
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's class or id without serial numbers, and whether its labels or its hiding mark it as furniture."""
     if not attributes:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS:
+        # A heading's id is an anchor made from its own words.
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())

@@ -152,7 +152,7 @@ def _text_size(node: Node) -> int:
 
 def _strip_furniture(node: Node, page_size: int, in_article: bool) -> None:
     """Remove what the markup labels as furniture. Of a header, only an article's own headings stay."""
-    kept = []
+    kept, in_article = [], in_article or node.tag != "body" and any(child.tag == "p" for child in node.children)
     for child in node.children:
         if child.tag == "header" or child.tag not in PROSE and "header" in child.name.split():
             if not _wraps_article(child, page_size):
@@ -167,4 +167,4 @@ def _strip_furniture(node: Node, page_size: int, in_article: bool) -> None:
 def _wraps_article(node: Node, page_size: int) -> bool:
     """Layout boxes have names like ``with-sidebar``, and some sites put the whole page into a form."""
     tags = {below.tag for below in node.walk()}
-    return "main" in tags or "h1" in tags and "p" in tags and 2 * _text_size(node) > page_size
+    return "main" in tags or {"h1", "p"} <= tags and ("article" in tags or 2 * _text_size(node) > page_size)
