@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +67,10 @@ def given_texts(name: str) -> dict[int, str]:
 def given_labels(name: str, column: str) -> dict[int, int]:
     table = pq.read_table(f"{data_folder(name)}/labels.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table[column].to_pylist()))
+
+
+def defined(statement: str, name: str) -> pa.Table:
+    """What a SQL definition gives on one folder's documents."""
+    connection = duckdb.connect()
+    connection.register("documents", pq.read_table(f"{data_folder(name)}/documents.parquet"))
+    return pa.table(connection.sql(statement))

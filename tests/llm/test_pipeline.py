@@ -36,7 +36,8 @@ def test_planted_faults_go_at_their_own_stage(spark, tmp_path):
         -7: "too short",
     }
     given = read_table(spark, folder, "documents")
-    docs = given.union(frame(spark, [(key, text, "en", "src1", len(text)) for key, text in planted.items()], given.schema))
+    rows = [(key, text, "en", "src1", len(text)) for key, text in planted.items()]
+    docs = given.union(frame(spark, rows, given.schema))
     good, distinct, cut, mixed, pieces = stage_results(spark, docs, folder, tmp_path)
 
     assert {row.doc_id for row in good if row.doc_id < 0} == {-1, -2, -3, -4, -5}

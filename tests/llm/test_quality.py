@@ -36,7 +36,8 @@ def test_a_stratum_whose_good_texts_look_bad_is_protected(spark):
     cutoffs = calibrate(measured, docs.where("doc_id < 4500"))
     assert {row.stratum: row.rung > 0 for row in cutoffs.strata.collect()} == {"markup": False, "prose": True}
     unseen = judge(measured, cutoffs).join(docs, "doc_id").where("doc_id >= 4500")
-    kept = by_key(unseen.selectExpr("left(lang, 4) AS kind", "quality", "int(kept)").groupBy("kind", "quality").avg("kept"), 2)
+    kinds = unseen.selectExpr("left(lang, 4) AS kind", "quality", "int(kept)")
+    kept = by_key(kinds.groupBy("kind", "quality").avg("kept"), 2)
     assert min(kept[kind, 1][0] for kind in ("mark", "rare", "pros")) >= 0.95
     assert kept["pros", 0][0] < 0.1
 

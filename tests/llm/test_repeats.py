@@ -53,7 +53,8 @@ def test_neighbours_in_that_order_show_every_repeat(strings, length):
 @pytest.mark.parametrize("length, bucket_entries", [(400, 1024), (400, 2), (50, 1), (8, 4)])
 def test_removal_is_exact_however_often_buckets_are_split(spark, length, bucket_entries):
     draw, passage = random.Random(1), prose(100, 300)
-    texts = [prose(no, 30) + passage[draw.randrange(500) :][: draw.randrange(300, 900)] + prose(-no, 9) for no in range(40)]
+    quotes = (passage[draw.randrange(500) :][: draw.randrange(300, 900)] for _ in range(40))
+    texts = [prose(no, 30) + quote + prose(-no, 9) for no, quote in enumerate(quotes)]
     texts += [f"{no}|{passage[1000:1500]}|{no}" for no in range(30)]
     texts += ["<" + "0123456789" * 45 + ">", "z" * 400, "y" * 401, prose(7, 80) * 2]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -82,8 +83,8 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_query_equals_brute_force(spark):
-    texts = given_texts("sf0.01")
-    assert by_key(queries.repeated_passages(spark, data_folder("sf0.01"))) == {
+    texts, actual = given_texts("sf0.01"), queries.repeated_passages(spark, data_folder("sf0.01"))
+    assert by_key(actual) == {
         key: (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (key, text), (kept, spans) in zip(texts.items(), brute.without_repeats(texts.values(), 400))
     }

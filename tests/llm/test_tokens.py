@@ -110,7 +110,8 @@ def test_the_packing_query_wastes_under_one_percent(spark, ids_of):
 def test_shards_hold_every_document_and_can_be_resumed(spark, vocabulary, ids_of, tmp_path):
     texts, folder = {no: prose(no, no * 13 % 90) for no in range(60)}, str(tmp_path / "out put")
     docs = documents(spark, texts.items())
-    index = write_token_shards(docs, folder, vocabulary, length=32, shard_sequences=20, waves=3).orderBy("slot").collect()
+    index = write_token_shards(docs, folder, vocabulary, length=32, shard_sequences=20, waves=3)
+    index = index.orderBy("slot").collect()
     sequences, found = list(read_token_shards(folder)), defaultdict(dict)
     assert [row.slot for row in index] == list(range(len(sequences)))
     for row, sequence in zip(index, sequences):
@@ -129,7 +130,8 @@ def test_shards_hold_every_document_and_can_be_resumed(spark, vocabulary, ids_of
 
 def test_the_seed_changes_only_the_order(spark, vocabulary, tmp_path):
     def written(name: str, seed: int) -> list[bytes]:
-        write_token_shards(documents(spark, [(1, prose(1, 400))]), str(tmp_path / name), vocabulary, length=16, seed=seed)
+        docs = documents(spark, [(1, prose(1, 400))])
+        write_token_shards(docs, str(tmp_path / name), vocabulary, length=16, seed=seed)
         return [sequence.tobytes() for sequence in read_token_shards(str(tmp_path / name))]
 
     first, again, other = written("first", 1), written("again", 1), written("other", 2)
