@@ -2,14 +2,19 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and ``labels``
 tables. All but the last return the columns of ``docs``.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder of tables> <new output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesense.cluster.checkpoints import stored
+from zonesense.cluster.checkpoints import work_folder
+from zonesense.cluster.session import start_session
 from zonesense.llm.mixing import mix_sources
 from zonesense.llm.near_duplicates import drop_near_duplicates
 from zonesense.llm.packing import pack_sequences, sequence_pieces
@@ -19,6 +24,8 @@ from zonesense.llm.repeats import without_repeats
 from zonesense.llm.rows import WORD
 from zonesense.llm.scratch import Scratch
 from zonesense.llm.tokens import Vocabulary
+from zonesense.sources import files
+from zonesense.sources.tables import write_parquet
 
 # Fifty words of prose are longer than this, so no repeated passage of that size is left.
 REPEAT_BYTES = 200
@@ -59,17 +66,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages; each one's result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages; each one's result is written as Parquet and read again.
+
+    The last goes to the new folder ``output``, or else to a work folder that lasts as long as the application.
+    """
+    output = files.require_absent(spark, output or work_folder(spark, "sequences"))
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Scratch(spark) as scratch:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir), large=True)
-        return stored(last(spark, docs, sf_dir))
+        return write_parquet(last(spark, docs, sf_dir), output)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, up to date with a changed text."""
     kind = dict(docs.dtypes).get("n_chars")
     return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.folder, options.output)
