@@ -134,8 +134,8 @@ def test_the_period_reaches_the_scan_and_unused_columns_are_not_read(spark, tabl
 
 
 def test_zone_features_scan_and_map_the_records_once_and_stay_in_the_jvm(spark, tables, monkeypatch):
-    checkpointed = []
-    monkeypatch.setattr(subscribers, "materialize", lambda rows: checkpointed.append(rows) or checkpoints.materialize(rows))
+    checkpointed, materialize = [], subscribers.materialize
+    monkeypatch.setattr(subscribers, "materialize", lambda rows: checkpointed.append(rows) or materialize(rows))
     plan = "".join(map(final_plan, [Study(spark, tables).zone_features, *checkpointed]))
     assert plan.count("FileScan parquet [call_direction_key") == plan.count("FileScan parquet [cellid") == 1
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))

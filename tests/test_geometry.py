@@ -307,7 +307,7 @@ def test_the_service_area_and_overlay_queries_equal_brute_force(spark, given_map
     }
     expected = {}
     for (zone, own), (tower, site) in product(rings.items(), towers.items()):
-        parts = ((-1 if hole else 1) * np.sign(area(ring)) * area(nearest_part(ring, site, sites)) for hole, ring in own)
+        parts = ((-1 if no else 1) * np.sign(area(rim)) * area(nearest_part(rim, site, sites)) for no, rim in own)
         if (shared := sum(parts)) >= 1:
             expected[zone, tower] = pytest.approx((shared,))
     assert by_key(maps.overlay_areas(spark, folder), 2) == expected

@@ -51,7 +51,8 @@ def test_exact_traces_count_every_closed_walk(spark, shape):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_estimated_traces_are_close_on_any_shape(spark, shape):
     ids = random.Random(2).sample(range(-(10**12), 10**12), 150)
-    edges, zones = edge_table(spark, [(ids[a], ids[b]) for a, b in SHAPES[shape]]), frame(spark, zip(ids), "gnd_id long")
+    edges = edge_table(spark, [(ids[a], ids[b]) for a, b in SHAPES[shape]])
+    zones = frame(spark, zip(ids), "gnd_id long")
     weights, graph = weight_matrix(edges.toPandas(), pd.Index(ids)), BlockedGraph(edges)
     probing = spectrum.Probing(graph, zones)
     estimate = probing.spectrum(spectrum.steps_for_lambda(0.95))
@@ -89,7 +90,8 @@ def test_a_longer_series_carries_on_with_a_state_that_does_not_grow(spark):
         sizes.append(probing._iteration.messages.selectExpr("sum(length(payload))").first()[0])
         reads.append(seen.value)
     assert reads[0] == reads[1] and sizes[1] < 1.001 * sizes[0]
-    assert estimate.log_determinant(0.8) == pytest.approx(spectrum.estimate_spectrum(graph, zones, 6).log_determinant(0.8))
+    at_once = spectrum.estimate_spectrum(graph, zones, 6)
+    assert estimate.log_determinant(0.8) == pytest.approx(at_once.log_determinant(0.8))
 
 
 def test_the_solver_copes_with_unequal_scales_and_never_returns_a_stalled_answer(spark, monkeypatch):

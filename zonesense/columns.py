@@ -107,8 +107,8 @@ def plain_name(title: str) -> str:
 
     Accents go, other letters outside ASCII become their code points, and other runs of characters an underscore.
     """
-    letters = (letter for letter in unicodedata.normalize("NFKD", title).lower() if not unicodedata.combining(letter))
-    spelled = "".join(f"u{ord(letter):x}" if letter.isalnum() and not letter.isascii() else letter for letter in letters)
+    signs = (sign for sign in unicodedata.normalize("NFKD", title).lower() if not unicodedata.combining(sign))
+    spelled = "".join(f"u{ord(sign):x}" if sign.isalnum() and not sign.isascii() else sign for sign in signs)
     name = re.sub("[^a-z0-9_]+", "_", spelled.strip())
     return name if re.match("[a-z]", name) and name not in _SQL_WORDS else f"x_{name}"
 
