@@ -202,3 +202,9 @@ def test_splitting_a_period_covers_it():
     period = Period("20240226", "20240306")
     assert [part.label for part in period.split(7)] == ["20240226_20240304", "20240304_20240306"]
     assert [part.label for part in period.halves()] == ["20240226_20240302", "20240302_20240306"]
+
+
+def test_talk_time_per_tower_is_summed_exactly(spark):
+    rows = [("A", "B", "1", "Outgoing", 1200, 20240101, seconds) for seconds in (2**53, 1)]
+    nowhere = frame(spark, [], "tower_id string, latitude double, longitude double")
+    assert homes.tower_duration_shares(frame(spark, rows, schemas.CALLS), nowhere).first().total_duration == 2**53 + 1

@@ -33,7 +33,7 @@ def fill_gaps(zones: DataFrame, values: DataFrame, edges: DataFrame, columns: Se
 
     filled, active = [known], graph.zones.join(known, "gnd_id", "left")
     for step in count():
-        passed = graph.run(active, names, partial(_Filling, names=names), _HOPS_PER_PASS, schema)
+        passed = graph.begin(active, names, partial(_Filling, names=names)).advanced(_HOPS_PER_PASS - 1).results(schema)
         reached = materialize_step(passed, step)
         filled.append(reached.where("hops IS NOT NULL"))
         on_rim = f"hops = {(step + 1) * _HOPS_PER_PASS}"

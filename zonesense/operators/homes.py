@@ -146,7 +146,7 @@ def tower_duration_shares(calls: DataFrame, positions: DataFrame) -> DataFrame:
         attach_position(tower_use(visit_totals(identified(calls), sum_type="DECIMAL(20)")), positions),
         ["subscriber_id"],
         spread_by="tower_id",
-        all_seconds="double(sum(seconds))",
+        all_seconds="sum(seconds)",
         # Carrying the calls too makes the totals use every column, so the calls are scanned once.
         home=_best_tower(carry=["calls", "latitude", "longitude"]),
     )
@@ -155,6 +155,6 @@ def tower_duration_shares(calls: DataFrame, positions: DataFrame) -> DataFrame:
         "tower_id",
         "calls AS call_count",
         "try_cast(seconds AS BIGINT) AS total_duration",
-        "try_divide(seconds, all_seconds) AS duration_share",
+        "try_divide(double(seconds), double(all_seconds)) AS duration_share",
         f"{haversine_km('latitude', 'longitude', 'home.latitude', 'home.longitude')} AS km_from_home",
     )

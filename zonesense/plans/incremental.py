@@ -109,7 +109,7 @@ class SubscriberTable(RevisedTable):
         revision.commit()
 
     def replacements(self, delivery: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that the latest delivery, or one since the last compaction, replaced, and those that it wrote."""
+        """The rows that an applied delivery replaced, and those that it wrote."""
         versions = self.versions()
         position = versions.index(self.version_of(delivery))
         updates = self._updates(versions[: position + 1])

@@ -31,6 +31,8 @@ UNMARKED_SETTING = "spark.zonesense.input.acceptUnmarked"
 
 # Header names at the source that are not the names used here.
 _HEADER_ALIASES = {"1k_cell": "cell_1k", "pc1": "pc_1"}
+# A stream's output has no marker; Spark reads only the files that this log has committed.
+_STREAM_LOG = "_spark_metadata"
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -115,6 +117,8 @@ def _needs_marker(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder of parts. Other tools' ``part-<n>.parquet`` files never come with a marker."""
     if _is_on(spark, UNMARKED_SETTING) or not files.exists(spark, path) or files.is_finished(spark, path):
         return False
+    if files.exists(spark, f"{path}/{_STREAM_LOG}"):
+        return False
     return files.any_match(spark, f"{path}/{{_temporary,part-*-*,part-*.csv}}")
 
 
