@@ -12,7 +12,7 @@ from tests.llm import brute
 from tests.llm.corpus import ODD_ROWS, given_labels, given_texts, odd_documents, prose
 from tests.support import by_key, data_folder, frame
 from zonesense.llm import queries
-from zonesense.llm.quality import binomial_tail, calibrate, drop_low_quality, judge, measure, quality_verdicts
+from zonesense.llm.quality import GRID, binomial_tail, calibrate, drop_low_quality, judge, measure, quality_verdicts
 
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 LABELS = "doc_id long, quality int"
@@ -35,6 +35,7 @@ def test_a_stratum_whose_good_texts_look_bad_is_protected(spark):
     measured = measure(docs)
     cutoffs = calibrate(measured, docs.where("doc_id < 4500"))
     assert {row.stratum: row.rung > 0 for row in cutoffs.strata.collect()} == {"markup": False, "prose": True}
+    assert cutoffs.ladder[-1]["symbols"] < cutoffs.ladder[-1]["capitals"] == GRID
     unseen = judge(measured, cutoffs).join(docs, "doc_id").where("doc_id >= 4500")
     kinds = unseen.selectExpr("left(lang, 4) AS kind", "quality", "int(kept)")
     kept = by_key(kinds.groupBy("kind", "quality").avg("kept"), 2)
@@ -42,6 +43,13 @@ def test_a_stratum_whose_good_texts_look_bad_is_protected(spark):
     assert kept["pros", 0][0] < 0.1
 
 
+def test_a_rule_that_adds_nothing_rejects_nothing(spark):
+    rows = [(no, prose(no, 30).replace(" ", "#" * (no % 2 * 4) + " "), "en", 1 - no % 2) for no in range(400)]
+    unlabelled = [(-1, " ".join(f"unusuallylongword{no}" for no in range(30)), "en", None)]
+    docs = frame(spark, rows + unlabelled, "doc_id long, text string, lang string, quality int")
+    assert {row.doc_id for row in drop_low_quality(docs, docs).collect()} == {-1, *range(0, 400, 2)}
+
+
 def test_too_few_labels_certify_nothing(spark):
     rows = [(no, prose(no, 30) + " ###" * (no % 2 * 5), "en", 1 - no % 2) for no in range(60)]
     docs = frame(spark, rows, "doc_id long, text string, lang string, quality int")

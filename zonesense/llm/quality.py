@@ -40,14 +40,13 @@ RULES = {
     "long_words": "1 - n_words / greatest(word_chars, n_words, 1)",
 }
 GRID = 1000
-# One rung of the ladder for each price: how many bad documents a cutoff must catch for each good one that it loses.
-PRICES = (1000, 30, 10, 3, 1)
+# Per rung: the bad documents that a cutoff must catch for each good one that it loses, and the clear margin it needs.
+RUNGS = ((1000, 40), (1000, 0), (30, 0), (10, 0), (3, 0), (1, 0))
 
 _BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 _NOT_WORD_CHARACTERS = bytes([0x20, *range(0x09, 0x0E), *range(0x80, 0xC0)])
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _PROPOSING = "pmod(digest, 4) = 0"
-_CLEAR_MARGIN = GRID // 25
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: float = 0.05, confid
     known = grouped(labels.select(doc_id(), "quality").dropna(), ["doc_id"], "max(int(quality) = 1) AS good")
     with Scratch(measured.sparkSession) as scratch:
         labelled = scratch.store(lookup(measured.where("NOT base_failed"), known, ["doc_id"], "inner"))
-        ladder = _propose(labelled.where(_PROPOSING))
+        proposing = labelled.where(_PROPOSING)
+        ladder = _without_idle_rules(_propose(proposing), proposing)
         holdout = labelled.where(f"NOT {_PROPOSING}").selectExpr("stratum", "good", f"{_first_rejection(ladder)} AS at")
         rungs = range(1, len(ladder) + 1)
         lost, caught = [f"lost_{rung}" for rung in rungs], [f"caught_{rung}" for rung in rungs]
@@ -174,7 +174,7 @@ def _propose(labelled: DataFrame) -> list[dict[str, int]]:
         counts[int(good), rule, score] = count
     caught, lost = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
     ladder, cutoffs = [], dict.fromkeys(RULES, GRID)
-    for price, margin in [(PRICES[0], _CLEAR_MARGIN), *((price, 0) for price in PRICES)]:
+    for price, margin in RUNGS:
         for rule, gains in zip(RULES, caught - price * lost):
             best = np.flatnonzero(gains == gains.max())
             if gains.max() > 0 and len(best) > margin:
@@ -183,6 +183,21 @@ def _propose(labelled: DataFrame) -> list[dict[str, int]]:
     return ladder
 
 
+def _without_idle_rules(ladder: list[dict[str, int]], labelled: DataFrame) -> list[dict[str, int]]:
+    """Each rung tightens only the rules that catch what the others miss; the rest could only lose good documents."""
+    firsts = ", ".join(_first_rejection([{rule: rung[rule]} for rung in ladder]) for rule in RULES)
+    patterns = labelled.groupBy("good", F.expr(f"array({firsts})")).count().collect()
+    rungs = np.array([own for _, own, _ in patterns]).reshape(-1, len(RULES))
+    passing, cutoffs, needed = np.ones(len(patterns), bool), dict.fromkeys(RULES, GRID), []
+    for number, (rung, (price, _)) in enumerate(zip(ladder, RUNGS), 1):
+        worth = np.array([count * (-price if good else 1) for good, _, count in patterns])
+        while (gains := (worth * passing) @ (rungs <= number)).max() > 0:
+            rule = list(RULES)[gains.argmax()]
+            cutoffs[rule], passing = rung[rule], passing & (rungs[:, gains.argmax()] > number)
+        needed.append(dict(cutoffs))
+    return needed
+
+
 def _score(rule: str) -> str:
     return f"ceil({GRID} * ({RULES[rule]}))"
 
