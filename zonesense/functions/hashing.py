@@ -5,14 +5,18 @@ from __future__ import annotations
 import numpy as np
 
 
-def scrambled(bits: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit integers."""
-    bits = bits + np.uint64(0x9E3779B97F4A7C15)
+def mixed(bits: np.ndarray) -> np.ndarray:
+    """A bijection of unsigned 64-bit integers in which every input bit moves every output bit."""
     bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
     return bits ^ bits >> 31
 
 
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """The generator's output for these states. Unlike ``mixed``, it does not leave 0 as it is."""
+    return mixed(bits + np.uint64(0x9E3779B97F4A7C15))
+
+
 def signed_probes(ids: np.ndarray, count: int) -> np.ndarray:
     """``count`` rows with a column per id, which holds a single +1 or -1 and depends on that id alone.
 

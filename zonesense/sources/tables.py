@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     IntegralType,
     NumericType,
     StringType,
-    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
