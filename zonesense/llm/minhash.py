@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from zonesense.llm.texts import Texts, as_bytes, mixed, offsets_of, per_text, ranges, run_starts, window_hashes
+from zonesense.functions.hashing import mixed
+from zonesense.llm.texts import Texts, as_bytes, offsets_of, per_text, ranges, run_starts, window_hashes
 
 TAIL_DEPTH = 8
 

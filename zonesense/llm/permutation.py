@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from zonesense.llm.texts import mixed
+from zonesense.functions.hashing import mixed
 
 _ROUNDS = 6
 

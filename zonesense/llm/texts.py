@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonesense.functions.hashing import mixed
+
 SLICE_BYTES = 2**19
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,13 +42,6 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """A bijection of unsigned 64-bit numbers in which every input bit moves every output bit (SplitMix64)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes start, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -46,7 +46,7 @@ class _Wrapper:
         self._mean_prose: dict[Slot, float] = {}
         self._repeated: set[Slot] = set()
         self._template_text: set[Node] = set()
-        self._survey(template, template)
+        self._weigh(template, template)
 
     def apply(self, page: Node) -> str:
         """The page's article. Its own prose always stays: where that is constant, the pages are mirrors."""
@@ -59,7 +59,7 @@ class _Wrapper:
         blocks = (node for node in region.walk() if node.tag == TEXT and node in chosen)
         return "\n\n".join(block.text for block in blocks if block not in self._template_text or block in spared)
 
-    def _survey(self, slot: Slot, box: Slot) -> None:
+    def _weigh(self, slot: Slot, box: Slot) -> None:
         """Mark the slot's template text and weigh the rest. ``box`` is the slot above it that is not plain prose."""
         self._slot |= dict.fromkeys(slot.nodes, slot)
         if len(slot.nodes) > len({self._page[node] for node in slot.nodes}):
@@ -70,7 +70,7 @@ class _Wrapper:
                 self._varying_chars[block] = (len(block.text) - block.link_chars) / pages_with[block.text] ** 2
             self._template_text.update(self._constant(blocks, pages_with, box))
         for child in slot.children:
-            self._survey(child, box if child.kind == "prose" and not child.name else child)
+            self._weigh(child, box if child.kind == "prose" and not child.name else child)
         prose = (below for node in slot.nodes for child in _paragraphs(node) for below in child.walk())
         self._mean_prose[slot] = sum(self._varying_chars.get(node, 0) for node in prose) / len(slot.nodes)
 
