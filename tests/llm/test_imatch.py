@@ -47,9 +47,12 @@ def test_likeness_falls_with_the_share_of_changed_words(spark, lexicon):
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_and_no_python_runs(spark, lexicon, monkeypatch):
     docs = documents(spark, enumerate(TEXTS[:20]))
     expected = by_key(with_fingerprint(docs, lexicon))
+    plan = final_plan(with_fingerprint(docs, lexicon))
+    assert "Join" not in plan and " AS cells#" not in plan
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", 0)
     assert by_key(with_fingerprint(docs, lexicon)) == expected
-    assert not any(step in final_plan(with_fingerprint(docs, lexicon)) for step in ("Python", "InArrow", "Pandas"))
+    plan += final_plan(with_fingerprint(docs, lexicon))
+    assert not any(step in plan for step in ("Python", "InArrow", "Pandas"))
 
 
 def test_texts_without_known_terms_match_only_their_copies(spark, lexicon):

@@ -8,19 +8,20 @@ hash, so the same is done for random parts of the lexicon, some of which will no
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesense.cluster.checkpoints import release_shuffles, stored
+from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
 from zonesense.llm.rows import KEY, keyed, packed, unpacked, whole_text
 
 # Terms in between one document in 20 and one in 2,000.
 IDF_BAND = (math.log(20), math.log(2000))
-# The share of the lexicon in each part. Large parts agree only for near copies, and thin ones grade the rest.
-PART_SHARES = tuple(2 ** (-part / 4) for part in range(32))
+# The lexicon is halved again and again by the bits of one byte of its terms' hashes, with another byte per family.
+# Large parts agree only for near copies, and thin ones grade the rest.
+FAMILIES, HALVINGS = 4, 8
 MAX_BROADCAST_TERMS = 1_000_000
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
@@ -32,7 +33,7 @@ def build_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Data
     A term is the 64-bit hash of a lower-cased run of letters and digits. Every row counts, also repeated and empty
     ones. The band's upper end bounds the lexicon: it has at most ``exp(end)`` times a mean document's terms.
     """
-    counts = docs.select(F.explode(_terms()).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
+    counts = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     terms = counts.select("term", F.col("count").alias("documents"), idf.alias("idf"))
     lexicon = stored(terms.where(F.col("idf").between(*band) & (F.col("term") != F.xxhash64(F.lit("")))))
@@ -40,28 +41,26 @@ def build_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Data
     return lexicon
 
 
-def with_fingerprint(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = PART_SHARES) -> DataFrame:
-    """Add ``fingerprint``: per part of the lexicon, the hash of the text's sorted terms in it, or null if it has none.
+def with_fingerprint(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``fingerprint``: for the lexicon and each of its parts, the hash of the text's sorted terms there, or null.
 
     Equal texts get equal fingerprints, whatever their ids. A text with no term of the lexicon, such as a null or empty
     one, has the hash of the whole text in every place, so it matches only its exact copies.
+
+    With a lexicon of up to ``MAX_BROADCAST_TERMS`` nothing is shuffled. A larger one is joined, to the same result.
     """
-    terms = keyed(docs, F.explode(_terms()).alias("word")).select(*KEY, F.xxhash64("word").alias("term"))
-    if lexicon.count() <= MAX_BROADCAST_TERMS:
-        known = terms.join(F.broadcast(lexicon.select("term")), "term", "left_semi")
-    else:
-        known = lookup(terms, lexicon.select("term"), ["term"], "left_semi")
-    # Within a lexicon 32 bits tell terms apart well enough, and they halve the shuffle.
-    sorted_terms = known.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.hash("term"))).alias("terms"))
-    parts = (
-        f"filter(terms, term -> hash(term, {part}) < {round(share * 2**32) - 2**31}L)"
-        for part, share in enumerate(shares)
-    )
-    hashes = f"transform(array({', '.join(parts)}), (part, number) -> if(size(part) > 0, xxhash64(number, part), NULL))"
-    rows = packed(docs).withColumn("whole", F.xxhash64(whole_text("row.text")))
-    rows = lookup(rows, sorted_terms.selectExpr(*KEY, f"{hashes} AS hashes"), KEY)
-    fingerprint = F.coalesce("hashes", F.array_repeat("whole", len(shares)))
-    return unpacked(rows.withColumn("fingerprint", fingerprint), ["fingerprint"])
+    size = lexicon.count()
+    rows = _terms_in_place(docs, lexicon, size) if size <= MAX_BROADCAST_TERMS else _terms_by_join(docs, lexicon)
+    parts = ["terms"]
+    for halving in range(HALVINGS):
+        halves = {
+            f"part_{family}_{halving}": F.expr(f"filter({whole}, term -> term & {1 << 8 * family + halving}L = 0)")
+            for family, whole in enumerate(parts[-FAMILIES:] if halving else parts * FAMILIES)
+        }
+        rows, parts = rows.withColumns(halves), [*parts, *halves]
+    hashes = f"array({', '.join(f'if(size({part}) > 0, xxhash64({part}), NULL)' for part in parts)})"
+    fingerprint = f"if(size(terms) > 0, {hashes}, array_repeat(whole, {len(parts)})) AS fingerprint"
+    return unpacked(rows.selectExpr("row", fingerprint), ["fingerprint"])
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -75,5 +74,25 @@ def as_hex(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda part: F.lower(F.hex(part))), ":", "")
 
 
+def _terms_in_place(docs: DataFrame, lexicon: DataFrame, size: int) -> DataFrame:
+    """``row``, the hash of its ``whole`` text and its sorted ``terms``, looked up in a hash table of nested arrays."""
+    cells = size // 2 + 1
+    placed = stacked([lexicon.selectExpr(f"pmod(term, {cells}) AS id", "term"), docs.sparkSession.range(cells)])
+    table = grouped(placed, ["id"], "collect_list(term) AS cell")
+    table = stored(table.selectExpr("sort_array(collect_list(struct(id, cell))).cell AS cells"))
+    # A lambda may not name a subquery, so the table comes as a column. Spark inlines it, instead of copying it into
+    # every row, only as long as each of these columns is used once.
+    rows = docs.select(F.struct("*"), F.xxhash64(whole_text()), _terms(), table.scalar())
+    known = f"filter(all_terms, term -> array_contains(cells[int(pmod(term, {cells}))], term))"
+    return rows.toDF("row", "whole", "all_terms", "cells").selectExpr("row", "whole", f"sort_array({known}) AS terms")
+
+
+def _terms_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    known = lookup(keyed(docs, F.explode(_terms()).alias("term")), lexicon.select("term"), ["term"], "left_semi")
+    rows = packed(docs).withColumn("whole", F.xxhash64(whole_text("row.text")))
+    return lookup(rows, grouped(known, KEY, "sort_array(collect_set(term)) AS terms"), KEY)
+
+
 def _terms() -> Column:
-    return F.array_distinct(F.split(F.lower(whole_text()), _BETWEEN_TERMS))
+    words = F.split(F.lower(whole_text()), _BETWEEN_TERMS)
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
