@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _STEPS_PER_TABLE = 4
+_EVENT_WAIT_MILLISECONDS = 2_000
 _RUN_NAME = f"zonesense-{uuid.uuid4().hex}"
 _configuring = threading.Lock()
 _work_folders: set[str] = set()
@@ -62,7 +65,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now.
 
     It notices that they are unused only when its JVM collects garbage, which it otherwise forces every half hour.
+    The events of a finished step still refer to its plan, so they get a moment to be delivered first.
     """
+    with suppress(Py4JJavaError):
+        spark._jsc.sc().listenerBus().waitUntilEmpty(_EVENT_WAIT_MILLISECONDS)
     spark._jvm.System.gc()
 
 
