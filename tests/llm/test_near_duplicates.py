@@ -45,13 +45,12 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark):
 
 
 def test_depth_adapts_to_each_region(spark):
-    tails = [(1, 0x10), (2, 0x10), (3, 0x10), (4, 0x20), (5, 0x30)]
+    tails = [(1, 0x10), (2, 0x10), (3, 0x10), (0, 0x20), (5, 0x30)]
     crowded = [(7, node, first << 56 | node, 5) for node, first in tails]
     sparse = [(8, node, node << 56, 3) for node in (11, 12, 13)]
     members = frame(spark, crowded + sparse, "root long, node long, tail long, population long")
-    pairs = by_key(forest_neighbours(members, leaf_size=3), 2)
-    assert pairs.keys() == {(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (11, 12), (11, 13), (12, 13)}
-    assert pairs[1, 3] > pairs[3, 4]
+    lower = dict(forest_neighbours(members, leaf_size=3).collect())
+    assert lower == {2: [1], 3: [2, 1, 0], 5: [0], 12: [11], 13: [12, 11]}
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -42,17 +42,17 @@ def near_duplicate_classes(
         sketches = keyed(docs, doc_id(), sketch(whole_text(), shingle_words, forest).alias("sketch"))
         node = F.monotonically_increasing_id().alias("node")
         sketches = scratch.store(sketches.select(*KEY, "doc_id", "sketch.*", node))
-        first = "min(struct(doc_id IS NULL AS unnamed, doc, digest, doc_id, node)) AS first"
-        sets = scratch.store(grouped(sketches.where("size > 0"), _SET, first).select("*", "first.node"))
-        members = scratch.store(_shared_roots(sketches, sets), large=True)
+        first = "min(struct(doc_id IS NULL AS unnamed, doc, digest, doc_id)) AS first"
+        label = "min(node) AS node", "first(roots) AS roots", "first(tails) AS tails"
+        sets = scratch.store(grouped(sketches.where("size > 0"), _SET, first, *label))
+        members = scratch.store(_shared_roots(sets), large=True)
 
-        involved = sets.join(members.select("node").distinct(), "node").select("first.doc", "first.digest", "node")
-        texts = lookup(keyed(docs, "text"), involved, KEY, "inner").dropDuplicates(["node"])
+        texts = expand(docs.select("doc_id", "text"), members.select(*KEY, "node").dropDuplicates(KEY))
         shingles = texts.select("node", shingle_set(whole_text(), shingle_words).alias("shingles"))
         shingles = scratch.store(shingles, large=True)
         labels = _link(members, shingles, percent, forest.leaf_size, scratch)
 
-        sets = scratch.store(_labelled(sets, labels, "node", "label"))
+        sets = _labelled(sets.drop("roots", "tails"), labels, "node", "label")
         leaders = lookup(sets, grouped(sets, ["label"], "min(first) AS leader"), ["label"]).select(*_SET, "leader")
         classes = lookup(sketches.select(*KEY, "doc_id", *_SET), leaders, _SET).selectExpr(
             *KEY,
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, **parameters: int | Forest) -> DataFra
 
 
 def forest_neighbours(members: DataFrame, leaf_size: int) -> DataFrame:
-    """``(a, b, closeness)`` for the nodes that share a leaf or stand side by side in any tree.
+    """Per node ``b``, the ``lower`` nodes that share a leaf with it or stand beside it in any tree, closest first.
 
     A node's leaf lies one level below the longest prefix that any ``leaf_size + 1`` consecutive nodes around it share.
     A crowded root is sorted in slices, so that no task gets all of it.
@@ -91,13 +91,13 @@ def forest_neighbours(members: DataFrame, leaf_size: int) -> DataFrame:
     pairs = deep.selectExpr("node", "tail", "depth", "posexplode(ahead) AS (gap, other)")
     pairs = pairs.selectExpr("*", f"{_common_prefix('tail', 'other.tail')} AS prefix")
     pairs = pairs.where("gap = 0 OR prefix >= depth").selectExpr(*_pair("node", "other.node"), "prefix")
-    return grouped(pairs, ["a", "b"], "sum(1 + prefix) AS closeness")
+    closeness = grouped(pairs.repartition("b"), ["b", "a"], "sum(1 + prefix) AS closeness")
+    return grouped(closeness, ["b"], "sort_array(collect_list(struct(closeness, a)), false).a AS lower")
 
 
-def _shared_roots(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(root, node, size, tail, population)`` for every root that holds several nodes."""
-    nodes = sketches.join(sets.select("node"), "node", "left_semi")
-    entries = nodes.selectExpr("node", "size", "inline(arrays_zip(roots, tails)) AS (root, tail)")
+def _shared_roots(sets: DataFrame) -> DataFrame:
+    """``root``, ``node``, ``KEY``, ``tail`` and ``population`` for every root that holds several nodes."""
+    entries = sets.selectExpr("node", "first.doc", "first.digest", "inline(arrays_zip(roots, tails)) AS (root, tail)")
     shared = grouped(entries, ["root"], "count(*) AS population").where("population > 1")
     return lookup(entries, shared, ["root"], "inner")
 
@@ -116,29 +116,22 @@ def _link(members: DataFrame, shingles: DataFrame, percent: int, leaf_size: int,
 
     crowds = members.where(f"population > {leaf_size}")
     candidates = scratch.store(forest_neighbours(members, leaf_size))
-    promising = scratch.store(stacked([_closest(candidates), _to_hubs(crowds)]).distinct())
-    links = confirmed(promising)
+    links = confirmed(stacked([candidates.selectExpr("lower[0] AS a", "b"), _to_hubs(crowds, scratch)]))
     labels = components(links)
 
-    undecided = [_labelled(_labelled(candidates, labels, "a", "of_a"), labels, "b", "of_b").where("of_a != of_b")]
+    untried = candidates.selectExpr("explode(slice(lower, 2, size(lower))) AS a", "b")
+    undecided = [_labelled(_labelled(untried, labels, "a", "of_a"), labels, "b", "of_b").where("of_a != of_b")]
     divided = scratch.store(_in_divided_crowds(crowds, labels))
     if not divided.isEmpty():
         undecided.append(_possible_links(shingles.join(divided, "node"), percent, scratch))
-    untried = stacked(undecided).select("a", "b").distinct().join(promising, ["a", "b"], "left_anti")
-    further = confirmed(untried)
+    further = confirmed(stacked(undecided).select("a", "b").distinct())
     return labels if further.isEmpty() else components(stacked([links, further]))
 
 
-def _closest(candidates: DataFrame) -> DataFrame:
-    ends = candidates.selectExpr("*", "explode(array(a, b)) AS node")
-    return grouped(ends, ["node"], "max(struct(closeness, a, b)) AS best").select("best.a", "best.b")
-
-
-def _to_hubs(crowds: DataFrame) -> DataFrame:
+def _to_hubs(crowds: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node with the hub of its largest crowd. The original of many copies is in the most crowds, so it is that."""
-    nodes = grouped(
-        crowds, ["node"], "sum(population) AS weight", "max_by(root, population) AS root", "collect_list(root) AS roots"
-    )
+    standing = "sum(population) AS weight", "max_by(root, population) AS root", "collect_list(root) AS roots"
+    nodes = scratch.store(grouped(crowds, ["node"], *standing))
     weighed = nodes.selectExpr("node", "weight", "explode(roots) AS root")
     hubs = grouped(weighed, ["root"], "max_by(node, weight) AS hub")
     return lookup(nodes.select("node", "root"), hubs, ["root"]).where("node != hub").selectExpr(*_pair("node", "hub"))
@@ -170,16 +163,11 @@ def _possible_links(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFra
     summary = grouped(per_label, ["shingle"], "max(struct(holders, label)).label AS main", "min(smallest) AS smallest")
     prefixes = lookup(prefixes, summary, ["shingle"]).where("room >= smallest")
     prefixes = scratch.store(prefixes.selectExpr("*", "label = main AS inside", "room >= size AS roomy"))
-
-    def pairs(these: str, those: str) -> DataFrame:
-        this, that = (
-            prefixes.where(condition).selectExpr("shingle", f"struct(node, label, size, room) AS {name}")
-            for name, condition in (("this", these), ("that", those))
-        )
-        fit = "this.label != that.label AND this.size <= that.size AND that.size <= this.room AND this.size <= that.room"
-        return this.join(that, "shingle").where(fit).selectExpr(*_pair("this.node", "that.node"))
-
-    return stacked([pairs("roomy AND NOT inside", "true"), pairs("roomy AND inside", "NOT inside")])
+    partners = "explode(if(inside, array(false), array(false, true))) AS inside"
+    this = prefixes.where("roomy").selectExpr("shingle", "struct(node, label, size, room) AS this", partners)
+    that = prefixes.selectExpr("shingle", "inside", "struct(node, label, size, room) AS that")
+    fit = "this.label != that.label AND this.size <= that.size AND that.size <= this.room AND this.size <= that.room"
+    return this.join(that, ["shingle", "inside"]).where(fit).selectExpr(*_pair("this.node", "that.node"))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, node: str, label: str) -> DataFrame:
