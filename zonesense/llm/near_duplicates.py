@@ -1,10 +1,10 @@
 """Classes of near-duplicate documents: candidates from an LSH forest, every link confirmed on the full sets.
 
 Equal sets become one node. In each tree the nodes under a root are sorted by label, and a node's candidates are its
-neighbours with the longest common prefix, down to the depth at which its region is a leaf. Links are confirmed in two
-passes. The first tries two promising partners per node, which joins a family of any size at linear cost. The second
-tries only what still lies between classes: the remaining candidates, and, under the roots that had to be split, every
-pair that an exact prefix filter cannot rule out. So sharing one root is enough for a true link to count.
+neighbours with the longest common prefix, down to the depth at which its region is a leaf. Links are confirmed in
+three passes. The first tries two promising partners per node, which joins a family of any size at linear cost. The
+others try only what still lies between classes: the remaining candidates, and then, under the roots that had to be
+split, every pair that exact filters cannot rule out. So sharing one root is enough for a true link to count.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from zonesense.llm.scratch import Scratch
 
 SORT_SLICE_NODES = 1_000
 MIN_TASK_LINKS = 100_000
+BITMAP_WORDS = 32
 
 _SET = ("size", "set_sum", "set_xor")
 
@@ -114,18 +115,23 @@ def _link(members: DataFrame, shingles: DataFrame, percent: int, leaf_size: int,
     def components(links: DataFrame) -> DataFrame:
         return scratch.store(component_ids(links.toDF("src", "dst"), MIN_TASK_LINKS).toDF("node", "label"))
 
+    def extended(links: DataFrame, labels: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        further = confirmed(pairs)
+        return (links, labels) if further.isEmpty() else (links := stacked([links, further]), components(links))
+
     crowds = members.where(f"population > {leaf_size}")
     candidates = scratch.store(forest_neighbours(members, leaf_size))
     links = confirmed(stacked([candidates.selectExpr("lower[0] AS a", "b"), _to_hubs(crowds, scratch)]))
     labels = components(links)
 
     untried = candidates.selectExpr("explode(slice(lower, 2, size(lower))) AS a", "b")
-    undecided = [_labelled(_labelled(untried, labels, "a", "of_a"), labels, "b", "of_b").where("of_a != of_b")]
+    between = _labelled(_labelled(untried, labels, "a", "of_a"), labels, "b", "of_b").where("of_a != of_b")
+    links, labels = extended(links, labels, between.select("a", "b"))
+
     divided = scratch.store(_in_divided_crowds(crowds, labels))
-    if not divided.isEmpty():
-        undecided.append(_possible_links(shingles.join(divided, "node"), percent, scratch))
-    further = confirmed(stacked(undecided).select("a", "b").distinct())
-    return labels if further.isEmpty() else components(stacked([links, further]))
+    if divided.isEmpty():
+        return labels
+    return extended(links, labels, _possible_links(shingles.join(divided, "node"), percent, scratch).distinct())[1]
 
 
 def _to_hubs(crowds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -149,7 +155,13 @@ def _possible_links(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFra
     With shingles ordered rarest first, two sets can share only what follows their first common shingle. That gives
     each shingle of a set its ``room``: the largest partner that could still reach the threshold from there. The smaller
     set of a true link has room for its own size, which pages that merely share a template never have.
+
+    Near misses of a family pass that filter. They fail the next: every shingle flips one bit of its set's bitmap, so
+    two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo 2020).
     """
+    flips = f"filter(shingles, shingle -> pmod(shingle, {BITMAP_WORDS}) = word)"
+    bits = f"aggregate({flips}, 0L, (bits, shingle) -> bits ^ shiftleft(1L, int(shiftrightunsigned(shingle, 58))))"
+    nodes = scratch.store(nodes.selectExpr("*", f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> {bits}) AS bits"))
     postings = nodes.selectExpr("node", "label", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shared = grouped(postings, ["shingle"], "count(*) AS holders", "min(label) < max(label) AS bridges")
     rest = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)"
@@ -162,11 +174,14 @@ def _possible_links(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFra
     per_label = grouped(prefixes, ["shingle", "label"], "count(*) AS holders", "min(size) AS smallest")
     summary = grouped(per_label, ["shingle"], "max(struct(holders, label)).label AS main", "min(smallest) AS smallest")
     prefixes = lookup(prefixes, summary, ["shingle"]).where("room >= smallest")
+    prefixes = prefixes.join(nodes.select("node", "bits"), "node")
     prefixes = scratch.store(prefixes.selectExpr("*", "label = main AS inside", "room >= size AS roomy"))
     partners = "explode(if(inside, array(false), array(false, true))) AS inside"
-    this = prefixes.where("roomy").selectExpr("shingle", "struct(node, label, size, room) AS this", partners)
-    that = prefixes.selectExpr("shingle", "inside", "struct(node, label, size, room) AS that")
+    this = prefixes.where("roomy").selectExpr("shingle", "struct(node, label, size, room, bits) AS this", partners)
+    that = prefixes.selectExpr("shingle", "inside", "struct(node, label, size, room, bits) AS that")
     fit = "this.label != that.label AND this.size <= that.size AND that.size <= this.room AND this.size <= that.room"
+    differing = " + ".join(f"bit_count(this.bits[{word}] ^ that.bits[{word}])" for word in range(BITMAP_WORDS))
+    fit += f" AND {100 + percent} * ({differing}) <= {100 - percent} * (this.size + that.size)"
     return this.join(that, ["shingle", "inside"]).where(fit).selectExpr(*_pair("this.node", "that.node"))
 
 
