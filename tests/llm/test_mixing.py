@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute
-from tests.llm.corpus import ODD_ROWS, given_texts, odd_documents
+from tests.llm.corpus import ODD_ROWS, given_texts, odd_documents, prose
 from tests.support import assert_same_rows, data_folder, frame
-from zonesense.llm import queries
+from zonesense.llm import mixing, queries
 from zonesense.llm.mixing import capped_targets, mix_sources, shard_counts
 from zonesense.llm.permutation import permuted
 
@@ -104,3 +105,14 @@ def test_the_query_weighs_sources_in_code_point_order(spark):
     level = (sources.target / weights).max()
     assert sources.target.tolist() == pytest.approx(np.minimum(level * weights, 3 * sources["size"]).tolist())
     assert (sources.taken - sources.target).abs().max() <= 128
+
+
+def test_the_spans_of_repeated_rows_are_not_gathered_into_one_list(spark, monkeypatch):
+    def list_sizes(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
+        return pa.array([[str(len(own))] * len(own) for own in firsts.to_pylist()], pa.list_(pa.string()))
+
+    text = prose(1, 10)
+    mix = mix_sources(odd_documents(spark, [(1, text)] * 300), {"web": 1}, share=2, block_words=4)
+    assert [row.text for row in mix.documents().collect()] == [text] * 600
+    monkeypatch.setattr(mixing, "_passages", list_sizes)
+    assert {row.text for row in mix.documents().collect()} == {"2"}

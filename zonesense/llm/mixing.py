@@ -76,11 +76,15 @@ class Mix:
         """The mix with the columns of ``docs``: a row each time a document, or a run of its blocks, is taken."""
         spans = grouped(self.pieces(), [*_ROW, "epoch"], "collect_list(first) AS firsts", "collect_list(stop) AS stops")
         runs = "arrays_zip(sort_array(array_except(firsts, stops)), sort_array(array_except(stops, firsts)))"
-        return unpacked(self._with_texts(spans.selectExpr(*KEY, f"inline({runs}) AS (first, stop)")), ["text"])
+        return unpacked(self._with_texts(spans.selectExpr(*KEY, "copy", f"inline({runs}) AS (first, stop)")), ["text"])
 
     def _with_texts(self, spans: DataFrame, *carried: str) -> DataFrame:
-        """Each document is shuffled once and split into words at most once, however many spans it gives."""
-        wanted = grouped(spans, KEY, f"collect_list(struct({', '.join(['first', 'stop', *carried])})) AS spans")
+        """Each document is shuffled once, and split into words once per row, however many spans that gives.
+
+        Spans are gathered per ``copy``, so that a list does not grow with the number of times a row is repeated.
+        """
+        span = f"struct({', '.join(['first', 'stop', *carried])})"
+        wanted = grouped(spans, [*KEY, "copy"], f"collect_list({span}) AS spans")
         rows = packed(self.docs, also=["source"]).dropDuplicates(KEY).join(wanted, list(KEY))
         texts = F.arrow_udf(_passages, "array<string>")(whole_text("row.text"), "spans.first", "spans.stop")
         zipped = rows.withColumn("texts", texts).selectExpr("row", "inline(arrays_zip(spans, texts)) AS (span, text)")
