@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tests.llm import brute
 from tests.llm.corpus import ODD_ROWS, documents, given_texts, odd_documents, prose
 from tests.support import by_key, data_folder
 from tests.support import settings as session_settings
-from zonesense.llm import queries
+from zonesense.llm import queries, repeats
 from zonesense.llm.prefix_free import corpus_order, repeated_starts
 from zonesense.llm.repeats import remove_repeats, without_repeats
 from zonesense.llm.texts import Texts, ranges
@@ -69,6 +70,30 @@ def test_the_length_is_sharp_and_matches_stop_at_the_end_of_a_document(spark):
     assert {row.doc_id: row.kept_bytes for row in cut.where("size(spans) > 0").collect()} == {0: b"()", 1: b"[]"}
 
 
+def test_scattered_repeats_of_a_row_are_cut_exactly(spark):
+    text = prose(1, 200)
+    rows = [row for no in range(40) for row in ((None, text), (7, text[300:]), (no, f"{no}|{text[no:900]}|{no}"))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert outcome(remove_repeats(documents(spark, rows))) == expected(rows, 400)
+
+
+def test_a_bucket_holds_the_excerpt_of_repeated_rows_once(monkeypatch):
+    held, passage = [], prose(1, 20).encode()
+
+    def excerpts(doc: int, text: bytes, times: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"doc": doc, "digest": 0, "base": 0, "bucket": 5, "bytes": text}] * times)
+
+    def watched(texts: Texts, length: int):
+        held.append(len(texts.sizes))
+        return repeated_starts(texts, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", watched)
+    batches = [*[excerpts(1, b"(" + passage, 100)] * 50, excerpts(2, b"[[" + passage, 1)]
+    spans = pa.concat_batches(list(repeats._neighbour_spans(batches, 50))).to_pydict()
+    assert held == [2]
+    assert (spans["doc"], spans["start"], spans["end"]) == ([1, 2], [1, 2], [1 + len(passage), 2 + len(passage)])
+
+
 def test_cut_texts_lose_whole_characters(spark):
     shared = prose(1, 90)
     docs = documents(spark, [(1, f"one é{shared}é two"), (2, f"three ©{shared}è four"), (3, None)])

@@ -12,7 +12,7 @@ so they are neighbours within one bucket. Consecutive suffixes with one anchor f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -92,7 +92,7 @@ def _repeated_spans(docs: DataFrame, length: int, bucket_entries: int) -> DataFr
             if pieces.isEmpty():
                 break
         if sortable:
-            buckets = stacked(sortable).repartition("bucket").sortWithinPartitions("bucket")
+            buckets = stacked(sortable).repartition("bucket").sortWithinPartitions("bucket", *_PIECE)
             search = partial(_neighbour_spans, length=length)
             spans.append(buckets.mapInArrow(search, f"{KEY_SCHEMA}, start bigint, end bigint"))
         return stored(grouped(stacked(spans), KEY, "sort_array(collect_set(struct(start, end))) AS found"))
@@ -158,8 +158,7 @@ def _hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the wanted entries out of their texts, once for each run of repeated rows."""
-    for batch in batches:
-        batch = batch.filter(run_starts(*(batch[name].to_numpy() for name in _PIECE)))
+    for batch in _first_of_runs(batches, _PIECE):
         for pieces in (batch[rows] for rows in slices(batch["bytes"])):
             texts, owners = as_bytes(pieces["bytes"]), pieces["wanted"].value_parent_indices().to_numpy()
             starts, sizes, buckets, crowded = pieces["wanted"].flatten().flatten()
@@ -174,7 +173,9 @@ def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbour_spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for _, parts in groupby(_numbered_loads(batches), key=lambda part: part[0]):
+    """Repeated rows can each send the same excerpt. Their spans are known already, so one is enough."""
+    loads = _numbered_loads(_first_of_runs(batches, ("bucket", *_PIECE)))
+    for _, parts in groupby(loads, key=lambda part: part[0]):
         excerpts = pa.concat_batches([rows for _, rows in parts])
         texts = Texts(as_bytes(excerpts["bytes"]))
         repeated = repeated_starts(texts, length)
@@ -185,6 +186,17 @@ def _neighbour_spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         yield _beside(excerpts.select(KEY).take(owners), start=starts, end=ends)
 
 
+def _first_of_runs(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``key`` differs from that of the row before, also where that one ends the previous batch."""
+    previous = None
+    for batch in filter(len, batches):
+        columns = [batch[name].to_numpy() for name in key]
+        first = run_starts(*columns)
+        first[0], previous = [column[0] for column in columns] != previous, [column[-1] for column in columns]
+        if first.any():
+            yield batch.filter(first)
+
+
 def _numbered_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices of rows that are sorted by bucket, numbered so that the slices of one number hold whole buckets."""
     number, previous = 0, None
