@@ -192,6 +192,13 @@ def test_census_shares_leave_out_other_answers(spark):
     assert by_key(census.census_shares(counts)) == {1: (0.375, 0.625), 2: (None, None)}
 
 
+def test_a_further_census_category_keeps_its_other_answer_and_needs_a_total(spark):
+    counts = frame(spark, [(1, 30, 10, 40)], "gnd_id long, car_own int, car_other int, car_total int")
+    assert by_key(census.census_shares(counts)) == {1: (0.75, 0.25)}
+    with pytest.raises(ValueError, match="car_total"):
+        census.census_shares(counts.drop("car_total"))
+
+
 @pytest.mark.parametrize("start, end", [("20240230", "20240301"), ("2024-01-01", "20240301"), ("20240301", "20240301")])
 def test_a_period_needs_real_dates_in_order(start, end):
     with pytest.raises(ValueError):

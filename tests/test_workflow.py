@@ -10,13 +10,14 @@ import pytest
 from tests.dense import DenseStudy, principal_component
 from tests.support import assert_same_rows, by_key, defined
 from zonesense import cli
-from zonesense.columns import ZoneColumns
+from zonesense.columns import STANDARD_COLUMNS, ZoneColumns
 from zonesense.models.regression import Model
 from zonesense.period import Period
 from zonesense.plans import stages, workflow
 from zonesense.queries.catalog import all_queries
 from zonesense.sources import files, schemas
 from zonesense.sources.tables import write_csv
+from zonesense.sources.zone_files import read_census, read_satellite
 
 PERIOD = "20240205", "20240304"
 SUFFIX = "20240205_20240304"
@@ -69,7 +70,7 @@ def test_a_study_with_its_own_census_and_satellite_columns(spark, inputs, tmp_pa
     census.to_csv(inputs.census_features)
     satellite.reset_index().to_parquet(inputs.satellite_features)
 
-    columns = ZoneColumns(list(census), list(satellite), logged_plus_one_columns=["2020 `height`"])
+    columns = ZoneColumns(logged_plus_one_columns=["2020 `height`"])
     workflow.run_all_stages(spark, inputs, f"{tmp_path}/out", *PERIOD, columns)
 
     shares = pd.concat(
@@ -89,11 +90,29 @@ def test_a_study_with_its_own_census_and_satellite_columns(spark, inputs, tmp_pa
 
 def test_undeclared_answers_and_missing_totals_are_reported(spark, inputs):
     with pytest.warns(UserWarning, match="wat_stream, wat_other"):
-        stages.read_census(spark, inputs.census_features, ZoneColumns(["wat_piped", "wat_well", "wat_total"]))
+        read_census(spark, inputs.census_features, ZoneColumns(["wat_piped", "wat_well", "wat_total"]))
     with pytest.raises(ValueError, match="wat_total"):
         ZoneColumns(["wat_piped"])
 
 
+def test_no_column_of_a_file_is_left_out_without_a_warning(spark, tmp_path):
+    (path := tmp_path / "sky.csv").write_text(",gnd_id,Rain (mm),lights\n1,7,NA,3\n")
+    with pytest.warns(UserWarning, match="x__c0$"):
+        assert by_key(read_satellite(spark, str(path))) == {7: (None, 3)}
+    with pytest.warns(UserWarning, match="rain_mm_$"):
+        assert by_key(read_satellite(spark, str(path), ZoneColumns(satellite_columns=["lights"]))) == {7: (3,)}
+
+
+def test_only_the_indexed_categories_of_a_file_need_a_total(spark, inputs, tmp_path):
+    (tmp_path / "sound.csv").write_text("gnd_id,age_old,car_none,car_total\n7,1,2,3\n")
+    (tmp_path / "faulty.csv").write_text("gnd_id,age_old,car_none\n7,1,2\n")
+    assert by_key(read_census(spark, f"{tmp_path}/sound.csv")) == {7: (1, 2, 3)}
+    faulty = inputs._replace(census_features=f"{tmp_path}/faulty.csv")
+    with pytest.raises(ValueError, match="lack car_total$"):
+        workflow.run_all_stages(spark, faulty, f"{tmp_path}/out", *PERIOD)
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_backfill_counts_the_residents_of_a_week_that_the_single_job_stored(spark, tables, inputs, tmp_path):
     profile = spark.createDataFrame(defined("tower_features", tables))
     write_csv(profile, stages.period_folder(str(tmp_path), stages.TOWER_PROFILE, *PERIOD))
@@ -111,8 +130,9 @@ def test_the_command_line_asks_for_the_period(tables, capsys):
 def test_bad_dates_and_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="start before it ends"):
         workflow.run_all_stages(spark, inputs, str(tmp_path), *PERIOD[::-1])
-    with pytest.raises(ValueError, match="lacks required columns"):
-        workflow.run_all_stages(spark, inputs._replace(satellite_features=inputs.gnd_areas), str(tmp_path), *PERIOD)
+    for wrong, columns in ((inputs.gnd_areas, STANDARD_COLUMNS), (inputs.cell_map, ZoneColumns())):
+        with pytest.raises(ValueError, match="lacks required columns"):
+            workflow.run_all_stages(spark, inputs._replace(satellite_features=wrong), str(tmp_path), *PERIOD, columns)
     assert not written(tmp_path)
 
 

@@ -95,6 +95,11 @@ CENSUS_COUNTS = tuple(
     f"{category}_{answer}" for category, answers in CENSUS_ANSWERS.items() for answer in (*answers, "total")
 )
 
+# The rules of the census index know a category by its first three letters. Age, gender, house type and waste disposal
+# stay out of it. Cooking fuel, floor, lighting, roof, tenure, walls and water do not count the answer "other".
+UNINDEXED_CATEGORIES = ("age", "gen", "hou", "was")
+CATEGORIES_WITHOUT_OTHER = ("coo", "flo", "lig", "roo", "ten", "wal", "wat")
+
 # A block's first principal component. That of the census is what the models predict.
 TARGET = "pc_1"
 
@@ -113,16 +118,29 @@ def plain_name(title: str) -> str:
     return name if re.match("[a-z]", name) and name not in _SQL_WORDS else f"x_{name}"
 
 
+def is_indexed(name: str) -> bool:
+    """Whether a census category, or one of its counts, takes part in the census index."""
+    return not name.startswith(UNINDEXED_CATEGORIES)
+
+
+def require_totals(counts: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a category of the census index has no ``<category>_total`` among these names."""
+    totals = {f"{name.partition('_')[0]}_total" for name in counts if is_indexed(name)}
+    if absent := sorted(totals - set(counts)):
+        raise ValueError(f"the census columns lack {', '.join(absent)}")
+
+
 @dataclass(frozen=True)
 class ZoneColumns:
     """The columns of a study's own census and satellite files, by any title that has the same ``plain_name``.
 
-    Census counts are named ``<category>_<answer>``, and each category needs its ``<category>_total``. The logged
-    columns are the satellite and mobile features that enter the models as ln(x) and as ln(x + 1).
+    Where none are declared, all that the file holds are used. Census counts are named ``<category>_<answer>``, and each
+    category of the index needs its ``<category>_total``. The logged columns are the satellite and mobile features that
+    enter the models as ln(x) and as ln(x + 1).
     """
 
-    census_columns: Sequence[str] = CENSUS_COUNTS
-    satellite_columns: Sequence[str] = SATELLITE_FEATURES
+    census_columns: Sequence[str] = ()
+    satellite_columns: Sequence[str] = ()
     logged_columns: Sequence[str] = LOGGED
     logged_plus_one_columns: Sequence[str] = LOGGED_PLUS_ONE
 
@@ -132,11 +150,13 @@ class ZoneColumns:
         for names in (self.census_columns, ("gnd_id", TARGET, *MOBILE_FEATURES, *self.satellite_columns)):
             if repeated := sorted({name for name in names if names.count(name) > 1}):
                 raise ValueError(f"these column names are taken twice: {', '.join(repeated)}")
-        totals = {f"{name.partition('_')[0]}_total" for name in self.census_columns}
-        if absent := sorted(totals - set(self.census_columns)):
-            raise ValueError(f"the census columns lack {', '.join(absent)}")
+        require_totals(self.census_columns)
 
     def predictor_sources(self) -> dict[str, str]:
         """Each predictor's name and the feature that it is made from."""
         logged = {*self.logged_columns, *self.logged_plus_one_columns}
         return {f"{name}_log" if name in logged else name: name for name in (*MOBILE_FEATURES, *self.satellite_columns)}
+
+
+# The columns of the tables that the ready-made queries read.
+STANDARD_COLUMNS = ZoneColumns(CENSUS_COUNTS, SATELLITE_FEATURES)

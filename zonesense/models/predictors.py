@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from zonesense.cluster.frames import grouped, small_table
 from zonesense.cluster.ranking import with_rank
-from zonesense.columns import ZoneColumns
+from zonesense.columns import STANDARD_COLUMNS, ZoneColumns
 from zonesense.functions.numeric import finite
 from zonesense.functions.zones import province
 
@@ -15,11 +15,11 @@ TRAIN_SHARE = 0.8
 SPLIT_SEED = 2022
 
 # The default predictors' names and the features that they are made from.
-SOURCE_OF = ZoneColumns().predictor_sources()
+SOURCE_OF = STANDARD_COLUMNS.predictor_sources()
 PREDICTORS = tuple(SOURCE_OF)
 
 
-def predictor_table(mobile: DataFrame, satellite: DataFrame, columns: ZoneColumns = ZoneColumns()) -> DataFrame:
+def predictor_table(mobile: DataFrame, satellite: DataFrame, columns: ZoneColumns = STANDARD_COLUMNS) -> DataFrame:
     """The predictors of the zones in both tables. Non-finite values and undefined logarithms become null."""
     predictors = (f"{_transformed(source, columns)} AS {name}" for name, source in columns.predictor_sources().items())
     return mobile.join(satellite, "gnd_id").selectExpr("gnd_id", *predictors)
@@ -70,7 +70,7 @@ def predictor_profile(mobile: DataFrame, satellite: DataFrame) -> DataFrame:
     return labels.join(described, "series_no", "left").drop("series_no").fillna(0, ["value_count", "null_count"])
 
 
-def _transformed(source: str, columns: ZoneColumns = ZoneColumns()) -> str:
+def _transformed(source: str, columns: ZoneColumns = STANDARD_COLUMNS) -> str:
     if source in columns.logged_columns:
         return f"ln({finite(source)})"
     if source in columns.logged_plus_one_columns:

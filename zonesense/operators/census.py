@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
-# Age, gender, house type and waste disposal stay out of the index of living conditions.
-UNINDEXED_CATEGORIES = ("age", "gen", "hou", "was")
+from zonesense.columns import CATEGORIES_WITHOUT_OTHER, is_indexed, require_totals
 
 
 def answers_by_category(census: DataFrame) -> dict[str, list[str]]:
@@ -19,15 +16,20 @@ def answers_by_category(census: DataFrame) -> dict[str, list[str]]:
     return categories
 
 
-def census_shares(census: DataFrame, left_out: Collection[str] = UNINDEXED_CATEGORIES) -> DataFrame:
-    """Each answer as a share of its category, not counting those who answered "other"; null on a base of 0."""
+def census_shares(census: DataFrame) -> DataFrame:
+    """Each answer of the indexed categories as a share of its category's total; null on a base of 0.
+
+    In the ``CATEGORIES_WITHOUT_OTHER``, those who answered "other" get no share and are taken out of the total.
+    """
+    require_totals([name for name in census.columns if name != "gnd_id"])
     shares = []
     for category, answers in answers_by_category(census).items():
-        if category in left_out:
+        if not is_indexed(category):
             continue
-        other = f"{category}_other"
-        base = f"try_subtract({category}_total, {other})" if other in answers else f"{category}_total"
-        shares += [f"try_divide({answer}, {base}) AS {answer}" for answer in answers if answer != other]
+        base, other = f"{category}_total", f"{category}_other"
+        if category.startswith(CATEGORIES_WITHOUT_OTHER) and other in answers:
+            base, answers = f"try_subtract({base}, {other})", [answer for answer in answers if answer != other]
+        shares += [f"try_divide({answer}, {base}) AS {answer}" for answer in answers]
     return census.selectExpr("gnd_id", *shares)
 
 

@@ -6,7 +6,7 @@ Dates are ``yyyyMMdd``, and the end day is excluded. Inputs may be Parquet or CS
 
 from __future__ import annotations
 
-import warnings
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,8 @@ from zonesense.operators import areal, calls, subscribers, towers
 from zonesense.period import Period
 from zonesense.plans.ingest import read_zone_layer
 from zonesense.sources import files, schemas
-from zonesense.sources.tables import column_names, read_input, read_parquet, read_typed_csv, write_csv, write_parquet
+from zonesense.sources.tables import read_input, read_parquet, read_typed_csv, write_csv, write_parquet
+from zonesense.sources.zone_files import read_census, read_satellite
 
 # Names of the outputs that live under an output root, where the period is appended to them.
 CALLS, USAGE, MOBILITY, SOCIAL = "filtered_data", "usage_features", "mobility_features", "social_features"
@@ -99,7 +100,10 @@ def zone_indices(
     output: str,
     columns: ZoneColumns = ZoneColumns(),
 ) -> DataFrame:
-    """Store the census, mobile, satellite and combined index of each zone, as the CSV folders ``pca_<block>``."""
+    """Store the census, mobile, satellite and combined index of each zone, as the CSV folders ``pca_<block>``.
+
+    All census and satellite columns in the files are used, unless some are declared.
+    """
     files.require_absent(spark, output)
     census = read_census(spark, census_features, columns)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
@@ -117,20 +121,6 @@ def zone_indices(
     return read_zone_indices(spark, output)
 
 
-def read_census(spark: SparkSession, path: str, columns: ZoneColumns) -> DataFrame:
-    """The declared census counts. It warns of further answers in their categories, which the index would miss."""
-    categories = tuple(name.removesuffix("total") for name in columns.census_columns if name.endswith("_total"))
-    answers = [name for name in column_names(spark, path) if name.startswith(categories)]
-    if undeclared := [name for name in answers if name not in columns.census_columns]:
-        warnings.warn(f"{path} has undeclared census answers: {', '.join(undeclared)}", stacklevel=2)
-    return read_input(spark, path, schemas.count_table(*columns.census_columns))
-
-
-def read_satellite(spark: SparkSession, path: str, columns: ZoneColumns) -> DataFrame:
-    """The declared satellite features."""
-    return read_input(spark, path, schemas.zone_table(*columns.satellite_columns))
-
-
 def read_zone_indices(spark: SparkSession, folder: str) -> DataFrame:
     """``(block, gnd_id, pc_1)`` from the output of ``zone_indices``."""
     files.require_finished(spark, folder)
@@ -151,6 +141,7 @@ def prepare_model_data(
     files.require_absent(spark, output)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
     satellite = read_satellite(spark, satellite_features, columns)
+    columns = replace(columns, satellite_columns=satellite.columns[1:])
     predictors = predictor_table(mobile, satellite, columns)
     zones = attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX))
     zones = materialize(zones.join(stratified_split(predictors, train_share, seed), "gnd_id"))
@@ -235,7 +226,8 @@ def score_zones(
     """Store a saved model's estimates for the zones that have predictors but no census index, as CSV."""
     files.require_absent(spark, output)
     mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
-    predictors = predictor_table(mobile, read_satellite(spark, satellite_features, columns), columns)
+    satellite = read_satellite(spark, satellite_features, columns)
+    predictors = predictor_table(mobile, satellite, replace(columns, satellite_columns=satellite.columns[1:]))
     zones = materialize(attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX)))
     return write_csv(apply_saved_model(model, zones, queen_neighbours(read_zone_layer(spark, zone_polygons))), output)
 

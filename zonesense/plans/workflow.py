@@ -22,6 +22,7 @@ from zonesense.plans import stages
 from zonesense.plans.ingest import read_zone_layer
 from zonesense.sources import files, schemas
 from zonesense.sources.tables import read_input, read_typed_csv, write_csv
+from zonesense.sources.zone_files import read_census, read_satellite
 
 log = logging.getLogger(__name__)
 
@@ -49,16 +50,14 @@ class Inputs(NamedTuple):
 
     def check(self, spark: SparkSession, columns: ZoneColumns) -> None:
         """Fail if a table is absent or lacks a required column."""
-        required = schemas.INPUT_TABLES | {
-            "voice_records": schemas.CALL_RECORDS,
-            "census_features": schemas.count_table(*columns.census_columns),
-            "satellite_features": schemas.zone_table(*columns.satellite_columns),
-        }
-        tables = {name: path for name, path in self._asdict().items() if name != "zone_polygons"}
+        lookups = "cell_map", "tower_locations", "intersection_areas", "gnd_areas"
         concurrently(
             spark,
+            partial(read_input, spark, self.voice_records, schemas.CALL_RECORDS),
+            partial(read_census, spark, self.census_features, columns),
+            partial(read_satellite, spark, self.satellite_features, columns),
             partial(read_zone_layer, spark, self.zone_polygons),
-            *(partial(read_input, spark, path, required[name]) for name, path in tables.items()),
+            *(partial(read_input, spark, getattr(self, name), schemas.INPUT_TABLES[name]) for name in lookups),
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonesense.cluster.checkpoints import work_folder
 from zonesense.cluster.concurrency import concurrently
-from zonesense.columns import TARGET
+from zonesense.columns import STANDARD_COLUMNS, TARGET
 from zonesense.models.predictors import PREDICTORS
 from zonesense.period import Period
 from zonesense.plans import stages
@@ -63,7 +63,7 @@ def zone_indices(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD
     study, root = Study(spark, folder, period), work_folder(spark, "zone-indices")
     write_csv(study.zone_features, f"{root}/zones")
     inputs = study.path("census_features"), f"{root}/zones", study.path("satellite_features")
-    return stages.zone_indices(spark, *inputs, f"{root}/indices")
+    return stages.zone_indices(spark, *inputs, f"{root}/indices", STANDARD_COLUMNS)
 
 
 def prepare_model_data(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -75,7 +75,7 @@ def prepare_model_data(spark: SparkSession, folder: str, period: Period = STUDY_
         lambda: write_csv(study.census_index, f"{root}/census_index"),
     )
     inputs = f"{root}/zones", study.path("satellite_features"), f"{root}/census_index"
-    zones = stages.prepare_model_data(spark, *inputs, f"{root}/model_data")
+    zones = stages.prepare_model_data(spark, *inputs, f"{root}/model_data", columns=STANDARD_COLUMNS)
     predictors = (name if name in zones.columns else f"double(NULL) AS {name}" for name in PREDICTORS)
     return zones.selectExpr("gnd_id", "is_train", *predictors, TARGET)
 
