@@ -11,7 +11,7 @@ import pytest
 
 from tests.dense import eigenvalues, weight_matrix
 from tests.support import assert_same_rows, by_key, edge_table, frame, lattice, ring, square
-from zonesense.graph import components, gaps, solver, spectrum, walks
+from zonesense.graph import components, gaps, solver, spectrum, variance, walks
 from zonesense.graph.autocorrelation import global_morans_i, local_clusters
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
 from zonesense.graph.neighbours import queen_neighbours, with_lags
@@ -156,3 +156,25 @@ def test_morans_statistics_are_null_without_variation_or_links(spark):
         "absent": (0, 0, None),
     }
     assert set(by_key(local_clusters(zones, edges, "flat")).values()) == {(None,) * 4}
+
+
+@pytest.mark.parametrize("lam", [-0.8, 0.0, 0.5, 0.95])
+def test_error_variances_match_the_dense_inverse_on_every_shape(spark, lam):
+    shapes = [*SHAPES.values(), list(pairwise(range(40))), [(0, leaf) for leaf in range(1, 100)]]
+    edges = edge_table(spark, [(a + 150 * no, b + 150 * no) for no, pairs in enumerate(shapes) for a, b in pairs])
+    ids = pd.RangeIndex(-3, 900).difference(range(7, 900, 11))
+    zones = frame(spark, zip(ids), "gnd_id long")
+    actual = variance.error_variances(BlockedGraph(edges), zones, lam).toPandas().set_index("gnd_id").sort_index()
+    weights = weight_matrix(edges.toPandas(), ids)
+    errors = actual.variance / np.sum(np.linalg.inv(np.eye(len(ids)) - lam * weights) ** 2, axis=1) - 1
+    assert actual.index.tolist() == ids.tolist()
+    assert errors.abs().max() < 4 * variance.SAMPLING_ERROR and abs(errors.mean()) < 0.01
+    assert (actual.variance[~weights.any(axis=1)] == 1).all()
+
+
+def test_error_variances_do_not_depend_on_how_the_draws_are_split(spark, monkeypatch):
+    graph, zones = BlockedGraph(edge_table(spark, list(pairwise(range(60))))), spark.range(60).toDF("gnd_id")
+    in_one_pass = variance.error_variances(graph, zones, 0.5)
+    monkeypatch.setattr(variance, "VALUES_PER_PASS", 1)
+    assert_same_rows(variance.error_variances(graph, zones, 0.5), in_one_pass, 1e-4)
+    assert variance.error_variances(graph, zones.limit(0), 0.5).isEmpty()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from itertools import combinations, product
 
 import numpy as np
@@ -275,6 +276,51 @@ def test_score_zones_without_census(ask, dense, lam):
     assert_same_rows(ask(models.score_zones_without_census), expected.drop(dense.target.index).reset_index(), 1e-5)
 
 
+def test_estimate_intervals(ask, dense, lam):
+    ids, model = dense.scorable.index, dense.fit("sdem", lam)
+    terms = design(dense.scorable, dense.weights(ids), "sdem")
+    covariance = model.sigma2 * np.linalg.inv(model.filtered.T @ model.filtered)
+    of_trend = (terms * (terms.to_numpy() @ covariance)).sum(axis=1)
+    of_error = model.sigma2 * np.sum(np.linalg.inv(np.eye(len(ids)) - lam * dense.weights(ids)) ** 2, axis=1)
+    exact = pd.DataFrame({"lambda": lam, "estimate": dense.trend(model), "trend_std_error": of_trend**0.5})
+    exact = exact.assign(pc_1=dense.target).drop(dense.fitted).reset_index()
+
+    actual = ask(models.estimate_intervals)
+
+    assert_same_rows(actual.select(list(exact)), exact, 1e-5)
+    rows = actual.to_pandas().set_index("gnd_id")
+    np.testing.assert_allclose(rows.std_error, (of_trend + of_error)[rows.index] ** 0.5, 0.03)
+    np.testing.assert_allclose(rows.lower_bound, rows.estimate - 1.96 * rows.std_error)
+    np.testing.assert_allclose(rows.upper_bound, rows.estimate + 1.96 * rows.std_error)
+    counted = rows[rows.pc_1.notna()]
+    assert counted.covered.tolist() == counted.pc_1.between(counted.lower_bound, counted.upper_bound).tolist()
+    assert 0 < len(counted) < len(rows) and rows.covered.drop(counted.index).isna().all()
+
+
+def test_estimate_next_period(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "Study", Study)
+    actual = models.estimate_next_period(spark, tables).toArrow()
+
+    records, is_early = pq.read_table(f"{tables}/voice_records.parquet"), pc.field("call_time") < "20240219000000"
+    halves = {}
+    for name, half in (("before", is_early), ("after", ~is_early)):
+        folder = shutil.copytree(tables, tmp_path / name, ignore=shutil.ignore_patterns("voice_records*"))
+        pq.write_table(records.filter(half), folder / "voice_records.parquet")
+        halves[name] = DenseStudy(str(folder))
+    first, lam = halves["before"], actual["lambda"][0].as_py()
+    assert lam == pytest.approx(first.fit("sdem").lam, abs=0.005)
+    model, train = first.fit("sdem", lam), first.train[first.kept]
+    expected = pd.DataFrame({"lambda": lam}, first.table.index)
+    for name, half in halves.items():
+        scorable = ((half.table[first.kept] - train.mean()) / train.std()).dropna()
+        weights = first.weights(scorable.index)
+        expected[f"neighbours_{name}"] = pd.Series((weights > 0).sum(axis=1), scorable.index)
+        expected[f"estimate_{name}"] = design(scorable, weights, "sdem") @ model.coefficients
+    assert expected.estimate_after.isna().any() and not expected.estimate_after.equals(expected.estimate_before)
+    columns = ["lambda", "neighbours_before", "neighbours_after", "estimate_before", "estimate_after"]
+    assert_same_rows(actual, expected[columns].reset_index(), 1e-6)
+
+
 def test_predict_with_neighbour_residuals(ask, dense, lam):
     ids, trend = dense.scorable.index, dense.trend(dense.fit("sdem", lam))
     known, whitening = ids.isin(dense.fitted), np.eye(len(ids)) - lam * dense.weights(ids)

@@ -13,7 +13,7 @@ from zonesense import cli
 from zonesense.columns import STANDARD_COLUMNS, ZoneColumns
 from zonesense.models.regression import Model
 from zonesense.period import Period
-from zonesense.plans import stages, workflow
+from zonesense.plans import stages, updating, workflow
 from zonesense.queries.catalog import all_queries
 from zonesense.sources import files, schemas
 from zonesense.sources.tables import write_csv
@@ -55,6 +55,12 @@ def test_a_run_keeps_finished_stages_and_redoes_the_others(spark, tables, inputs
     expected = dense.trend(dense.fit("sdem", lam)).drop(dense.target.index).rename("estimate").reset_index()
     assert_same_rows(scored.select("gnd_id", "estimate"), expected, 1e-7)
 
+    model_data = f"{tmp_path}/prepare_model_data_{SUFFIX}"
+    trend = dense.trend(dense.fit("sdem", lam)).rename("estimate")
+    bounded = stages.estimate_intervals(spark, output, model_data, inputs.zone_polygons, str(tmp_path / "intervals"))
+    assert_same_rows(bounded.select("gnd_id", "estimate"), trend.drop(dense.fitted).reset_index(), 1e-7)
+    assert {row.covered for row in bounded.collect()} >= {True, None}
+
     everything = written(tmp_path)
     assert all(row.reused for row in workflow.run_all_stages(spark, inputs, str(tmp_path), *PERIOD).collect())
     assert written(tmp_path) == everything
@@ -87,6 +93,17 @@ def test_a_study_with_its_own_census_and_satellite_columns(spark, inputs, tmp_pa
         assert_same_rows(indices.where(f"block = '{name}'").drop("block"), expected, 1e-7)
     assert "x_2020_height__log" in Model.load(spark, f"{tmp_path}/out/estimate_zones_{SUFFIX}/model.json").coefficients
 
+    # The saved model brings its own columns and logs, so the same period gives the test zones the same trends.
+    model = f"{tmp_path}/out/estimate_zones_{SUFFIX}"
+    paths = [f"--{name.replace('_', '-')}={getattr(inputs, name)}" for name in updating.PeriodInputs._fields]
+    dates = f"--start={PERIOD[0]}", f"--end={PERIOD[1]}"
+    cli.main(command := ["estimate_period", f"--model={model}", *paths, f"--output-root={tmp_path}", *dates])
+    again = pd.concat(map(pd.read_csv, (tmp_path / f"period_estimates_{SUFFIX}").glob("*.csv")))
+    held_out = stages.read_estimates(spark, model).where("sample = 'test'").selectExpr("gnd_id", "trend AS estimate")
+    assert_same_rows(held_out, again.merge(held_out.toPandas().gnd_id)[held_out.columns], 1e-7)
+    with pytest.raises(FileExistsError):
+        cli.main(command)
+
 
 def test_undeclared_answers_and_missing_totals_are_reported(spark, inputs):
     with pytest.warns(UserWarning, match="wat_stream, wat_other"):

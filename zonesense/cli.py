@@ -12,7 +12,7 @@ from zonesense.cluster.session import start_session
 from zonesense.columns import ZoneColumns
 from zonesense.geometry.grid import Grid
 from zonesense.period import Period
-from zonesense.plans import incremental, ingest, mapping, stages, workflow
+from zonesense.plans import incremental, ingest, mapping, stages, updating, workflow
 from zonesense.queries.catalog import all_queries
 from zonesense.sources.tables import write_csv, write_parquet
 from zonesense.streaming import jobs as streams
@@ -29,7 +29,9 @@ JOBS = (
     stages.zone_indices,
     stages.prepare_model_data,
     stages.estimate_zones,
+    stages.estimate_intervals,
     stages.score_zones,
+    updating.estimate_period,
     workflow.backfill_tower_features,
     ingest.ingest_zone_shapefile,
     ingest.ingest_tower_csv,
@@ -52,7 +54,7 @@ JOBS = (
 )
 
 # Parameters of these types are given field by field.
-_OPTION_GROUPS = (Grid, Landing, ZoneColumns, workflow.Inputs)
+_OPTION_GROUPS = (Grid, Landing, ZoneColumns, updating.PeriodInputs, workflow.Inputs)
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 

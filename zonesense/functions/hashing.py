@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+SIGNS_PER_WORD = 64
+
 
 def mixed(bits: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every input bit moves every output bit."""
@@ -27,3 +29,9 @@ def signed_probes(ids: np.ndarray, count: int) -> np.ndarray:
     rows = (place + (scrambled(scrambled(run)) >> 1)) % count
     probes[rows, np.arange(len(ids))] = 1.0 - 2.0 * (scrambled(ids.astype(np.uint64)) & 1)
     return probes
+
+
+def random_signs(ids: np.ndarray, words: range) -> np.ndarray:
+    """``SIGNS_PER_WORD`` rows of +1 and -1 for each word, with a column per id that depends on that id alone."""
+    bits = scrambled(scrambled(ids.astype(np.uint64))[:, None] + np.array(words, np.uint64))
+    return 1 - 2 * np.unpackbits(bits.astype("<u8").view(np.uint8), axis=1).T.astype(np.int8, order="C")

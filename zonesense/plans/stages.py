@@ -20,10 +20,12 @@ from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.neighbours import queen_neighbours
 from zonesense.models import diagnostics
 from zonesense.models.indices import BLOCKS, Index, index_blocks, stack_scores
-from zonesense.models.prediction import IS_FITTED, map_estimates, unindexed_zone_estimates
+from zonesense.models.intervals import prediction_intervals
+from zonesense.models.prediction import IS_FITTED, map_estimates
 from zonesense.models.predictors import SPLIT_SEED, TRAIN_SHARE, attach_target, predictor_table, stratified_split
 from zonesense.models.preprocessing import Preprocessing, complete_cases
-from zonesense.models.regression import KINDS, Model, Regression
+from zonesense.models.regression import KINDS, Regression
+from zonesense.models.saved import SavedModel, load_preparation, save_preparation
 from zonesense.operators import areal, calls, subscribers, towers
 from zonesense.period import Period
 from zonesense.plans.ingest import read_zone_layer
@@ -35,8 +37,6 @@ from zonesense.sources.zone_files import read_census, read_satellite
 CALLS, USAGE, MOBILITY, SOCIAL = "filtered_data", "usage_features", "mobility_features", "social_features"
 TOWER_PROFILE = "all_features"
 
-PREPROCESSING_FILE, MODEL_FILE = "preprocessing.json", "model.json"
-
 
 def period_folder(output_root: str, name: str, start: str, end: str) -> str:
     """Where the named output of a period is stored."""
@@ -146,7 +146,7 @@ def prepare_model_data(
     zones = attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX))
     zones = materialize(zones.join(stratified_split(predictors, train_share, seed), "gnd_id"))
     preprocessing = Preprocessing.fit(zones.where("is_train"), predictors.columns[1:])
-    preprocessing.save(spark, f"{output}/{PREPROCESSING_FILE}")
+    save_preparation(spark, output, columns, preprocessing)
     concurrently(
         spark,
         lambda: write_parquet(preprocessing.apply(zones.where("is_train"), [TARGET]), f"{output}/train"),
@@ -158,9 +158,9 @@ def prepare_model_data(
 
 def read_model_data(spark: SparkSession, folder: str) -> DataFrame:
     """Both tables stored by ``prepare_model_data``, told apart by ``is_train``."""
-    predictors = Preprocessing.load(spark, f"{files.require_finished(spark, folder)}/{PREPROCESSING_FILE}").predictors
+    _, preprocessing = load_preparation(spark, folder)
     return stacked(
-        read_parquet(spark, f"{folder}/{name}", schemas.zone_table(*predictors, TARGET)).selectExpr(
+        read_parquet(spark, f"{folder}/{name}", schemas.zone_table(*preprocessing.predictors, TARGET)).selectExpr(
             "*", f"{name == 'train'} AS is_train"
         )
         for name in ("train", "test")
@@ -171,18 +171,23 @@ def estimate_zones(spark: SparkSession, model_data: str, zone_polygons: str, out
     """Fit and test the four models, and store the spatial Durbin error model's estimate for every zone.
 
     The output holds the CSV folders ``estimates``, ``coefficients``, ``fit_statistics``, ``lm_tests``, ``lr_tests``
-    and ``breusch_pagan``, and the fitted model with its preprocessing for ``score_zones``.
+    and ``breusch_pagan``, and the fitted model with its preprocessing for the jobs that apply it.
     """
     files.require_absent(spark, output)
     zones, layer = read_model_data(spark, model_data), read_zone_layer(spark, zone_polygons)
-    preprocessing = Preprocessing.load(spark, f"{model_data}/{PREPROCESSING_FILE}")
+    columns, preprocessing = load_preparation(spark, model_data)
     scorable = complete_cases(zones, preprocessing.predictors)
     edges = materialize(queen_neighbours(layer))
-    return publish_estimates(scorable, preprocessing, layer, BlockedGraph(edges), output)
+    return publish_estimates(scorable, columns, preprocessing, layer, BlockedGraph(edges), output)
 
 
 def publish_estimates(
-    scorable: DataFrame, preprocessing: Preprocessing, layer: DataFrame, graph: BlockedGraph, output: str
+    scorable: DataFrame,
+    columns: ZoneColumns,
+    preprocessing: Preprocessing,
+    layer: DataFrame,
+    graph: BlockedGraph,
+    output: str,
 ) -> DataFrame:
     """The work of ``estimate_zones`` on inputs that are already loaded."""
     spark = scorable.sparkSession
@@ -197,7 +202,7 @@ def publish_estimates(
         "coefficients": lambda: diagnostics.coefficient_table(spark, regression.with_lambda_error(selected)),
     }
     concurrently(spark, *(lambda name=name: write_csv(tables[name](), f"{output}/{name}") for name in tables))
-    save_model(spark, output, preprocessing, selected)
+    SavedModel(columns, preprocessing, selected).save(spark, output)
     return read_estimates(spark, output)
 
 
@@ -206,11 +211,18 @@ def read_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed_csv(spark, f"{files.require_finished(spark, folder)}/estimates", schemas.ESTIMATES)
 
 
-def save_model(spark: SparkSession, folder: str, preprocessing: Preprocessing, model: Model) -> None:
-    """Store a model with the preprocessing that it expects, and commit the folder."""
-    preprocessing.save(spark, f"{folder}/{PREPROCESSING_FILE}")
-    model.save(spark, f"{folder}/{MODEL_FILE}")
-    files.mark_finished(spark, folder)
+def estimate_intervals(spark: SparkSession, model: str, model_data: str, zone_polygons: str, output: str) -> DataFrame:
+    """Store the standard error and 95% prediction interval of each held-out or uncounted zone's estimate, as CSV.
+
+    ``model`` is the output of ``estimate_zones`` for this ``model_data``.
+    """
+    files.require_absent(spark, output)
+    saved = SavedModel.load(spark, model)
+    if (saved.columns, saved.preprocessing) != load_preparation(spark, model_data):
+        raise ValueError(f"the model in {model} was not fitted to {model_data}")
+    scorable = complete_cases(read_model_data(spark, model_data), saved.preprocessing.predictors)
+    graph = BlockedGraph(materialize(queen_neighbours(read_zone_layer(spark, zone_polygons))))
+    return write_csv(prediction_intervals(scorable, graph, saved.model), output)
 
 
 def score_zones(
@@ -221,23 +233,13 @@ def score_zones(
     census_index: str,
     zone_polygons: str,
     output: str,
-    columns: ZoneColumns = ZoneColumns(),
 ) -> DataFrame:
     """Store a saved model's estimates for the zones that have predictors but no census index, as CSV."""
     files.require_absent(spark, output)
-    mobile = read_input(spark, mobile_features, schemas.ZONE_FEATURES)
-    satellite = read_satellite(spark, satellite_features, columns)
-    predictors = predictor_table(mobile, satellite, replace(columns, satellite_columns=satellite.columns[1:]))
+    saved, mobile = SavedModel.load(spark, model), read_input(spark, mobile_features, schemas.ZONE_FEATURES)
+    predictors = predictor_table(mobile, read_satellite(spark, satellite_features, saved.columns), saved.columns)
     zones = materialize(attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX)))
-    return write_csv(apply_saved_model(model, zones, queen_neighbours(read_zone_layer(spark, zone_polygons))), output)
-
-
-def apply_saved_model(folder: str, zones: DataFrame, edges: DataFrame) -> DataFrame:
-    """Estimate the unindexed rows of an unscaled model table from what ``save_model`` stored; nothing is refitted."""
-    spark = zones.sparkSession
-    preprocessing = Preprocessing.load(spark, f"{files.require_finished(spark, folder)}/{PREPROCESSING_FILE}")
-    scorable = complete_cases(preprocessing.apply(zones, [TARGET]), preprocessing.predictors)
-    return unindexed_zone_estimates(scorable, edges, Model.load(spark, f"{folder}/{MODEL_FILE}"))
+    return write_csv(saved.unindexed_estimates(zones, queen_neighbours(read_zone_layer(spark, zone_polygons))), output)
 
 
 def _stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesense.cluster.checkpoints import materialize, work_folder
+from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import small_table
-from zonesense.columns import TARGET
+from zonesense.columns import STANDARD_COLUMNS, TARGET
 from zonesense.graph.autocorrelation import global_morans_i
-from zonesense.models import diagnostics, evaluation, prediction, predictors, preprocessing, reports
+from zonesense.models import diagnostics, evaluation, intervals, prediction, predictors, preprocessing, reports
 from zonesense.models.predictors import PREDICTORS, attach_target
 from zonesense.models.preprocessing import Preprocessing
 from zonesense.models.regression import KINDS
+from zonesense.models.saved import PREPROCESSING_FILE, SavedModel
 from zonesense.period import Period
-from zonesense.plans import stages
+from zonesense.plans.stages import period_folder
 from zonesense.plans.study import STUDY_PERIOD, Study
+from zonesense.plans.updating import PERIOD_ESTIMATES, PeriodInputs, estimate_period
+from zonesense.sources.tables import write_csv
 
 TARGETED_PERCENTS = (10, 25, 40)
 
@@ -59,7 +63,7 @@ def correlation_filter(spark: SparkSession, folder: str, period: Period = STUDY_
 
 def predictor_scaling(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The stored centring and scaling of the kept predictors, and how the test zones look under it."""
-    study, path = Study(spark, folder, period), f"{work_folder(spark, 'scaling')}/{stages.PREPROCESSING_FILE}"
+    study, path = Study(spark, folder, period), f"{work_folder(spark, 'scaling')}/{PREPROCESSING_FILE}"
     study.preprocessing.save(spark, path)
     return Preprocessing.load(spark, path).drift_report(study.predictors.where("NOT is_train"))
 
@@ -149,10 +153,38 @@ def province_cross_validation(spark: SparkSession, folder: str, period: Period =
 
 def score_zones_without_census(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The stored model's estimate for the zones that have predictors but no census index."""
-    study, saved = Study(spark, folder, period), work_folder(spark, "model")
+    study = Study(spark, folder, period)
+    saved = SavedModel.load(spark, _store_model(study))
+    return saved.unindexed_estimates(attach_target(study.predictors, study.census_index), study.edges)
+
+
+def estimate_intervals(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The standard error and 95% prediction interval of the estimate for each test or uncounted zone."""
+    study = Study(spark, folder, period)
     model = study.fit("sdem")
-    stages.save_model(spark, saved, study.preprocessing, model)
-    return stages.apply_saved_model(saved, attach_target(study.predictors, study.census_index), study.edges)
+    return intervals.prediction_intervals(study.scorable, study.graph, model)
+
+
+def estimate_next_period(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Each zone's estimate in both halves of the period, from a model that is fitted to the first and then stored."""
+    first, second = period.halves()
+    study, root = Study(spark, folder, first), work_folder(spark, "periods")
+    model, inputs = _store_model(study), PeriodInputs(*map(study.path, PeriodInputs._fields))
+    # The first half's predictors are at hand from the fit, so its records are not read again.
+    fitted = SavedModel.load(spark, model).estimates(study.predictors, study.edges)
+    before, after = concurrently(
+        spark,
+        lambda: write_csv(fitted, period_folder(root, PERIOD_ESTIMATES, first.start, first.end)),
+        lambda: estimate_period(spark, model, inputs, root, second.start, second.end),
+    )
+    return before.alias("earlier").join(after.alias("later"), "gnd_id").selectExpr(
+        "gnd_id",
+        "earlier.lambda",
+        "earlier.neighbour_count AS neighbours_before",
+        "later.neighbour_count AS neighbours_after",
+        "earlier.estimate AS estimate_before",
+        "later.estimate AS estimate_after",
+    )
 
 
 def predict_with_neighbour_residuals(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -182,6 +214,13 @@ def lowest_decile_zones(spark: SparkSession, folder: str, period: Period = STUDY
     return reports.lowest_decile_zones(*_estimates(Study(spark, folder, period)))
 
 
+def _store_model(study: Study) -> str:
+    """Fit the spatial Durbin error model, and return the new folder that holds it."""
+    model, folder = study.fit("sdem"), work_folder(study.spark, "model")
+    SavedModel(STANDARD_COLUMNS, study.preprocessing, model).save(study.spark, folder)
+    return folder
+
+
 def _estimates(study: Study) -> tuple[DataFrame, float]:
     model = study.fit("sdem")
     return prediction.map_estimates(study.table("zone_polygons"), study.scorable, study.edges, model), model.lam
