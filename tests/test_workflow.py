@@ -71,6 +71,7 @@ def test_a_study_with_its_own_census_and_satellite_columns(spark, inputs, tmp_pa
     census = given.filter(regex="^(wat|coo)").rename(columns=lambda name: name.replace("wat_", "Water "))
     census = census.assign(**{"Water bottled (%)": given.edu_degree, "Water total": given.wat_total + given.edu_degree})
     titles = {"temperature": "Température.an", "elevation": "2020 `height`", "vegetation": "NULL", "births": "order"}
+    titles |= {"precipitation": "Province", "distance_waterways": "intercept", "land_cover_cropland": "is_train"}
     satellite = pd.read_parquet(inputs.satellite_features).set_index("gnd_id")[list(titles)].rename(columns=titles)
     inputs = inputs._replace(census_features=f"{tmp_path}/census.csv", satellite_features=f"{tmp_path}/sky.parquet")
     census.to_csv(inputs.census_features)

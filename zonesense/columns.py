@@ -105,17 +105,20 @@ TARGET = "pc_1"
 
 # Words that SQL reads as a value or an operator wherever they stand.
 _SQL_WORDS = frozenset("all case distinct false interval not null true".split())
+# Columns that the models put beside the predictors.
+_MODEL_COLUMNS = frozenset("holders intercept is_train".split())
 
 
 def plain_name(title: str) -> str:
     """A column title as the lower-case identifier that stands for it in every table and in generated SQL.
 
     Accents go, other letters outside ASCII become their code points, and other runs of characters an underscore.
+    A name that is reserved, or does not start with a letter, gets the prefix ``x_``.
     """
     signs = (sign for sign in unicodedata.normalize("NFKD", title).lower() if not unicodedata.combining(sign))
     spelled = "".join(f"u{ord(sign):x}" if sign.isalnum() and not sign.isascii() else sign for sign in signs)
     name = re.sub("[^a-z0-9_]+", "_", spelled.strip())
-    return name if re.match("[a-z]", name) and name not in _SQL_WORDS else f"x_{name}"
+    return name if re.match("[a-z]", name) and name not in _SQL_WORDS | _MODEL_COLUMNS else f"x_{name}"
 
 
 def is_indexed(name: str) -> bool:

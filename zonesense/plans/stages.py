@@ -144,7 +144,7 @@ def prepare_model_data(
     columns = replace(columns, satellite_columns=satellite.columns[1:])
     predictors = predictor_table(mobile, satellite, columns)
     zones = attach_target(predictors, read_input(spark, census_index, schemas.ZONE_INDEX))
-    zones = materialize(zones.join(stratified_split(predictors, train_share, seed), "gnd_id"))
+    zones = materialize(zones.join(stratified_split(predictors, train_share, seed).drop("province"), "gnd_id"))
     preprocessing = Preprocessing.fit(zones.where("is_train"), predictors.columns[1:])
     save_preparation(spark, output, columns, preprocessing)
     concurrently(
