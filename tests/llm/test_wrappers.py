@@ -39,19 +39,23 @@ SITES = {
     "a form around everything": """<form><div class="has-sidebar"><div><h1>{title}</h1><div class="text">{body}</div>
         </div><div class="sidebar"><p>{comment}</p></div></div></form>""",
 }
+INSERTS = {"list": "<ul><li>{}</ul>", "table": "<table><tr><td>{}</table>", "box": "<div class=z>{}</div>"}
 
 
-def page(site: str, seed: int) -> tuple[str, str]:
+def page(site: str, seed: int, pairs: int = 0, insert: str = "list") -> tuple[str, str]:
+    """A page and its article, which ends in ``pairs`` of a paragraph and an insert."""
     blocks = [prose(10 * seed + no, 4 + 30 * no) for no in range(3 + seed % 3)]
+    more = [prose(10_000 * (seed + 1) + no, 6 if no % 2 else 20) for no in range(2 * pairs)]
+    ending = (("<p>{}</p>" + INSERTS[insert]) * pairs).format(*more)
     source = SITES[site].format(
         menu="".join(f"<a href='/{word}'>{word}</a> " for word in prose(seed + 5000, 3 + seed % 4).split()),
         title=blocks[0],
-        body="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        body="".join(f"<p>{block}</p>" for block in blocks[1:]) + ending,
         advert=prose(seed + 6000, 8),
         comment=prose(seed + 7000, 60),
         comments="".join(f"<div class=k><b>{no}</b><p>{prose(9 * seed + no + 8000, 40)}</div>" for no in range(8)),
     )
-    return source, "\n\n".join(blocks)
+    return source, "\n\n".join(blocks + more)
 
 
 @pytest.mark.parametrize("site", SITES)
@@ -65,6 +69,20 @@ def test_one_host_may_have_several_templates():
     assert extract_cohort(sources) == list(articles)
 
 
+@pytest.mark.parametrize("insert", INSERTS)
+@pytest.mark.parametrize("pairs", [50, 100, 400])
+def test_comments_stay_out_however_long_the_article_is(pairs, insert):
+    sources, articles = zip(*(page("long unlabelled comments", seed, pairs + seed, insert) for seed in range(8)))
+    assert extract_cohort(sources) == list(articles)
+
+
+@pytest.mark.parametrize("insert", ["list", "table"])
+def test_a_long_article_shares_the_template_of_short_ones(insert):
+    sources, articles = zip(*(page("unlabelled boxes", seed, 2 if seed else 300, insert) for seed in range(8)))
+    assert len({outline(parse(source)).size for source in sources}) == 1
+    assert extract_cohort(sources) == list(articles)
+
+
 def test_only_alignment_can_tell_an_unlabelled_notice_from_the_article():
     (one, article), (other, _) = page("unlabelled boxes", 1), page("unlabelled boxes", 2)
     assert extract_cohort([one]) == [f"{article}\n\nLiked this? Tell a friend."]
@@ -112,6 +130,13 @@ def test_matching_keeps_order_and_depth():
     assert match(one, one)[0] == 4 * one.size
 
 
+def test_thousands_of_boxes_keep_their_places_and_are_all_matched():
+    boxes = "".join(f"<div class=box{no}><p>text</div>" for no in range(2000))
+    one, other = (outline(parse(source)) for source in (boxes, "<div class=first></div>" + boxes))
+    score, pairs = match(one, other)
+    assert score == 4 * one.size and [pair[:2] for pair in pairs] == [(no, no + 1) for no in range(2000)]
+
+
 def test_a_large_host_is_split_and_odd_rows_come_back(spark):
     rows = [(seed, f"https://big.example/{seed}", *page("unlabelled boxes", seed)) for seed in range(120)]
     long = "\n\n".join(prose(seed, 20) for seed in range(5000))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise, product
+
+import numpy as np
 
 from zonesense.llm.dom import HEADINGS, TEXT, Node
 
 PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote"}
-# Matching takes the product of two trees' sizes. A larger outline is folded by tag, which keeps all of its text.
-MAX_OUTLINE_SLOTS = 500
 
+_INSERTS = frozenset({"dl", "figure", "ol", "table", "ul"})
+_INSERT_PARTS = _INSERTS | {TEXT, *"caption dd dt figcaption li tbody td tfoot th thead tr".split()}
 _POSITIONAL = frozenset({"div", "table", "td", "tr", "section", "center"})
 _MAX_POSITIONS = 16
 _SAME_NAME = 4
@@ -20,36 +22,42 @@ _RARE_PAGES = 4
 class Slot:
     """A place in a template, with the nodes that fill it on the pages aligned so far."""
 
-    __slots__ = ("children", "kind", "name", "nodes", "size")
+    __slots__ = ("children", "kind", "name", "nodes", "shape", "size")
 
     def __init__(self, kind: str, name: str, nodes: list[Node], children: list[Slot]) -> None:
         self.kind, self.name, self.nodes, self.children = kind, name, nodes, children
-        self.size = 1 + sum(child.size for child in children)
+        self.measure()
+
+    def measure(self) -> None:
+        """Take ``size`` and ``shape`` from the children. Slots of one shape differ at most in their own name."""
+        self.size = 1 + sum(child.size for child in self.children)
+        self.shape = hash((self.kind, *[(child.name, child.shape) for child in self.children]))
 
 
 def outline(page: Node) -> Slot:
-    """The template of a single page. A run of paragraphs, list items or equally named elements is one slot."""
-    slots = _fold([page], by_tag=False)
-    return slots if slots.size <= MAX_OUTLINE_SLOTS else _fold([page], by_tag=True)
+    """The template of a single page, by the same rules at every size.
+
+    Boxes keep their names and positions. A run of equally named elements is one slot, and running text has one slot
+    for each kind and name of its paragraphs, lists and tables, however often they alternate.
+    """
+    return _fold([page])
 
 
 def match(one: Slot, other: Slot) -> tuple[int, list]:
     """The score of the best matching that keeps order and depth, and its pairs of children with their own pairs.
 
-    Only slots of one kind match. A pair scores 1, and more if the two have the same name.
+    Only slots of one kind match. A pair scores 1, and more if the two have the same name. Each pair of shapes is
+    matched once.
     """
-    if one.kind != other.kind:
-        return 0, []
-    row = [(0, [])] * (len(other.children) + 1)
-    for i, mine in enumerate(one.children):
-        above, row = row, [(0, [])]
-        for j, theirs in enumerate(other.children):
-            best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            score, below = match(mine, theirs)
-            if above[j][0] + score > best[0]:
-                best = above[j][0] + score, [*above[j][1], (i, j, below)]
-            row.append(best)
-    return row[-1][0] + (_SAME_NAME if one.name == other.name else 1), row[-1][1]
+    known, waiting = {}, [(one, other, False)]
+    while waiting:
+        mine, theirs, ready = waiting.pop()
+        if ready:
+            known[mine.shape, theirs.shape] = _match_children(mine.children, theirs.children, known)
+        elif mine.kind == theirs.kind and (mine.shape, theirs.shape) not in known:
+            waiting.append((mine, theirs, True))
+            waiting += [(*pair, False) for pair in _candidates(mine.children, theirs.children)]
+    return _matched(one, other, known)
 
 
 def merge(template: Slot, page: Slot, pairs: list) -> None:
@@ -61,7 +69,7 @@ def merge(template: Slot, page: Slot, pairs: list) -> None:
         children += [*template.children[mine:i], *page.children[theirs:j], template.children[i]]
         mine, theirs = i + 1, j + 1
     template.children = children + template.children[mine:] + page.children[theirs:]
-    template.size = 1 + sum(child.size for child in template.children)
+    template.measure()
 
 
 def align(pages: Sequence[Node]) -> list[Slot]:
@@ -81,21 +89,96 @@ def _joined(templates: list[Slot], others: Iterable[Slot], least_share: float) -
     return templates
 
 
-def _fold(nodes: list[Node], by_tag: bool) -> Slot:
+def _matched(one: Slot, other: Slot, known: dict) -> tuple[int, list]:
+    if one.kind != other.kind:
+        return 0, []
+    score, pairs = known[one.shape, other.shape]
+    return score + (_SAME_NAME if one.name == other.name else 1), pairs
+
+
+def _equal_start(mine: list[Slot], theirs: list[Slot]) -> int:
+    """How many leading slots are equal on both sides. No matching does better than to pair those."""
+    unequal = (at for at, (a, b) in enumerate(zip(mine, theirs)) if a.shape != b.shape or a.name != b.name)
+    return next(unequal, min(len(mine), len(theirs)))
+
+
+def _candidates(mine: list[Slot], theirs: list[Slot]) -> list[tuple[Slot, Slot]]:
+    """The pairs whose scores decide the matching of two lists of children."""
+    start = _equal_start(mine, theirs)
+    shapes = [{slot.shape: slot for slot in side[start:]}.values() for side in (mine, theirs)]
+    return [*zip(mine[:start], theirs), *product(*shapes)]
+
+
+def _match_children(mine: list[Slot], theirs: list[Slot], known: dict) -> tuple[int, list]:
+    start = _equal_start(mine, theirs)
+    places = [(at, at) for at in range(start)]
+    if start < min(len(mine), len(theirs)):
+        places += [(start + i, start + j) for i, j in _best_places(mine[start:], theirs[start:], known)]
+    found = [_matched(mine[i], theirs[j], known) for i, j in places]
+    return sum(score for score, _ in found), [(*place, below) for place, (_, below) in zip(places, found)]
+
+
+def _best_places(mine: list[Slot], theirs: list[Slot], known: dict) -> list[tuple[int, int]]:
+    """The earliest of the best matchings. The table is filled a row at a time, and two bits of each cell are kept."""
+    _, firsts, shapes = np.unique([slot.shape for slot in theirs], return_index=True, return_inverse=True)
+    examples, numbers = [theirs[at] for at in firsts], {}
+    labels = np.array([numbers.setdefault((slot.kind, slot.name), len(numbers)) for slot in theirs])
+    row, gains = np.zeros(len(theirs) + 1, int), []
+    for slot in mine:
+        by_shape = [known[slot.shape, other.shape][0] + 1 if slot.kind == other.kind else 0 for other in examples]
+        scores = np.array(by_shape)[shapes]
+        scores[labels == numbers.get((slot.kind, slot.name), -1)] += _SAME_NAME - 1
+        above, row = row, np.zeros_like(row)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + scores), out=row[1:])
+        gains.append(np.packbits([row[1:] > above[1:], row[1:] > row[:-1]], axis=1, bitorder="little"))
+    places, i, j = [], len(mine) - 1, len(theirs) - 1
+    while i >= 0 and j >= 0:
+        needs_mine, needs_theirs = gains[i][:, j // 8] >> j % 8 & 1
+        if not needs_mine:
+            i -= 1
+        elif not needs_theirs:
+            j -= 1
+        else:
+            places.append((i, j))
+            i, j = i - 1, j - 1
+    return places[::-1]
+
+
+def _fold(nodes: list[Node]) -> Slot:
+    return Slot(*_label(nodes[0]), nodes, [_fold(run) for run in _runs(nodes)])
+
+
+def _runs(nodes: list[Node]) -> list[list[Node]]:
+    """The children of one slot's nodes, by the slots that they fill."""
     children = [child for node in nodes for child in node.children]
-    if by_tag or len(nodes) > 1:
-        groups = {}
-        for child in children:
-            groups.setdefault(_label(child)[0] if by_tag else _label(child), []).append(child)
-        runs = list(groups.values())
-    else:
-        runs = []
-        for (kind, name), run in groupby(children, _label):
-            run = list(run)
-            # Unnamed layout boxes are told apart by position alone, unless there are so many that they are a list.
-            apart = kind in _POSITIONAL and not name and len(run) <= _MAX_POSITIONS
-            runs += [[child] for child in run] if apart else [run]
-    return Slot(*_label(nodes[0]), nodes, [_fold(run, by_tag) for run in runs])
+    if len(nodes) > 1 or len(children) < 2:
+        return _by_label(children)
+    flowing = {child for before, child in pairwise([None, *children]) if _is_running_text(child, before)}
+    runs = []
+    for label, run in groupby(children, lambda child: None if child in flowing else _label(child)):
+        run = list(run)
+        # Unnamed layout boxes are told apart by position alone, unless there are so many that they are a list.
+        apart = label and label[0] in _POSITIONAL and not label[1] and len(run) <= _MAX_POSITIONS
+        runs += [[child] for child in run] if apart else _by_label(run)
+    return runs
+
+
+def _is_running_text(node: Node, before: Node | None) -> bool:
+    """Prose, or a list, figure or table of bare text that is no menu. A table after no paragraph may be layout."""
+    if node.tag not in _INSERTS:
+        return node.tag in PROSE
+    if node.tag == "table" and not (before and before.tag == "p"):
+        return False
+    if any(below.tag not in _INSERT_PARTS for below in node.walk()):
+        return False
+    return sum(len(below.text) - 2 * below.link_chars for below in node.walk()) >= 0
+
+
+def _by_label(nodes: list[Node]) -> list[list[Node]]:
+    groups = {}
+    for node in nodes:
+        groups.setdefault(_label(node), []).append(node)
+    return list(groups.values())
 
 
 def _label(node: Node) -> tuple[str, str]:
