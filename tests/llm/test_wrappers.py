@@ -83,6 +83,18 @@ def test_a_long_article_shares_the_template_of_short_ones(insert):
     assert extract_cohort(sources) == list(articles)
 
 
+@pytest.mark.parametrize("depth", [63, 1200])
+@pytest.mark.parametrize("site", SITES)
+def test_labels_and_alignment_hold_at_any_depth(site, depth):
+    sources, articles = zip(*(page(site, seed) for seed in range(8)))
+    assert extract_cohort(["<div>" * depth + source for source in sources]) == list(articles)
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    hidden = "<div hidden>" + "<div>" * 100 + "deep" + "</div>" * 100 + "<p>still hidden</p></div>"
+    assert extract_cohort([f"{hidden}<p>shown</p>"]) == ["shown"]
+
+
 def test_only_alignment_can_tell_an_unlabelled_notice_from_the_article():
     (one, article), (other, _) = page("unlabelled boxes", 1), page("unlabelled boxes", 2)
     assert extract_cohort([one]) == [f"{article}\n\nLiked this? Tell a friend."]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 TEXT = "#text"
-# Deeper elements add their text to the deepest one that is open.
-MAX_DEPTH = 64
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block of text.
@@ -16,6 +15,9 @@ _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that tell where an article is.
+_LANDMARKS = {tag: frozenset({tag}) for tag in ("article", "h1", "main", "p")}
+_NO_LANDMARKS = frozenset()
 # Elements whose content is not markup and is never shown as text.
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 # Inline elements whose text belongs to a control or a drawing.
@@ -53,9 +55,12 @@ _OVERLONG_NUMBER = re.compile(r"&#[0-9]{64,};?")
 
 
 class Node:
-    """A block element, or with the tag ``TEXT`` a block of text of which ``link_chars`` characters are links."""
+    """A block element, or with the tag ``TEXT`` a block of text of which ``link_chars`` characters are links.
 
-    __slots__ = ("children", "furniture", "link_chars", "name", "tag", "text")
+    ``chars`` and ``landmarks`` cover the node and all below it, as of the last ``measure``. Trees have any depth.
+    """
+
+    __slots__ = ("chars", "children", "furniture", "landmarks", "link_chars", "name", "tag", "text")
 
     def __init__(self, tag: str, name: str = "", furniture: bool = False, text: str = "", link_chars: int = 0) -> None:
         self.tag, self.name, self.furniture, self.text, self.link_chars = tag, name, furniture, text, link_chars
@@ -68,6 +73,15 @@ class Node:
             yield (node := waiting.pop())
             waiting.extend(reversed(node.children))
 
+    def measure(self) -> None:
+        """Bring ``chars`` and ``landmarks`` up to date, here and below."""
+        for node in reversed(list(self.walk())):
+            node.chars, node.landmarks = len(node.text), _LANDMARKS.get(node.tag, _NO_LANDMARKS)
+            for child in node.children:
+                node.chars += child.chars
+                if not child.landmarks <= node.landmarks:
+                    node.landmarks |= child.landmarks
+
 
 def parse(html: str) -> Node:
     """The page's tree. References are decoded, and white space within a block becomes single spaces."""
@@ -85,12 +99,14 @@ def parse(html: str) -> Node:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[position:])
     builder.end_block()
+    builder.path[0].measure()
     return builder.path[0]
 
 
 class _Builder:
     def __init__(self) -> None:
         self.path = [Node("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self._muting_tag, self._muting_count, self._muting_depth = "", 0, 0
 
@@ -132,19 +148,20 @@ class _Builder:
             self._close_from(len(self.path) - 1)
         if tag in _IMPLIED_ENDS:
             self._close_open(*_IMPLIED_ENDS[tag])
-        if len(self.path) < MAX_DEPTH:
-            self.path[-1].children.append(node := Node(tag, name, furniture or tag in _FURNITURE_TAGS))
-            self.path.append(node)
+        self.path[-1].children.append(node := Node(tag, name, furniture or tag in _FURNITURE_TAGS))
+        self._depths[tag].append(len(self.path))
+        self.path.append(node)
 
     def _close_open(self, tags: set[str], barriers: set[str]) -> None:
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth].tag in tags:
-                self._close_from(depth)
-            if depth == len(self.path) or self.path[depth].tag in barriers:
-                return
+        if (depth := self._innermost(tags)) > self._innermost(barriers):
+            self._close_from(depth)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _close_from(self, depth: int) -> None:
-        del self.path[depth:]
+        while len(self.path) > depth:
+            self._depths[self.path.pop().tag].pop()
         self._in_link = False
         if depth < self._muting_depth:
             self._muting_count = 0

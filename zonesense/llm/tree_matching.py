@@ -40,7 +40,14 @@ def outline(page: Node) -> Slot:
     Boxes keep their names and positions. A run of equally named elements is one slot, and running text has one slot
     for each kind and name of its paragraphs, lists and tables, however often they alternate.
     """
-    return _fold([page])
+    bare = _bare_text(page)
+    slots = [Slot(*_label(page), [page], [])]
+    for slot in slots:
+        slot.children = [Slot(*_label(run[0]), run, []) for run in _runs(slot.nodes, bare)]
+        slots += slot.children
+    for slot in reversed(slots):
+        slot.measure()
+    return slots[0]
 
 
 def match(one: Slot, other: Slot) -> tuple[int, list]:
@@ -62,14 +69,17 @@ def match(one: Slot, other: Slot) -> tuple[int, list]:
 
 def merge(template: Slot, page: Slot, pairs: list) -> None:
     """Add a matched page to a template; its unmatched slots go in before their next matched sibling."""
-    template.nodes += page.nodes
-    children, mine, theirs = [], 0, 0
-    for i, j, below in pairs:
-        merge(template.children[i], page.children[j], below)
-        children += [*template.children[mine:i], *page.children[theirs:j], template.children[i]]
-        mine, theirs = i + 1, j + 1
-    template.children = children + template.children[mine:] + page.children[theirs:]
-    template.measure()
+    matched = [(template, page, pairs)]
+    for slot, other, places in matched:
+        slot.nodes += other.nodes
+        children, mine, theirs = [], 0, 0
+        for i, j, below in places:
+            matched.append((slot.children[i], other.children[j], below))
+            children += [*slot.children[mine:i], *other.children[theirs:j], slot.children[i]]
+            mine, theirs = i + 1, j + 1
+        slot.children = children + slot.children[mine:] + other.children[theirs:]
+    for slot, _, _ in reversed(matched):
+        slot.measure()
 
 
 def align(pages: Sequence[Node]) -> list[Slot]:
@@ -144,16 +154,12 @@ def _best_places(mine: list[Slot], theirs: list[Slot], known: dict) -> list[tupl
     return places[::-1]
 
 
-def _fold(nodes: list[Node]) -> Slot:
-    return Slot(*_label(nodes[0]), nodes, [_fold(run) for run in _runs(nodes)])
-
-
-def _runs(nodes: list[Node]) -> list[list[Node]]:
+def _runs(nodes: list[Node], bare: set[Node]) -> list[list[Node]]:
     """The children of one slot's nodes, by the slots that they fill."""
     children = [child for node in nodes for child in node.children]
     if len(nodes) > 1 or len(children) < 2:
         return _by_label(children)
-    flowing = {child for before, child in pairwise([None, *children]) if _is_running_text(child, before)}
+    flowing = {child for before, child in pairwise([None, *children]) if _is_running_text(child, before, bare)}
     runs = []
     for label, run in groupby(children, lambda child: None if child in flowing else _label(child)):
         run = list(run)
@@ -163,15 +169,20 @@ def _runs(nodes: list[Node]) -> list[list[Node]]:
     return runs
 
 
-def _is_running_text(node: Node, before: Node | None) -> bool:
+def _is_running_text(node: Node, before: Node | None, bare: set[Node]) -> bool:
     """Prose, or a list, figure or table of bare text that is no menu. A table after no paragraph may be layout."""
     if node.tag not in _INSERTS:
         return node.tag in PROSE
-    if node.tag == "table" and not (before and before.tag == "p"):
-        return False
-    if any(below.tag not in _INSERT_PARTS for below in node.walk()):
-        return False
-    return sum(len(below.text) - 2 * below.link_chars for below in node.walk()) >= 0
+    return node in bare and (node.tag != "table" or before is not None and before.tag == "p")
+
+
+def _bare_text(page: Node) -> set[Node]:
+    """The lists, figures, tables and their parts that hold no other block, and at most half of whose text is links."""
+    surplus = {}
+    for node in reversed(list(page.walk())):
+        if node.tag in _INSERT_PARTS and all(child in surplus for child in node.children):
+            surplus[node] = len(node.text) - 2 * node.link_chars + sum(map(surplus.get, node.children))
+    return {node for node, chars in surplus.items() if chars >= 0}
 
 
 def _by_label(nodes: list[Node]) -> list[list[Node]]:

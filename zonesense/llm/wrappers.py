@@ -25,7 +25,7 @@ def extract_cohort(pages: Sequence[str]) -> list[str]:
     """The main text of each of a few pages of one host."""
     trees, wordings = {}, []
     for tree in map(parse, pages):
-        _strip_furniture(tree, _text_size(tree), in_article=False)
+        _strip_furniture(tree)
         wordings.append(tuple((node.tag, node.text) for node in tree.walk()))
         trees.setdefault(wordings[-1], tree)
     texts = {}
@@ -46,7 +46,16 @@ class _Wrapper:
         self._mean_prose: dict[Slot, float] = {}
         self._repeated: set[Slot] = set()
         self._template_text: set[Node] = set()
-        self._weigh(template, template)
+        slots = [(template, template)]
+        for slot, box in slots:
+            self._weigh(slot, box)
+            slots += [(child, box if child.kind == "prose" and not child.name else child) for child in slot.children]
+        totals = {}
+        for slot, _ in reversed(slots):
+            for node in slot.nodes:
+                totals[node] = self._varying_chars.get(node, 0) + sum(map(totals.get, node.children))
+            prose = (totals[child] for node in slot.nodes for child in _paragraphs(node))
+            self._mean_prose[slot] = sum(prose) / len(slot.nodes)
 
     def apply(self, page: Node) -> str:
         """The page's article. Its own prose always stays: where that is constant, the pages are mirrors."""
@@ -69,10 +78,6 @@ class _Wrapper:
             for block in blocks:
                 self._varying_chars[block] = (len(block.text) - block.link_chars) / pages_with[block.text] ** 2
             self._template_text.update(self._constant(blocks, pages_with, box))
-        for child in slot.children:
-            self._weigh(child, box if child.kind == "prose" and not child.name else child)
-        prose = (below for node in slot.nodes for child in _paragraphs(node) for below in child.walk())
-        self._mean_prose[slot] = sum(self._varying_chars.get(node, 0) for node in prose) / len(slot.nodes)
 
     def _constant(self, blocks: list[Node], pages_with: Counter, box: Slot) -> list[Node]:
         """All of a menu or of a slot that rotates a few texts, else the paragraphs that nearly every page has."""
@@ -143,28 +148,32 @@ def _is_leaf(node: Node) -> bool:
 
 
 def _has_title(node: Node) -> bool:
-    return any(below.tag == "h1" for below in node.walk())
+    return "h1" in node.landmarks
 
 
 def _text_size(node: Node) -> int:
-    return sum(len(below.text) for below in node.walk())
+    return node.chars
 
 
-def _strip_furniture(node: Node, page_size: int, in_article: bool) -> None:
+def _strip_furniture(page: Node) -> None:
     """Remove what the markup labels as furniture. Of a header, only an article's own headings stay."""
-    kept, in_article = [], in_article or node.tag != "body" and any(child.tag == "p" for child in node.children)
-    for child in node.children:
-        if child.tag == "header" or child.tag not in PROSE and "header" in child.name.split():
-            if not _wraps_article(child, page_size):
-                kept += [below for below in child.walk() if below.tag in HEADINGS and in_article]
-                continue
-        if not child.furniture or _wraps_article(child, page_size):
-            _strip_furniture(child, page_size, in_article or child.tag in ("article", "main"))
-            kept.append(child)
-    node.children = kept
+    waiting = [(page, False)]
+    while waiting:
+        node, in_article = waiting.pop()
+        kept, in_article = [], in_article or node.tag != "body" and any(child.tag == "p" for child in node.children)
+        for child in node.children:
+            if child.tag == "header" or child.tag not in PROSE and "header" in child.name.split():
+                if not _wraps_article(child, page.chars):
+                    kept += [below for below in child.walk() if below.tag in HEADINGS and in_article]
+                    continue
+            if not child.furniture or _wraps_article(child, page.chars):
+                waiting.append((child, in_article or child.tag in ("article", "main")))
+                kept.append(child)
+        node.children = kept
+    page.measure()
 
 
 def _wraps_article(node: Node, page_size: int) -> bool:
     """Layout boxes have names like ``with-sidebar``, and some sites put the whole page into a form."""
-    tags = {below.tag for below in node.walk()}
+    tags = node.landmarks
     return "main" in tags or {"h1", "p"} <= tags and ("article" in tags or 2 * _text_size(node) > page_size)
