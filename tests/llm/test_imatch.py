@@ -59,6 +59,25 @@ def test_texts_without_known_terms_match_only_their_copies(spark, lexicon):
     assert likeness_to_first(spark, lexicon, ["", None, "the", "?"]) == [1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("broadcast_terms", [0, imatch.MAX_BROADCAST_TERMS])
+def test_a_text_that_fills_a_third_of_the_rows_is_like_its_edits(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", broadcast_terms)
+    lexicon = build_lexicon(documents(spark, enumerate(TEXTS + TEXTS[:1] * 150)))
+    spliced = " ".join(TEXTS[0].split()[:160] + TEXTS[1].split()[:40])
+    texts = [TEXTS[0], TEXTS[0].upper().replace(" ", "  "), edited(TEXTS[0], 1, 2), spliced, TEXTS[1]]
+    same, respaced, slight, some, unrelated = likeness_to_first(spark, lexicon, texts)
+    assert 1 == same == respaced >= slight > some > unrelated == 0
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, imatch.MAX_BROADCAST_TERMS])
+def test_near_copies_whose_terms_are_all_too_common_are_still_graded(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", broadcast_terms)
+    lexicon = build_lexicon(documents(spark, enumerate(TEXTS + [edited(TEXTS[0], no, 1) for no in range(2, 152)])))
+    texts = [TEXTS[0], f" {TEXTS[0].upper()}!", edited(TEXTS[0], 1, 2), edited(TEXTS[0], 1, 20), TEXTS[1]]
+    same, respaced, slight, some, unrelated = likeness_to_first(spark, lexicon, texts)
+    assert 1 == same == respaced > slight > some > unrelated == 0
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     prints = with_fingerprint(docs, build_lexicon(docs, (0, 10))).select("text", as_hex(F.col("fingerprint"))).collect()

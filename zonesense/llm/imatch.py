@@ -12,10 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonesense.cluster.checkpoints import release_shuffles, stored
+from zonesense.cluster.checkpoints import stored
 from zonesense.cluster.frames import grouped, stacked
 from zonesense.cluster.skew import lookup
 from zonesense.llm.rows import KEY, keyed, packed, unpacked, whole_text
+from zonesense.llm.scratch import Scratch
 
 # Terms in between one document in 20 and one in 2,000.
 IDF_BAND = (math.log(20), math.log(2000))
@@ -28,29 +29,36 @@ _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def build_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """``(term, documents, idf)`` for the terms whose ``ln(rows / documents)`` lies in ``band``, ends included.
+    """``(term, documents, idf)`` for the terms whose ``ln(texts / documents)`` lies in ``band``, ends included.
 
-    A term is the 64-bit hash of a lower-cased run of letters and digits. Every row counts, also repeated and empty
-    ones. The band's upper end bounds the lexicon: it has at most ``exp(end)`` times a mean document's terms.
+    A term is the 64-bit hash of a lower-cased run of letters and digits. Rows with the same set of terms count as one
+    text, so no number of copies pushes a text's terms out of the band. The band's upper end bounds the lexicon: it has
+    at most ``exp(end)`` times a mean document's terms.
     """
-    counts = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = counts.select("term", F.col("count").alias("documents"), idf.alias("idf"))
-    lexicon = stored(terms.where(F.col("idf").between(*band) & (F.col("term") != F.xxhash64(F.lit("")))))
-    release_shuffles(docs.sparkSession)
+    texts = docs.select(_sorted_terms().alias("terms")).distinct()
+    with Scratch(docs.sparkSession) as scratch:
+        # Every text gets a null term, whose count is then the number of texts.
+        found = texts.selectExpr("explode(array_append(terms, NULL)) AS term")
+        counts = scratch.store(found.groupBy("term").count(), large=True)
+        total = counts.where("term IS NULL").selectExpr("coalesce(sum(count), 0)").first()[0]
+        idf = F.log(F.lit(total) / F.col("count"))
+        terms = counts.select("term", F.col("count").alias("documents"), idf.alias("idf"))
+        lexicon = stored(terms.where(F.col("idf").between(*band) & F.col("term").isNotNull()))
     return lexicon
 
 
 def with_fingerprint(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``fingerprint``: for the lexicon and each of its parts, the hash of the text's sorted terms there, or null.
 
-    Equal texts get equal fingerprints, whatever their ids. A text with no term of the lexicon, such as a null or empty
-    one, has the hash of the whole text in every place, so it matches only its exact copies.
+    Equal texts get equal fingerprints, whatever their ids. A text with no term of the lexicon is hashed over all of its
+    terms, in the same parts. One without any term, such as a null or empty one, has the hash of the whole text in every
+    place, so it matches only its exact copies.
 
     With a lexicon of up to ``MAX_BROADCAST_TERMS`` nothing is shuffled. A larger one is joined, to the same result.
     """
     size = lexicon.count()
     rows = _terms_in_place(docs, lexicon, size) if size <= MAX_BROADCAST_TERMS else _terms_by_join(docs, lexicon)
+    rows = rows.withColumn("terms", F.when(F.size("terms") > 0, F.col("terms")).otherwise(_sorted_terms("row.text")))
     parts = ["terms"]
     for halving in range(HALVINGS):
         halves = {
@@ -93,6 +101,10 @@ def _terms_by_join(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lookup(rows, grouped(known, KEY, "sort_array(collect_set(term)) AS terms"), KEY)
 
 
-def _terms() -> Column:
-    words = F.split(F.lower(whole_text()), _BETWEEN_TERMS)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+def _sorted_terms(name: str = "text") -> Column:
+    return F.sort_array(_terms(name))
+
+
+def _terms(name: str = "text") -> Column:
+    words = F.split(F.lower(whole_text(name)), _BETWEEN_TERMS)
+    return F.array_remove(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
