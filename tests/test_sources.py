@@ -6,9 +6,10 @@ import shutil
 import struct
 from math import inf, nan
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, by_key, database, frame, ring, rows_scanned, settings, square
+from tests.support import arrow_table, assert_same_rows, by_key, database, frame, ring, rows_scanned, settings, square
 from zonesense.geometry.measures import layer_summary
 from zonesense.operators.calls import filter_period
 from zonesense.period import Period
@@ -108,6 +109,16 @@ def test_a_folder_of_parts_needs_its_marker(spark, tmp_path, write):
         assert by_key(read_input(spark, str(tmp_path / "out"), VALUES)) == {1: (2,)}
 
 
+@pytest.mark.parametrize("name", ["part-{}", "part-000-{}", "part-2024-02-0{}.snappy"])
+def test_parquet_parts_of_other_tools_need_no_marker(spark, tmp_path, name):
+    for no in (1, 2):
+        pq.write_table(arrow_table([(no, 2.0)], VALUES), tmp_path / f"{name.format(no)}.parquet")
+    assert by_key(read_input(spark, str(tmp_path), VALUES)) == {1: (2,), 2: (2,)}
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(files.UnfinishedOutputError):
+        read_input(spark, str(tmp_path), VALUES)
+
+
 def test_a_parquet_input_without_a_required_column_fails(spark, tmp_path):
     write_parquet(spark.range(1).toDF("gnd_id"), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="lacks required columns: value"):
