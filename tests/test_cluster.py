@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -149,3 +150,18 @@ def test_zone_features_do_not_rely_on_broadcasts(spark, tables):
 
 def test_the_two_best_towers_are_picked_before_the_shuffle(spark, tables):
     assert "row_number(), 2, Partial" in final_plan(homes_with_margin(night_tower_days(Study(spark, tables).calls)))
+
+
+def test_ordinary_groups_are_gathered_in_bounded_tasks_and_hot_ones_stay_spread(lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "GATHERED_TASK_ROWS", 200)
+    placed = skew.by_groups(lopsided, ["key"], lambda rows: rows.selectExpr("*", "spark_partition_id() AS task"))
+    rows = placed.toPandas()
+    ordinary = rows[rows.key >= 0]
+    assert sorted(rows.id) == list(range(3000)) and rows[rows.key == -1].task.nunique() == 4
+    assert ordinary.groupby("key").task.nunique().max() == 1 and ordinary.task.value_counts().max() < 400
+
+
+def test_all_features_share_one_shuffle_of_the_calls(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 500)
+    plan = final_plan(Study(spark, tables).subscribers)
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning", plan)) == 1

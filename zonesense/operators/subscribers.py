@@ -2,7 +2,8 @@
 
 Calls are first reduced to two tables of sums: ``visit_totals`` per tower and night, and ``contact_totals`` per other
 party. Both combine on the map side, spread a busy number over many tasks, and can be added up across deliveries.
-Every feature follows from them.
+Every feature follows from them. For all features at once, an ordinary subscriber's calls are first gathered in one
+task, where the sums need no further shuffle.
 """
 
 from __future__ import annotations
@@ -10,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import grouped
-from zonesense.cluster.skew import with_group_totals
+from zonesense.cluster.skew import by_groups, with_group_totals
 from zonesense.columns import MOBILE_FEATURES
 from zonesense.functions.calltime import NIGHT
 from zonesense.functions.geodesy import haversine_km
@@ -31,9 +31,10 @@ MIN_RADIUS_KM = 1e-6
 
 # The kinds of call that usage is measured over, by the prefix of their feature names.
 _CALL_KINDS = {"": "true", "nighttime_": NIGHT.holds(), "incoming_": IS_INCOMING}
+_KIND_MARKS = {"": "true", "nighttime_": "nighttime", "incoming_": "incoming"}
 _USAGE_SUMS = tuple(
     aggregate
-    for kind, condition in _CALL_KINDS.items()
+    for kind, condition in _KIND_MARKS.items()
     for aggregate in (
         f"count(CASE WHEN {condition} THEN 1 END) AS {kind}calls",
         f"count(CASE WHEN {condition} THEN call_duration END) AS {kind}timed_calls",
@@ -68,14 +69,24 @@ def visit_totals(calls: DataFrame, by: Sequence[str] = (), sum_type: str = "DOUB
 
 def contact_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts and talk time of all, night and incoming calls per subscriber and other party."""
-    return grouped(calls, [*by, *CONTACT_KEYS], *_USAGE_SUMS)
+    marked = calls.selectExpr("*", f"{NIGHT.holds()} AS nighttime", f"{IS_INCOMING} AS incoming")
+    return grouped(marked, [*by, *CONTACT_KEYS], *_USAGE_SUMS)
 
 
-def call_totals(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``visit_totals`` and of ``contact_totals`` in one table, from a single pass over the calls."""
-    groupings = [[*by, *VISIT_KEYS], [*by, *CONTACT_KEYS]]
-    marked = calls.selectExpr("*", *_NIGHT_MARKS)
-    return marked.groupingSets(groupings, *by, *TOTAL_KEYS).agg(*map(F.expr, _USAGE_SUMS))
+def marked_calls(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """No more of each call than the features need: its parties, tower and duration, and what kind of call it is."""
+    columns = *by, *CONTACT_KEYS, "tower_id", "call_duration"
+    return calls.selectExpr(*columns, *_NIGHT_MARKS, f"{IS_INCOMING} AS incoming")
+
+
+def call_totals(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``visit_totals`` and of ``contact_totals`` in one table, from ``marked_calls``."""
+    # Every column goes through the stack, so readers of either kind of row can share one shuffle of the calls.
+    measures = "at_night, incoming, call_duration"
+    visit, contact = f"tower_id, at_night, night_date, NULL, {measures}", f"NULL, NULL, NULL, other_id, {measures}"
+    names = ", ".join([*TOTAL_KEYS[1:], "nighttime", "incoming", "call_duration"])
+    both = marked.selectExpr(*by, "subscriber_id", f"stack(2, {visit}, {contact}) AS ({names})")
+    return grouped(both, [*by, *TOTAL_KEYS], *_USAGE_SUMS)
 
 
 def tower_use(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -150,6 +161,8 @@ def mobility_from_totals(visits: DataFrame, positions: DataFrame, by: Sequence[s
 def features_from_totals(totals: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The home and all 13 features, 0 where undefined, from ``call_totals``, which is read twice."""
     keys = [*by, "subscriber_id"]
+    # The join implies this filter for some readers only. Stated for all of them, it lets them share one shuffle.
+    totals = totals.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     visits, contacts = totals.where("at_night IS NOT NULL"), totals.where("at_night IS NULL")
     calling = grouped(contacts, keys, *_USAGE_FROM_SUMS, *_SOCIAL_FROM_SUMS)
     return _zero_filled(calling.join(mobility_from_totals(visits, positions, by), keys), keys)
@@ -157,7 +170,11 @@ def features_from_totals(totals: DataFrame, positions: DataFrame, by: Sequence[s
 
 def subscriber_features(calls: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per identified subscriber with the home and all 13 features, 0 where a feature is undefined."""
-    return features_from_totals(materialize(call_totals(identified(calls), by)), positions, by)
+    return by_groups(
+        materialize(marked_calls(identified(calls), by)),
+        [*by, "subscriber_id"],
+        lambda marked: features_from_totals(call_totals(marked, by), positions, by),
+    )
 
 
 def merge_families(usage: DataFrame, mobility: DataFrame, social: DataFrame) -> DataFrame:
