@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -178,3 +179,11 @@ def test_error_variances_do_not_depend_on_how_the_draws_are_split(spark, monkeyp
     monkeypatch.setattr(variance, "VALUES_PER_PASS", 1)
     assert_same_rows(variance.error_variances(graph, zones, 0.5), in_one_pass, 1e-4)
     assert variance.error_variances(graph, zones.limit(0), 0.5).isEmpty()
+
+
+def test_only_the_borders_of_blocks_travel_between_steps(spark):
+    edges, zones = edge_table(spark, list(pairwise(range(4000)))), spark.range(4000).toDF("gnd_id")
+    begun = BlockedGraph(edges).begin(zones, [], partial(variance._Errors, lam=0.5, words=range(2)))
+    logged, with_state = begun.advanced(3), begun.advanced(1, keep=True).advanced(2)
+    assert logged.messages.selectExpr("sum(length(payload))").first()[0] < 4000 * 16
+    assert_same_rows(logged.results(variance._SUMS), with_state.results(variance._SUMS), 0)
