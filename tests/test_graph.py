@@ -8,11 +8,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.dense import eigenvalues, weight_matrix
 from tests.support import assert_same_rows, by_key, edge_table, frame, lattice, ring, square
-from zonesense.graph import components, gaps, solver, spectrum, variance, walks
+from zonesense.graph import blocks, components, gaps, solver, spectrum, variance, walks
 from zonesense.graph.autocorrelation import global_morans_i, local_clusters
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
 from zonesense.graph.neighbours import queen_neighbours, with_lags
@@ -187,3 +188,18 @@ def test_only_the_borders_of_blocks_travel_between_steps(spark):
     logged, with_state = begun.advanced(3), begun.advanced(1, keep=True).advanced(2)
     assert logged.messages.selectExpr("sum(length(payload))").first()[0] < 4000 * 16
     assert_same_rows(logged.results(variance._SUMS), with_state.results(variance._SUMS), 0)
+
+
+def test_a_wide_block_is_unpacked_without_whole_copies_of_its_values():
+    ids = np.random.default_rng(0).permutation(40_000)
+    nothing, zeros = pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int32)
+    values = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * 50, np.repeat(ids, 50).astype(float))
+    columns = {"gnd_id": ids, "values": values, "holders": [[0]] * len(ids), "src": nothing, "dst": nothing}
+    rows, usual = pa.table({**columns, "block": zeros, "width": zeros + 50}), pa.default_memory_pool()
+    pa.set_memory_pool(watched := pa.proxy_memory_pool(usual))
+    try:
+        unpacked = blocks._unpacked(rows)[1]
+    finally:
+        pa.set_memory_pool(usual)
+    assert unpacked.shape == (50, len(ids)) and (unpacked == np.arange(len(ids))).all()
+    assert watched.max_memory() < values.nbytes / 3

@@ -215,10 +215,18 @@ def _last_step(start: Callable, rows: pa.Table | None, messages: pa.Table) -> pa
 
 def _unpacked(rows: pa.Table) -> tuple[Block, np.ndarray]:
     """A block, which may have no zones, and their values with one row per column."""
-    zones = rows.select(["gnd_id", "values", "holders"]).filter(rows["gnd_id"].is_valid()).sort_by("gnd_id")
-    block = Block(rows["block"][0].as_py(), zones, rows.select(["src", "dst"]).drop_null())
-    values = zones["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return block, values.reshape(zones.num_rows, rows["width"][0].as_py()).T
+    zones = rows.select(["gnd_id", "holders"]).drop_null()
+    order = np.argsort(zones["gnd_id"].to_numpy(), kind="stable")
+    block = Block(rows["block"][0].as_py(), zones.take(order), rows.select(["src", "dst"]).drop_null())
+    # The wide values are copied once, batch by batch, straight to their places.
+    values, places = np.empty((rows["width"][0].as_py(), len(order))), np.argsort(order)
+    for batch in rows.to_batches(_BATCH_ROWS):
+        lists = batch["values"].filter(batch["gnd_id"].is_valid())
+        here, places = np.split(places, [len(lists)])
+        values[:, here] = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(here), len(values)).T
+    # A worker outlives its task, and would go on holding all that Arrow has freed.
+    pa.default_memory_pool().release_unused()
+    return block, values
 
 
 def _replayed(recurrence: Recurrence, log: Sequence[Mapping[int, np.ndarray]]) -> Recurrence:
