@@ -203,3 +203,15 @@ def test_a_wide_block_is_unpacked_without_whole_copies_of_its_values():
         pa.set_memory_pool(usual)
     assert unpacked.shape == (50, len(ids)) and (unpacked == np.arange(len(ids))).all()
     assert watched.max_memory() < values.nbytes / 3
+
+
+def test_the_solver_sends_one_number_per_variable_and_block_and_copes_with_long_equations(spark, monkeypatch):
+    monkeypatch.setattr(solver, "MIN_BLOCK_ENTRIES", 20)
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(200, 30)) * (abs(np.arange(200)[:, None] * 0.15 - np.arange(30)) < 2)
+    matrix[70], pull = 1, rng.normal(size=30)
+    cells = [(row, at, float(value)) for (row, at), value in np.ndenumerate(matrix) if value]
+    blocked = solver._BlockedMatrix(frame(spark, cells, "equation long, variable long, coefficient double"))
+    parts = blocked.bent(frame(spark, enumerate(pull.tolist()), "variable long, pull double")).toPandas()
+    assert len(parts) < 3 * 30
+    assert parts.groupby("variable").bent_pull.sum().to_numpy() == pytest.approx(matrix.T @ matrix @ pull)

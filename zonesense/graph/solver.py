@@ -5,15 +5,20 @@ from __future__ import annotations
 import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from zonesense.cluster.checkpoints import materialize, materialize_step, stored
-from zonesense.cluster.frames import grouped, stacked
+from zonesense.cluster.frames import grouped, stacked, task_count
 from zonesense.cluster.skew import lookup
 from zonesense.functions.numeric import literal
 
 # The search has stalled when this many steps in a row bring no new lowest slope.
 STALL_STEPS = 50
+MIN_BLOCK_ENTRIES = 10_000
+MAX_BLOCK_ENTRIES = 200_000
 
 _PULL = "coalesce(try_divide(slope, diagonal), 0D)"
 
@@ -29,24 +34,19 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
     """
     entries = materialize(entries)
     free = stored(entries.where("given IS NULL").drop("given"))
-
-    def times_transpose(equations: DataFrame, name: str, *others: str) -> DataFrame:
-        terms = lookup(free, equations, ["equation"], "inner")
-        return terms.selectExpr("variable", f"coefficient * total AS {name}", *others)
+    matrix = _BlockedMatrix(free)
 
     def summed(*parts: DataFrame) -> DataFrame:
         rows = stacked(parts)
         return grouped(rows, ["variable"], *(f"sum({name}) AS {name}" for name in rows.columns[1:]))
 
     right_side = grouped(entries, ["equation"], "-coalesce(sum(coefficient * given), 0D) AS total")
-    state = materialize(summed(times_transpose(right_side, "slope", "coefficient * coefficient AS diagonal")))
+    state = materialize(summed(_times_transpose(free, right_side, "slope", "coefficient * coefficient AS diagonal")))
     # A column named bent_<vector> is M'M times that vector.
     state = state.selectExpr("*", "0D AS value", "0D AS direction", "0D AS bent_direction")
     stride, previous_norm, lowest = 1.0, math.inf, (math.inf, 0)
     for step in count():
-        terms = lookup(free, state.selectExpr("variable", f"{_PULL} AS pull"), ["variable"], "inner")
-        equations = grouped(terms, ["equation"], "sum(coefficient * pull) AS total")
-        state = materialize_step(summed(state, times_transpose(equations, "bent_pull")), step)
+        state = materialize_step(summed(state, matrix.bent(state.selectExpr("variable", f"{_PULL} AS pull"))), step)
         totals = state.selectExpr("max(abs(slope))", f"sum({_PULL} * slope)", f"sum({_PULL} * bent_pull)")
         steepest, norm, bend = totals.first()
         if steepest is None or steepest <= max_slope:
@@ -61,6 +61,52 @@ def sparse_least_squares(entries: DataFrame, max_slope: float) -> DataFrame:
     return state.select("variable", "value")
 
 
+class _BlockedMatrix:
+    """M in blocks of whole equations, so that one task applies both M and M' and sends one number per variable.
+
+    An equation longer than the smallest block stays a set of rows, which joins spread over many tasks.
+    """
+
+    def __init__(self, entries: DataFrame) -> None:
+        lengths = grouped(entries, ["equation"], "count(*) AS length")
+        long = stored(lengths.where(f"length > {MIN_BLOCK_ENTRIES}").select("equation"))
+        self._long = None if long.isEmpty() else stored(lookup(entries, long, ["equation"], "left_semi"))
+        self._count = task_count(entries.sparkSession, entries.count(), least=MIN_BLOCK_ENTRIES, most=MAX_BLOCK_ENTRIES)
+        ranges = lookup(entries, long, ["equation"], "left_anti").repartitionByRange(self._count, "equation")
+        cells = "sort_array(collect_list(struct(equation, variable, double(coefficient) AS coefficient))) AS cells"
+        blocks = grouped(ranges.selectExpr("*", "spark_partition_id() AS block"), ["block"], cells)
+        self._blocks = materialize(blocks.select("block", "cells.equation", "cells.variable", "cells.coefficient"))
+        self._places = stored(self._blocks.selectExpr("block", "explode(array_distinct(variable)) AS variable"))
+
+    def bent(self, pulls: DataFrame) -> DataFrame:
+        """Rows ``(variable, bent_pull)`` that add up to M'M times the vector ``(variable, pull)``."""
+        sides = self._blocks, lookup(self._places, pulls, ["variable"], "inner")
+        blocks, placed = (side.repartitionById(self._count, "block").groupBy("block") for side in sides)
+        schema = f"variable {pulls.schema['variable'].dataType.simpleString()}, bent_pull double"
+        short = blocks.cogroup(placed).applyInArrow(_bent_block, schema)
+        if self._long is None:
+            return short
+        terms = lookup(self._long, pulls, ["variable"], "inner")
+        equations = grouped(terms, ["equation"], "sum(coefficient * pull) AS total")
+        return stacked([short, _times_transpose(self._long, equations, "bent_pull")])
+
+
+def _bent_block(block: pa.Table, pulls: pa.Table) -> pa.Table:
+    equations, variables, coefficients = (
+        pc.list_flatten(block[name]) for name in ("equation", "variable", "coefficient")
+    )
+    rows = pc.index_in(equations, pc.unique(equations)).to_numpy()
+    columns, weights = pc.index_in(variables, pulls["variable"]).to_numpy(), coefficients.to_numpy()
+    totals = np.bincount(rows, weights * pulls["pull"].to_numpy()[columns])
+    bent = np.bincount(columns, weights * totals[rows], pulls.num_rows)
+    return pa.table({"variable": pulls["variable"], "bent_pull": bent})
+
+
+def _times_transpose(entries: DataFrame, equations: DataFrame, name: str, *others: str) -> DataFrame:
+    terms = lookup(entries, equations, ["equation"], "inner")
+    return terms.selectExpr("variable", f"coefficient * total AS {name}", *others)
+
+
 def _step_downhill(state: DataFrame, carry: float, stride: float) -> DataFrame:
     """Turn the direction towards the pull, keeping ``carry`` of the old one, and go ``stride`` along it."""
     direction = f"({_PULL} + {literal(carry)} * direction)"
