@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_awkward_tables
@@ -40,3 +43,15 @@ def split_small_inputs():
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory) -> str:
     return write_awkward_tables(data_folder("sf0.001"), tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(scope="session")
+def tables_in_parts(tables, tmp_path_factory) -> str:
+    """The same tables, each as a folder of two numbered parts without a marker."""
+    target = tmp_path_factory.mktemp("parts")
+    for source in Path(tables).glob("*.parquet"):
+        rows, folder = pq.read_table(source), target / source.name
+        folder.mkdir()
+        for no, half in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
+            pq.write_table(half, folder / f"part-000-{no}.parquet")
+    return str(target)
