@@ -10,6 +10,7 @@ QUERIES = [
     "backfill_weekly_tower_features",
     "mobility_features",
     "grid_towers",
+    "prepare_calls",
 ]
 
 
