@@ -11,6 +11,7 @@ QUERIES = [
     "mobility_features",
     "grid_towers",
     "prepare_calls",
+    "estimate_next_period",
 ]
 
 
