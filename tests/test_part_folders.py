@@ -12,6 +12,7 @@ QUERIES = [
     "grid_towers",
     "prepare_calls",
     "estimate_next_period",
+    "repair_zone_topology",
 ]
 
 
