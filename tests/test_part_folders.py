@@ -13,6 +13,7 @@ QUERIES = [
     "prepare_calls",
     "estimate_next_period",
     "repair_zone_topology",
+    "record_quality_report",
 ]
 
 
