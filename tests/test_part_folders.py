@@ -14,6 +14,7 @@ QUERIES = [
     "estimate_next_period",
     "repair_zone_topology",
     "record_quality_report",
+    "social_features",
 ]
 
 
