@@ -15,6 +15,7 @@ QUERIES = [
     "repair_zone_topology",
     "record_quality_report",
     "social_features",
+    "stream_home_towers",
 ]
 
 
