@@ -16,6 +16,7 @@ QUERIES = [
     "record_quality_report",
     "social_features",
     "stream_home_towers",
+    "stream_prepare_calls",
 ]
 
 
