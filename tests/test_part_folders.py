@@ -17,6 +17,7 @@ QUERIES = [
     "social_features",
     "stream_home_towers",
     "stream_prepare_calls",
+    "stream_social_features",
 ]
 
 
