@@ -18,6 +18,7 @@ QUERIES = [
     "stream_home_towers",
     "stream_prepare_calls",
     "stream_social_features",
+    "stream_tower_traffic",
 ]
 
 
