@@ -21,6 +21,7 @@ QUERIES = [
     "stream_tower_traffic",
     "stream_usage_features",
     "prepare_model_data",
+    "stream_zone_features",
 ]
 
 
