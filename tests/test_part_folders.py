@@ -22,6 +22,7 @@ QUERIES = [
     "stream_usage_features",
     "prepare_model_data",
     "stream_zone_features",
+    "tower_features",
 ]
 
 
