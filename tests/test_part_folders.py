@@ -23,6 +23,7 @@ QUERIES = [
     "prepare_model_data",
     "stream_zone_features",
     "tower_features",
+    "usage_features",
 ]
 
 
