@@ -24,6 +24,7 @@ QUERIES = [
     "stream_zone_features",
     "tower_features",
     "usage_features",
+    "voronoi_cells",
 ]
 
 
