@@ -25,6 +25,7 @@ QUERIES = [
     "tower_features",
     "usage_features",
     "voronoi_cells",
+    "zone_features_from_coordinates",
 ]
 
 
