@@ -26,6 +26,7 @@ QUERIES = [
     "usage_features",
     "voronoi_cells",
     "zone_features_from_coordinates",
+    "zone_features",
 ]
 
 
