@@ -27,6 +27,7 @@ QUERIES = [
     "voronoi_cells",
     "zone_features_from_coordinates",
     "zone_features",
+    "zone_indices",
 ]
 
 
