@@ -16,7 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, by_key, defined, frame, rows_scanned, settings
-from zonesense.cluster import skew
+from zonesense.cluster import checkpoints, skew
 from zonesense.plans import incremental
 from zonesense.queries import updates
 from zonesense.sources import deliveries, files, schemas
@@ -277,3 +277,19 @@ def test_each_backfilled_week_equals_a_run_on_its_records(spark, tables, records
         weeks[int(start)] = defined("tower_features", tables, voice_records=week).to_pandas()
     expected = pd.concat(weeks, names=["period_start"]).reset_index(0)
     assert_same_rows(updates.backfill_weekly_tower_features(spark, tables).drop("resident_count"), expected)
+
+
+def test_a_large_delivery_takes_more_tasks_and_leaves_no_work_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "GATHERED_TASK_ROWS", 100)
+    columns = "string(id)", "'friend'", "'tower'", "'Outgoing'", "2300", "20240205", "60L"
+    calls = spark.range(0, 1000, 1, 1).selectExpr(*columns).toDF(*schemas.CALLS.names)
+    nowhere = frame(spark, [], "tower_id string, latitude double, longitude double")
+    table = incremental.FeatureTable(spark, str(tmp_path), nowhere)
+    table.apply(1, calls)
+    run = os.path.dirname(checkpoints.work_folder(spark, "unused"))
+    before = files.names_in(spark, run)
+    table.apply(2, calls)
+    for name in ("totals", "updates"):
+        assert len(list((tmp_path / name / table.version_of(2)).glob("*.parquet"))) >= 10
+    assert by_key(table.read().groupBy("call_count").count()) == {2: (1000,)}
+    assert files.names_in(spark, run) == before

@@ -7,14 +7,15 @@ Late records need no special care: they are simply part of a later delivery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from zonesense.cluster.checkpoints import materialize
+from zonesense.cluster.checkpoints import materialize, stored_meanwhile
 from zonesense.cluster.frames import grouped, stacked
-from zonesense.cluster.skew import lookup
+from zonesense.cluster.skew import by_groups, lookup
 from zonesense.columns import MOBILE_FEATURES
 from zonesense.operators import areal, subscribers, towers
 from zonesense.operators.calls import filter_night, identified, prepare_calls
@@ -181,9 +182,14 @@ class FeatureTable(SubscriberTable):
 
     def apply(self, delivery: int, calls: DataFrame) -> None:
         """Add the calls to the totals per tower and per contact, and refresh their subscribers."""
-        if revision := self.begin(delivery):
-            totals = self._totals_of_active(revision, "totals", subscribers.call_totals(identified(calls)), TOTAL_KEYS)
-            features = subscribers.features_from_totals(totals, self.positions)
+        if not (revision := self.begin(delivery)):
+            return
+        keys, add = ["subscriber_id"], partial(add_up, keys=[*TOTAL_KEYS, BUCKET])
+        with stored_meanwhile(subscribers.marked_calls(identified(calls))) as marked:
+            sums = by_groups(marked, keys, subscribers.call_totals)
+            new, parts = revision.accumulate("totals", sums.selectExpr("*", _IN_BUCKET), add)
+        with stored_meanwhile(self._of_active(parts, new)) if revision.earlier else nullcontext(new) as totals:
+            features = by_groups(totals, keys, lambda rows: subscribers.features_from_totals(add(rows), self.positions))
             stamped = features.selectExpr("*", f"{delivery} AS first_delivery", f"{delivery} AS last_delivery")
             self.upsert(revision, stamped)
 
