@@ -138,7 +138,8 @@ class BlockedGraph:
         self.edges = edges
         self._count = task_count(edges.sparkSession, links.count(), least=MIN_BLOCK_LINKS, most=MAX_BLOCK_LINKS)
         ranges = links.repartitionByRange(self._count, "src", "dst")
-        self._links = materialize(ranges.selectExpr("*", "spark_partition_id() AS block"))
+        numbered = ranges.selectExpr("src", "dst", "spark_partition_id() AS block")
+        self._links = materialize(numbered.sortWithinPartitions("src", "dst"))
         ends = self._links.selectExpr("block", "explode(array(src, dst)) AS gnd_id")
         self._holders = materialize(grouped(ends, ["gnd_id"], "collect_set(block) AS holders"))
 
@@ -147,6 +148,20 @@ class BlockedGraph:
         """The ``gnd_id`` of every zone that has an edge."""
         return self._holders.select("gnd_id")
 
+    def joined(self, **ends: DataFrame) -> DataFrame:
+        """The edges, each joined to the rows that have its ``src`` or ``dst`` as their ``gnd_id``.
+
+        The rows go to the blocks that hold their zone. So the links are shuffled once for both ends and directions,
+        and a sum per zone that follows is all but complete within a block.
+        """
+        links = self._links.repartitionById(self._count, "block")
+        edges = links.selectExpr("block", "stack(2, src, dst, dst, src) AS (src, dst)")
+        for end, zones in ends.items():
+            copies = zones.join(self._holders, "gnd_id").selectExpr(*zones.columns, "explode(holders) AS block")
+            placed = copies.repartitionById(self._count, "block").withColumnRenamed("gnd_id", end)
+            edges = edges.join(placed, ["block", end])
+        return edges.drop("block")
+
     def begin(
         self, zones: DataFrame, columns: Sequence[str], start: Callable[[Block, np.ndarray], Recurrence]
     ) -> Iteration:

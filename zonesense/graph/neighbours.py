@@ -10,6 +10,10 @@ from zonesense.cluster.frames import grouped
 from zonesense.cluster.skew import lookup, with_group_totals
 from zonesense.functions.numeric import is_finite
 from zonesense.geometry.joins import close_pairs
+from zonesense.graph.blocks import BlockedGraph
+
+# A graph that is already cut into blocks gives the same results as its edges, and shuffles less.
+Edges = DataFrame | BlockedGraph
 
 # Vertices this close, in metres, are the same point written with different floating-point error.
 SAME_VERTEX = 1.5e-8
@@ -36,19 +40,28 @@ def edges_among(edges: DataFrame, zones: DataFrame) -> DataFrame:
     return edges
 
 
+def joined_edges(edges: Edges, **ends: DataFrame) -> DataFrame:
+    """The edges, each joined to the rows that have its ``src`` or ``dst`` as their ``gnd_id``."""
+    if isinstance(edges, BlockedGraph):
+        return edges.joined(**ends)
+    for end, zones in ends.items():
+        edges = lookup(edges, zones.withColumnRenamed("gnd_id", end), [end], "inner")
+    return edges
+
+
 def spatial_weights(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The non-zero entries of W: each edge with the ``neighbour_count`` of its ``src`` and its ``weight``."""
     counted = with_group_totals(edges, [*by, "src"], spread_by="dst", neighbour_count="count(*)")
     return counted.selectExpr("*", "1 / neighbour_count AS weight")
 
 
-def with_lags(zones: DataFrame, edges: DataFrame, columns: Sequence[str], isolated: str = "0D") -> DataFrame:
+def with_lags(zones: DataFrame, edges: Edges, columns: Sequence[str], isolated: str = "0D") -> DataFrame:
     """Add ``neighbour_count`` and ``lag_<column>``, the column's mean over the neighbours that are in ``zones``.
 
     This is W times the column, with W standardised among these zones. Nulls take no part in a mean, and a mean over
     nothing is ``isolated``. ``zones`` is read twice.
     """
-    neighbours = lookup(edges, zones.selectExpr("gnd_id AS dst", *columns), ["dst"], "inner")
+    neighbours = joined_edges(edges, dst=zones.selectExpr("gnd_id", *columns))
     means = grouped(
         neighbours.withColumnRenamed("src", "gnd_id"),
         ["gnd_id"],

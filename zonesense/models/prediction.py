@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import require_columns, stacked
-from zonesense.cluster.skew import lookup
 from zonesense.columns import TARGET
 from zonesense.functions.numeric import literal, weighted_sum
-from zonesense.graph.neighbours import with_lags
+from zonesense.graph.neighbours import Edges, joined_edges, with_lags
 from zonesense.graph.solver import sparse_least_squares
 from zonesense.models.regression import INTERCEPT, Model
 
@@ -27,7 +26,7 @@ SIGNAL_TOLERANCE = 5e-4
 
 
 def with_trends(
-    scorable: DataFrame, edges: DataFrame, models: Mapping[str, Model], keep: Sequence[str] = ()
+    scorable: DataFrame, edges: Edges, models: Mapping[str, Model], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Per zone, ``neighbour_count`` and one named column per model: its intercept, predictors and their lags."""
     parts = scorable.selectExpr(
@@ -41,7 +40,7 @@ def with_trends(
     )
 
 
-def indexed_zone_estimates(scorable: DataFrame, edges: DataFrame, model: Model) -> DataFrame:
+def indexed_zone_estimates(scorable: DataFrame, edges: Edges, model: Model) -> DataFrame:
     """``(gnd_id, sample, fit, trend, signal, pc_1)`` of the training and test zones that have a census index.
 
     A training zone takes its lags from training zones only, as in the fit, and adds the ``signal`` in their residuals.
@@ -71,18 +70,18 @@ def indexed_zone_estimates(scorable: DataFrame, edges: DataFrame, model: Model)
     )
 
 
-def map_estimates(layer: DataFrame, scorable: DataFrame, edges: DataFrame, model: Model) -> DataFrame:
+def map_estimates(layer: DataFrame, scorable: DataFrame, edges: Edges, model: Model) -> DataFrame:
     """``indexed_zone_estimates`` for every zone on the map, null where there is none."""
     return layer.selectExpr("code_7 AS gnd_id").join(indexed_zone_estimates(scorable, edges, model), "gnd_id", "left")
 
 
-def unindexed_zone_estimates(scorable: DataFrame, edges: DataFrame, model: Model) -> DataFrame:
+def unindexed_zone_estimates(scorable: DataFrame, edges: Edges, model: Model) -> DataFrame:
     """The trend as the ``estimate`` of each scorable zone that has no census index."""
     trends = with_trends(scorable, edges, {"estimate": model}, keep=[TARGET]).where(f"{TARGET} IS NULL")
     return trends.selectExpr("gnd_id", "neighbour_count", f"{literal(model.lam)} AS lambda", "estimate")
 
 
-def best_linear_estimates(scorable: DataFrame, edges: DataFrame, model: Model) -> DataFrame:
+def best_linear_estimates(scorable: DataFrame, edges: Edges, model: Model) -> DataFrame:
     """Trend plus the expected error, given the training zones' errors, for every scorable zone outside the fit.
 
     The unknown errors u are those that make ``u - lambda W u`` smallest over all scorable zones, which is their best
@@ -94,8 +93,8 @@ def best_linear_estimates(scorable: DataFrame, edges: DataFrame, model: Model) -
         trends.selectExpr("*", f"CASE WHEN {IS_FITTED} THEN {TARGET} - trend END AS error").drop("is_train", TARGET)
     )
     own = zones.selectExpr("gnd_id AS equation", "gnd_id AS variable", "1D AS coefficient", "error AS given")
-    weighted = lookup(edges, zones.selectExpr("gnd_id AS src", "neighbour_count"), ["src"], "inner")
-    neighbours = lookup(weighted, zones.selectExpr("gnd_id AS dst", "error"), ["dst"], "inner").selectExpr(
+    weighted = joined_edges(edges, src=zones.select("gnd_id", "neighbour_count"), dst=zones.select("gnd_id", "error"))
+    neighbours = weighted.selectExpr(
         "src AS equation", "dst AS variable", f"-{lam} / neighbour_count AS coefficient", "error AS given"
     )
     # The normal equations have no eigenvalue much below (1 - |lambda|)^2, which turns a gradient into an error bound.

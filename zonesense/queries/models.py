@@ -191,7 +191,7 @@ def predict_with_neighbour_residuals(spark: SparkSession, folder: str, period: P
     """Estimates for test and uncounted zones, improved by the residuals of the training zones around them."""
     study = Study(spark, folder, period)
     model = study.fit("sdem")
-    return prediction.best_linear_estimates(study.scorable, study.edges, model)
+    return prediction.best_linear_estimates(study.scorable, study.graph, model)
 
 
 def complete_index_map(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
