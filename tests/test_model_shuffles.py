@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, edge_table, final_plan, lattice, settings
+from tests.support import arrow_table, assert_same_rows, edge_table, final_plan, lattice, settings, square
 from zonesense.graph import blocks, neighbours
 from zonesense.plans.study import Study
 from zonesense.queries import models, stages
 from zonesense.queries.catalog import all_queries
+from zonesense.sources.schemas import INPUT_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WITH_NEIGHBOUR_JOINS = [
@@ -46,3 +48,11 @@ def test_values_meet_their_neighbours_inside_the_blocks(spark, tables, study, mo
         monkeypatch.setattr(module, "Study", lambda *_: study)
     monkeypatch.setattr(neighbours, "lookup", lambda *_: pytest.fail("all edges are shuffled by a zone's id"))
     assert all_queries()[name](spark, tables).collect()
+
+
+def test_blocks_have_short_borders_on_a_wide_map_that_is_numbered_row_by_row(spark, tmp_path):
+    layer = [(no + 1, [[square(no % 128 * 1024, no // 128 * 1024, 1024)]]) for no in range(3 * 128)]
+    pq.write_table(arrow_table(layer, INPUT_TABLES["zone_polygons"]), tmp_path / "zone_polygons.parquet")
+    graph = Study(spark, tmp_path).graph
+    assert graph._count == 4 and graph.zones.count() == len(layer)
+    assert graph._holders.where("size(holders) > 1").count() < len(layer) / 10

@@ -1,8 +1,8 @@
 """Repeated sums over neighbours for tables that are dozens of columns wide.
 
 A join would send a copy of every wide row along every edge. Here the edges are cut once into blocks of bounded size,
-by ranges of ids, which keeps nearby zones together and spreads the edges of a hub over many blocks. A task sums over
-one block in NumPy, and one shuffle per step completes the sums of the zones that lie in several blocks.
+by ranges of places or ids, which keeps nearby zones together and spreads the edges of a hub over many blocks. A task
+sums over one block in NumPy, and one shuffle per step completes the sums of the zones that lie in several blocks.
 
 A block's rows are shuffled once and its vectors stay out of the shuffle. All that it takes from step to step is a log
 of the sums that its partners sent, from which it repeats the earlier steps: near its border to find the next sums to
@@ -131,13 +131,18 @@ class Iteration:
 
 
 class BlockedGraph:
-    """The neighbour graph cut into blocks. ``edges`` is read three times."""
+    """The neighbour graph cut into blocks. ``edges`` is read three times.
+
+    Edges are cut by their ``place`` if they have one, and a block's border then has the same length on any map. Ranges
+    of ids tend to be strips, whose borders grow with the width of the map.
+    """
 
     def __init__(self, edges: DataFrame) -> None:
-        links = edges.where("src < dst").select("src", "dst")
-        self.edges = edges
+        order = [name for name in ("place", "src", "dst") if name in edges.columns]
+        links = edges.where("src < dst").select(order)
+        self.edges = edges.drop("place")
         self._count = task_count(edges.sparkSession, links.count(), least=MIN_BLOCK_LINKS, most=MAX_BLOCK_LINKS)
-        ranges = links.repartitionByRange(self._count, "src", "dst")
+        ranges = links.repartitionByRange(self._count, *order)
         numbered = ranges.selectExpr("src", "dst", "spark_partition_id() AS block")
         self._links = materialize(numbered.sortWithinPartitions("src", "dst"))
         ends = self._links.selectExpr("block", "explode(array(src, dst)) AS gnd_id")

@@ -17,10 +17,17 @@ Edges = DataFrame | BlockedGraph
 
 # Vertices this close, in metres, are the same point written with different floating-point error.
 SAME_VERTEX = 1.5e-8
+# The side, in metres, of the squares by which edges are put in order.
+_PLACE_SQUARE = 512
 
 
 def queen_neighbours(layer: DataFrame, snap: float = SAME_VERTEX) -> DataFrame:
     """The edges between zones whose boundaries share a vertex. Faulty rings count too."""
+    return placed_neighbours(layer, snap).drop("place")
+
+
+def placed_neighbours(layer: DataFrame, snap: float = SAME_VERTEX) -> DataFrame:
+    """``queen_neighbours`` with the ``place`` where the two zones touch. A range of places is a compact region."""
     points = "sort_array(flatten(array_compact(flatten(array_compact(geometry))))) AS points"
     unrepeated = "filter(points, (p, at) -> NOT p <=> get(points, at - 1))"
     vertices = (
@@ -29,8 +36,11 @@ def queen_neighbours(layer: DataFrame, snap: float = SAME_VERTEX) -> DataFrame:
         .where(f"{is_finite('x')} AND {is_finite('y')}")
     )
     shared = close_pairs(vertices, snap).where("a.code_7 < b.code_7")
-    touching = shared.selectExpr("a.code_7 AS low", "b.code_7 AS high")
-    return touching.distinct().selectExpr("stack(2, low, high, high, low) AS (src, dst)")
+    # Binary digits read in base 4 are spread out, so that those of the two axes interleave to a Z-order curve.
+    across, up = (f"bigint(conv(bin(floor(a.{axis} / {_PLACE_SQUARE}) & 65535), 4, 10))" for axis in "xy")
+    touching = shared.selectExpr("a.code_7 AS low", "b.code_7 AS high", f"{across} + 2 * {up} AS place")
+    links = grouped(touching, ["low", "high"], "min(place) AS place")
+    return links.selectExpr("stack(2, low, high, high, low) AS (src, dst)", "place")
 
 
 def edges_among(edges: DataFrame, zones: DataFrame) -> DataFrame:

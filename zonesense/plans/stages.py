@@ -17,7 +17,7 @@ from zonesense.cluster.concurrency import concurrently
 from zonesense.cluster.frames import stacked
 from zonesense.columns import TARGET, ZoneColumns
 from zonesense.graph.blocks import BlockedGraph
-from zonesense.graph.neighbours import queen_neighbours
+from zonesense.graph.neighbours import placed_neighbours, queen_neighbours
 from zonesense.models import diagnostics
 from zonesense.models.indices import BLOCKS, Index, index_blocks, stack_scores
 from zonesense.models.intervals import prediction_intervals
@@ -177,7 +177,7 @@ def estimate_zones(spark: SparkSession, model_data: str, zone_polygons: str, out
     zones, layer = read_model_data(spark, model_data), read_zone_layer(spark, zone_polygons)
     columns, preprocessing = load_preparation(spark, model_data)
     scorable = complete_cases(zones, preprocessing.predictors)
-    edges = materialize(queen_neighbours(layer))
+    edges = materialize(placed_neighbours(layer))
     return publish_estimates(scorable, columns, preprocessing, layer, BlockedGraph(edges), output)
 
 
@@ -221,7 +221,7 @@ def estimate_intervals(spark: SparkSession, model: str, model_data: str, zone_po
     if (saved.columns, saved.preprocessing) != load_preparation(spark, model_data):
         raise ValueError(f"the model in {model} was not fitted to {model_data}")
     scorable = complete_cases(read_model_data(spark, model_data), saved.preprocessing.predictors)
-    graph = BlockedGraph(materialize(queen_neighbours(read_zone_layer(spark, zone_polygons))))
+    graph = BlockedGraph(materialize(placed_neighbours(read_zone_layer(spark, zone_polygons))))
     return write_csv(prediction_intervals(scorable, graph, saved.model), output)
 
 

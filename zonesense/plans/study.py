@@ -11,7 +11,7 @@ from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
 from zonesense.functions.zones import is_zone
 from zonesense.graph.blocks import BlockedGraph
-from zonesense.graph.neighbours import queen_neighbours
+from zonesense.graph.neighbours import placed_neighbours, queen_neighbours
 from zonesense.models.indices import Index, index_blocks
 from zonesense.models.prediction import IS_FITTED
 from zonesense.models.predictors import PREDICTORS, attach_target, predictor_table, stratified_split
@@ -105,8 +105,11 @@ class Study:
 
     @cached_property
     def graph(self) -> BlockedGraph:
-        """The neighbour graph in blocks."""
-        return BlockedGraph(self.keep("edges").edges)
+        """The neighbour graph in compact blocks. Building it also keeps ``edges``."""
+        graph = BlockedGraph(materialize(placed_neighbours(self.table("zone_polygons"))))
+        self.edges = graph.edges
+        self._kept.add("edges")
+        return graph
 
     @cached_property
     def census_index(self) -> DataFrame:
