@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,3 +58,19 @@ def test_blocks_have_short_borders_on_a_wide_map_that_is_numbered_row_by_row(spa
     graph = Study(spark, tmp_path).graph
     assert graph._count == 4 and graph.zones.count() == len(layer)
     assert graph._holders.where("size(holders) > 1").count() < len(layer) / 10
+
+
+def test_the_predictors_are_shuffled_only_to_their_blocks(spark, tables):
+    with settings(spark, NO_BROADCAST):
+        fresh = Study(spark, tables)
+        design = fresh.regression(["slx"]).design
+        assert "hashpartitioning" not in final_plan(design) and not shuffles(final_plan(fresh.scorable))
+
+
+def test_a_repeated_census_row_repeats_its_zone_but_does_not_sway_the_scaling(spark, tables, study, tmp_path):
+    shutil.copytree(tables, tmp_path, copy_function=shutil.copyfile, dirs_exist_ok=True)
+    census = pq.read_table(study.path("census_features"))
+    pq.write_table(pa.concat_tables([census, census[:50]]), tmp_path / "census_features.parquet")
+    repeated, ids = Study(spark, tmp_path), study.scorable.toPandas().gnd_id
+    assert repeated.scorable.count() == len(ids) + ids.isin(census["gnd_id"][:50].to_pylist()).sum() > len(ids)
+    assert repeated.preprocessing.counts == study.preprocessing.counts

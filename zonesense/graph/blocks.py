@@ -11,6 +11,7 @@ send, and on all zones for the result. Where the log would outweigh the vectors,
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
@@ -147,12 +148,22 @@ class BlockedGraph:
         self._links = materialize(numbered.sortWithinPartitions("src", "dst"))
         ends = self._links.selectExpr("block", "explode(array(src, dst)) AS gnd_id")
         self._holders = materialize(grouped(ends, ["gnd_id"], "collect_set(block) AS holders"))
+        self._placement = f"holders_{uuid.uuid4().hex}"
 
     @property
     def zones(self) -> DataFrame:
         """The ``gnd_id`` of every zone that has an edge."""
         return self._holders.select("gnd_id")
 
+    def placed(self, zones: DataFrame) -> DataFrame:
+        """``zones`` with a column that lists each one's blocks, under a name that no other graph uses.
+
+        ``begin`` needs no join for rows that have it. So add it while a wide table is grouped by ``gnd_id`` anyway.
+        """
+        if self._placement in zones.columns:
+            return zones
+        return zones.join(self._holders.toDF("gnd_id", self._placement), "gnd_id", "left")
+
     def joined(self, **ends: DataFrame) -> DataFrame:
         """The edges, each joined to the rows that have its ``src`` or ``dst`` as their ``gnd_id``.
 
@@ -174,10 +185,10 @@ class BlockedGraph:
 
         ``start`` gets a block and the ``columns`` of its zones, one row per column with NaN for null.
         """
-        placed = zones.select("gnd_id", *columns).join(self._holders, "gnd_id", "left").selectExpr(
+        placed = self.placed(zones).selectExpr(
             "gnd_id",
             f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS values",
-            f"coalesce(holders, array(pmod(hash(gnd_id), {self._count}))) AS holders",
+            f"coalesce({self._placement}, array(pmod(hash(gnd_id), {self._count}))) AS holders",
         )
         # Links get empty arrays, because Spark takes quadratic time to convert a run of null arrays to Arrow.
         links = self._links.selectExpr("*", "array() AS values", "array() AS holders")

@@ -53,6 +53,11 @@ def lagged(names: Sequence[str]) -> list[str]:
     return [f"lag_{name}" for name in names]
 
 
+def with_intercept(zones: DataFrame) -> DataFrame:
+    """``zones`` with the design's column of ones."""
+    return zones.drop(INTERCEPT).selectExpr("*", f"1D AS {INTERCEPT}")
+
+
 def terms_of(kind: str, predictors: Sequence[str]) -> list[str]:
     """The columns of a model's design, in order."""
     return [INTERCEPT, *predictors, *(lagged(predictors) if kind in WITH_LAGGED_PREDICTORS else ())]
@@ -189,9 +194,9 @@ class Regression:
 
     def _reduce(self, keep_design: bool) -> tuple[DataFrame, Factor]:
         # The intercept is lagged like any column, because W times it is 0 rather than 1 on an island.
-        design = self.zones.selectExpr("gnd_id", f"1D AS {INTERCEPT}", *self.predictors, TARGET)
-        if order := max((kind in WITH_LAGGED_PREDICTORS) + (kind in WITH_SPATIAL_ERRORS) for kind in self.kinds):
-            design = repeated_lags(self.graph, design, design.columns[1:], order)
+        zones, columns = with_intercept(self.zones), [INTERCEPT, *self.predictors, TARGET]
+        order = max((kind in WITH_LAGGED_PREDICTORS) + (kind in WITH_SPATIAL_ERRORS) for kind in self.kinds)
+        design = repeated_lags(self.graph, zones, columns, order) if order else zones.select("gnd_id", *columns)
         if keep_design:
             design = materialize(design)
         return design, factorise(design, design.columns[1:])

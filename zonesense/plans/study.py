@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.concurrency import concurrently
+from zonesense.cluster.frames import grouped
+from zonesense.columns import TARGET
 from zonesense.functions.zones import is_zone
 from zonesense.graph.blocks import BlockedGraph
 from zonesense.graph.neighbours import placed_neighbours, queen_neighbours
@@ -149,13 +151,26 @@ class Study:
     @cached_property
     def scorable(self) -> DataFrame:
         """The zones with every kept predictor, standardised, with ``is_train`` and the target."""
-        self.keep("preprocessing", "census_index")
-        complete = complete_cases(self.predictors, self.preprocessing.predictors)
-        return attach_target(self.preprocessing.apply(complete, ["is_train"]), self.census_index)
+        concurrently(self.spark, lambda: self.predictors, partial(self.keep, "census_index"))
+        # A checkpoint forgets that its rows are grouped by zone, so a later join would shuffle all predictors again.
+        # The targets are a list until the scaling is fitted, which a repeated census row must not sway.
+        targets = grouped(self.census_index, ["gnd_id"], f"collect_list(struct({TARGET})) AS {TARGET}")
+        zones = attach_target(self.predictors, targets)
+        zones = materialize(self.graph.placed(zones) if "graph" in self._kept else zones)
+        self.predictors = zones.select(self.predictors.columns)
+        self._kept.add("predictors")
+        others = [name for name in zones.columns if name not in ("gnd_id", *PREDICTORS)]
+        scaled = self.preprocessing.apply(complete_cases(zones, self.preprocessing.predictors), others)
+        return scaled.selectExpr(*scaled.drop(TARGET).columns, f"inline_outer({TARGET})")
+
+    def with_graph(self) -> Study:
+        """Keep ``graph`` and then ``scorable``, which in that order can note each zone's blocks."""
+        concurrently(self.spark, lambda: self.predictors, partial(self.keep, "census_index", "graph"))
+        return self.keep("scorable")
 
     def regression(self, kinds: Sequence[str] = KINDS, keep_design: bool = False) -> Regression:
         """The training zones, ready for fitting these kinds of model."""
-        graph = None if set(kinds) == {"ols"} else self.keep("scorable", "graph").graph
+        graph = None if set(kinds) == {"ols"} else self.with_graph().graph
         return Regression(self.scorable.where(IS_FITTED), self.preprocessing.predictors, graph, kinds, keep_design)
 
     def fit(self, kind: str) -> Model:
