@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, edge_table, final_plan, lattice, settings, square
+from zonesense.cluster import skew
 from zonesense.graph import blocks, neighbours
 from zonesense.plans.study import Study
 from zonesense.queries import models, stages
@@ -74,3 +75,12 @@ def test_a_repeated_census_row_repeats_its_zone_but_does_not_sway_the_scaling(sp
     repeated, ids = Study(spark, tmp_path), study.scorable.toPandas().gnd_id
     assert repeated.scorable.count() == len(ids) + ids.isin(census["gnd_id"][:50].to_pylist()).sum() > len(ids)
     assert repeated.preprocessing.counts == study.preprocessing.counts
+
+
+def test_subscribers_are_gathered_once_more_when_positions_are_not_broadcast(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 500)
+    expected = Study(spark, tables).subscribers.toArrow()
+    with settings(spark, NO_BROADCAST):
+        features = Study(spark, tables).subscribers
+        assert shuffles(final_plan(features)).count("hashpartitioning(subscriber_id") == 2
+        assert_same_rows(features, expected)

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from zonesense.cluster.checkpoints import materialize
-from zonesense.cluster.frames import grouped
-from zonesense.cluster.skew import by_groups, with_group_totals
+from zonesense.cluster.frames import grouped, stacked
+from zonesense.cluster.skew import Gather, gatherings, ungathered, with_group_totals
 from zonesense.columns import MOBILE_FEATURES
 from zonesense.functions.calltime import NIGHT
 from zonesense.functions.geodesy import haversine_km
@@ -127,17 +127,22 @@ def social_from_totals(contacts: DataFrame) -> DataFrame:
     return grouped(contacts, ["subscriber_id"], *_SOCIAL_FROM_SUMS)
 
 
-def mobility_from_totals(visits: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mobility_from_totals(
+    visits: DataFrame, positions: DataFrame, by: Sequence[str] = (), gather: Gather = ungathered
+) -> DataFrame:
     """The home and the mobility features from ``visit_totals``.
 
     The home is the tower used at night on most dates, the smallest id on a tie. The radius is the root mean square
-    distance of the located calls from the subscriber's mean position.
+    distance of the located calls from the subscriber's mean position. Positions too many to broadcast scatter a
+    subscriber's rows, and ``gather`` brings them back to the tasks that they came from.
     """
     keys = [*by, "subscriber_id"]
+    # The totals use every column, so that both of their readers share the gathering shuffle.
     towers = with_group_totals(
-        attach_position(tower_use(visits, by), positions),
+        gather(attach_position(tower_use(visits, by), positions)),
         keys,
         spread_by="tower_id",
+        tower_count="count(tower_id)",
         most_days="max(tower_days)",
         all_seconds="sum(seconds)",
         latitude_sum="sum(calls * latitude)",
@@ -153,28 +158,27 @@ def mobility_from_totals(visits: DataFrame, positions: DataFrame, by: Sequence[s
         keys,
         "min(CASE WHEN tower_days = most_days THEN tower_id END) AS home_tower_id",
         f"if({radius} < {MIN_RADIUS_KM}, 0D, {radius}) AS radius_of_gyration",
-        "count(tower_id) AS unique_tower_count",
+        "coalesce(max(tower_count), 0) AS unique_tower_count",
         f"{normalised_entropy('seconds', 'tower_id', total='max(all_seconds)')} AS spatial_entropy",
     )
 
 
-def features_from_totals(totals: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def features_from_totals(
+    totals: DataFrame, positions: DataFrame, by: Sequence[str] = (), gather: Gather = ungathered
+) -> DataFrame:
     """The home and all 13 features, 0 where undefined, from ``call_totals``, which is read twice."""
     keys = [*by, "subscriber_id"]
     # The join implies this filter for some readers only. Stated for all of them, it lets them share one shuffle.
     totals = totals.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     visits, contacts = totals.where("at_night IS NOT NULL"), totals.where("at_night IS NULL")
     calling = grouped(contacts, keys, *_USAGE_FROM_SUMS, *_SOCIAL_FROM_SUMS)
-    return _zero_filled(calling.join(mobility_from_totals(visits, positions, by), keys), keys)
+    return _zero_filled(calling.join(mobility_from_totals(visits, positions, by, gather), keys), keys)
 
 
 def subscriber_features(calls: DataFrame, positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per identified subscriber with the home and all 13 features, 0 where a feature is undefined."""
-    return by_groups(
-        materialize(marked_calls(identified(calls), by)),
-        [*by, "subscriber_id"],
-        lambda marked: features_from_totals(call_totals(marked, by), positions, by),
-    )
+    parts = gatherings(materialize(marked_calls(identified(calls), by)), [*by, "subscriber_id"])
+    return stacked(features_from_totals(call_totals(gather(part), by), positions, by, gather) for part, gather in parts)
 
 
 def merge_families(usage: DataFrame, mobility: DataFrame, social: DataFrame) -> DataFrame:

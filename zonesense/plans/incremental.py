@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from zonesense.cluster.checkpoints import materialize, stored_meanwhile
 from zonesense.cluster.frames import grouped, stacked
-from zonesense.cluster.skew import by_groups, lookup
+from zonesense.cluster.skew import by_groups, gatherings, lookup
 from zonesense.columns import MOBILE_FEATURES
 from zonesense.operators import areal, subscribers, towers
 from zonesense.operators.calls import filter_night, identified, prepare_calls
@@ -189,7 +189,10 @@ class FeatureTable(SubscriberTable):
             sums = by_groups(marked, keys, subscribers.call_totals)
             new, parts = revision.accumulate("totals", sums.selectExpr("*", _IN_BUCKET), add)
         with stored_meanwhile(self._of_active(parts, new)) if revision.earlier else nullcontext(new) as totals:
-            features = by_groups(totals, keys, lambda rows: subscribers.features_from_totals(add(rows), self.positions))
+            features = stacked(
+                subscribers.features_from_totals(add(gather(rows)), self.positions, gather=gather)
+                for rows, gather in gatherings(totals, keys)
+            )
             stamped = features.selectExpr("*", f"{delivery} AS first_delivery", f"{delivery} AS last_delivery")
             self.upsert(revision, stamped)
 
