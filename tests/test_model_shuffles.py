@@ -84,3 +84,9 @@ def test_subscribers_are_gathered_once_more_when_positions_are_not_broadcast(spa
         features = Study(spark, tables).subscribers
         assert shuffles(final_plan(features)).count("hashpartitioning(subscriber_id") == 2
         assert_same_rows(features, expected)
+
+
+def test_a_fit_with_a_usual_lambda_stores_no_probes(study, monkeypatch):
+    study.keep("graph")
+    monkeypatch.setattr(blocks, "materialize", lambda _: pytest.fail("the probes of all zones are stored"))
+    assert 0 < study.fit("sdem").lam < 0.7

@@ -205,7 +205,8 @@ class Regression:
         if WITH_SPATIAL_ERRORS.isdisjoint(self.kinds):
             return None, None
         probing = Probing(self.graph, self.zones)
-        return probing, probing.spectrum(steps_for_lambda(_USUAL_LAMBDA))
+        # Keeping the probes would shuffle them whole, which costs as much as repeating these few steps if need be.
+        return probing, probing.spectrum(steps_for_lambda(_USUAL_LAMBDA), keep=False)
 
     def _likeliest_lambda(self, terms: Sequence[str]) -> float:
         # In an orthonormal basis of the columns, the filtered Gram matrix is as well conditioned as A'A.
