@@ -20,6 +20,7 @@ from zonesense.sources.schemas import INPUT_TABLES
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WITH_NEIGHBOUR_JOINS = [
     "predict_with_neighbour_residuals",
+    "estimate_zones",
 ]
 
 

@@ -21,10 +21,8 @@ from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
 
 from zonesense.cluster.frames import grouped
-from zonesense.cluster.skew import lookup
 from zonesense.functions.hashing import signed_probes
 from zonesense.graph.blocks import Block, BlockedGraph, Recurrence
-from zonesense.graph.neighbours import edges_among
 
 # The sampling error of a fitted lambda is below 1 / sqrt(zones * probes), so small maps get more probes.
 SAMPLES = 2**20
@@ -116,10 +114,9 @@ def estimate_spectrum(graph: BlockedGraph, zones: DataFrame, steps: int, *, min_
 
 def score_trace(graph: BlockedGraph, zones: DataFrame) -> float:
     """The exact ``tr(W'W + WW)`` among ``zones``, the variance term of the score tests for spatial dependence."""
-    edges = edges_among(graph.edges, zones)
-    weights = grouped(edges, ["src"], "1 / count(dst) AS weight")
-    for end in ("src", "dst"):
-        edges = lookup(edges, weights.toDF(end, f"of_{end}"), [end], "inner")
+    ids = zones.select("gnd_id").distinct()
+    weights = grouped(graph.joined(src=ids, dst=ids), ["src"], "1 / count(dst) AS weight")
+    edges = graph.joined(src=weights.toDF("gnd_id", "of_src"), dst=weights.toDF("gnd_id", "of_dst"))
     return edges.selectExpr("coalesce(sum(of_src * (of_src + of_dst)), 0D)").first()[0]
 
 

@@ -194,7 +194,7 @@ def publish_estimates(
     regression = Regression(scorable.where(IS_FITTED), preprocessing.predictors, graph, keep_design=True)
     *nested, selected = models = [regression.fit(kind) for kind in KINDS]
     tables = {
-        "estimates": lambda: map_estimates(layer, scorable, graph.edges, selected).drop(TARGET),
+        "estimates": lambda: map_estimates(layer, scorable, graph, selected).drop(TARGET),
         "fit_statistics": lambda: diagnostics.fit_statistics(regression, models),
         "breusch_pagan": lambda: diagnostics.breusch_pagan(regression, selected),
         "lm_tests": lambda: diagnostics.lm_tests(regression),

@@ -82,7 +82,7 @@ def prepare_model_data(spark: SparkSession, folder: str, period: Period = STUDY_
 
 def estimate_zones(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """The spatial Durbin error model's estimate of the census index for every zone on the map."""
-    study = Study(spark, folder, period).keep("scorable", "graph")
+    study = Study(spark, folder, period).with_graph()
     layer, output = study.table("zone_polygons"), work_folder(spark, "estimates")
     return stages.publish_estimates(study.scorable, STANDARD_COLUMNS, study.preprocessing, layer, study.graph, output)
 
