@@ -91,3 +91,13 @@ def test_a_fit_with_a_usual_lambda_stores_no_probes(study, monkeypatch):
     study.keep("graph")
     monkeypatch.setattr(blocks, "materialize", lambda _: pytest.fail("the probes of all zones are stored"))
     assert 0 < study.fit("sdem").lam < 0.7
+
+
+def test_zones_without_edges_are_lagged_in_bounded_tasks(spark, monkeypatch):
+    graph = blocks.BlockedGraph(edge_table(spark, lattice(3)))
+    zones = spark.range(1000).selectExpr("id AS gnd_id", "sin(id) AS x")
+    expected = blocks.repeated_lags(graph, zones, ["x"], 2).toArrow()
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ISLANDS", 100)
+    lags = blocks.repeated_lags(graph, zones, ["x"], 2)
+    assert lags.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts().max() < 150
+    assert_same_rows(lags, expected, 0)

@@ -11,6 +11,7 @@ send, and on all zones for the result. Where the log would outweigh the vectors,
 
 from __future__ import annotations
 
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -28,6 +29,7 @@ from zonesense.cluster.frames import grouped, stacked, task_count
 
 MIN_BLOCK_LINKS = 10_000
 MAX_BLOCK_LINKS = 125_000
+MAX_BLOCK_ISLANDS = 50_000
 
 _STEPS_PER_CHECKPOINT = 10
 _TERMS_AT_ONCE = 2**17
@@ -179,33 +181,41 @@ class BlockedGraph:
         return edges.drop("block")
 
     def begin(
-        self, zones: DataFrame, columns: Sequence[str], start: Callable[[Block, np.ndarray], Recurrence]
+        self,
+        zones: DataFrame,
+        columns: Sequence[str],
+        start: Callable[[Block, np.ndarray], Recurrence],
+        least_blocks: int = 1,
     ) -> Iteration:
         """Open the first step of a recurrence on the graph among ``zones``.
 
-        ``start`` gets a block and the ``columns`` of its zones, one row per column with NaN for null.
+        ``start`` gets a block and the ``columns`` of its zones, one row per column with NaN for null. Zones without an
+        edge are dealt evenly to the graph's blocks, and to further ones up to ``least_blocks``.
         """
+        count = max(self._count, least_blocks)
         placed = self.placed(zones).selectExpr(
             "gnd_id",
             f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS values",
-            f"coalesce({self._placement}, array(pmod(hash(gnd_id), {self._count}))) AS holders",
+            f"coalesce({self._placement}, array(pmod(hash(gnd_id), {count}))) AS holders",
         )
         # Links get empty arrays, because Spark takes quadratic time to convert a run of null arrays to Arrow.
         links = self._links.selectExpr("*", "array() AS values", "array() AS holders")
         work = stacked([placed.selectExpr("*", "explode(holders) AS block"), links])
-        work = work.repartitionById(self._count, "block").selectExpr("*", f"{len(columns)} AS width")
+        work = work.repartitionById(count, "block").selectExpr("*", f"{len(columns)} AS width")
         messages = work.groupBy("block").applyInArrow(lambda rows: _first_step(start, rows), _MESSAGES)
-        return Iteration(work, start, messages, self._count)
+        return Iteration(work, start, messages, count)
 
 
 def repeated_lags(graph: BlockedGraph, zones: DataFrame, columns: Sequence[str], order: int = 1) -> DataFrame:
     """``gnd_id``, the columns, and W times them up to ``order`` times as ``lag_<column>``, ``lag_lag_<column>``, ...
 
-    W is standardised among ``zones``, whose columns must have no missing values.
+    W is standardised among ``zones``, whose columns must have no missing values. ``zones`` is read twice.
     """
     names = ["lag_" * power + name for power in range(order + 1) for name in columns]
     schema = ", ".join(["gnd_id bigint", *(f"{name} double" for name in names)])
-    return graph.begin(zones, columns, partial(_Lags, names=names)).advanced(order - 1).results(schema)
+    # The edges bound only the zones that have one, and a task holds the wide rows of all its zones.
+    blocks = math.ceil(zones.count() / MAX_BLOCK_ISLANDS)
+    return graph.begin(zones, columns, partial(_Lags, names=names), blocks).advanced(order - 1).results(schema)
 
 
 class _Lags(Recurrence):
