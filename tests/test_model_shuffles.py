@@ -21,6 +21,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WITH_NEIGHBOUR_JOINS = [
     "predict_with_neighbour_residuals",
     "estimate_zones",
+    "lowest_decile_zones",
 ]
 
 

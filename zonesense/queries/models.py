@@ -223,7 +223,7 @@ def _store_model(study: Study) -> str:
 
 def _estimates(study: Study) -> tuple[DataFrame, float]:
     model = study.fit("sdem")
-    return prediction.map_estimates(study.table("zone_polygons"), study.scorable, study.edges, model), model.lam
+    return prediction.map_estimates(study.table("zone_polygons"), study.scorable, study.graph, model), model.lam
 
 
 def _coefficients(study: Study, kind: str) -> DataFrame:
