@@ -22,6 +22,7 @@ WITH_NEIGHBOUR_JOINS = [
     "predict_with_neighbour_residuals",
     "estimate_zones",
     "lowest_decile_zones",
+    "feature_block_comparison",
 ]
 
 

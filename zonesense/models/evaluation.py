@@ -15,13 +15,14 @@ from zonesense.columns import MOBILE_FEATURES, TARGET
 from zonesense.functions.numeric import correlation
 from zonesense.functions.zones import province
 from zonesense.graph.blocks import BlockedGraph, repeated_lags
+from zonesense.graph.neighbours import Edges
 from zonesense.models.least_squares import factorise_groups, pooled, solve
 from zonesense.models.prediction import IS_HELD_OUT, with_trends
 from zonesense.models.predictors import SOURCE_OF
 from zonesense.models.regression import INTERCEPT, Model, Regression, terms_of
 
 
-def holdout_accuracy(scorable: DataFrame, edges: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def holdout_accuracy(scorable: DataFrame, edges: Edges, models: Mapping[str, Model]) -> DataFrame:
     """Per named model, the errors of its trend over the test zones that have a census index."""
     trends = with_trends(scorable, edges, models, keep=["is_train", TARGET]).where(IS_HELD_OUT)
     errors = grouped(
@@ -37,7 +38,7 @@ def holdout_accuracy(scorable: DataFrame, edges: DataFrame, models: Mapping[str,
 
 
 def targeting_accuracy(
-    scorable: DataFrame, edges: DataFrame, models: Mapping[str, Model], percents: Sequence[int]
+    scorable: DataFrame, edges: Edges, models: Mapping[str, Model], percents: Sequence[int]
 ) -> DataFrame:
     """If the lowest ``percent`` of the test zones were picked by a model, how many would the census pick too?"""
     trends = with_trends(scorable, edges, models, keep=["is_train", TARGET]).where(IS_HELD_OUT)
@@ -57,7 +58,7 @@ def targeting_accuracy(
     )
 
 
-def feature_block_comparison(regression: Regression, scorable: DataFrame, edges: DataFrame) -> DataFrame:
+def feature_block_comparison(regression: Regression, scorable: DataFrame, edges: Edges) -> DataFrame:
     """The spatial Durbin error model on the mobile predictors, on the satellite predictors and on both."""
     mobile = [name for name in regression.predictors if SOURCE_OF[name] in MOBILE_FEATURES]
     satellite = [name for name in regression.predictors if name not in mobile]

@@ -142,7 +142,7 @@ def targeting_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_
 def feature_block_comparison(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """What the mobile and the satellite predictors each add to the model."""
     study = Study(spark, folder, period)
-    return evaluation.feature_block_comparison(study.regression(["sdem"]), study.scorable, study.edges)
+    return evaluation.feature_block_comparison(study.regression(["sdem"]), study.scorable, study.graph)
 
 
 def province_cross_validation(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
