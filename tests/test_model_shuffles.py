@@ -23,6 +23,7 @@ WITH_NEIGHBOUR_JOINS = [
     "estimate_zones",
     "lowest_decile_zones",
     "feature_block_comparison",
+    "province_estimates",
 ]
 
 
