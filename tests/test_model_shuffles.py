@@ -12,6 +12,7 @@ import pytest
 from tests.support import arrow_table, assert_same_rows, edge_table, final_plan, lattice, settings, square
 from zonesense.cluster import skew
 from zonesense.graph import blocks, neighbours
+from zonesense.models import evaluation
 from zonesense.plans.study import Study
 from zonesense.queries import models, stages
 from zonesense.queries.catalog import all_queries
@@ -104,3 +105,13 @@ def test_zones_without_edges_are_lagged_in_bounded_tasks(spark, monkeypatch):
     lags = blocks.repeated_lags(graph, zones, ["x"], 2)
     assert lags.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts().max() < 150
     assert_same_rows(lags, expected, 0)
+
+
+def test_cross_validation_shuffles_the_predictors_once_into_bounded_tasks(spark, tables, monkeypatch):
+    designs = []
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ISLANDS", 20)
+    monkeypatch.setattr(evaluation, "factorise_groups", lambda design, *_: designs.append(design) or {})
+    models.province_cross_validation(spark, tables)
+    with settings(spark, NO_BROADCAST):
+        assert "hashpartitioning" not in final_plan(designs[0])
+    assert designs[0].rdd.getNumPartitions() >= designs[0].count() / 20

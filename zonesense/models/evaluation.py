@@ -19,7 +19,7 @@ from zonesense.graph.neighbours import Edges
 from zonesense.models.least_squares import factorise_groups, pooled, solve
 from zonesense.models.prediction import IS_HELD_OUT, with_trends
 from zonesense.models.predictors import SOURCE_OF
-from zonesense.models.regression import INTERCEPT, Model, Regression, terms_of
+from zonesense.models.regression import INTERCEPT, Model, Regression, terms_of, with_intercept
 
 
 def holdout_accuracy(scorable: DataFrame, edges: Edges, models: Mapping[str, Model]) -> DataFrame:
@@ -79,9 +79,10 @@ def province_cross_validation(scorable: DataFrame, predictors: Sequence[str], gr
     One pass gives a factor per province. Pooling the others' factors gives the fit, and the province's own gives its
     errors, so no fold reads the zones again.
     """
-    indexed = scorable.where(f"{TARGET} IS NOT NULL").selectExpr("gnd_id", f"1D AS {INTERCEPT}", *predictors, TARGET)
+    indexed = with_intercept(scorable.where(f"{TARGET} IS NOT NULL"))
+    design = repeated_lags(graph, indexed, [INTERCEPT, *predictors, TARGET])
     columns = [*terms_of("slx", predictors), TARGET]
-    provinces = factorise_groups(repeated_lags(graph, indexed, indexed.columns[1:]), columns, f"ascii({province()})")
+    provinces = factorise_groups(design, columns, f"ascii({province()})")
     rows = []
     for code, test in provinces.items():
         train = pooled((factor for other, factor in provinces.items() if other != code), columns)
