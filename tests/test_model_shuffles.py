@@ -25,6 +25,7 @@ WITH_NEIGHBOUR_JOINS = [
     "lowest_decile_zones",
     "feature_block_comparison",
     "province_estimates",
+    "complete_index_map",
 ]
 
 

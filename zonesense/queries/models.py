@@ -198,7 +198,7 @@ def complete_index_map(spark: SparkSession, folder: str, period: Period = STUDY_
     """A map without holes: each zone's census index, else its estimate, else the mean of its neighbours."""
     study = Study(spark, folder, period)
     model = study.fit("sdem")
-    scored = prediction.unindexed_zone_estimates(study.scorable, study.edges, model)
+    scored = prediction.unindexed_zone_estimates(study.scorable, study.graph, model)
     return reports.complete_index_map(study.mapped_zones, study.census_index, scored, study.edges)
 
 
