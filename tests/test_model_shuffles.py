@@ -26,6 +26,7 @@ WITH_NEIGHBOUR_JOINS = [
     "feature_block_comparison",
     "province_estimates",
     "complete_index_map",
+    "residual_morans_i",
 ]
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from zonesense.cluster.frames import grouped, small_table
 from zonesense.functions.numeric import finite, literal
-from zonesense.graph.neighbours import with_lags
+from zonesense.graph.neighbours import Edges, with_lags
 
 
-def global_morans_i(zones: DataFrame, edges: DataFrame, variables: Sequence[str]) -> DataFrame:
+def global_morans_i(zones: DataFrame, edges: Edges, variables: Sequence[str]) -> DataFrame:
     """Moran's I of each variable over the zones that have a finite value for it, all variables in one pass."""
     values = zones.selectExpr("gnd_id", *(f"{finite(name)} AS {name}" for name in variables))
     pairs = ", ".join(f"{no}, {name}, lag_{name}" for no, name in enumerate(variables))

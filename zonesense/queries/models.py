@@ -121,7 +121,7 @@ def residual_morans_i(spark: SparkSession, folder: str, period: Period = STUDY_P
     study = Study(spark, folder, period)
     regression = study.regression(keep_design=True)
     residuals = materialize(diagnostics.residuals(regression, [regression.fit(kind) for kind in KINDS]))
-    return global_morans_i(residuals, study.edges, KINDS).withColumnRenamed("variable", "model")
+    return global_morans_i(residuals, study.graph, KINDS).withColumnRenamed("variable", "model")
 
 
 def holdout_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
