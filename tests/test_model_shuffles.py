@@ -27,6 +27,7 @@ WITH_NEIGHBOUR_JOINS = [
     "province_estimates",
     "complete_index_map",
     "residual_morans_i",
+    "targeting_accuracy",
 ]
 
 

@@ -136,7 +136,7 @@ def targeting_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_
     study = Study(spark, folder, period)
     regression = study.regression()
     fitted = {kind: regression.fit(kind) for kind in KINDS}
-    return evaluation.targeting_accuracy(study.scorable, study.edges, fitted, TARGETED_PERCENTS)
+    return evaluation.targeting_accuracy(study.scorable, study.graph, fitted, TARGETED_PERCENTS)
 
 
 def feature_block_comparison(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
