@@ -28,6 +28,7 @@ WITH_NEIGHBOUR_JOINS = [
     "complete_index_map",
     "residual_morans_i",
     "targeting_accuracy",
+    "holdout_accuracy",
 ]
 
 

@@ -128,7 +128,7 @@ def holdout_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PE
     """How well each of the four models predicts the test zones."""
     study = Study(spark, folder, period)
     regression = study.regression()
-    return evaluation.holdout_accuracy(study.scorable, study.edges, {kind: regression.fit(kind) for kind in KINDS})
+    return evaluation.holdout_accuracy(study.scorable, study.graph, {kind: regression.fit(kind) for kind in KINDS})
 
 
 def targeting_accuracy(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
