@@ -12,7 +12,8 @@ import pytest
 from tests.support import arrow_table, assert_same_rows, edge_table, final_plan, lattice, settings, square
 from zonesense.cluster import skew
 from zonesense.graph import blocks, neighbours
-from zonesense.models import evaluation
+from zonesense.models import diagnostics, evaluation
+from zonesense.models.regression import KINDS, Regression
 from zonesense.plans.study import Study
 from zonesense.queries import models, stages
 from zonesense.queries.catalog import all_queries
@@ -119,3 +120,13 @@ def test_cross_validation_shuffles_the_predictors_once_into_bounded_tasks(spark,
     with settings(spark, NO_BROADCAST):
         assert "hashpartitioning" not in final_plan(designs[0])
     assert designs[0].rdd.getNumPartitions() >= designs[0].count() / 20
+
+
+def test_fit_statistics_do_not_depend_on_how_islands_are_dealt_to_tasks(spark, monkeypatch):
+    graph = blocks.BlockedGraph(edge_table(spark, lattice(6)))
+    zones = spark.range(400).selectExpr("id AS gnd_id", "sin(id) AS x", "sin(id) + cos(id * id) AS pc_1")
+    few = Regression(zones, ["x"], graph, keep_design=True)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ISLANDS", 50)
+    many = Regression(zones, ["x"], graph, keep_design=True)
+    assert many.design.rdd.getNumPartitions() == 8
+    assert_same_rows(*(diagnostics.fit_statistics(each, [*map(each.fit, KINDS)]) for each in (many, few)))
