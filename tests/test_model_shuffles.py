@@ -12,7 +12,7 @@ import pytest
 from tests.support import arrow_table, assert_same_rows, edge_table, final_plan, lattice, settings, square
 from zonesense.cluster import skew
 from zonesense.graph import blocks, neighbours
-from zonesense.models import diagnostics, evaluation
+from zonesense.models import diagnostics, evaluation, prediction, predictors
 from zonesense.models.regression import KINDS, Regression
 from zonesense.plans.study import Study
 from zonesense.queries import models, stages
@@ -130,3 +130,20 @@ def test_fit_statistics_do_not_depend_on_how_islands_are_dealt_to_tasks(spark, m
     many = Regression(zones, ["x"], graph, keep_design=True)
     assert many.design.rdd.getNumPartitions() == 8
     assert_same_rows(*(diagnostics.fit_statistics(each, [*map(each.fit, KINDS)]) for each in (many, few)))
+
+
+def test_estimates_find_their_blocks_without_another_join(study, monkeypatch):
+    model = study.fit("sdem")
+    zones = study.graph.placed(study.scorable)
+    monkeypatch.delattr(study.graph, "_holders")
+    for estimates in (prediction.indexed_zone_estimates, prediction.unindexed_zone_estimates):
+        assert_same_rows(estimates(zones, study.graph, model), estimates(zones, study.edges, model))
+
+
+def test_the_split_shuffles_its_zones_without_their_hashes(spark, capsys):
+    with settings(spark, NO_BROADCAST):
+        split = predictors.stratified_split(spark.range(100, 300).toDF("gnd_id"))
+        assert sum(zone.is_train for zone in split.collect()) == 160
+        split.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(gnd_id.*)\]", capsys.readouterr().out)
+    assert {re.sub(r"#\w+", "", columns) for columns in shuffled} == {"gnd_id, province, band"}

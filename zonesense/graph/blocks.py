@@ -160,12 +160,16 @@ class BlockedGraph:
     def placed(self, zones: DataFrame) -> DataFrame:
         """``zones`` with a column that lists each one's blocks, under a name that no other graph uses.
 
-        ``begin`` needs no join for rows that have it. So add it while a wide table is grouped by ``gnd_id`` anyway.
+        Rows that have it reach their blocks without a join. So add it while a table is grouped by ``gnd_id`` anyway.
         """
-        if self._placement in zones.columns:
+        if self.placement(zones):
             return zones
         return zones.join(self._holders.toDF("gnd_id", self._placement), "gnd_id", "left")
 
+    def placement(self, zones: DataFrame) -> list[str]:
+        """The column that ``placed`` adds, if ``zones`` has it."""
+        return [name for name in zones.columns if name == self._placement]
+
     def joined(self, **ends: DataFrame) -> DataFrame:
         """The edges, each joined to the rows that have its ``src`` or ``dst`` as their ``gnd_id``.
 
@@ -175,7 +179,7 @@ class BlockedGraph:
         links = self._links.repartitionById(self._count, "block")
         edges = links.selectExpr("block", "stack(2, src, dst, dst, src) AS (src, dst)")
         for end, zones in ends.items():
-            copies = zones.join(self._holders, "gnd_id").selectExpr(*zones.columns, "explode(holders) AS block")
+            copies = self.placed(zones).selectExpr("*", f"explode({self._placement}) AS block").drop(self._placement)
             placed = copies.repartitionById(self._count, "block").withColumnRenamed("gnd_id", end)
             edges = edges.join(placed, ["block", end])
         return edges.drop("block")

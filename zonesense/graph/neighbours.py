@@ -59,6 +59,11 @@ def joined_edges(edges: Edges, **ends: DataFrame) -> DataFrame:
     return edges
 
 
+def placement(edges: Edges, zones: DataFrame) -> list[str]:
+    """The columns of ``zones`` that, if carried along, spare ``joined_edges`` the search for each zone's blocks."""
+    return edges.placement(zones) if isinstance(edges, BlockedGraph) else []
+
+
 def spatial_weights(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The non-zero entries of W: each edge with the ``neighbour_count`` of its ``src`` and its ``weight``."""
     counted = with_group_totals(edges, [*by, "src"], spread_by="dst", neighbour_count="count(*)")
@@ -71,7 +76,7 @@ def with_lags(zones: DataFrame, edges: Edges, columns: Sequence[str], isolated:
     This is W times the column, with W standardised among these zones. Nulls take no part in a mean, and a mean over
     nothing is ``isolated``. ``zones`` is read twice.
     """
-    neighbours = joined_edges(edges, dst=zones.selectExpr("gnd_id", *columns))
+    neighbours = joined_edges(edges, dst=zones.selectExpr("gnd_id", *columns, *placement(edges, zones)))
     means = grouped(
         neighbours.withColumnRenamed("src", "gnd_id"),
         ["gnd_id"],

@@ -15,7 +15,7 @@ from zonesense.cluster.checkpoints import materialize
 from zonesense.cluster.frames import require_columns, stacked
 from zonesense.columns import TARGET
 from zonesense.functions.numeric import literal, weighted_sum
-from zonesense.graph.neighbours import Edges, joined_edges, with_lags
+from zonesense.graph.neighbours import Edges, joined_edges, placement, with_lags
 from zonesense.graph.solver import sparse_least_squares
 from zonesense.models.regression import INTERCEPT, Model
 
@@ -32,6 +32,7 @@ def with_trends(
     parts = scorable.selectExpr(
         "gnd_id",
         *keep,
+        *placement(edges, scorable),
         *(f"{_own_effect(scorable, model)} AS own_{name}" for name, model in models.items()),
         *(f"{_spillover(model)} AS spillover_{name}" for name, model in models.items()),
     )
@@ -46,15 +47,15 @@ def indexed_zone_estimates(scorable: DataFrame, edges: Edges, model: Model) -> D
     A training zone takes its lags from training zones only, as in the fit, and adds the ``signal`` in their residuals.
     A test zone takes its lags from all scorable neighbours and has no signal, so no census value leaks into it.
     """
+    carried = "gnd_id", TARGET, *placement(edges, scorable)
     parts = scorable.selectExpr(
-        "gnd_id",
-        TARGET,
+        *carried,
         f"{IS_FITTED} AS fitted",
         f"{_own_effect(scorable, model)} AS own",
         f"{_spillover(model)} AS spillover",
     ).selectExpr("*", "CASE WHEN fitted THEN spillover END AS fitted_spillover")
     trends = with_lags(parts, edges, ["spillover", "fitted_spillover"]).selectExpr(
-        "gnd_id", TARGET, "fitted", "own + if(fitted, lag_fitted_spillover, lag_spillover) AS trend"
+        *carried, "fitted", "own + if(fitted, lag_fitted_spillover, lag_spillover) AS trend"
     )
     errors = materialize(trends.where(f"{TARGET} IS NOT NULL")).selectExpr(
         "*", f"CASE WHEN fitted THEN {TARGET} - trend END AS error"

@@ -38,8 +38,10 @@ def stratified_split(zones: DataFrame, train_share: float = TRAIN_SHARE, seed: i
     """
     if not 0 < train_share <= 1:
         raise ValueError(f"the training share must be above 0 and at most 1, got {train_share}")
-    drawn = zones.selectExpr("gnd_id", f"{province()} AS province", f"md5(concat('{int(seed)}:', gnd_id)) AS lot")
-    ranked = with_rank(drawn, ["province"], ["lot", "gnd_id"], "place", band="left(lot, 3)")
+    lot = f"md5(concat('{int(seed)}:', gnd_id))"
+    # The hash is several times the size of the id, so it is taken again after the shuffle.
+    drawn = zones.selectExpr("gnd_id", f"{province()} AS province", f"left({lot}, 3) AS band")
+    ranked = with_rank(drawn.repartition("province", "band"), ["province"], [lot, "gnd_id"], "place", band="band")
     return ranked.selectExpr("gnd_id", "province", f"place - 1 < {train_share}BD * place_total AS is_train")
 
 
